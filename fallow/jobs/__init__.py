@@ -7,3 +7,23 @@ also takes an ``output`` folder; without one, it uses a new folder under ``spark
 ``sql/<job>.sql`` states what a job returns in plain SQL, where SQL can. The tests hold the jobs
 to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules in this package, by name."""
+    modules = (m.name for m in pkgutil.iter_modules(__path__, f"{__name__}.") if not m.ispkg)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
+    }

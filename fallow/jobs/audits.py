@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from fallow.operators.eligibility import erased_accounts, is_erased
 from fallow.operators.inventory import account_cells
 from fallow.operators.lookup import Lookup
 from fallow.operators.rewrite import rewrite
-from fallow.session import materialize, run_concurrently, shuffle_partitions, union_all
+from fallow.session import (
+    materialize,
+    materialize_measured,
+    run_concurrently,
+    shuffle_partitions,
+    union_all,
+)
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder
@@ -26,23 +34,24 @@ def erasure_footprint(
     tables = open_snapshot(spark, source, *DEPENDENT_TABLES)
 
     def mentions(table: str) -> DataFrame:
-        # A row that names the same subject twice is one row about that subject.
         subjects = schemas.columns_among(table, schemas.SUBJECT_COLUMNS)
-        once = {
-            column: F.expr(f"IF({column} IN ({', '.join(subjects[:position])}), NULL, {column})")
-            for position, column in enumerate(subjects)
-            if position
-        }
-        return account_cells(tables[table].withColumns(once), table)
-
-    is_subject = F.col("column_name").isin(*schemas.SUBJECT_COLUMNS)
+        agents = schemas.columns_among(table, schemas.AGENT_COLUMNS)
+        # A row that names the same subject twice is one row about that subject.
+        values = [reduce(F.nullif, subjects[:n], F.col(name)) for n, name in enumerate(subjects)]
+        cells = (
+            F.struct(value.alias("user_id"), F.lit(n < len(subjects)).alias("is_subject"))
+            for n, value in enumerate([*values, *map(F.col, agents)])
+        )
+        name = schemas.source_name(table).alias("table_name")
+        return tables[table].select(name, F.inline(F.array(*cells))).where("user_id IS NOT NULL")
+
     return (
         bucket_targets(tables, campaign)
         .keep(union_all(map(mentions, DEPENDENT_TABLES)), "user_id")
         .groupBy("user_id", "table_name")
         .agg(
-            F.count_if(is_subject).alias("subject_rows"),
-            F.count_if(~is_subject).alias("agent_cells"),
+            F.count_if("is_subject").alias("subject_rows"),
+            F.count_if(~F.col("is_subject")).alias("agent_cells"),
         )
     )
 
@@ -126,17 +135,19 @@ def approx_most_referenced_accounts(
     read = (schemas.COPIES, schemas.LOANS, schemas.HOLDS, schemas.BILLS, LINKED)
     tables = open_snapshot(spark, source, *read)
     references = union_all(account_cells(tables[table], table) for table in read)
-    # The sketch is off by at most 3.5 / (its size) of the total.
-    tracked, listed = round(40 / share), round(2 / share)
-    sketches = (
+    # A sketch is off by at most 3.5 / tracked of its rows, and what it doesn't list has at most
+    # 1 / listed of them. One sketch per shard keeps any task from merging those of all the others.
+    tracked, listed = round(60 / share), round(25 / share)
+    shards, seen = materialize_measured(
         references.withColumn("shard", F.spark_partition_id() % shuffle_partitions(spark))
         .groupBy("shard")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .agg(F.expr(f"approx_top_k(user_id, {listed}, {tracked}) AS top"), F.count("*").alias("n")),
+        total=F.sum("n"),
     )
+    total = F.lit(seen["total"]).cast("bigint")
     return (
-        sketches.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total")
-        .where(F.col("count") >= 0.9 * share * F.col("total"))
-        .toDF("user_id", "reference_count", "total_references")
+        shards.select(F.inline("top"))
+        .groupBy(F.col("item").alias("user_id"))
+        .agg(F.sum("count").alias("reference_count"), total.alias("total_references"))
+        .where(F.col("reference_count") >= 0.9 * share * total)
     )

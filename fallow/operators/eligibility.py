@@ -122,10 +122,10 @@ def account_history(tables: Snapshot, lost: Lookup, since: datetime | None = Non
     )
 
 
-def assess(accounts: DataFrame, history: DataFrame) -> DataFrame:
+def assess(accounts: DataFrame, history: DataFrame, how: str = "left") -> DataFrame:
     """Add each account's history, a boolean for each of the exclusions, and ``eligible``."""
     return (
-        accounts.join(history, "patron_id", "left")
+        accounts.join(history, "patron_id", how)
         .fillna(0, ["loans", "lost_copies", "open_bills"])
         .selectExpr(
             "*",

@@ -39,7 +39,7 @@ class Rule:
     only: tuple[str, ...] = ()
     unless: tuple[str, ...] = ()
 
-    def scope(self, table: str) -> str | None:
+    def scope(self, table: str, source_column: str) -> str | None:
         """A SQL condition for the rows of a table that the rule covers; None if there are none."""
         if self.column not in declared_columns(table):
             return None
@@ -48,8 +48,8 @@ class Rule:
             return EVERY_ROW if covered else None
         listed = ", ".join(f"'{name}'" for name in self.only or self.unless if name not in COLUMNS)
         if self.only:
-            return f"source_table IN ({listed})" if listed else None
-        return f"source_table NOT IN ({listed})" if listed else EVERY_ROW
+            return f"{source_column} IN ({listed})" if listed else None
+        return f"{source_column} NOT IN ({listed})" if listed else EVERY_ROW
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,11 @@ class Overwrite(Rule):
     values: Mapping[str, object]
 
 
-def rules_for(table: str, rules: Sequence[Rule]) -> list[tuple[Rule, str]]:
+def rules_for(
+    table: str, rules: Sequence[Rule], source_column: str = "source_table"
+) -> list[tuple[Rule, str]]:
     """The rules that cover rows of a table, each with its scope."""
-    return [(rule, scope) for rule in rules if (scope := rule.scope(table))]
+    return [(rule, scope) for rule in rules if (scope := rule.scope(table, source_column))]
 
 
 _NAMED_TABLES = (BUCKETS, *NAMED_SOURCES)

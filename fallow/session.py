@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fallow.sources.files import Location
+from fallow.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
@@ -25,6 +27,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -33,6 +36,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
@@ -52,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fallow-"))
@@ -61,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/fallow/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/fallow/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,8 +77,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame in _materialized:
         return frame
     spark = frame.sparkSession
-    folder = Location(spark, new_folder(spark, "intermediate"))
-    folder.create_temporary_folder()
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/fallow")
+    _short_lived.get([]).append(folder)
     frame.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     _materialized.add(stored)
@@ -88,6 +92,19 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard what this thread materializes inside the block, as a stream must after each batch."""
+    folders: list[TemporaryFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

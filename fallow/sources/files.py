@@ -1,7 +1,9 @@
-"""Small marker files on any file system that Spark can reach."""
+"""Marker files and temporary folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -45,9 +47,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that lasts until the application ends. An existing one is an error."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A folder that is created here and lasts until it is discarded or the application ends.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/intermediate-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

@@ -91,12 +91,24 @@ class RunFolder:
 
     def export(self, name: str, build: Callable[[], DataFrame], **writer_options) -> str:
         """Write a dataset in any format, unless it is finished already, and return its path."""
+
+        def write(path: str) -> str:
+            frame = build()
+            frame.write.save(path, mode="errorifexists", **writer_options)
+            return frame.schema.json()
+
+        return self.produce(name, write)
+
+    def produce(self, name: str, write: Callable[[str], str | None]) -> str:
+        """Have ``write`` fill an unused path, unless that was done before, and return the path.
+
+        What ``write`` returns is kept in the record that the dataset is finished.
+        """
         folder, finished = self._attempt(name)
+        path = f"{self.path}/{folder}"
         if not finished:
-            frame = build()
-            frame.write.save(f"{self.path}/{folder}", mode="errorifexists", **writer_options)
-            self._record(folder).create(frame.schema.json())
-        return f"{self.path}/{folder}"
+            self._record(folder).create(write(path) or "")
+        return path
 
     def has(self, name: str) -> bool:
         return self._attempt(name)[1]

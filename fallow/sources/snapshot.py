@@ -7,10 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.session import run_concurrently, union_all
+from fallow.session import literal_frame, run_concurrently, union_all
 from fallow.sources.files import Location
 from fallow.sources.run_folder import RunFolder, RunFolderError
-from fallow.sources.schemas import LINKED, LINKED_SOURCES, OPTIONAL_SOURCES, declared_columns
+from fallow.sources.schemas import LINKED, LINKED_SOURCES, OPTIONAL_SOURCES, ddl, declared_columns
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
@@ -119,7 +119,8 @@ class Snapshot:
         missing = sorted(LINKED_SOURCES.keys() - sources.keys() - OPTIONAL_SOURCES)
         if missing:
             raise SchemaError(f"tables {', '.join(missing)} are missing from {self.origin}")
-        return union_all(_stackable(frame, name) for name, frame in sources.items())
+        all_columns = literal_frame(self.spark, [], ddl(LINKED))
+        return union_all([all_columns, *(_stackable(frame, name) for name, frame in sources.items())])
 
 
 Source = str | Snapshot
