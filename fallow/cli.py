@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "source":
-            command.add_argument(name, help="snapshot folder, or the output of an earlier job")
+            command.add_argument(name, nargs="+", help="snapshot, then any outputs to lay over it")
         elif name == "inbox":
             command.add_argument("--inbox", required=True, help="folder in which new files arrive")
         elif name == "output":

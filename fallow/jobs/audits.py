@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fallow.operators.anonymize import anonymity_checks
 from fallow.operators.buckets import bucket_targets, target_ids
-from fallow.operators.eligibility import erased_accounts, is_erased
+from fallow.operators.eligibility import is_erased
+from fallow.operators.id_set import IdSet
 from fallow.operators.inventory import account_cells
-from fallow.operators.lookup import Lookup
 from fallow.operators.rewrite import rewrite
 from fallow.session import (
     materialize,
@@ -45,15 +45,17 @@ def erasure_footprint(
         name = schemas.source_name(table).alias("table_name")
         return tables[table].select(name, F.inline(F.array(*cells))).where("user_id IS NOT NULL")
 
-    return (
-        bucket_targets(tables, campaign)
-        .keep(union_all(map(mentions, DEPENDENT_TABLES)), "user_id")
-        .groupBy("user_id", "table_name")
-        .agg(
+    def count(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("user_id", "table_name").agg(
             F.count_if("is_subject").alias("subject_rows"),
             F.count_if(~F.col("is_subject")).alias("agent_cells"),
         )
-    )
+
+    targets, cells = bucket_targets(tables, campaign), union_all(map(mentions, DEPENDENT_TABLES))
+    if targets.is_small:
+        return count(targets.keep(cells, "user_id"))
+    # If the test takes a shuffle, the counts are far fewer to shuffle than the cells.
+    return count(cells).join(targets.frame, "user_id", "left_semi")
 
 
 def erasure_change_log(
@@ -69,7 +71,7 @@ def erasure_change_log(
     """
     tables = open_snapshot(spark, source, *schemas.ERASURE_TABLES)
     run = RunFolder.start(spark, output, "erasure_change_log", source=tables, campaign=campaign)
-    targets = Lookup(materialize(target_ids(tables, campaign)), "user_id")
+    targets = IdSet(materialize(target_ids(tables, campaign)))
 
     def changes(table: str) -> DataFrame:
         return rewrite(tables[table], table, targets, campaign.heir).changes()
@@ -90,8 +92,8 @@ def erasure_leftovers(
     is_kept = (table == schemas.PICKUPS) & (column == "patron")
     is_session = (table == schemas.IMPORT_SESSIONS) & (column == "usr")
     remedy = F.when(column.isin(*schemas.AGENT_COLUMNS) | is_session, "reassign").otherwise("delete")
-    leftovers = erased_accounts(tables[ACCOUNTS], campaign).keep(cells.where(~is_kept), "user_id")
-    return leftovers.withColumn("remedy", remedy)
+    erased = IdSet(tables[ACCOUNTS].where(is_erased(campaign)).select("id"))
+    return erased.keep(cells.where(~is_kept), "user_id").withColumn("remedy", remedy)
 
 
 def anonymization_audit(

@@ -93,6 +93,4 @@ def _homes(tables: Snapshot) -> DataFrame:
 
 
 def _of_known_libraries(summary: DataFrame, tables: Snapshot) -> DataFrame:
-    # An inner join stays after the aggregation. A semi-join would be pushed down to the accounts,
-    # where one library may have a third of the rows.
-    return summary.join(tables[UNITS].selectExpr("id AS library_id"), "library_id")
+    return summary.join(tables[UNITS].selectExpr("id AS library_id"), "library_id", "left_semi")

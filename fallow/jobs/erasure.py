@@ -16,8 +16,8 @@ from fallow.functions.dates import add_years
 from fallow.operators.buckets import target_ids
 from fallow.operators.eligibility import eligible_accounts
 from fallow.operators.guards import resolve_targets
+from fallow.operators.id_set import IdSet
 from fallow.operators.inventory import compare_states
-from fallow.operators.lookup import Lookup
 from fallow.operators.rules import STANDARD_RULES, Rule
 from fallow.plans.campaign import PLACEMENTS, stage, whole_campaign
 from fallow.plans.erasure import TARGETS, Erasure, listed_accounts, purge
@@ -44,7 +44,7 @@ def purge_user_data(
     tables = open_snapshot(spark, source, *ERASURE_TABLES)
     run = _start(tables, output, "purge_user_data", campaign, rules)
     targets = run.store(TARGETS, lambda: _accounts(tables, campaign, ids))
-    erasure = Erasure(tables, Lookup(targets, "user_id"), campaign, rules, anonymize=False)
+    erasure = Erasure(tables, IdSet(targets), campaign, rules, anonymize=False)
     erased = erasure.write(run, ERASURE_TABLES)
     run.mark_complete()
     return compare_states(tables, erased, ERASURE_TABLES).selectExpr(
@@ -70,7 +70,7 @@ def delete_users(
     run = _start(tables, output, "delete_users", campaign, rules)
     found = resolve_targets(_accounts(tables, campaign, ids), tables[ACCOUNTS])
     targets = run.store(TARGETS, lambda: found.selectExpr("id AS user_id"))
-    erased = Erasure(tables, Lookup(targets, "user_id"), campaign, rules).write(run, STATE_TABLES)
+    erased = Erasure(tables, IdSet(targets), campaign, rules).write(run, STATE_TABLES)
     run.mark_complete()
     return erased[ACCOUNTS]
 

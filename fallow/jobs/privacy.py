@@ -12,7 +12,7 @@ from fallow.operators.anonymize import QUASI_IDENTIFIERS, coarsen
 from fallow.operators.buckets import bucket_targets, target_ids
 from fallow.operators.lookup import Lookup
 from fallow.operators.ordering import first_per_group
-from fallow.session import shuffle_partitions, union_all
+from fallow.session import materialize, shuffle_partitions, union_all
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder
@@ -100,7 +100,7 @@ def age_loans(
 
 
 def _loan_statistics(tables: Snapshot, campaign: Campaign, min_borrowers: int) -> DataFrame:
-    purged = guards.purged_accounts(guards.screen(target_ids(tables, campaign), tables))
+    purged = guards.purged_accounts(materialize(guards.bucket_outcomes(tables, campaign)))
     # These accounts share no address, so no address id occurs twice among them.
     accounts = purged.keep(tables[ACCOUNTS], "id").selectExpr(
         "id AS usr",

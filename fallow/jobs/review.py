@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.operators import buckets, review
-from fallow.operators.lookup import Lookup
+from fallow.operators.id_set import IdSet
 from fallow.operators.ordering import first_per_group
 from fallow.plans import campaign as stages
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
@@ -69,7 +69,7 @@ def ineffective_opt_outs(
     The reason is that they are in an 'other_bucket', were 'put_back', or were removed 'too_late'.
     """
     members = review.memberships(open_snapshot(spark, source, BUCKETS, ITEMS, EVENTS), campaign)
-    still_listed = Lookup(members.where("member_after").select("user_id").distinct(), "user_id")
+    still_listed = IdSet(members.where("member_after").select("user_id").distinct())
     reason = (
         F.when(~F.col("member_after"), "other_bucket")
         .when(F.col("first_removal") < campaign.review_deadline, "put_back")

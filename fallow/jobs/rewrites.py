@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.operators import rules
-from fallow.operators.buckets import bucket_targets, target_ids
-from fallow.operators.guards import referenced_owners
-from fallow.operators.lookup import Lookup
+from fallow.operators.buckets import bucket_targets, listed_users
+from fallow.operators.guards import judge
+from fallow.operators.id_set import IdSet
 from fallow.operators.rewrite import rewrite
 from fallow.session import union_all
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
@@ -49,8 +49,9 @@ def erase_addresses(
 ) -> DataFrame:
     """Delete the targets' addresses, except for targets with an address that others refer to."""
     tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, BUCKETS, ITEMS)
-    free = target_ids(tables, campaign).join(referenced_owners(tables), "user_id", "left_anti")
-    return rewrite(tables[ADDRESSES], ADDRESSES, Lookup(free, "user_id"), campaign.heir).result()
+    judged = judge(listed_users(tables, campaign), tables[ACCOUNTS], tables[ADDRESSES])
+    free = judged.where("NOT referenced").select("user_id")
+    return rewrite(tables[ADDRESSES], ADDRESSES, IdSet(free), campaign.heir).result()
 
 
 def deactivate_accounts(

@@ -26,7 +26,7 @@ def dry_run(
     sharing an address breaks nothing, so that guard is not applied.
     """
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    return guards.screen(buckets.target_ids(tables, campaign), tables, guard_sharing=False)
+    return guards.screen(buckets.listed_users(tables, campaign), tables, guard_sharing=False)
 
 
 def purge_summary(
@@ -34,7 +34,7 @@ def purge_summary(
 ) -> DataFrame:
     """Give the totals for the closing notice: accounts erased, blocked and missing."""
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    return guards.outcome_totals(guards.screen(buckets.target_ids(tables, campaign), tables))
+    return guards.outcome_totals(guards.bucket_outcomes(tables, campaign))
 
 
 def bucket_residue(
@@ -42,7 +42,7 @@ def bucket_residue(
 ) -> DataFrame:
     """Count the items that the erasure leaves in each campaign bucket."""
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    purged = guards.purged_accounts(guards.screen(buckets.target_ids(tables, campaign), tables))
+    purged = guards.purged_accounts(guards.bucket_outcomes(tables, campaign))
     items = buckets.campaign_items(tables, campaign).where("user_id IS NOT NULL")
     counts = (
         purged.flag(items, {"user_id": "erased"})
@@ -106,7 +106,7 @@ def purge_retry_rounds(
     The attempt is null if that never happens.
     """
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    attempts = erase_attempts(tables, buckets.bucket_targets(tables, campaign))
+    attempts = erase_attempts(tables, guards.bucket_outcomes(tables, campaign))
     return attempts.selectExpr("user_id", "int(attempt) AS erase_round")
 
 

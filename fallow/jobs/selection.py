@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fallow.functions.dates import utc_date, utc_year
 from fallow.operators import eligibility
 from fallow.operators.hierarchy import descendants
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
+from fallow.session import materialize
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources.schemas import ACCOUNTS, COPIES, GROUPS, LOANS, SELECTION_TABLES, UNITS
 from fallow.sources.snapshot import Source, open_snapshot
@@ -76,8 +78,6 @@ def eligibility_funnel(
     libraries = Lookup(eligibility.library_policy(tables[UNITS], campaign), "library_id")
     groups = eligibility.patron_groups(tables[GROUPS], campaign)
     accounts = libraries.join(groups.flag(accounts, {"profile": "is_patron"}), "home_ou")
-    lost = eligibility.lost_copies(tables[COPIES], campaign)
-    history = eligibility.account_history(tables, lost, campaign.earliest_cutoff)
     criteria = {
         "accounts": F.lit(True),
         "flagged": F.col("deleted"),
@@ -90,7 +90,7 @@ def eligibility_funnel(
     }
     so_far = zip(criteria, accumulate(criteria.values(), and_))
     return (
-        eligibility.assess(accounts, history)
+        eligibility.assess(accounts, eligibility.snapshot_history(tables, campaign))
         .groupBy(F.col("home_ou").alias("library_id"))
         .agg(*(F.count_if(passed).alias(name) for name, passed in so_far))
     )
@@ -147,13 +147,13 @@ def lost_item_attribution(
     """
     tables = open_snapshot(spark, source, UNITS, GROUPS, ACCOUNTS, COPIES, LOANS)
     loans = tables[LOANS].selectExpr("id", "usr AS patron_id", "target_copy AS copy_id", "xact_start")
-    loans = eligibility.lost_copies(tables[COPIES], campaign).keep(loans, "copy_id")
+    loans = materialize(eligibility.lost_copies(tables[COPIES], campaign).keep(loans, "copy_id"))
     last_loans = (
         loans.groupBy("copy_id")
         .agg(F.max(F.struct("xact_start", "id", "patron_id")).alias("last"))
         .selectExpr("copy_id", "last.id AS last_loan_id", "last.patron_id AS last_borrower")
     )
-    candidates = Lookup(eligibility.candidates(tables, campaign).select("patron_id"), "patron_id")
+    candidates = IdSet(eligibility.candidates(tables, campaign).select("patron_id"))
     borrowed = (
         candidates.keep(loans, "patron_id")
         .groupBy("patron_id", "copy_id")
@@ -221,5 +221,6 @@ def nested_group_accounts(
     tables = open_snapshot(spark, source, *SELECTION_TABLES)
     below = descendants(tables[GROUPS], "parent", campaign.patron_group)
     missed = eligibility.patron_groups(tables[GROUPS], campaign).exclude(below, "id")
-    assessed = eligibility.assessed_candidates(tables, campaign, groups=Lookup(missed, "id"))
-    return assessed.where("eligible").select("patron_id", "home_ou", "profile", "depth")
+    assessed = eligibility.assessed_candidates(tables, campaign, groups=IdSet(missed.select("id")))
+    dormant = assessed.where("eligible").select("patron_id", "home_ou", "profile")
+    return Lookup(below, "id").join(dormant, "profile")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators import buckets, eligibility, guards, scripts
 from fallow.operators.anonymize import anonymous_rows
-from fallow.operators.lookup import Lookup
+from fallow.operators.id_set import IdSet
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources.schemas import ACCOUNTS, BUCKETS, GROUPS, ITEMS, LINKED, SELECTION_TABLES, UNITS
 from fallow.sources.snapshot import Source, open_snapshot
@@ -135,6 +135,6 @@ def anonymize_users(
 ) -> DataFrame:
     """Show what anonymization leaves of each bucket member: its new name and coarsened values."""
     tables = open_snapshot(spark, source, UNITS, GROUPS, ACCOUNTS, BUCKETS, ITEMS, LINKED)
-    targets = Lookup(resolve_targets(spark, tables, campaign).select("user_id"), "user_id")
+    targets = IdSet(resolve_targets(spark, tables, campaign).select("user_id"))
     rows = anonymous_rows(tables, targets, campaign)
     return rows.select("id", "usrname", "profile", "home_ou", "dob", "ident_type")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.chains import follow_chains, total
-from fallow.operators.lookup import Lookup
+from fallow.operators.id_set import IdSet
 from fallow.operators.ordering import running_total
 from fallow.session import materialize
 
@@ -34,7 +34,7 @@ def replacement_chains(addresses: DataFrame, owners_carried: int = OWNERS_CARRIE
 
     overfull = chains.where(F.col("owners") > owners_carried)
     if not overfull.isEmpty():
-        crowded = Lookup(overfull.select("last").distinct(), "last").keep(chains, "last")
+        crowded = IdSet(overfull.select("last").distinct()).keep(chains, "last")
         forest = crowded.join(links, "node").selectExpr(
             "node", "CASE WHEN node <> last THEN next END AS next", "owner"
         )

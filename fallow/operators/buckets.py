@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.ordering import running_total
 from fallow.settings import Campaign
@@ -28,8 +29,8 @@ def campaign_buckets(tables: Snapshot, campaign: Campaign) -> DataFrame:
     return tables[BUCKETS].where(is_campaign_bucket(campaign))
 
 
-def campaign_bucket_ids(tables: Snapshot, campaign: Campaign) -> Lookup:
-    return Lookup(campaign_buckets(tables, campaign).select("id"), "id")
+def campaign_bucket_ids(tables: Snapshot, campaign: Campaign) -> IdSet:
+    return IdSet(campaign_buckets(tables, campaign).select("id"))
 
 
 def campaign_items(tables: Snapshot, campaign: Campaign) -> DataFrame:
@@ -43,14 +44,19 @@ def campaign_members(tables: Snapshot, campaign: Campaign) -> DataFrame:
     return campaign_items(tables, campaign).where("user_id IS NOT NULL").distinct()
 
 
-def target_ids(tables: Snapshot, campaign: Campaign) -> DataFrame:
-    """The *targets*: each ``user_id`` listed in a campaign bucket, less the protected accounts."""
+def listed_users(tables: Snapshot, campaign: Campaign) -> DataFrame:
+    """The ``user_id`` of each item of a campaign bucket, less nulls and protected accounts."""
     listed = campaign_items(tables, campaign).select("user_id")
-    return listed.where(~F.col("user_id").isin(campaign.protected_accounts)).distinct()
+    return listed.where(~F.col("user_id").isin(campaign.protected_accounts))
+
+
+def target_ids(tables: Snapshot, campaign: Campaign) -> DataFrame:
+    """The *targets* of the campaign: the listed users, once each."""
+    return listed_users(tables, campaign).distinct()
 
 
-def bucket_targets(tables: Snapshot, campaign: Campaign) -> Lookup:
-    return Lookup(target_ids(tables, campaign), "user_id")
+def bucket_targets(tables: Snapshot, campaign: Campaign) -> IdSet:
+    return IdSet(target_ids(tables, campaign))
 
 
 def directory(tables: Snapshot, campaign: Campaign) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.session import union_all
 from fallow.settings import Campaign
@@ -36,10 +37,6 @@ def is_erased(campaign: Campaign) -> Column:
     return F.col("usrname").contains(f"-{campaign.marker}-")
 
 
-def erased_accounts(accounts: DataFrame, campaign: Campaign) -> Lookup:
-    return Lookup(accounts.where(is_erased(campaign)).selectExpr("id AS user_id"), "user_id")
-
-
 def library_policy(units: DataFrame, campaign: Campaign) -> DataFrame:
     """Each unit's ``library_id``, ``shortname``, ``retention_years`` and ``cutoff``."""
 
@@ -58,19 +55,19 @@ def library_policy(units: DataFrame, campaign: Campaign) -> DataFrame:
     )
 
 
-def patron_groups(groups: DataFrame, campaign: Campaign) -> Lookup:
+def patron_groups(groups: DataFrame, campaign: Campaign) -> IdSet:
     """The direct children of the borrowers' group."""
-    return Lookup(groups.where(F.col("parent") == campaign.patron_group).select("id"), "id")
+    return IdSet(groups.where(F.col("parent") == campaign.patron_group).select("id"))
 
 
-def lost_copies(copies: DataFrame, campaign: Campaign) -> Lookup:
-    return Lookup(copies.where(F.col("status") == campaign.lost_status).select("id"), "id")
+def lost_copies(copies: DataFrame, campaign: Campaign) -> IdSet:
+    return IdSet(copies.where(F.col("status") == campaign.lost_status).select("id"))
 
 
-def candidates(tables: Snapshot, campaign: Campaign, groups: Lookup | None = None) -> DataFrame:
+def candidates(tables: Snapshot, campaign: Campaign, groups: IdSet | None = None) -> DataFrame:
     """The flagged, unmarked accounts of known libraries, with their library's policy.
 
-    ``groups`` replaces the usual choice of profiles, and its columns are added to the result.
+    ``groups`` replaces the usual choice of profiles.
     """
     flagged = (
         tables[ACCOUNTS]
@@ -79,7 +76,7 @@ def candidates(tables: Snapshot, campaign: Campaign, groups: Lookup | None = Non
     )
     groups = groups or patron_groups(tables[GROUPS], campaign)
     libraries = Lookup(library_policy(tables[UNITS], campaign), "library_id")
-    return libraries.join(groups.join(flagged, "profile"), "home_ou")
+    return libraries.join(groups.keep(flagged, "profile"), "home_ou")
 
 
 def activity(tables: Snapshot) -> DataFrame:
@@ -89,32 +86,34 @@ def activity(tables: Snapshot) -> DataFrame:
     return loans.unionByName(holds).where("user_id IS NOT NULL AND active_at IS NOT NULL")
 
 
-def account_history(tables: Snapshot, lost: Lookup, since: datetime | None = None) -> DataFrame:
-    """What the loans, holds and bills say about each ``patron_id`` that they name.
+def history_rows(loans: DataFrame, holds: DataFrame, bills: DataFrame) -> DataFrame:
+    """Loans, holds and open bills as one table, with only what the criteria need. Takes streams."""
+    rows = [
+        loans.selectExpr("usr", "true AS is_loan", "xact_finish", "target_copy"),
+        holds.select("usr", "request_time"),
+        bills.where("xact_finish IS NULL").selectExpr("usr", "true AS is_bill", "xact_start"),
+    ]
+    return union_all(rows).where("usr IS NOT NULL")
+
+
+def account_history(rows: DataFrame, lost: IdSet, since: datetime | None = None) -> DataFrame:
+    """Reduce :func:`history_rows` to one row per ``patron_id``.
 
-    With ``since``, older loans and holds are left out of the counts and latest times, so their
-    files need not be read. Lost copies and open bills count at any age.
+    With ``since``, older loans and holds are left out of the counts and latest times, and are
+    dropped as they are read. Lost copies and open bills count at any age.
     """
-    loans, holds = tables[LOANS], tables[HOLDS]
-    ever_lost = lost.keep(loans.select("usr", "target_copy").dropna(), "target_copy").distinct()
+    borrowed = rows.select("usr", "target_copy").where("target_copy IS NOT NULL")
     if since:
-        loans = loans.where(F.col("xact_finish") > since)
-        holds = holds.where(F.col("request_time") > since)
-    facts = union_all(
-        [
-            loans.selectExpr("usr", "true AS loan", "xact_finish"),
-            holds.select("usr", "request_time"),
-            ever_lost.selectExpr("usr", "true AS lost"),
-            tables[BILLS].where("xact_finish IS NULL").selectExpr("usr", "true AS bill", "xact_start"),
-        ]
-    )
+        recent = (F.col("xact_finish") > since) | (F.col("request_time") > since)
+        rows = rows.where(recent | F.col("is_bill"))
     return (
-        facts.where("usr IS NOT NULL")
+        union_all([rows.drop("target_copy"), lost.keep(borrowed, "target_copy")])
         .groupBy(F.col("usr").alias("patron_id"))
         .agg(
-            F.count("loan").alias("loans"),
-            F.count("lost").alias("lost_copies"),
-            F.count("bill").alias("open_bills"),
+            F.count("is_loan").alias("loans"),
+            F.count("target_copy").alias("lost_loans"),
+            F.count_distinct("target_copy").alias("lost_copies"),
+            F.count("is_bill").alias("open_bills"),
             F.max("xact_finish").alias("last_loan_finish"),
             F.max("request_time").alias("last_hold_request"),
             F.min("xact_start").alias("oldest_open_bill"),
@@ -122,15 +121,22 @@ def account_history(tables: Snapshot, lost: Lookup, since: datetime | None = Non
     )
 
 
+def snapshot_history(tables: Snapshot, campaign: Campaign, whole: bool = False) -> DataFrame:
+    """The history of every account. Activity too old to matter is included only if ``whole``."""
+    rows = history_rows(tables[LOANS], tables[HOLDS], tables[BILLS])
+    since = None if whole else campaign.earliest_cutoff
+    return account_history(rows, lost_copies(tables[COPIES], campaign), since)
+
+
 def assess(accounts: DataFrame, history: DataFrame, how: str = "left") -> DataFrame:
     """Add each account's history, a boolean for each of the exclusions, and ``eligible``."""
     return (
         accounts.join(history, "patron_id", how)
-        .fillna(0, ["loans", "lost_copies", "open_bills"])
+        .fillna(0, ["loans", "lost_loans", "lost_copies", "open_bills"])
         .selectExpr(
             "*",
             "greatest(last_loan_finish, last_hold_request) AS last_activity",
-            "lost_copies > 0 AS lost_item",
+            "lost_loans > 0 AS lost_item",
             "(last_loan_finish > cutoff) IS TRUE AS recent_loan",
             "(last_hold_request > cutoff) IS TRUE AS recent_hold",
             "open_bills > 0 AS open_bill",
@@ -140,11 +146,10 @@ def assess(accounts: DataFrame, history: DataFrame, how: str = "left") -> DataFr
 
 
 def assessed_candidates(
-    tables: Snapshot, campaign: Campaign, whole_history: bool = False, groups: Lookup | None = None
+    tables: Snapshot, campaign: Campaign, whole_history: bool = False, groups: IdSet | None = None
 ) -> DataFrame:
-    """The candidates, assessed. Activity that is too old to matter is read only if asked for."""
-    since = None if whole_history else campaign.earliest_cutoff
-    history = account_history(tables, lost_copies(tables[COPIES], campaign), since)
+    """The candidates with their history and exclusions. Columns that go unused cost nothing."""
+    history = snapshot_history(tables, campaign, whole_history)
     return assess(candidates(tables, campaign, groups), history)
 
 

@@ -1,8 +1,8 @@
 """The address guards, which keep an erasure from breaking someone else's address.
 
 Every account is judged against the same input, so the result doesn't depend on the order in
-which accounts would be erased. Pointers are reduced to one row per address before any join, so
-an address that a great many accounts use costs no more than any other.
+which accounts would be erased. The judgement takes two aggregations, by address and by
+account, and no join. An address that a great many accounts use costs no more than any other.
 """
 
 from __future__ import annotations
@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.buckets import listed_users
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
-from fallow.sources.schemas import ACCOUNTS, ADDRESSES
+from fallow.session import literal_frame, union_all
+from fallow.settings import Campaign
+from fallow.sources.schemas import ACCOUNTS, ADDRESSES, ddl
 from fallow.sources.snapshot import Snapshot
 
 MISSING = "missing"
@@ -51,59 +55,58 @@ def address_pointers(tables: Snapshot) -> DataFrame:
     return from_accounts.unionByName(from_addresses).where("address_id IS NOT NULL")
 
 
-def foreign_pointers(tables: Snapshot, owners: Lookup) -> DataFrame:
+def foreign_pointers(tables: Snapshot, owners: IdSet) -> DataFrame:
     """The pointers that others hold to the addresses of ``owners``, with the owner as ``user_id``."""
     owned = owners.keep(tables[ADDRESSES].selectExpr("id", "usr AS user_id"), "user_id")
     pointers = Lookup(owned, "id").join(address_pointers(tables), "address_id")
     return pointers.where("referrer IS DISTINCT FROM user_id")
 
 
-def with_sharing(accounts: DataFrame) -> DataFrame:
-    """Add ``shares_address``: whether another account points at one of this account's addresses.
+def judge(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """For each distinct ``user_id``: ``has_profile``, ``shares_address`` and ``referenced``.
 
-    An account shares if it has more addresses than it has to itself.
+    An account shares an address if it uses more of them than it has to itself. It is referenced if
+    someone else points at an address that it owns.
     """
-    private = (
-        address_uses(accounts)
+    mentions = [
+        address_uses(accounts).selectExpr("address_id", "user_id", "user_id AS referrer"),
+        addresses.where("replaces IS NOT NULL").selectExpr(
+            "replaces AS address_id", "usr AS referrer", "usr IS NULL AS ownerless"
+        ),
+        addresses.selectExpr("id AS address_id", "usr AS owner"),
+    ]
+    foreign = "bool_or(ownerless) OR min(referrer) <> max(owner) OR max(referrer) <> max(owner)"
+    by_address = (
+        union_all(mentions)
         .groupBy("address_id")
-        .agg(F.count("*").alias("users"), F.min("user_id").alias("id"))
-        .where("users = 1")
-        .groupBy("id")
-        .agg(F.count("*").alias("private_addresses"))
+        .agg(
+            F.expr("IF(count(user_id) = 1, max(user_id), NULL) AS sole_user"),
+            F.expr(f"IF({foreign}, max(owner), NULL) AS blocked_owner"),
+        )
+        .selectExpr("stack(2, sole_user, -1, false, blocked_owner, 0, true) AS (user_id, used, blocked)")
     )
-    addresses = sum(address.isNotNull().cast("int") for address in _used_addresses())
+    used = sum(address.isNotNull().cast("int") for address in _used_addresses())
+    by_account = accounts.select(F.col("id").alias("user_id"), used.alias("used"), "profile")
     return (
-        accounts.join(private, "id", "left")
-        .withColumn("shares_address", addresses > F.zeroifnull("private_addresses"))
-        .drop("private_addresses")
+        union_all([by_address, by_account, ids.selectExpr("user_id", "true AS listed")])
+        .where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(
+            F.expr("count(profile) > 0 AS has_profile"),
+            F.expr("sum(used) > 0 AS shares_address"),
+            F.expr("count_if(blocked) > 0 AS referenced"),
+            F.expr("bool_or(listed) AS listed"),
+        )
+        .where("listed")
+        .drop("listed")
     )
 
 
 def without_sharers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Drop the rows whose ``user_id`` shares an address. Null and unknown users pass."""
-    sharers = with_sharing(accounts).where("shares_address").select("id")
-    return Lookup(sharers, "id").exclude(rows, "user_id")
-
-
-def referenced_owners(tables: Snapshot) -> DataFrame:
-    """Each ``user_id`` that owns an address to which someone else holds a pointer."""
-    referrers = (
-        address_pointers(tables)
-        .groupBy(F.col("address_id").alias("id"))
-        .agg(
-            F.min("referrer").alias("lowest"),
-            F.max("referrer").alias("highest"),
-            F.max(F.col("referrer").isNull()).alias("ownerless"),
-        )
-    )
-    return (
-        tables[ADDRESSES]
-        .where("usr IS NOT NULL")
-        .join(referrers, "id")
-        .where("ownerless OR lowest <> usr OR highest <> usr")
-        .selectExpr("usr AS user_id")
-        .distinct()
-    )
+    no_addresses = literal_frame(rows.sparkSession, [], ddl(ADDRESSES))
+    sharers = judge(rows, accounts, no_addresses).where("shares_address").select("user_id")
+    return IdSet(sharers).exclude(rows, "user_id")
 
 
 def resolve_targets(ids: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -113,24 +116,23 @@ def resolve_targets(ids: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def screen(ids: DataFrame, tables: Snapshot, guard_sharing: bool = True) -> DataFrame:
-    """Give each of the distinct ``user_id`` values the ``status`` that an erasure would have."""
-    accounts = with_sharing(tables[ACCOUNTS]) if guard_sharing else tables[ACCOUNTS]
-    shares = "shares_address" if guard_sharing else "false AS shares_address"
+    """Give each distinct ``user_id`` the ``status`` that its erasure would have."""
     status = (
-        F.when(F.col("profile").isNull(), MISSING)
-        .when(F.col("shares_address"), SHARED_ADDRESS)
+        F.when(~F.col("has_profile"), MISSING)
+        .when(F.col("shares_address") & F.lit(guard_sharing), SHARED_ADDRESS)
         .when(F.col("referenced"), REFERENCED)
         .otherwise(PURGED)
     )
-    return (
-        ids.join(accounts.selectExpr("id AS user_id", "profile", shares), "user_id", "left")
-        .join(referenced_owners(tables).withColumn("referenced", F.lit(True)), "user_id", "left")
-        .select("user_id", status.alias("status"))
-    )
+    return judge(ids, tables[ACCOUNTS], tables[ADDRESSES]).select("user_id", status.alias("status"))
+
+
+def bucket_outcomes(tables: Snapshot, campaign: Campaign) -> DataFrame:
+    """The status of every member of the campaign buckets."""
+    return screen(listed_users(tables, campaign), tables)
 
 
-def purged_accounts(outcomes: DataFrame) -> Lookup:
-    return Lookup(outcomes.where(F.col("status") == PURGED).select("user_id"), "user_id")
+def purged_accounts(outcomes: DataFrame) -> IdSet:
+    return IdSet(outcomes.where(F.col("status") == PURGED).select("user_id"))
 
 
 def outcome_totals(outcomes: DataFrame) -> DataFrame:

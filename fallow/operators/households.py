@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from fallow.operators.chains import connected_components
 from fallow.operators.guards import address_uses
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.session import materialize
 
 
-def sharing_groups(accounts: DataFrame, targets: Lookup) -> DataFrame:
+def sharing_groups(accounts: DataFrame, targets: IdSet) -> DataFrame:
     """Each ``user_id`` that shares an address, with its group's lowest id, size and targets."""
     uses = address_uses(accounts)
     shared = uses.groupBy("address_id").count().where("count > 1").select("address_id")
     sharers = (
-        Lookup(shared, "address_id")
+        IdSet(shared)
         .keep(uses, "address_id")
         .groupBy("user_id")
         .agg(F.min("address_id").alias("a"), F.max("address_id").alias("b"))

@@ -42,36 +42,25 @@ def compare_states(before: Snapshot, after: Snapshot, tables: Sequence[str]) ->
     Only a key and a 64-bit digest of each row are shuffled. A table without a key has no row
     that could be called changed.
     """
-    counts = ("rows_before", "rows_after", "rows_changed")
-    tallies = [
-        _tally(_digests(before[table], table, True), _digests(after[table], table, False), table)
-        for table in tables
-    ]
+    tallies = [_tally(before[table], after[table], table) for table in tables]
     even_if_empty = [(table,) for table in tables if table != LINKED]
     return (
         union_all([*tallies, literal_frame(before.spark, even_if_empty, "table_name string")])
         .groupBy("table_name")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-    )
-
-
-def _digests(rows: DataFrame, table: str, is_before: bool) -> DataFrame:
-    # The hash skips nulls, so it is also told which columns are null.
-    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(rows.columns))
-    return rows.selectExpr(
-        *row_key(table),
-        f"xxhash64({parts}) AS digest",
-        f"{int(is_before)} AS rows_before",
-        f"{int(not is_before)} AS rows_after",
+        .agg(
+            F.count("before").alias("rows_before"),
+            F.count("after").alias("rows_after"),
+            F.count_if(F.col("before") != F.col("after")).alias("rows_changed"),
+        )
     )
 
 
 def _tally(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    rows = before.unionByName(after)
-    if row_key(table):
-        rows = rows.groupBy(*row_key(table)).agg(
-            F.expr("sum(rows_before) AS rows_before"),
-            F.expr("sum(rows_after) AS rows_after"),
-            F.expr("int(min(digest) <> max(digest)) AS rows_changed"),
-        )
-    return rows.withColumn("table_name", source_name(table)).drop("digest", *row_key(table))
+    """The digest of each row ``before`` and ``after``, side by side where a key pairs them."""
+    key = list(row_key(table))
+    # The hash skips nulls, so it is also told which columns are null.
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in before.columns)
+    old = before.selectExpr(*key, f"xxhash64({parts}) AS before")
+    new = after.selectExpr(*key, f"xxhash64({parts}) AS after")
+    pairs = old.join(new, key, "full") if key else union_all([old, new])
+    return pairs.select(source_name(table).alias("table_name"), "before", "after")

@@ -1,122 +1,118 @@
 """Joining a keyed table onto rows in which a single key may be very common.
 
 A few system accounts, one large library or one shelter's address can hold a third of a table, and
-the keyed side (the accounts to erase, the lost copies) grows with the data. :class:`Lookup`
-checks the size of the keyed side and broadcasts it only if it fits. Otherwise it shuffles, and
-spreads each heavy key over as many tasks as its share of the rows calls for.
+the keyed side often grows with the data. :class:`Lookup` checks the size of the keyed side and
+broadcasts it only if it fits. Otherwise it shuffles, and spreads each heavy key over as many tasks
+as its share of the rows calls for.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.session import literal_frame, materialize, shuffle_partitions
+from fallow.session import literal_frame, materialize, materialize_measured, shuffle_partitions
 
 BROADCAST_SETTING = "spark.fallow.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
+_PIECES_PER_PARTITION = 4
+_BYTES_WORTH_COUNTING = 64 * 1024 * 1024
 
 
 class Lookup:
     """A table with one row, or a few, per key, ready to be joined onto other tables.
 
+    ``max_bytes`` lowers the session's broadcast limit for this table.
+
     Attributes:
         frame: The table. It is materialized unless it is plainly small.
         is_small: Whether its size was checked and allows a broadcast.
     """
 
-    def __init__(self, frame: DataFrame, *keys: str):
+    def __init__(self, frame: DataFrame, *keys: str, max_bytes: float = math.inf):
         self.keys = keys
-        limit, automatic = _broadcast_limits(frame)
+        limit, automatic = broadcast_limits(frame.sparkSession)
         self.is_small = _estimated_bytes(frame) <= automatic
-        if not self.is_small:
+        if limit < 0:
             frame = materialize(frame)
-            stored = _estimated_bytes(frame)
-            self.is_small = stored <= automatic or (
-                stored <= limit and _measured_bytes(frame) <= limit
-            )
+        elif not self.is_small:
+            frame, seen = materialize_measured(frame, size=_uncompressed_bytes(frame))
+            self.is_small = seen["size"] <= min(limit, max_bytes)
         self.frame = frame
 
-    def keep(self, rows: DataFrame, *on: str) -> DataFrame:
-        """The rows whose ``on`` columns hold one of the keys."""
-        return self.join(rows, *on, how="left_semi")
-
-    def exclude(self, rows: DataFrame, *on: str) -> DataFrame:
-        """The rows whose ``on`` columns hold none of the keys. Rows with nulls stay."""
-        return self.join(rows, *on, how="left_anti")
-
-    def join(self, rows: DataFrame, *on: str, how: str = "inner", suffix: str = "") -> DataFrame:
-        """Add the other columns of this table to ``rows``, with ``suffix`` after their names."""
-        return self._join(rows, self.frame, on, how, suffix)
-
-    def flag(self, rows: DataFrame, flags: dict[str, str], row_key: Sequence[str] = ()) -> DataFrame:
-        """For each ``column: flag``, add a boolean that says whether the column holds a key.
+    def join(
+        self, rows: DataFrame, *on: str, how: str = "inner", suffix: str = "", where: str = "true"
+    ) -> DataFrame:
+        """Join this table onto ``rows``, whose ``on`` columns hold the keys.
 
-        Given the columns that identify a row, a table that has to be shuffled is shuffled once,
-        however many of its columns are tested.
+        The table's other columns are added, with ``suffix`` after their names. ``where`` is a
+        further SQL condition that a match must meet.
         """
-        if not self.is_small and row_key and len(flags) > 1:
-            return self._flag_through_cells(rows, flags, list(row_key))
-        marked = self.frame.select(*self.keys, F.lit(True).alias("_found_"))
-        joined = rows
-        for column, flag in flags.items():
-            joined = self._join(joined, marked, [column], "left", flag)
-        found = {flag: f"_found_{flag}" for flag in flags.values()}
-        tests = {flag: F.col(name).isNotNull() for flag, name in found.items()}
-        return joined.withColumns(tests).drop(*found.values())
-
-    def _flag_through_cells(
-        self, rows: DataFrame, flags: dict[str, str], row_key: list[str]
-    ) -> DataFrame:
-        cells = rows.select(*row_key, F.posexplode(F.array(*flags)).alias("_position", "_value"))
-        hits = (
-            self.keep(cells.where("_value IS NOT NULL"), "_value")
-            .groupBy(row_key)
-            .agg(F.expr("bit_or(shiftleft(1L, _position))").alias("_hits"))
-        )
-        tests = {
-            flag: F.getbit("_hits", F.lit(position)).eqNullSafe(1)
-            for position, flag in enumerate(flags.values())
-        }
-        return rows.join(hits, row_key, "left").select(*rows.columns, "_hits").withColumns(tests).drop("_hits")
-
-    def _join(
-        self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, suffix: str
-    ) -> DataFrame:
         keys = [f"_key_{key}" for key in self.keys]
-        table = table.toDF(
-            *(f"_key_{name}" if name in self.keys else name + suffix for name in table.columns)
-        )
-        condition = " AND ".join(f"`{a}` = `{b}`" for a, b in zip(on, keys, strict=True))
+        names = [f"_key_{c}" if c in self.keys else c + suffix for c in self.frame.columns]
+        table = self.frame.toDF(*names)
+        conditions = [f"({where})", *(f"`{a}` = `{b}`" for a, b in zip(on, keys, strict=True))]
         if self.is_small:
-            return rows.join(F.broadcast(table), F.expr(condition), how).drop(*keys)
+            table = F.broadcast(table)
+        else:
+            # Both sides hash their keys as the same types, so they agree on which ones are heavy.
+            types = dict(table.dtypes)
+            row_hash = F.xxhash64(*(F.col(name).cast(types[key]) for name, key in zip(on, keys)))
+            heavy = _heavy_keys(rows, row_hash)
+            if heavy is not None:
+                pieces = F.coalesce("_pieces", F.lit(1))
+                # A retried task reads the same partition, so its rows get the same salt again.
+                one_salt = F.spark_partition_id() % pieces
+                every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+                rows = _salted(rows, row_hash, heavy, one_salt.alias("_row_salt"))
+                table = _salted(table, F.xxhash64(*keys), heavy, every_salt.alias("_salt"))
+                conditions.append("_row_salt = _salt")
+        joined = rows.join(table, F.expr(" AND ".join(conditions)), how)
+        return joined.drop(*keys, "_row_salt", "_salt")
+
+
+def broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """The most bytes to broadcast after measuring them, and on the optimizer's estimate alone.
 
-        # Both sides hash their keys as the same types, so they agree on which ones are heavy.
-        types = dict(table.dtypes)
-        row_hash = F.xxhash64(*(F.col(name).cast(types[key]) for name, key in zip(on, keys)))
-        heavy = _heavy_keys(rows, row_hash)
-        if heavy is not None:
-            # A retried task gets the same partition, so its rows get the same salt again.
-            rows = _salted(rows, row_hash, heavy, "spark_partition_id() % {} AS _row_salt")
-            table = _salted(table, F.xxhash64(*keys), heavy, "explode(sequence(0, {} - 1)) AS _salt")
-            condition += " AND _row_salt = _salt"
-        return rows.join(table, F.expr(condition), how).drop(*keys, "_row_salt", "_salt")
+    Both are negative in a session that has switched broadcast joins off.
+    """
+    automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (-1, -1) if automatic < 0 else (limit, min(limit, automatic))
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's own estimate, from file sizes. It costs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _uncompressed_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the size of all the rows, including their texts and arrays."""
+    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            width += F.zeroifnull(F.array_size(name)) * _FIELD_BYTES
+    return F.zeroifnull(F.sum(width))
 
 
 def _heavy_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
-    """The keys that fill over half a shuffle partition, and how many pieces each should become.
+    """The keys with too many rows for one piece of a partition, and the pieces that each needs.
 
-    There are fewer than two such keys per partition, whatever the number of rows.
+    There are fewer such keys than pieces, whatever the number of rows. The shares of a large table
+    are estimated. They only decide which task a row goes to, so the join is exact either way.
     """
-    pieces = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    largest = counts.orderBy(F.desc("count")).take(pieces + 1)
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash.alias("key_hash"))
+    if _estimated_bytes(hashes) > _BYTES_WORTH_COUNTING:
+        hashes = hashes.sample(0.01, seed=0)
+    largest = hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(pieces + 1)
     if not largest:
         return None
     piece_rows = max(1, largest[0]["count"] / pieces)  # The grand total is the largest count.
@@ -128,33 +124,6 @@ def _heavy_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     return literal_frame(rows.sparkSession, heavy, "_heavy bigint, _pieces int") if heavy else None
 
 
-def _salted(frame: DataFrame, key_hash: Column, heavy: DataFrame, salt: str) -> DataFrame:
+def _salted(frame: DataFrame, key_hash: Column, heavy: DataFrame, salt: Column) -> DataFrame:
     sized = frame.join(F.broadcast(heavy), key_hash == F.col("_heavy"), "left")
-    return sized.selectExpr("*", salt.format("coalesce(_pieces, 1)")).drop("_heavy", "_pieces")
-
-
-def _broadcast_limits(frame: DataFrame) -> tuple[int, int]:
-    """The most bytes to broadcast after measuring them, and on the optimizer's estimate alone.
-
-    A session that has switched broadcast joins off gets none from here either.
-    """
-    spark = frame.sparkSession
-    automatic = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (-1, -1) if automatic < 0 else (limit, min(limit, automatic))
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's own estimate, from file sizes. It costs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of the rows, including their texts and arrays."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith("array"):
-            width += F.coalesce(F.array_size(name), F.lit(0)) * _FIELD_BYTES
-    return frame.agg(F.sum(width)).first()[0] or 0
+    return sized.select("*", salt).drop("_heavy", "_pieces")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,11 @@ WINDOW_SETTING = "spark.fallow.maxWindowRows"
 DEFAULT_WINDOW_ROWS = 100_000
 
 
-def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group has more rows than one window should hold."""
+def has_large_group(rows: DataFrame, group: Sequence[str], at_most: float = math.inf) -> bool:
+    """Whether some group has more rows than one window should hold. ``at_most`` can save a job."""
     limit = int(rows.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS)))
+    if at_most <= limit:
+        return False
     return not rows.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
 
 

@@ -15,19 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.chains import follow_chains, furthest
-from fallow.operators.guards import foreign_pointers, with_sharing
+from fallow.operators.guards import PURGED, REFERENCED, foreign_pointers
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.session import materialize, materialize_measured, union_all
-from fallow.sources.schemas import ACCOUNTS
 from fallow.sources.snapshot import Snapshot
 
 
-def erase_attempts(tables: Snapshot, targets: Lookup) -> DataFrame:
+def erase_attempts(tables: Snapshot, outcomes: DataFrame) -> DataFrame:
     """Each ``user_id`` that passes the sharing guard, with its ``attempt``; null for never."""
-    passing = with_sharing(tables[ACCOUNTS]).where("profile IS NOT NULL AND NOT shares_address")
-    tried = materialize(targets.keep(passing.selectExpr("id AS user_id"), "user_id"))
+    tried = materialize(outcomes.where(F.col("status").isin(PURGED, REFERENCED)))
+    blocked = IdSet(tried.where(F.col("status") == REFERENCED).select("user_id"))
     # An address without an owner is never erased. Waiting for oneself has the same effect.
-    blocks = foreign_pointers(tables, Lookup(tried, "user_id")).selectExpr(
+    blocks = foreign_pointers(tables, blocked).selectExpr(
         "user_id AS node", "coalesce(referrer, user_id) AS blocker"
     )
     attempts = longest_waits(tried.selectExpr("user_id AS node"), blocks)
@@ -82,7 +82,7 @@ def _substitute(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> Data
         "wait.floor AS end_floor",
         "wait.gap AS end_gap",
     )
-    forks = Lookup(summary.where("blockers > 1").select("node"), "node").keep(waits, "node")
+    forks = IdSet(summary.where("blockers > 1").select("node")).keep(waits, "node")
     unfinished = ends.where("end IS NOT NULL").selectExpr("node", "node AS blocker", "0L AS gap")
     joined = Lookup(ends, "node").join(forks.unionByName(unfinished), "blocker", how="left")
     replacements = """inline(array(

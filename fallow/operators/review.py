@@ -68,7 +68,8 @@ def apply_decisions(items: DataFrame, decided: DataFrame) -> DataFrame:
     removed = Lookup(decided.where("change_type = 'remove'").select(key), *key)
     added = decided.where("change_type = 'add'").select(key)
     lacking = added.join(items.select(key).distinct(), key, "left_anti")
-    return removed.exclude(items, *key).unionByName(lacking, allowMissingColumns=True)
+    remaining = removed.join(items, *key, how="left_anti")
+    return remaining.unionByName(lacking, allowMissingColumns=True)
 
 
 def memberships(tables: Snapshot, campaign: Campaign) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.rules import STANDARD_RULES, Delete, Overwrite, Rule, Transfer, rules_for
 from fallow.operators.transfer import moved_name, name_paddings
@@ -37,24 +38,24 @@ class Rewrite:
 
     def changes(self) -> DataFrame:
         """One row per deleted row and per changed cell. It holds no values, old or new."""
-        entries = [F.when(self.deleted, _entry("*", F.lit("deleted")))]
+        effects = {"*": F.when(self.deleted, "deleted")}
         for column, value in self.updates.items():
             effect = {"name": "renamed", "active": "deactivated"}.get(column, "reassigned")
-            entry = _entry(column, F.when(value.isNull(), "cleared").otherwise(effect))
-            entries.append(F.when(~self.deleted & ~value.eqNullSafe(F.col(column)), entry))
-        return self.rows.select(
-            source_name(self.table).alias("table_name"),
-            F.col("id").alias("row_id"),
-            F.inline(F.array(*entries)),
-        ).where("effect IS NOT NULL")
-
-
-def _entry(column: str, effect: Column) -> Column:
-    return F.struct(F.lit(column).alias("column_name"), effect.alias("effect"))
+            unchanged = self.deleted | value.eqNullSafe(F.col(column))
+            effects[column] = F.when(unchanged, None).when(value.isNull(), "cleared").otherwise(effect)
+        slots = [f"effect_{position}" for position in range(len(effects))]
+        judged = self.rows.select(source_name(self.table), "id", *effects.values())
+        return (
+            judged.toDF("table_name", "row_id", *slots)
+            .select("table_name", "row_id", F.posexplode(F.array(*slots)).alias("slot", "effect"))
+            .where("effect IS NOT NULL")
+            .withColumn("slot", F.lit(list(effects))[F.col("slot")])
+            .withColumnRenamed("slot", "column_name")
+        )
 
 
 def rewrite(
-    rows: DataFrame, table: str, targets: Lookup, heir: int, rules: Sequence[Rule] = STANDARD_RULES
+    rows: DataFrame, table: str, targets: IdSet, heir: int, rules: Sequence[Rule] = STANDARD_RULES
 ) -> Rewrite:
     """Work out what ``rules`` do to the rows of ``table``. The heir must not be a target."""
     applicable = rules_for(table, rules)

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallow.operators.lookup import Lookup
+from fallow.operators.id_set import IdSet
 from fallow.operators.ordering import has_large_group, running_total
+from fallow.session import materialize_measured
 
 
 def moved_name(owner: str, spaces: Column | None = None) -> Column:
@@ -26,7 +27,7 @@ def moved_name(owner: str, spaces: Column | None = None) -> Column:
 
 
 def name_paddings(
-    objects: DataFrame, owner: str, targets: Lookup, heir: int, scope: Sequence[str] = ()
+    objects: DataFrame, owner: str, targets: IdSet, heir: int, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The number of ``spaces`` for each moved object that needs any, by ``scope`` and ``id``.
 
@@ -34,20 +35,25 @@ def name_paddings(
     """
     family = [*scope, "base"]
     named = objects.where("name IS NOT NULL").select(*scope, "id", owner, "name")
-    moving = targets.keep(named, owner).select(*scope, "id", moved_name(owner).alias("base"))
-    held = (
-        named.where(F.col(owner) == heir)
-        .selectExpr(*scope, "rtrim(name) AS base", "length(name) - length(rtrim(name)) AS taken")
-        .where(F.col("base").endswith(")"))
-        .distinct()
+    moves, name = F.col("moves"), F.col("name")
+    may_clash = (F.col(owner) == heir) & F.rtrim(name).endswith(")")
+    # The heir may hold a name twice, so its rows lose their ids and count once.
+    members = (
+        targets.flag(named, {owner: "moves"})
+        .where(moves | may_clash)
+        .select(
+            *scope,
+            F.when(moves, moved_name(owner)).otherwise(F.rtrim(name)).alias("base"),
+            F.when(moves, F.col("id")).alias("id"),
+            F.when(~moves, F.length(name) - F.length(F.rtrim(name))).alias("taken"),
+            moves,
+        )
     )
-    rows = moving.unionByName(held, allowMissingColumns=True)
-    split = has_large_group(rows, family)
+    rows, seen = materialize_measured(members.distinct(), rows=F.count("*"))
+    split = has_large_group(rows, family, at_most=seen["rows"])
 
     # Count free paddings from 0. A moving object wants the one numbered by its place in line. A
     # held name sits just before the one numbered by the free paddings that are shorter than it.
-    moves = F.col("id").isNotNull()
-    rows = rows.withColumn("moves", moves)
     lined_up = running_total(rows, [*family, "moves"], ["id", "taken"], F.lit(1), "place", split)
     earlier = F.col("place") - 1
     slots = lined_up.withColumn("slot", F.when(moves, earlier).otherwise(F.col("taken") - earlier))

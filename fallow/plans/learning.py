@@ -21,6 +21,9 @@ HOLD_OUT_ONE_IN = 5
 _FEATURE_SLOTS = 2**13
 # Before seeing data, each coefficient is taken to be normal around 0 with this variance.
 _PRIOR_VARIANCE = 0.5
+# Each iteration is a pass over the examples. More of them no longer improve the ranking.
+_ITERATIONS = 25
+_EXAMPLES_PER_TASK = 50_000
 _SCORE_DIGITS = 6
 
 
@@ -57,6 +60,6 @@ def _fit(training: DataFrame, features: list[str], rows: int) -> PipelineModel:
         weightCol="weight",
         regParam=1 / (_PRIOR_VARIANCE * max(rows, 1)),
         standardization=False,
-        tol=1e-5,
+        maxIter=_ITERATIONS,
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    return Pipeline(stages=[hasher, regression]).fit(weighted.coalesce(1 + rows // _EXAMPLES_PER_TASK))

@@ -29,7 +29,7 @@ def write_phases(run: RunFolder, phases: Sequence[DataFrame]) -> DataFrame:
 
     def write(phase: int) -> None:
         statements = phases[phase - 1].select("statement").dropna()
-        run.export(f"phase-{phase}", lambda: statements, format="text")
+        run.produce(f"phase-{phase}", statements.write.text)
 
     run_concurrently(run.spark, write, range(1, len(phases) + 1))
     run.mark_complete()
@@ -40,8 +40,8 @@ def write_phases(run: RunFolder, phases: Sequence[DataFrame]) -> DataFrame:
 
 def write_script_csv(run: RunFolder, script: DataFrame) -> str:
     """Save the two text columns of a staging script as CSV files, and return their folder."""
-    texts = script.select(*SCRIPT_COLUMNS)
-    return run.export("script", lambda: texts, format="csv", quoteAll=True, **_CSV_FORMAT)
+    writer = script.select(*SCRIPT_COLUMNS).write.options(quoteAll=True, **_CSV_FORMAT)
+    return run.produce("script", writer.csv)
 
 
 def read_script_csv(spark: SparkSession, path: str) -> DataFrame:

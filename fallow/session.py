@@ -68,6 +68,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fallow/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_options(frame: DataFrame) -> dict[str, str]:
+    """Write ids and times without dictionaries, which double the time and save a few percent."""
+    plain = (name for name, kind in frame.dtypes if kind in ("bigint", "timestamp"))
+    return {f"parquet.enable.dictionary#{name}": "false" for name in plain}
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder that lasts as long as the application.
 
@@ -79,7 +85,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/fallow")
     _short_lived.get([]).append(folder)
-    frame.write.mode("append").parquet(folder.path)
+    frame.write.options(**parquet_options(frame)).mode("append").parquet(folder.path)
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     _materialized.add(stored)
     return stored
@@ -87,8 +93,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and compute aggregates over it in the same pass."""
-    observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
+    if frame in _materialized:
+        return frame, frame.agg(*named).first().asDict()
+    observation = Observation()
     return materialize(frame.observe(observation, *named)), observation.get
 
 

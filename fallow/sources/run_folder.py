@@ -23,7 +23,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fallow.session import new_folder, run_concurrently
+from fallow.session import new_folder, parquet_options, run_concurrently
 from fallow.sources.files import Location
 
 _RETRY = ".retry-"
@@ -81,7 +81,14 @@ class RunFolder:
         self, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()
     ) -> DataFrame:
         """Write a Parquet dataset, unless it is finished already, and return the stored copy."""
-        self.export(name, build, format="parquet", partitionBy=list(partition_by))
+
+        def write(path: str) -> str:
+            frame = build()
+            writer = frame.write.options(**parquet_options(frame))
+            writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+            return frame.schema.json()
+
+        self.produce(name, write)
         return self.read(name)
 
     def store_all(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -89,16 +96,6 @@ class RunFolder:
         stored = run_concurrently(self.spark, lambda name: self.store(name, builds[name]), builds)
         return dict(zip(builds, stored))
 
-    def export(self, name: str, build: Callable[[], DataFrame], **writer_options) -> str:
-        """Write a dataset in any format, unless it is finished already, and return its path."""
-
-        def write(path: str) -> str:
-            frame = build()
-            frame.write.save(path, mode="errorifexists", **writer_options)
-            return frame.schema.json()
-
-        return self.produce(name, write)
-
     def produce(self, name: str, write: Callable[[str], str | None]) -> str:
         """Have ``write`` fill an unused path, unless that was done before, and return the path.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import os
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ class Snapshot:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Snapshot:
         return cls(spark, "the given frames", frames.get)
 
+    @classmethod
+    def from_layers(cls, layers: Sequence[Snapshot]) -> Snapshot:
+        """Each table from the last of the snapshots that has it."""
+
+        def find(table: str) -> DataFrame | None:
+            found = (layer._find(table) for layer in reversed(layers))
+            return next((frame for frame in found if frame is not None), None)
+
+        return cls(layers[0].spark, " + ".join(map(str, layers)), find)
+
     def __str__(self) -> str:
         return self.origin
 
@@ -123,13 +134,20 @@ class Snapshot:
         return union_all([all_columns, *(_stackable(frame, name) for name, frame in sources.items())])
 
 
-Source = str | Snapshot
+Source = str | os.PathLike | Snapshot | Sequence[str]
 
 
 def open_snapshot(spark: SparkSession, source: Source, *tables: str) -> Snapshot:
-    """The snapshot that a job reads, with the given tables opened and checked."""
-    snapshot = source if isinstance(source, Snapshot) else Snapshot.from_folder(spark, source)
-    return snapshot.require(*tables)
+    """The snapshot that a job reads, with the given tables opened and checked.
+
+    Given several folders, each table comes from the last one that has it. That is how the output
+    of staging or of the review is laid over the snapshot that it was made from.
+    """
+    if isinstance(source, str | os.PathLike):
+        source = Snapshot.from_folder(spark, os.fspath(source))
+    elif not isinstance(source, Snapshot):
+        source = Snapshot.from_layers([Snapshot.from_folder(spark, folder) for folder in source])
+    return source.require(*tables)
 
 
 def _stackable(frame: DataFrame, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators import eligibility
 from fallow.operators.buckets import target_ids
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.rewrite import rewrite
 from fallow.session import materialize, union_all
@@ -15,7 +16,7 @@ from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import ACCOUNTS, BILLS, COPIES, HOLDS, LOANS, UNITS
 from fallow.sources.snapshot import Source, open_snapshot
-from fallow.streaming.runner import StreamJob, read_inbox, read_inboxes, split_batch
+from fallow.streaming.runner import StreamJob, read_inbox
 from fallow.streaming.tables import AppendTable, KeyedTable
 
 
@@ -71,12 +72,12 @@ def track_eligibility(
     lost = eligibility.lost_copies(tables[COPIES], campaign)
 
     def withdraw(batch: DataFrame, batch_id: int) -> None:
-        arrived = split_batch(batch, LOANS, HOLDS, BILLS)
-        history = eligibility.account_history(arrived, lost, campaign.earliest_cutoff)
+        history = eligibility.account_history(batch, lost, campaign.earliest_cutoff)
         held_back = eligibility.assess(candidates, history, how="inner").where("NOT eligible")
         table.upsert(batch_id, held_back, deleted=True)
 
-    return StreamJob(run, read_inboxes(spark, inbox, LOANS, HOLDS, BILLS), table, withdraw)
+    streams = (read_inbox(spark, inbox, name) for name in (LOANS, HOLDS, BILLS))
+    return StreamJob(run, eligibility.history_rows(*streams), table, withdraw)
 
 
 def alert_on_member_activity(
@@ -113,7 +114,9 @@ def alert_on_member_activity(
         )
         table.append(batch_id, alerts.where("reason IS NOT NULL"))
 
-    return StreamJob(run, read_inboxes(spark, inbox, LOANS, HOLDS), table, alert)
+    loans = read_inbox(spark, inbox, LOANS).select("id", "usr", "target_copy", "xact_finish")
+    holds = read_inbox(spark, inbox, HOLDS).select("id", "usr", "request_time")
+    return StreamJob(run, union_all([loans, holds]), table, alert)
 
 
 def scrub_late_loans(
@@ -126,7 +129,7 @@ def scrub_late_loans(
     accounts = open_snapshot(spark, source)[ACCOUNTS]
     run = RunFolder.start(spark, output, "scrub_late_loans", inbox=inbox)
     table = AppendTable(run.stage(LOANS), schemas.ddl(LOANS))
-    erased = Lookup(materialize(eligibility.erased_accounts(accounts, campaign).frame), "user_id")
+    erased = IdSet(materialize(accounts.where(eligibility.is_erased(campaign)).select("id")))
 
     def scrub(loans: DataFrame, batch_id: int) -> None:
         table.append(batch_id, rewrite(loans, LOANS, erased, campaign.heir).result())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fallow.functions.dates import utc_date
 from fallow.operators import guards, review
 from fallow.operators.buckets import campaign_bucket_ids
-from fallow.operators.lookup import Lookup
+from fallow.operators.id_set import IdSet
 from fallow.session import materialize, materialize_measured
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources.run_folder import RunFolder
@@ -115,7 +115,7 @@ def queue_purge_requests(
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch_id, buckets.keep(batch, "bucket_id").distinct())
-        touched = Lookup(arrived.select("user_id").distinct(), "user_id")
+        touched = IdSet(arrived.select("user_id").distinct())
         requests = review.standing_requests(touched.keep(log.read(), "user_id"))
         entries = (
             touched.frame.join(requests, "user_id", "left")

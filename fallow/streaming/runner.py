@@ -6,13 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fallow.session import short_lived_tables, union_all
+from fallow.session import short_lived_tables
 from fallow.sources.run_folder import RunFolder
-from fallow.sources.schemas import COLUMNS, ddl
-from fallow.sources.snapshot import Snapshot
+from fallow.sources.schemas import ddl
 from fallow.streaming.tables import AppendTable, KeyedTable
 
 FILES_SETTING = "spark.fallow.maxFilesPerBatch"
@@ -26,17 +24,6 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 
-def read_inboxes(spark: SparkSession, inbox: str, *tables: str) -> DataFrame:
-    """Several streams as one, so that they share their batches and their checkpoint."""
-    return union_all(read_inbox(spark, inbox, t).withColumn("_table", F.lit(t)) for t in tables)
-
-
-def split_batch(batch: DataFrame, *tables: str) -> Snapshot:
-    """A batch of :func:`read_inboxes` as separate tables, on which the batch operators work."""
-    parts = {t: batch.where(F.col("_table") == t).select(*COLUMNS[t]) for t in tables}
-    return Snapshot.from_frames(batch.sparkSession, parts)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how its batches get into a stored table.

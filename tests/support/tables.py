@@ -1,7 +1,8 @@
 """Writing small snapshots, and reading results as plain Python values."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -88,6 +89,12 @@ def assert_matches_sql(frame, statement, folder):
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def file_stamps(folder):
     """Every file under a folder with its size and time, to show that nothing was touched."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -23,11 +23,6 @@ from tests.support.tables import (
 )
 
 
-def on_top_of(spark, source, output, *names):
-    stored = open_snapshot(spark, output)
-    return open_snapshot(spark, source).with_tables({name: stored[name] for name in names})
-
-
 def test_stage_buckets(spark, source, output):
     state = read_snapshot(source)
     placed = records(staging.stage_buckets(spark, source, output=output))
@@ -51,7 +46,7 @@ def test_stage_buckets(spark, source, output):
 def test_staging_twice_adds_nothing(spark, sample, output):
     first = records(staging.stage_buckets(spark, sample, output=output))
     assert {row["outcome"] for row in first} == {"added", "present", "unplaced"}
-    second = staging.stage_buckets(spark, on_top_of(spark, sample, output, BUCKETS, ITEMS))
+    second = staging.stage_buckets(spark, [sample, output])
     settled = [{**r, "new_bucket": False, "outcome": r["outcome"].replace("added", "present")} for r in first]
     assert_same_rows(records(second), settled)
 
@@ -66,7 +61,7 @@ def test_new_buckets_get_ids_even_if_the_highest_one_is_taken(spark, messy, tmp_
 
 def test_applying_the_review_twice_changes_nothing(spark, messy, output):
     once = records(review.apply_review(spark, messy, output=output))
-    assert_same_rows(records(review.apply_review(spark, on_top_of(spark, messy, output, ITEMS))), once)
+    assert_same_rows(records(review.apply_review(spark, [messy, output])), once)
 
     def is_valid(event):
         filled = None not in (event["bucket"], event["target_user"], event["event_time"])

@@ -18,7 +18,7 @@ from fallow.sources.schemas import ACCOUNTS, ITEMS, LINKED, LOANS
 from fallow.sources.snapshot import SchemaError
 from tests.support import one_by_one
 from tests.support.one_by_one import assert_same_state
-from tests.support.tables import bag, file_stamps, read_snapshot, records, tuples, write_snapshot
+from tests.support.tables import bag, file_stamps, read_snapshot, tuples, write_snapshot
 
 
 def ids(spark, *users):

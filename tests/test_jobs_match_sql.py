@@ -1,10 +1,12 @@
 """Every job whose result SQL can state returns exactly that, on every kind of input."""
 
+import re
+
 import pytest
 
 from fallow.jobs import all_jobs
 from fallow.jobs.sql import SQL_FOLDER, load_statements
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
 STATEMENTS = load_statements(SQL_FOLDER)
@@ -12,4 +14,6 @@ STATEMENTS = load_statements(SQL_FOLDER)
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, source, job):
-    assert_matches_sql(JOBS[job](spark, source), STATEMENTS[job], source)
+    result = JOBS[job](spark, source)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[job], source)

@@ -1,12 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import BROADCAST_SETTING, Lookup
 from fallow.operators.ordering import first_per_group, running_total, sort_evenly
 from fallow.session import literal_frame
-from tests.support.tables import settings, tuples
+from tests.support.tables import physical_plan, settings, tuples
 
 ROWS = [(1, 10), (2, 10), (3, None), (4, 20), (5, 30), (6, 10)]
+AUTOMATIC = "spark.sql.autoBroadcastJoinThreshold"
 WITHOUT_ADAPTIVE_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
@@ -23,27 +25,32 @@ def test_join_kinds_treat_nulls_as_sql_does(spark):
 
     assert tuples(lookup.join(rows, "usr")) == matched
     assert tuples(lookup.join(rows, "usr", how="left")) == matched | {(3, None, None), (5, 30, None)}
-    assert tuples(lookup.keep(rows, "usr")) == {row[:2] for row in matched}
-    assert tuples(lookup.exclude(rows, "usr")) == {(3, None), (5, 30)}
-
-
-@pytest.mark.usefixtures("either_strategy")
-def test_flags_are_independent_and_never_null(spark):
-    rows = literal_frame(spark, [(1, 7, 7), (2, 7, None), (3, 8, 7), (4, None, 8)], "id int, a int, b int")
-    lookup = Lookup(literal_frame(spark, [(7,)], "user_id int"), "user_id")
-    flagged = lookup.flag(rows, {"a": "in_a", "b": "in_b"}, ["id"])
-    assert flagged.columns == ["id", "a", "b", "in_a", "in_b"]
-    assert tuples(flagged.drop("a", "b")) == {
-        (1, True, True),
-        (2, True, False),
-        (3, False, True),
-        (4, False, False),
-    }
+    assert tuples(lookup.join(rows, "usr", how="left_semi")) == {row[:2] for row in matched}
+    assert tuples(lookup.join(rows, "usr", how="left_anti")) == {(3, None), (5, 30)}
+
+
+@pytest.mark.parametrize(
+    ("limits", "shuffles"),
+    [({}, False), ({BROADCAST_SETTING: "20000", AUTOMATIC: "1"}, False), ({BROADCAST_SETTING: "100"}, True)],
+    ids=["ids", "bitmap", "shuffle"],
+)
+def test_every_form_of_an_id_set_gives_the_same_answers(spark, limits, shuffles):
+    members = {*range(-3000, 3000, 3), 63, 64, 1024, 2**63 - 1, -(2**63)}
+    values = [*range(-3100, 3100), None, 2**63 - 1, 2**63 - 2, -(2**63), 2**32 + 3]
+    pairs = list(zip(range(len(values)), values, reversed(values)))
+    rows = literal_frame(spark, pairs, "id int, a bigint, b bigint")
+    with settings(spark, limits):
+        ids = IdSet(literal_frame(spark, [(member,) for member in members], "user_id bigint"))
+        flagged = ids.flag(rows, {"a": "in_a", "b": "in_b"}, ["id"])
+        assert ("hashpartitioning" in physical_plan(flagged)) == shuffles
+        assert tuples(flagged) == {(n, a, b, a in members, b in members) for n, a, b in pairs}
+        assert tuples(ids.keep(rows, "a")) == {pair for pair in pairs if pair[1] in members}
+        assert tuples(ids.exclude(rows, "a")) == {pair for pair in pairs if pair[1] not in members}
 
 
 def test_size_check_counts_the_bytes_of_texts(spark):
     keys = spark.range(20_000)
-    with settings(spark, {BROADCAST_SETTING: "2000000", "spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with settings(spark, {BROADCAST_SETTING: "2000000", AUTOMATIC: "1000"}):
         assert Lookup(keys, "id").is_small
         assert not Lookup(keys.withColumn("text", F.repeat(F.lit("x"), 500)), "id").is_small
 

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from fallow.jobs.sql import with_terms
 from fallow.session import literal_frame
 from fallow.sources.run_folder import RunFolder
-from fallow.sources.schemas import ACCOUNTS, BILLS, BUCKETS, COPIES, EVENTS, HOLDS, ITEMS, LOANS, UNITS
+from fallow.sources.schemas import (
+    ACCOUNTS,
+    BILLS,
+    BUCKETS,
+    COPIES,
+    EVENTS,
+    HOLDS,
+    ITEMS,
+    LOANS,
+    UNITS,
+)
 from fallow.streaming import activity, review
 from fallow.streaming.runner import FILES_SETTING
 from fallow.streaming.tables import KeyedTable
