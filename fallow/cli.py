@@ -75,7 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         command.add_argument("--show", default=20, type=int, metavar="ROWS", help="rows to print")
         if job in STREAMS:
-            command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+            command.add_argument(
+                "--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'"
+            )
     return parser
 
 
@@ -86,7 +88,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "inbox":
             command.add_argument("--inbox", required=True, help="folder in which new files arrive")
         elif name == "output":
-            command.add_argument("--output", required=True, help="new folder, or that of a stopped run")
+            command.add_argument(
+                "--output", required=True, help="new folder, or that of a stopped run"
+            )
         elif name == "campaign":
             _add_campaign(command.add_argument_group("campaign"))
         elif name == "rules":
@@ -99,7 +103,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             )
         elif type(parameter.default) in (int, float):
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, type=type(parameter.default), help=f"default: {parameter.default}")
+            command.add_argument(
+                flag, type=type(parameter.default), help=f"default: {parameter.default}"
+            )
 
 
 def _add_campaign(group) -> None:

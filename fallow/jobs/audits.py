@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.operators.anonymize import anonymity_checks
+from fallow.operators.anonymize import anonymity_breaches
 from fallow.operators.buckets import bucket_targets, target_ids
 from fallow.operators.eligibility import is_erased
 from fallow.operators.id_set import IdSet
-from fallow.operators.inventory import account_cells
+from fallow.operators.inventory import account_cells, leftover_cells
 from fallow.operators.rewrite import rewrite
 from fallow.session import (
     materialize,
@@ -87,23 +87,14 @@ def erasure_leftovers(
 ) -> DataFrame:
     """Find the cells that still refer to accounts erased earlier, and say how to remedy each."""
     tables = open_snapshot(spark, source, *schemas.ERASURE_TABLES)
-    cells = union_all(account_cells(tables[table], table) for table in DEPENDENT_TABLES)
-    table, column = F.col("table_name"), F.col("column_name")
-    is_kept = (table == schemas.PICKUPS) & (column == "patron")
-    is_session = (table == schemas.IMPORT_SESSIONS) & (column == "usr")
-    remedy = F.when(column.isin(*schemas.AGENT_COLUMNS) | is_session, "reassign").otherwise("delete")
-    erased = IdSet(tables[ACCOUNTS].where(is_erased(campaign)).select("id"))
-    return erased.keep(cells.where(~is_kept), "user_id").withColumn("remedy", remedy)
+    return leftover_cells(tables, IdSet(tables[ACCOUNTS].where(is_erased(campaign)).select("id")))
 
 
 def anonymization_audit(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Find the columns in which accounts erased earlier still hold personal data or privileges."""
-    erased = open_snapshot(spark, source)[ACCOUNTS].where(is_erased(campaign))
-    failed = F.array(*(F.when(~holds, name) for name, holds in anonymity_checks().items()))
-    findings = erased.select(F.col("id").alias("user_id"), F.explode(failed).alias("column_name"))
-    return findings.where("column_name IS NOT NULL")
+    return anonymity_breaches(open_snapshot(spark, source)[ACCOUNTS].where(is_erased(campaign)))
 
 
 def address_history_gap(

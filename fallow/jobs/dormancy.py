@@ -59,7 +59,8 @@ def approx_active_borrowers(spark: SparkSession, source: Source) -> DataFrame:
         .join(_homes(tables), "user_id")
         .groupBy("library_id", "since_year")
         .agg(F.count_if("is_latest").alias("last_seen"))
-        .select("library_id", "since_year", F.sum("last_seen").over(from_then_on).alias("active_accounts"))
+        .withColumn("active_accounts", F.sum("last_seen").over(from_then_on))
+        .drop("last_seen")
     )
     return _of_known_libraries(counts, tables)
 

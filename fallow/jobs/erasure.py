@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fallow.functions.dates import add_years
 from fallow.operators.buckets import target_ids
 from fallow.operators.eligibility import eligible_accounts
-from fallow.operators.guards import resolve_targets
+from fallow.operators.guards import purged_accounts, resolve_targets
 from fallow.operators.id_set import IdSet
 from fallow.operators.inventory import compare_states
+from fallow.operators.retries import outcomes_with_retries
 from fallow.operators.rules import STANDARD_RULES, Rule
+from fallow.operators.verification import erasure_findings
 from fallow.plans.campaign import PLACEMENTS, stage, whole_campaign
 from fallow.plans.erasure import TARGETS, Erasure, listed_accounts, purge
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
@@ -91,6 +94,48 @@ def purge_from_buckets(
     return purge(run, tables, campaign, rules)
 
 
+def purge_with_retries(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+) -> DataFrame:
+    """Erase the bucket members who pass the guards at once or after their blockers are erased.
+
+    This has the effect of retrying the failed erasures until none succeeds, but writes each table
+    once. Returns each member's outcome, and the attempt at which it would have succeeded.
+    """
+    tables = open_snapshot(spark, source, *STATE_TABLES)
+    run = _start(tables, output, "purge_with_retries", campaign, rules)
+    return purge(run, tables, campaign, rules, settle=outcomes_with_retries)
+
+
+def verify_erasure(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+) -> DataFrame:
+    """Search the stored result of an erasure for what remains of the accounts, and what it broke.
+
+    ``output`` is the folder of a :func:`purge_from_buckets`, which is run first if need be. Do this
+    before retiring the input, since only that still knows the email addresses. Counts the cells of
+    each table and column with one of these findings:
+
+    - 'still_mentioned': it holds the id of an erased account.
+    - 'not_anonymous': it is in an erased account's row, and holds personal data or a privilege.
+    - 'email_in_text': it is a text with the email address of an erased account.
+    - 'broken_pointer': it points at an address that the erasure deleted.
+    """
+    tables = open_snapshot(spark, source, *STATE_TABLES)
+    run = _start(tables, output, "purge_from_buckets", campaign, rules)
+    purged = purged_accounts(purge(run, tables, campaign, rules))
+    findings = erasure_findings(tables, open_snapshot(spark, run.path, *STATE_TABLES), purged)
+    return findings.groupBy("finding", "table_name", "column_name").agg(F.count("*").alias("cells"))
+
+
 def resume_purge(
     spark: SparkSession,
     source: Source,
@@ -160,7 +205,12 @@ def repeat_campaign(
 
 
 def _start(
-    tables: Snapshot, output: str | None, job: str, campaign: Campaign, rules: Sequence[Rule], **more
+    tables: Snapshot,
+    output: str | None,
+    job: str,
+    campaign: Campaign,
+    rules: Sequence[Rule],
+    **more,
 ) -> RunFolder:
     return RunFolder.start(
         tables.spark, output, job, source=tables, campaign=campaign, rules=list(rules), **more

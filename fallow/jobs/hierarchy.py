@@ -21,7 +21,7 @@ def org_roots(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def group_roots(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each permission group's root and depth, and count the accounts that it is the profile of."""
+    """Find each permission group's root and depth, and count the accounts that are in it."""
     tables = open_snapshot(spark, source, GROUPS, ACCOUNTS)
     roots = tree_roots(tables[GROUPS], "parent")
     return _with_count(roots, tables[ACCOUNTS], "profile", "accounts")
@@ -35,7 +35,8 @@ def org_rollup(
     units = tables[UNITS].selectExpr("id", "parent_ou AS next", "1L AS units")
     units = _with_count(units, tables[ACCOUNTS], "home_ou", "accounts")
     units = _with_count(units, eligible_accounts(tables, campaign), "home_ou", "eligible")
-    totals = subtree_totals(units.withColumnRenamed("id", "node"), ["units", "accounts", "eligible"])
+    links = units.withColumnRenamed("id", "node")
+    totals = subtree_totals(links, ["units", "accounts", "eligible"])
     return totals.withColumnRenamed("node", "unit_id")
 
 

@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.functions.dates import utc_date, utc_year
-from fallow.functions.personal import email_tokens, fold_ascii, mask_emails
 from fallow.operators import guards
+from fallow.operators.aging import expire_notices, loan_statistics
 from fallow.operators.anonymize import QUASI_IDENTIFIERS, coarsen
 from fallow.operators.buckets import bucket_targets, target_ids
-from fallow.operators.lookup import Lookup
-from fallow.operators.ordering import first_per_group
-from fallow.session import materialize, shuffle_partitions, union_all
+from fallow.operators.mentions import email_mentions
+from fallow.session import materialize, union_all
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
-from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder
-from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, ITEMS, LINKED, LOANS
-from fallow.sources.snapshot import Snapshot, Source, open_snapshot
+from fallow.sources.schemas import (
+    ACCOUNTS,
+    ADDRESSES,
+    BUCKETS,
+    GROUPS,
+    ITEMS,
+    LINKED,
+    LOANS,
+    NOTICES,
+    UNITS,
+)
+from fallow.sources.snapshot import Source, open_snapshot
 
 
 def personal_data_mentions(
@@ -25,35 +32,12 @@ def personal_data_mentions(
 ) -> DataFrame:
     """Find the bucket members' email addresses in notices, messages and notes.
 
-    Each text is split into words once and the words are joined to the addresses, so the cost
-    doesn't depend on how many addresses are sought.
+    A mention is a whole word that equals the address, in any ASCII case. The erasure rules go by
+    account columns, so they miss a text that names one account but belongs to another.
     """
     tables = open_snapshot(spark, source, ACCOUNTS, BUCKETS, ITEMS, LINKED)
-    emails = (
-        tables[ACCOUNTS]
-        .where(F.col("email").contains("@"))
-        .select(F.col("id").alias("user_id"), fold_ascii(F.trim("email")).alias("email"))
-    )
-    sought = Lookup(bucket_targets(tables, campaign).keep(emails, "user_id"), "email")
-    place = ["source_table", "id", "column_name"]
-    tokens = (
-        tables[LINKED]
-        .where(F.col("message").contains("@") | F.col("notes").contains("@"))
-        .unpivot(["source_table", "id"], ["message", "notes"], "column_name", "text")
-        .select(*place, F.explode(email_tokens("text")).alias("email"))
-        .groupBy(*place, "email")
-        .agg(F.count("*").alias("mentions"))
-    )
-    found = sought.join(tokens, "email") if sought.is_small else _join_in_shards(tokens, sought.frame)
-    return found.select(*place, "user_id", "mentions")
-
-
-def _join_in_shards(tokens: DataFrame, sought: DataFrame) -> DataFrame:
-    """Join on ``email`` when a great many accounts may have the same placeholder address."""
-    shard = F.pmod(F.hash("user_id"), F.lit(shuffle_partitions(tokens.sparkSession)))
-    sought = sought.withColumn("shard", shard)
-    dealt = Lookup(sought.select("email", "shard").distinct(), "email").join(tokens, "email")
-    return Lookup(sought, "email", "shard").join(dealt, "email", "shard")
+    members = bucket_targets(tables, campaign).keep(tables[ACCOUNTS], "id")
+    return email_mentions(tables[LINKED], members)
 
 
 def reidentification_risk(
@@ -64,7 +48,7 @@ def reidentification_risk(
     Accounts with the same birth date, library and group form a class. The result counts the
     classes of each size, 'before' and 'after' those values are coarsened.
     """
-    tables = open_snapshot(spark, source, schemas.UNITS, schemas.GROUPS, ACCOUNTS, BUCKETS, ITEMS)
+    tables = open_snapshot(spark, source, UNITS, GROUPS, ACCOUNTS, BUCKETS, ITEMS)
     accounts = guards.resolve_targets(target_ids(tables, campaign), tables[ACCOUNTS])
     before = accounts.select(*QUASI_IDENTIFIERS)
     stages = {"before": before, "after": coarsen(before, tables)}
@@ -94,42 +78,14 @@ def age_loans(
     tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, LOANS, BUCKETS, ITEMS)
     settings = {"source": tables, "campaign": campaign, "min_borrowers": min_borrowers}
     run = RunFolder.start(spark, output, "age_loans", **settings)
-    stored = run.store("loan_statistics", lambda: _loan_statistics(tables, campaign, min_borrowers))
-    run.mark_complete()
-    return stored
 
+    def statistics() -> DataFrame:
+        purged = guards.purged_accounts(materialize(guards.bucket_outcomes(tables, campaign)))
+        return loan_statistics(tables, purged, min_borrowers)
 
-def _loan_statistics(tables: Snapshot, campaign: Campaign, min_borrowers: int) -> DataFrame:
-    purged = guards.purged_accounts(materialize(guards.bucket_outcomes(tables, campaign)))
-    # These accounts share no address, so no address id occurs twice among them.
-    accounts = purged.keep(tables[ACCOUNTS], "id").selectExpr(
-        "id AS usr",
-        "home_ou AS library_id",
-        "int(floor(year(dob), -1)) AS birth_decade",
-        "coalesce(mailing_address, billing_address) AS id",
-    )
-    cities = accounts.join(tables[ADDRESSES].select("id", "city"), "id").select("usr", "city")
-    days = F.datediff(utc_date("xact_finish"), utc_date("xact_start"))
-    rows = (
-        purged.keep(tables[LOANS], "usr")
-        .groupBy("usr", utc_year("xact_start").alias("loan_year"))
-        .agg(
-            F.lit(1).alias("borrowers"),
-            F.count("*").alias("loans"),
-            F.count_if(F.col("xact_finish").isNull()).alias("open_loans"),
-            F.sum(F.greatest(days, F.lit(0))).alias("days_on_loan"),
-        )
-        .join(accounts, "usr")
-        .join(cities, "usr", "left")
-    )
-    # Within a year each borrower is in one row, so borrowers add up when rows are merged.
-    traits = ["library_id", "birth_decade", "city"]
-    sums = [F.sum(name).alias(name) for name in ("borrowers", "loans", "open_loans", "days_on_loan")]
-    rows = rows.groupBy("loan_year", *traits).agg(*sums)
-    for trait in reversed(traits):
-        shown = F.when(F.col("borrowers") >= min_borrowers, F.col(trait))
-        rows = rows.withColumn(trait, shown).groupBy("loan_year", *traits).agg(*sums)
-    return rows
+    stored = run.store("loan_statistics", statistics)
+    run.mark_complete()
+    return stored
 
 
 def expire_event_output(
@@ -155,29 +111,7 @@ def expire_event_output(
     tables = open_snapshot(spark, source, BUCKETS, ITEMS, LINKED)
     settings = {"source": tables, "campaign": campaign, "keep_latest": keep_latest}
     run = RunFolder.start(spark, output, "expire_event_output", **settings)
-    stored = run.store(schemas.NOTICES, lambda: _expired_notices(tables, campaign, keep_latest))
+    notices, targets = tables.source_rows(NOTICES), bucket_targets(tables, campaign)
+    stored = run.store(NOTICES, lambda: expire_notices(notices, targets, campaign, keep_latest))
     run.mark_complete()
     return stored
-
-
-def _expired_notices(tables: Snapshot, campaign: Campaign, keep_latest: int) -> DataFrame:
-    notices = tables.source_rows(schemas.NOTICES).select("id", "context_user", "message")
-    with_text = notices.dropna().select("id", "context_user")
-    latest = first_per_group(with_text, ["context_user"], [F.desc("id")], keep_latest, row_id="id")
-    text, subject = F.col("message"), F.col("context_user")
-    disposition = (
-        F.when(text.isNull(), "no_text")
-        .when(F.col("is_target"), "subject_erased")
-        .when(subject.isNull() | subject.isin(campaign.protected_accounts), "no_subject")
-        .when(F.col("position").isNull(), "expired")
-        .when(text.contains("@"), "masked")
-        .otherwise("kept")
-    )
-    stays = F.col("disposition").isin("masked", "kept")
-    return (
-        bucket_targets(tables, campaign)
-        .flag(notices, {"context_user": "is_target"})
-        .join(latest.select("id", "position"), "id", "left")
-        .withColumn("disposition", disposition)
-        .select("id", "context_user", F.when(stays, mask_emails(text)).alias("message"), "disposition")
-    )

@@ -75,8 +75,8 @@ def ineffective_opt_outs(
         .when(F.col("first_removal") < campaign.review_deadline, "put_back")
         .otherwise("too_late")
     )
-    opted_out = members.where("last_removal IS NOT NULL")
-    return still_listed.keep(opted_out.select(*review.PAIR, "last_removal", reason.alias("reason")), "user_id")
+    in_vain = still_listed.keep(members.where("last_removal IS NOT NULL"), "user_id")
+    return in_vain.select(*review.PAIR, "last_removal", reason.alias("reason"))
 
 
 def review_sample(

@@ -78,7 +78,9 @@ def clear_curbside_notes(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Blank the notes on the targets' pickup appointments, and keep the appointments."""
-    linked = _rewritten(spark, source, campaign, LINKED, [rules.CLEAR_PICKUP_NOTES], schemas.PICKUPS)
+    linked = _rewritten(
+        spark, source, campaign, LINKED, [rules.CLEAR_PICKUP_NOTES], schemas.PICKUPS
+    )
     return linked.select(*schemas.declared_columns(schemas.PICKUPS))
 
 
@@ -94,14 +96,15 @@ def redact_messages(
 def cascade_delete(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Delete the targets' bills and linked rows, and list the rows that remain with their subject."""
+    """Delete the targets' bills and linked rows, and list those that remain."""
     tables = open_snapshot(spark, source, schemas.BILLS, LINKED, BUCKETS, ITEMS)
     targets = bucket_targets(tables, campaign)
 
     def remaining(table: str) -> DataFrame:
         kept = rewrite(tables[table], table, targets, campaign.heir, rules.DELETIONS).result()
         subject = F.coalesce(*schemas.columns_among(table, schemas.SUBJECT_COLUMNS))
-        return kept.select(schemas.source_name(table).alias("table_name"), "id", subject.alias("subject"))
+        name = schemas.source_name(table)
+        return kept.select(name.alias("table_name"), "id", subject.alias("subject"))
 
     return union_all(map(remaining, (schemas.BILLS, LINKED)))
 
@@ -109,7 +112,7 @@ def cascade_delete(
 def transfer_with_rename(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Give the targets' lists, folders, queues and buckets to the heir, under names that are free."""
+    """Give the targets' lists, folders, queues and buckets to the heir, under unused names."""
     tables = open_snapshot(spark, source, LINKED, BUCKETS, ITEMS)
     targets = bucket_targets(tables, campaign)
     objects = {BUCKETS: tables[BUCKETS], LINKED: tables.source_rows(*schemas.NAMED_SOURCES)}

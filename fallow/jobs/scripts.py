@@ -75,4 +75,5 @@ def export_purge_script(
     run = RunFolder.start(spark, output, "export_purge_script", source=tables, campaign=campaign)
     erasures = materialize(scripts.erase_account_statements(tables, campaign))
     closures = scripts.delete_bucket_statements(tables, campaign)
-    return write_phases(run, [rows.toDF("subject_id", "statement") for rows in (erasures, closures)])
+    phases = [rows.toDF("subject_id", "statement") for rows in (erasures, closures)]
+    return write_phases(run, phases)

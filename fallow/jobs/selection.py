@@ -146,7 +146,9 @@ def lost_item_attribution(
     A lost copy holds back everyone who ever borrowed it, though only one of them lost it.
     """
     tables = open_snapshot(spark, source, UNITS, GROUPS, ACCOUNTS, COPIES, LOANS)
-    loans = tables[LOANS].selectExpr("id", "usr AS patron_id", "target_copy AS copy_id", "xact_start")
+    loans = tables[LOANS].selectExpr(
+        "id", "usr AS patron_id", "target_copy AS copy_id", "xact_start"
+    )
     loans = materialize(eligibility.lost_copies(tables[COPIES], campaign).keep(loans, "copy_id"))
     last_loans = (
         loans.groupBy("copy_id")

@@ -14,7 +14,7 @@ SQL_FOLDER = Path(__file__).parent
 
 
 def load_statements(*folders: Path) -> dict[str, str]:
-    """The statement in each ``.sql`` file of the folders, by name, with the terms it uses defined."""
+    """The statement in each ``.sql`` file of the folders, by name, with its terms defined."""
     files = (file for folder in folders for file in sorted(folder.glob("*.sql")))
     return {file.stem: with_terms(file.read_text(encoding="utf-8")) for file in files}
 

@@ -94,7 +94,10 @@ def bucket_reconciliation(
         .join(accounts, "user_id", "left")
         .join(listed_by, ["user_id", "home_ou"], "left")
         .selectExpr(
-            "user_id", "zeroifnull(buckets) AS buckets", finding, "at_home IS TRUE AS in_home_bucket"
+            "user_id",
+            "zeroifnull(buckets) AS buckets",
+            finding,
+            "at_home IS TRUE AS in_home_bucket",
         )
     )
 

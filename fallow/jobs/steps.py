@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallow.jobs.selection import eligible_patrons
 from fallow.operators import buckets, eligibility, guards, scripts
 from fallow.operators.anonymize import anonymous_rows
 from fallow.operators.id_set import IdSet
@@ -86,16 +87,14 @@ def create_bucket_statements(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Give the statement that creates the bucket of each library with an eligible account."""
-    tables = open_snapshot(spark, source, *SELECTION_TABLES)
-    return scripts.create_bucket_statements(eligibility.eligible_accounts(tables, campaign), campaign)
+    return scripts.create_bucket_statements(eligible_patrons(spark, source, campaign), campaign)
 
 
 def insert_item_statements(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Give the statement that puts each eligible account in its library's bucket."""
-    tables = open_snapshot(spark, source, *SELECTION_TABLES)
-    return scripts.add_member_statements(eligibility.eligible_accounts(tables, campaign), campaign)
+    return scripts.add_member_statements(eligible_patrons(spark, source, campaign), campaign)
 
 
 def bucket_worklist(

@@ -39,10 +39,15 @@ def replacement_chains(addresses: DataFrame, owners_carried: int = OWNERS_CARRIE
             "node", "CASE WHEN node <> last THEN next END AS next", "owner"
         )
         exact = distinct_owners(forest).withColumnRenamed("owners", "exact")
-        chains = chains.join(exact, "node", "left").withColumn("owners", F.coalesce("exact", "owners"))
+        chains = chains.join(exact, "node", "left")
+        chains = chains.withColumn("owners", F.coalesce("exact", "owners"))
 
     return chains.where("state <> 'complete' OR hops > 0").selectExpr(
-        "node AS address_id", "state", "last AS origin_id", "int(hops) AS hops", "int(owners) AS owners"
+        "node AS address_id",
+        "state",
+        "last AS origin_id",
+        "int(hops) AS hops",
+        "int(owners) AS owners",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.ordering import running_total
+from fallow.session import union_all
 from fallow.settings import Campaign
 from fallow.sources.schemas import BUCKETS, ITEMS, UNITS
 from fallow.sources.snapshot import Snapshot
@@ -119,7 +120,12 @@ def place_accounts(eligible: DataFrame, libraries: DataFrame, items: DataFrame)
         .otherwise("added")
     )
     return accounts.join(members.distinct(), ["bucket_id", "patron_id"], "left").select(
-        "patron_id", "library_id", "bucket_name", "bucket_id", "new_bucket", outcome.alias("outcome")
+        "patron_id",
+        "library_id",
+        "bucket_name",
+        "bucket_id",
+        "new_bucket",
+        outcome.alias("outcome"),
     )
 
 
@@ -131,15 +137,13 @@ def create_buckets(buckets: DataFrame, libraries: DataFrame, campaign: Campaign)
         F.lit(campaign.bucket_owner).alias("owner"),
         F.col("bucket_name").alias("name"),
     )
-    return buckets.unionByName(created, allowMissingColumns=True)
+    return union_all([buckets, created])
 
 
 def fill_buckets(items: DataFrame, placements: DataFrame) -> DataFrame:
     """The item table with the additions of :func:`place_accounts` appended."""
     added = placements.where("outcome = 'added'")
-    return items.unionByName(
-        added.selectExpr("bucket_id AS bucket", "patron_id AS target_user"), allowMissingColumns=True
-    )
+    return union_all([items, added.selectExpr("bucket_id AS bucket", "patron_id AS target_user")])
 
 
 def without_campaign(tables: Snapshot, campaign: Campaign) -> Snapshot:

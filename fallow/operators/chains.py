@@ -80,6 +80,7 @@ def subtree_totals(links: DataFrame, measures: list[str]) -> DataFrame:
     Each node counts once. The nodes of a loop all get the total of everything that leads into it.
     """
     sums = [F.try_sum(name).alias(name) for name in measures]
+    own = [F.expr(f"max(IF(position = 0, {name}, NULL)) AS {name}") for name in ("next", "lowest")]
     merges = {"lowest": lambda parts: F.least(*parts), "starts": lambda parts: F.array(*parts)}
     links = materialize(links)
     stretches = links.selectExpr("node", "next", "node AS lowest", *measures)
@@ -89,11 +90,10 @@ def subtree_totals(links: DataFrame, measures: list[str]) -> DataFrame:
         longer, factor = _lengthen(stretches.withColumn("starts", F.col("node")), merges, measures)
         reach *= factor
         handed = longer.select("*", F.posexplode("starts").alias("position", "receiver"))
-        own = F.col("position") == 0
         stretches, seen = materialize_measured(
             handed.where("receiver IS NOT NULL")
             .groupBy(F.col("receiver").alias("node"))
-            .agg(*(F.max(F.when(own, F.col(name))).alias(name) for name in ("next", "lowest")), *sums),
+            .agg(*own, *sums),
             walking=F.count("next"),
         )
         if not seen["walking"]:

@@ -154,6 +154,6 @@ def assessed_candidates(
 
 
 def eligible_accounts(tables: Snapshot, campaign: Campaign) -> DataFrame:
-    """``patron_id``, ``home_ou``, ``shortname`` and ``retention_years`` of each eligible account."""
+    """Each eligible account, with its library and that library's retention period."""
     eligible = assessed_candidates(tables, campaign).where("eligible")
     return eligible.select("patron_id", "home_ou", "shortname", "retention_years")

@@ -37,12 +37,16 @@ def address_uses(accounts: DataFrame, *keep: str) -> DataFrame:
 
 
 def address_pointers(tables: Snapshot) -> DataFrame:
-    """Every pointer to an ``address_id``: where it is, and the ``referrer`` account it belongs to."""
+    """Every pointer to an ``address_id``: where it is, and its ``referrer`` account."""
     from_accounts = (
         tables[ACCOUNTS]
         .unpivot("id", ["mailing_address", "billing_address"], "ref_column", "address_id")
         .selectExpr(
-            "address_id", f"'{ACCOUNTS}' AS ref_table", "ref_column", "id AS ref_id", "id AS referrer"
+            "address_id",
+            f"'{ACCOUNTS}' AS ref_table",
+            "ref_column",
+            "id AS ref_id",
+            "id AS referrer",
         )
     )
     from_addresses = tables[ADDRESSES].selectExpr(
@@ -56,7 +60,7 @@ def address_pointers(tables: Snapshot) -> DataFrame:
 
 
 def foreign_pointers(tables: Snapshot, owners: IdSet) -> DataFrame:
-    """The pointers that others hold to the addresses of ``owners``, with the owner as ``user_id``."""
+    """The pointers that others hold to addresses of ``owners``, with the owner as ``user_id``."""
     owned = owners.keep(tables[ADDRESSES].selectExpr("id", "usr AS user_id"), "user_id")
     pointers = Lookup(owned, "id").join(address_pointers(tables), "address_id")
     return pointers.where("referrer IS DISTINCT FROM user_id")
@@ -83,7 +87,8 @@ def judge(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFram
             F.expr("IF(count(user_id) = 1, max(user_id), NULL) AS sole_user"),
             F.expr(f"IF({foreign}, max(owner), NULL) AS blocked_owner"),
         )
-        .selectExpr("stack(2, sole_user, -1, false, blocked_owner, 0, true) AS (user_id, used, blocked)")
+        .selectExpr("stack(2, sole_user, -1, false, blocked_owner, 0, true)")
+        .toDF("user_id", "used", "blocked")
     )
     used = sum(address.isNotNull().cast("int") for address in _used_addresses())
     by_account = accounts.select(F.col("id").alias("user_id"), used.alias("used"), "profile")

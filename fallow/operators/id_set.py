@@ -36,7 +36,8 @@ class IdSet:
 
     def __init__(self, frame: DataFrame):
         (name,) = frame.columns
-        self._lookup = Lookup(frame.withColumn("_found", F.lit(True)), name, max_bytes=_MOST_UNPACKED_BYTES)
+        marked = frame.withColumn("_found", F.lit(True))
+        self._lookup = Lookup(marked, name, max_bytes=_MOST_UNPACKED_BYTES)
         self._is_packed = False
         self.frame = self._lookup.frame.select(name)
         if not self._lookup.is_small and max(broadcast_limits(frame.sparkSession)) > 0:

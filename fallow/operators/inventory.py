@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.id_set import IdSet
 from fallow.session import literal_frame, union_all
 from fallow.sources.schemas import (
     ACCOUNT_COLUMNS,
+    AGENT_COLUMNS,
+    DEPENDENT_TABLES,
+    IMPORT_SESSIONS,
     ITEMS,
     LINKED,
+    PICKUPS,
     columns_among,
     row_key,
     source_name,
@@ -36,6 +41,16 @@ def account_cells(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def leftover_cells(tables: Snapshot, erased: IdSet) -> DataFrame:
+    """The cells that should no longer hold an erased account, each with its ``remedy``."""
+    cells = union_all(account_cells(tables[table], table) for table in DEPENDENT_TABLES)
+    table, column = F.col("table_name"), F.col("column_name")
+    is_kept = (table == PICKUPS) & (column == "patron")
+    is_inherited = column.isin(*AGENT_COLUMNS) | ((table == IMPORT_SESSIONS) & (column == "usr"))
+    remedy = F.when(is_inherited, "reassign").otherwise("delete")
+    return erased.keep(cells.where(~is_kept), "user_id").withColumn("remedy", remedy)
+
+
 def compare_states(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
     """Per source table: ``rows_before``, ``rows_after``, and ``rows_changed`` among those kept.
 

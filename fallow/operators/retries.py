@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.chains import follow_chains, furthest
-from fallow.operators.guards import PURGED, REFERENCED, foreign_pointers
+from fallow.operators.guards import PURGED, REFERENCED, bucket_outcomes, foreign_pointers
 from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.session import materialize, materialize_measured, union_all
+from fallow.settings import Campaign
 from fallow.sources.snapshot import Snapshot
 
 
@@ -34,6 +35,14 @@ def erase_attempts(tables: Snapshot, outcomes: DataFrame) -> DataFrame:
     return attempts.withColumnRenamed("node", "user_id")
 
 
+def outcomes_with_retries(tables: Snapshot, campaign: Campaign) -> DataFrame:
+    """Each bucket member's ``status`` once retrying gains no more, and its ``attempt``."""
+    outcomes = materialize(bucket_outcomes(tables, campaign))
+    status = F.when(F.col("attempt").isNotNull(), PURGED).otherwise(F.col("status"))
+    retried = outcomes.join(erase_attempts(tables, outcomes), "user_id", "left")
+    return retried.withColumn("status", status)
+
+
 def longest_waits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Give each ``node`` its ``attempt``: 1 without a ``blocker``, else one more than its latest.
 
@@ -43,10 +52,15 @@ def longest_waits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     settled = []
     while True:
         waits = materialize(waits.groupBy("node", "blocker").agg(F.max("gap").alias("gap")))
-        summary, seen = materialize_measured(_summarize(waits), forks=F.expr("count_if(blockers > 1)"))
-        chains = follow_chains(summary.where("blockers <= 1"), {"wait": _in_turn, "blocker": furthest})
-        settled.append(chains.where("state = 'complete'").selectExpr("node", "wait.floor AS attempt"))
-        if not seen["forks"] or settled[-1].isEmpty():
+        summary, seen = materialize_measured(
+            _summarize(waits), forks=F.expr("count_if(blockers > 1)")
+        )
+        unforked = summary.where("blockers <= 1")
+        chains = follow_chains(unforked, {"wait": _in_turn, "blocker": furthest})
+        complete = chains.where("state = 'complete'")
+        settled.append(complete.selectExpr("node", "wait.floor AS attempt"))
+        # If no chain is complete, every node that is left waits for a loop or an unknown node.
+        if not seen["forks"] or complete.isEmpty():
             return nodes.join(union_all(settled), "node", "left")
         waits = _substitute(waits, summary, chains)
 
@@ -86,7 +100,9 @@ def _substitute(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> Data
     unfinished = ends.where("end IS NOT NULL").selectExpr("node", "node AS blocker", "0L AS gap")
     joined = Lookup(ends, "node").join(forks.unionByName(unfinished), "blocker", how="left")
     replacements = """inline(array(
-        IF(end_floor IS NULL, struct(blocker, gap), struct(NULL AS blocker, gap + end_floor AS gap)),
+        IF(end_floor IS NULL,
+           struct(blocker, gap),
+           struct(NULL AS blocker, gap + end_floor AS gap)),
         IF(end IS NULL, NULL, struct(end AS blocker, gap + end_gap AS gap))
     ))"""
     return joined.selectExpr("node", replacements).where("gap IS NOT NULL")

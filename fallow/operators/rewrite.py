@@ -41,8 +41,8 @@ class Rewrite:
         effects = {"*": F.when(self.deleted, "deleted")}
         for column, value in self.updates.items():
             effect = {"name": "renamed", "active": "deactivated"}.get(column, "reassigned")
-            unchanged = self.deleted | value.eqNullSafe(F.col(column))
-            effects[column] = F.when(unchanged, None).when(value.isNull(), "cleared").otherwise(effect)
+            changed = ~self.deleted & ~value.eqNullSafe(F.col(column))
+            effects[column] = F.when(changed, F.when(value.isNull(), "cleared").otherwise(effect))
         slots = [f"effect_{position}" for position in range(len(effects))]
         judged = self.rows.select(source_name(self.table), "id", *effects.values())
         return (

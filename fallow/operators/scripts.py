@@ -126,6 +126,7 @@ def decode_script(script: DataFrame) -> DataFrame:
 def script_memberships(decoded: DataFrame) -> DataFrame:
     """The membership that each member statement would create, with the owner of its bucket."""
     bucket = ["library_id", "bucket_name"]
-    owners = decoded.where("form = 'bucket'").groupBy(bucket).agg(F.min("bucket_owner").alias("bucket_owner"))
+    creations = decoded.where("form = 'bucket'")
+    owners = creations.groupBy(bucket).agg(F.min("bucket_owner").alias("bucket_owner"))
     members = decoded.where("form = 'member'").select("patron_id", *bucket)
     return Lookup(owners, *bucket).join(members, *bucket, how="left")

@@ -59,10 +59,11 @@ def stage(
 
 def apply_review(run: RunFolder, tables: Snapshot, campaign: Campaign) -> Snapshot:
     """Merge the edits made before the deadline into the items, and set invalid events aside."""
+    decided = review.decisions(tables, campaign)
     stored = run.store_all(
         {
             QUARANTINE: lambda: review.invalid_events(tables[EVENTS]),
-            ITEMS: lambda: review.apply_decisions(tables[ITEMS], review.decisions(tables, campaign)),
+            ITEMS: lambda: review.apply_decisions(tables[ITEMS], decided),
         }
     )
     run.mark_complete()
@@ -72,7 +73,7 @@ def apply_review(run: RunFolder, tables: Snapshot, campaign: Campaign) -> Snapsh
 def whole_campaign(
     run: RunFolder, tables: Snapshot, campaign: Campaign, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
-    """Stage, review, erase and report, in the subfolders ``staged``, ``reviewed`` and ``erased``."""
+    """Stage, review, erase and report, in the folders ``staged``, ``reviewed`` and ``erased``."""
     staging = run.stage("staged")
     staged = stage(staging, tables, campaign, id_users=(ITEMS, EVENTS))
     run.store(DIRECTORY, lambda: buckets.directory(staged, campaign))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallow.session import literal_frame, materialize_measured
+from fallow.session import literal_frame, materialize_measured, union_all
 from fallow.sources.run_folder import RunFolder
 
 MODEL = "model"
@@ -27,7 +27,9 @@ _EXAMPLES_PER_TASK = 50_000
 _SCORE_DIGITS = 6
 
 
-def train_and_score(run: RunFolder, examples: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+def train_and_score(
+    run: RunFolder, examples: DataFrame, key: Sequence[str], label: str
+) -> DataFrame:
     """Fit a logistic regression for a boolean ``label``, and add ``held_out`` and ``score``.
 
     Every other column outside ``key`` is a feature: numbers, which should be of about unit size,
@@ -53,8 +55,10 @@ def train_and_score(run: RunFolder, examples: DataFrame, key: Sequence[str], lab
 
 def _fit(training: DataFrame, features: list[str], rows: int) -> PipelineModel:
     # A trace of each label keeps the intercept finite if the data has only one of them, or none.
-    traces = literal_frame(training.sparkSession, [(0, 1e-3), (1, 1e-3)], "label double, weight double")
-    weighted = training.withColumn("weight", F.lit(1.0)).unionByName(traces, allowMissingColumns=True)
+    spark = training.sparkSession
+    traces = literal_frame(spark, [(0, 1e-3), (1, 1e-3)], "label double, weight double")
+    weighted = union_all([training.withColumn("weight", F.lit(1.0)), traces])
+    tasks = 1 + rows // _EXAMPLES_PER_TASK
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
         weightCol="weight",
@@ -62,4 +66,4 @@ def _fit(training: DataFrame, features: list[str], rows: int) -> PipelineModel:
         standardization=False,
         maxIter=_ITERATIONS,
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted.coalesce(1 + rows // _EXAMPLES_PER_TASK))
+    return Pipeline(stages=[hasher, regression]).fit(weighted.coalesce(tasks))

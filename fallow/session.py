@@ -75,7 +75,7 @@ def parquet_options(frame: DataFrame) -> dict[str, str]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a table in the shared folder that lasts as long as the application.
+    """Compute a frame once, into a table in the shared folder that goes with the application.
 
     The table survives the loss of any executor. Unlike a checkpoint, it also tells the optimizer
     its true size and lets later steps read only the columns they need.
@@ -116,7 +116,7 @@ def short_lived_tables() -> Iterator[None]:
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so small ones fill the gaps that large ones leave."""
+    """Submit independent Spark jobs side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each thread needs its own copy of the caller's job group and scheduler pool.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

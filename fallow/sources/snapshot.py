@@ -131,7 +131,8 @@ class Snapshot:
         if missing:
             raise SchemaError(f"tables {', '.join(missing)} are missing from {self.origin}")
         all_columns = literal_frame(self.spark, [], ddl(LINKED))
-        return union_all([all_columns, *(_stackable(frame, name) for name, frame in sources.items())])
+        parts = (_stackable(frame, name) for name, frame in sources.items())
+        return union_all([all_columns, *parts])
 
 
 Source = str | os.PathLike | Snapshot | Sequence[str]

@@ -54,7 +54,11 @@ def track_last_activity(spark: SparkSession, inbox: str, output: str) -> StreamJ
 
 
 def track_eligibility(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Keep the list of eligible accounts current as loans, holds and bills arrive.
 
@@ -65,7 +69,9 @@ def track_eligibility(
     settings = {"inbox": inbox, "source": tables, "campaign": campaign}
     run = RunFolder.start(spark, output, "track_eligibility", **settings)
     table = KeyedTable(
-        run.stage("eligible"), "patron_id bigint, home_ou bigint, retention_years int", ["patron_id"]
+        run.stage("eligible"),
+        "patron_id bigint, home_ou bigint, retention_years int",
+        ["patron_id"],
     )
     candidates = run.store("candidates", lambda: eligibility.candidates(tables, campaign))
     table.begin_with(candidates)
@@ -81,7 +87,11 @@ def track_eligibility(
 
 
 def alert_on_member_activity(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Store an alert whenever a loan or hold shows that a bucket member should not be erased.
 
@@ -96,7 +106,8 @@ def alert_on_member_activity(
     libraries = Lookup(eligibility.library_policy(tables[UNITS], campaign), "library_id")
     cutoff = F.coalesce("cutoff", F.lit(campaign.cutoff(campaign.default_years))).alias("cutoff")
     housed = target_ids(tables, campaign).join(homes, "user_id", "left")
-    members = Lookup(libraries.join(housed, "home_ou", how="left").select("user_id", cutoff), "user_id")
+    cutoffs = libraries.join(housed, "home_ou", how="left").select("user_id", cutoff)
+    members = Lookup(cutoffs, "user_id")
     lost = eligibility.lost_copies(tables[COPIES], campaign)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +131,11 @@ def alert_on_member_activity(
 
 
 def scrub_late_loans(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Keep erased accounts erased: apply the erasure rules to loans before they are stored.
 

@@ -17,11 +17,17 @@ from fallow.sources.snapshot import Source, open_snapshot
 from fallow.streaming.runner import StreamJob, read_inbox
 from fallow.streaming.tables import AppendTable, KeyedTable
 
-_EDIT = "bucket_id bigint, user_id bigint, change_type string, event_id bigint, event_time timestamp"
+_EDIT = (
+    "bucket_id bigint, user_id bigint, change_type string, event_id bigint, event_time timestamp"
+)
 
 
 def track_review_decisions(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Keep the standing decision for each campaign bucket and account.
 
@@ -44,7 +50,11 @@ def track_review_decisions(
 
 
 def count_review_edits(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Count the removals and additions per campaign bucket and day, each event once.
 
@@ -57,7 +67,9 @@ def count_review_edits(
     day, day_schema = ["bucket_id", "review_date"], "bucket_id bigint, review_date date"
     seen = AppendTable(run.stage("seen"), f"{day_schema}, event_id bigint, adds boolean")
     table = KeyedTable(
-        run.stage("daily"), f"{day_schema}, removals bigint, additions bigint, after_deadline boolean", day
+        run.stage("daily"),
+        f"{day_schema}, removals bigint, additions bigint, after_deadline boolean",
+        day,
     )
     buckets = campaign_bucket_ids(tables, campaign)
     edits = review.valid_events(read_inbox(spark, inbox, EVENTS)).select(
@@ -90,7 +102,11 @@ def count_review_edits(
 
 
 def queue_purge_requests(
-    spark: SparkSession, inbox: str, output: str, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> StreamJob:
     """Use the buckets as a standing deletion queue once the review is over.
 

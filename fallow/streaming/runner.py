@@ -45,11 +45,14 @@ class StreamJob:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="5 minutes"``."""
-        writers = {"main": self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._take)}
+        main = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._take)
+        writers = {"main": main}
         for name, stream in self.side_outputs.items():
-            writers[name] = stream.writeStream.format("parquet").option("path", f"{self.run.path}/{name}")
+            path = f"{self.run.path}/{name}"
+            writers[name] = stream.writeStream.format("parquet").option("path", path)
+        checkpoints = f"{self.run.path}/checkpoints"
         return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.run.path}/checkpoints/{name}")
+            writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
             for name, writer in writers.items()
         ]
 

@@ -25,11 +25,24 @@ SHORTNAMES = [
     "TWIN",
     "TWIN",
 ]
-EMAILS = ["ann@example.org", " ANN@Example.org ", "k@example.org", "K@example.org", "@", "none", "a@b."]
-WORDS = [*EMAILS, "xann@example.org", "ann@example.org...", "<K@EXAMPLE.ORG>", "é@", "\n", "..", "x" * 500]
+EMAILS = [
+    "ann@example.org", " ANN@Example.org ", "k@example.org", "K@example.org", "@", "none", "a@b."
+]
+WORDS = [
+    *EMAILS,
+    "xann@example.org",
+    "ann@example.org...",
+    "<K@EXAMPLE.ORG>",
+    "é@",
+    "\n",
+    "..",
+    "x" * 500,
+]
 MOMENTS = [
     utc(text) + timedelta(microseconds=offset)
-    for text in ("2016-02-29 12:00", "2019-02-28 12:00", "2020-02-28 12:00", "2021-01-01", "1970-01-01")
+    for text in (
+        "2016-02-29 12:00", "2019-02-28 12:00", "2020-02-28 12:00", "2021-01-01", "1970-01-01"
+    )
     for offset in (-1, 0, 1)
 ]
 ACCOUNT_IDS = [*range(1, 400), 0, -5, 2**40, 1916108]
@@ -70,7 +83,9 @@ class _Generator:
     def row(self, table, **given):
         """A row with random values where none are given. Any column but a key may turn null."""
         columns = schemas.COLUMNS[table].items()
-        row = {name: given[name] if name in given else self.value(name, kind) for name, kind in columns}
+        row = {
+            name: given[name] if name in given else self.value(name, kind) for name, kind in columns
+        }
         keys = ("id", "event_id", "source_table")
         return {name: v if name in keys or self.chance(0.95) else None for name, v in row.items()}
 
@@ -92,7 +107,9 @@ class _Generator:
             ],
             schemas.HOLDS: [self.row(schemas.HOLDS, id=number) for number in range(250)],
             schemas.BILLS: [
-                self.row(schemas.BILLS, id=2**62 - number, xact_finish=self.pick([None, self.moment()]))
+                self.row(
+                    schemas.BILLS, id=2**62 - number, xact_finish=self.pick([None, self.moment()])
+                )
                 for number in range(160)
             ],
             schemas.BUCKETS: buckets,
@@ -148,9 +165,13 @@ class _Generator:
         for number in range(670, 720):
             library = self.random.randrange(40)
             campaign = PREFIX + (SHORTNAMES[library % len(SHORTNAMES)] or "")
-            name = self.pick([campaign] * 8 + [PREFIX.strip(), PREFIX.lower(), "Gifts", "Gifts (3)"])
+            name = self.pick(
+                [campaign] * 8 + [PREFIX.strip(), PREFIX.lower(), "Gifts", "Gifts (3)"]
+            )
             owner = self.pick([1916108, 1916108, 1, self.account()])
-            rows.append(self.row(schemas.BUCKETS, id=number, owning_lib=library, owner=owner, name=name))
+            rows.append(
+                self.row(schemas.BUCKETS, id=number, owning_lib=library, owner=owner, name=name)
+            )
         return rows
 
     def items(self, buckets):
@@ -161,10 +182,16 @@ class _Generator:
     def events(self, items):
         rows = []
         for number in range(700):
-            pair = self.pick(items[:150]) if self.chance(0.8) else {"bucket": self.random.randrange(670, 724)}
+            pair = self.pick(items[:150]) if self.chance(0.8) else {
+                "bucket": self.random.randrange(670, 724)
+            }
             moment = utc("2024-02-01") + timedelta(hours=12 * self.random.randint(-4, 3))
             change = self.pick(["add", "remove"] * 8 + ["REMOVE", " add", ""])
-            rows.append(self.row(schemas.EVENTS, event_id=number, change_type=change, event_time=moment, **pair))
+            rows.append(
+                self.row(
+                    schemas.EVENTS, event_id=number, change_type=change, event_time=moment, **pair
+                )
+            )
         rows += self.random.sample(rows, 80) + rows[:1] * 200
         self.random.shuffle(rows)
         return rows
@@ -173,18 +200,33 @@ class _Generator:
         sources = {**schemas.LINKED_SOURCES, "unheard_of": ("usr", "owner", "name", "notes")}
         rows = []
         for source, columns in sources.items():
-            for number in range(2, 40 if {"name", "message", "notes", "address_id"} & set(columns) else 12):
+            for number in range(
+                2, 40 if {"name", "message", "notes", "address_id"} & set(columns) else 12
+            ):
                 row = self.row(
                     schemas.LINKED,
                     id=number,
                     source_table=source,
                     owner=self.pick([1, self.account()]),
                     address_id=self.account(),
-                    name=self.pick(["Gifts", "Gifts", "Gifts ", "", "Gifts (3)" + " " * self.pick([0, 1, 3, 4])]),
+                    name=self.pick(
+                        [
+                            "Gifts",
+                            "Gifts",
+                            "Gifts ",
+                            "",
+                            "Gifts (3)" + " " * self.pick([0, 1, 3, 4]),
+                        ]
+                    ),
                     message=self.pick([" ", ","]).join(self.random.choices(WORDS, k=4)),
                     notes="".join(self.random.choices(WORDS, k=2)),
                 )
                 # Now and then a row has values in columns that its source table doesn't have.
                 own = ("id", "source_table", *columns)
-                rows.append({name: v if name in own or self.chance(0.04) else None for name, v in row.items()})
+                rows.append(
+                    {
+                        name: v if name in own or self.chance(0.04) else None
+                        for name, v in row.items()
+                    }
+                )
         return rows

@@ -50,7 +50,9 @@ def resolved(state):
 def attempts(waiting_for):
     """The attempt at which each key succeeds, given the set of keys that it waits for."""
     done, attempt = {}, 1
-    while ready := [key for key in waiting_for if key not in done and waiting_for[key] <= done.keys()]:
+    while ready := [
+        key for key in waiting_for if key not in done and waiting_for[key] <= done.keys()
+    ]:
         done.update(dict.fromkeys(ready, attempt))
         attempt += 1
     return {key: done.get(key) for key in waiting_for}
@@ -175,7 +177,9 @@ def eligible(state, usual=utc("2019-02-28 12:00"), longer=utc("2016-02-29 12:00"
             and not any(visit and visit > cutoff for visit in visits.get(account["id"], []))
         )
 
-    return {a["id"]: units[a["home_ou"]] for a in state[ACCOUNTS] if a["home_ou"] in units and passes(a)}
+    return {
+        a["id"]: units[a["home_ou"]] for a in state[ACCOUNTS] if a["home_ou"] in units and passes(a)
+    }
 
 
 def placements(state, homes):
@@ -183,7 +187,11 @@ def placements(state, homes):
     listed = {(item["bucket"], item["target_user"]) for item in state[ITEMS]}
     for user, unit in homes.items():
         name = None if unit["shortname"] is None else PREFIX + unit["shortname"]
-        found = [b["id"] for b in state[BUCKETS] if name and (b["owning_lib"], b["name"]) == (unit["id"], name)]
+        found = [
+            b["id"]
+            for b in state[BUCKETS]
+            if name and (b["owning_lib"], b["name"]) == (unit["id"], name)
+        ]
         bucket = found[0] if len(found) == 1 else None
         outcome = "present" if found and (bucket, user) in listed else "added"
         yield {

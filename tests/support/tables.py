@@ -82,7 +82,9 @@ def assert_matches_sql(frame, statement, folder):
     """The frame has the statement's columns, types and rows."""
 
     def columns(table):
-        return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+        return [
+            (f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema
+        ]
 
     actual, expected = frame.toArrow(), run_sql(statement, folder)
     assert columns(actual) == columns(expected)

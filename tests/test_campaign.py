@@ -31,23 +31,38 @@ def test_stage_buckets(spark, source, output):
         one_by_one.placements(state, one_by_one.eligible(state)),
     )
 
-    created = {(r["bucket_id"], r["library_id"], 1916108, r["bucket_name"]) for r in placed if r["new_bucket"]}
+    created = {
+        (r["bucket_id"], r["library_id"], 1916108, r["bucket_name"])
+        for r in placed
+        if r["new_bucket"]
+    }
     used = {bucket["id"] for bucket in state[BUCKETS]} | {item["bucket"] for item in state[ITEMS]}
     assert len({bucket[0] for bucket in created} - used) == len({bucket[1] for bucket in created})
 
     run = RunFolder(spark, output)
-    assert tuples(run.read(BUCKETS)) == created | {tuple(bucket.values()) for bucket in state[BUCKETS]}
-    added = [{"bucket": r["bucket_id"], "target_user": r["patron_id"]} for r in placed if r["outcome"] == "added"]
+    assert tuples(run.read(BUCKETS)) == created | {
+        tuple(bucket.values()) for bucket in state[BUCKETS]
+    }
+    added = [
+        {"bucket": r["bucket_id"], "target_user": r["patron_id"]}
+        for r in placed
+        if r["outcome"] == "added"
+    ]
     assert_same_rows(records(run.read(ITEMS)), state[ITEMS] + added)
     unplaced = Counter(row["library_id"] for row in placed if row["outcome"] == "unplaced")
-    assert tuples(run.read("unplaced_libraries").select("library_id", "accounts")) == set(unplaced.items())
+    assert tuples(run.read("unplaced_libraries").select("library_id", "accounts")) == set(
+        unplaced.items()
+    )
 
 
 def test_staging_twice_adds_nothing(spark, sample, output):
     first = records(staging.stage_buckets(spark, sample, output=output))
     assert {row["outcome"] for row in first} == {"added", "present", "unplaced"}
     second = staging.stage_buckets(spark, [sample, output])
-    settled = [{**r, "new_bucket": False, "outcome": r["outcome"].replace("added", "present")} for r in first]
+    settled = [
+        {**r, "new_bucket": False, "outcome": r["outcome"].replace("added", "present")}
+        for r in first
+    ]
     assert_same_rows(records(second), settled)
 
 
@@ -81,7 +96,9 @@ def test_dropping_buckets_keeps_the_items_of_all_others(spark, messy, output):
 
 
 def test_lists_come_sorted_with_nulls_last(spark, messy):
-    for job, column in [(staging.bucket_directory, "library_name"), (staging.bucket_members, "user_id")]:
+    for job, column in [
+        (staging.bucket_directory, "library_name"), (staging.bucket_members, "user_id")
+    ]:
         values = [row[column] for row in records(job(spark, messy))]
         filled = sorted(value for value in values if value is not None)
         assert None in values and values == filled + [None] * (len(values) - len(filled))
@@ -95,7 +112,11 @@ def test_items_of_an_unknown_bucket_are_not_its_members(spark, messy):
 def test_review_sample_is_repeatable_and_fair(spark, tmp_path):
     sizes = {1: 3, **dict.fromkeys(range(2, 302), 40)}
     buckets = [{"id": bucket, "name": PREFIX} for bucket in (0, *sizes)]
-    items = [{"bucket": b, "target_user": user} for b, size in sizes.items() for user in (None, 0, 0, *range(size))]
+    items = [
+        {"bucket": b, "target_user": user}
+        for b, size in sizes.items()
+        for user in (None, 0, 0, *range(size))
+    ]
     source = write_snapshot(tmp_path / "a", {BUCKETS: buckets, ITEMS: items})
     backwards = write_snapshot(tmp_path / "b", {BUCKETS: buckets, ITEMS: items[::-1]})
 
@@ -128,7 +149,9 @@ def test_a_campaign_continues_from_its_last_finished_stage(spark, messy, output)
     purged = {fate["user_id"] for fate in fates if fate["status"] == "purged"}
     assert purged == one_by_one.purged(state)
     assert run.read("totals").first()["total_purged"] == len(purged)
-    one_by_one.assert_same_state(open_snapshot(spark, f"{output}/erased"), one_by_one.erase(state, purged))
+    one_by_one.assert_same_state(
+        open_snapshot(spark, f"{output}/erased"), one_by_one.erase(state, purged)
+    )
 
 
 def test_repeat_campaign(spark, source):

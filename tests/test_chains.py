@@ -81,7 +81,9 @@ def test_connected_components(spark):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
     labels = dict(tuples(connected_components(literal_frame(spark, edges, "a bigint, b bigint"))))
-    assert {node: labels.get(node, node) for node in groups} == {n: min(g) for n, g in groups.items()}
+    assert {node: labels.get(node, node) for node in groups} == {
+        n: min(g) for n, g in groups.items()
+    }
 
 
 @pytest.mark.parametrize("owners_carried", [2, 64])
@@ -103,7 +105,9 @@ def test_longest_waits_with_lines_forks_loops_and_unknown_blockers(spark, seed):
     chance = random.Random(seed)
     waiting_for = {node: {node - 1} - {-1} for node in range(150)}
     for node in range(150, 400):
-        waiting_for[node] = set(chance.sample(range(100, node + 25), chance.choice([0, 1, 1, 2, 3])))
+        waiting_for[node] = set(
+            chance.sample(range(100, node + 25), chance.choice([0, 1, 1, 2, 3]))
+        )
     nodes = literal_frame(spark, [(node,) for node in waiting_for], "node bigint")
     pairs = [(node, blocker) for node, blockers in waiting_for.items() for blocker in blockers]
     blocks = literal_frame(spark, pairs + pairs[:20], "node bigint, blocker bigint")

@@ -16,7 +16,9 @@ def keep_the_time_zone(spark):
 
 
 def test_options_reach_the_job(spark, sample, output):
-    options = ["--as-of", "2022-01-01", "--default-years", "3", "--overrides", "O'VELM=9", "--save", output]
+    options = [
+        "--as-of", "2022-01-01", "--default-years", "3", "--overrides", "O'VELM=9", "--save", output
+    ]
     main(["eligible_patrons", sample, *options])
     campaign = Campaign(as_of=utc("2022-01-01"), default_years=3, overrides={"O'VELM": 9})
     assert tuples(spark.read.parquet(output)) == tuples(eligible_patrons(spark, sample, campaign))

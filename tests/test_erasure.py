@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from fallow import Campaign, open_snapshot
 from fallow.jobs import audits, erasure, selection
+from fallow.operators.id_set import IdSet
 from fallow.operators.rules import OWNER_HISTORY_RULES, STANDARD_RULES
+from fallow.operators.verification import erasure_findings
 from fallow.session import literal_frame
 from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder, RunFolderError
 from fallow.sources.schemas import ACCOUNTS, ITEMS, LINKED, LOANS
 from fallow.sources.snapshot import SchemaError
 from tests.support import one_by_one
+from tests.support.messy import PREFIX
 from tests.support.one_by_one import assert_same_state
 from tests.support.tables import bag, file_stamps, read_snapshot, tuples, write_snapshot
 
@@ -37,16 +40,62 @@ def test_purge_from_buckets(spark, source, output):
     assert file_stamps(source) == untouched
 
 
+def test_purge_with_retries_breaks_no_pointer(spark, source, output):
+    state = read_snapshot(source)
+    attempts = {user: n for user, n in one_by_one.erase_attempts(state).items() if n}
+    outcomes = erasure.purge_with_retries(spark, source, output=output)
+    assert dict(tuples(outcomes.where("status = 'purged'").drop("status"))) == attempts
+    assert outcomes.count() == len(one_by_one.targets(state))
+
+    erased = open_snapshot(spark, output)
+    assert_same_state(erased, one_by_one.erase(state, attempts))
+    findings = erasure_findings(open_snapshot(spark, source), erased, IdSet(ids(spark, *attempts)))
+    assert findings.where("finding = 'broken_pointer'").isEmpty()
+
+
+def test_verification_reports_what_the_rules_cannot_reach(spark, tmp_path):
+    # A made-up account and notice.
+    notice = {
+        "id": 1, "source_table": schemas.NOTICES, "message": "ann@example.org, ann@example.org"
+    }
+    tables = {
+        ACCOUNTS: [{"id": 7, "profile": 1, "email": "ann@example.org"}],
+        schemas.BUCKETS: [{"id": 1, "name": PREFIX}],
+        ITEMS: [{"bucket": 1, "target_user": 7}],
+        LOANS: [{"id": 1, "usr": 7}],
+        LINKED: [notice, {"id": 1, "source_table": schemas.ADDRESS_HISTORY, "usr": 7}],
+    }
+    assert tuples(erasure.verify_erasure(spark, write_snapshot(tmp_path, tables))) == {
+        ("email_in_text", schemas.NOTICES, "message", 1),
+        ("still_mentioned", schemas.ADDRESS_HISTORY, "usr", 1),
+    }
+
+
+def test_verification_notices_an_erasure_without_guards_or_anonymization(spark, messy, output):
+    erasure.purge_user_data(spark, messy, output=output)
+    targets = IdSet(RunFolder(spark, output).read("targets"))
+    assert tuples(
+        erasure_findings(open_snapshot(spark, messy), open_snapshot(spark, output), targets)
+    ) >= {
+        (ACCOUNTS, "billing_address", "broken_pointer"),
+        (schemas.ADDRESSES, "replaces", "broken_pointer"),
+        (ACCOUNTS, "email", "not_anonymous"),
+    }
+
+
 def test_delete_users_skips_unknown_accounts_and_null_profiles(spark, source, output):
     state = read_snapshot(source)
     accounts = erasure.delete_users(spark, source, output=output)
     assert dict(accounts.dtypes) == schemas.COLUMNS[ACCOUNTS]
     assert accounts.columns == list(schemas.COLUMNS[ACCOUNTS])
-    assert_same_state(open_snapshot(spark, output), one_by_one.erase(state, one_by_one.resolved(state)))
+    assert_same_state(
+        open_snapshot(spark, output), one_by_one.erase(state, one_by_one.resolved(state))
+    )
 
 
 @pytest.mark.parametrize(
-    ("rules", "gaps"), [(STANDARD_RULES, {(schemas.ADDRESS_HISTORY,)}), (OWNER_HISTORY_RULES, set())]
+    ("rules", "gaps"),
+    [(STANDARD_RULES, {(schemas.ADDRESS_HISTORY,)}), (OWNER_HISTORY_RULES, set())],
 )
 def test_audits_find_only_the_known_gap_after_an_erasure(spark, sample, output, rules, gaps):
     erasure.delete_users(spark, sample, output=output, rules=rules)
@@ -54,7 +103,9 @@ def test_audits_find_only_the_known_gap_after_an_erasure(spark, sample, output,
     leftovers = audits.erasure_leftovers(spark, output).join(erased, "user_id")
     assert tuples(leftovers.select("table_name")) == gaps
     assert audits.anonymization_audit(spark, output).join(erased, "user_id").isEmpty()
-    assert selection.eligible_patrons(spark, output).join(erased.toDF("patron_id"), "patron_id").isEmpty()
+    assert selection.eligible_patrons(spark, output).join(
+        erased.toDF("patron_id"), "patron_id"
+    ).isEmpty()
 
 
 def test_purge_user_data_for_a_given_list_and_heir(spark, messy, output):
@@ -76,7 +127,9 @@ def test_address_history_can_be_deleted_by_owner(spark, tmp_path):
         {"id": 2, "source_table": schemas.ADDRESS_HISTORY, "address_id": 9, "usr": 7},
     ]
     source = write_snapshot(tmp_path / "in", {LINKED: history})
-    for name, options, kept in [("standard", {}, 2), ("by_owner", {"rules": OWNER_HISTORY_RULES}, 1)]:
+    for name, options, kept in [
+        ("standard", {}, 2), ("by_owner", {"rules": OWNER_HISTORY_RULES}, 1)
+    ]:
         output = str(tmp_path / name)
         erasure.purge_user_data(spark, source, output=output, ids=ids(spark, 7), **options)
         assert tuples(open_snapshot(spark, output)[LINKED].select("id")) == {(kept,)}
@@ -103,14 +156,18 @@ def expected_counts(before, after):
     changed = Counter()
     for table in schemas.STATE_TABLES:
         rows.update(row.get("source_table", table) for row in after[table])
-        changed.update(dict(r).get("source_table", table) for r in bag(after[table]) - bag(before[table]))
+        changed.update(
+            dict(r).get("source_table", table) for r in bag(after[table]) - bag(before[table])
+        )
     return {(name, count, changed[name]) for name, count in rows.items()}
 
 
 def test_resume_purge(spark, source, output):
     state = read_snapshot(source)
     expected = one_by_one.erase(state, one_by_one.purged(state))
-    assert tuples(erasure.resume_purge(spark, source, output=output)) == expected_counts(state, expected)
+    assert tuples(erasure.resume_purge(spark, source, output=output)) == expected_counts(
+        state, expected
+    )
     assert_same_state(open_snapshot(spark, output), expected)
 
 
@@ -132,8 +189,12 @@ def test_restart_after_a_table_fails_halfway(spark, messy, output):
     finished = file_stamps(output)
     assert stopped.items() <= finished.items()
     state = read_snapshot(messy)
-    assert_same_state(open_snapshot(spark, output), one_by_one.erase(state, one_by_one.purged(state)))
-    assert max(finished, key=lambda path: finished[path][1]).endswith(("_COMPLETE", "_COMPLETE.crc"))
+    assert_same_state(
+        open_snapshot(spark, output), one_by_one.erase(state, one_by_one.purged(state))
+    )
+    assert max(finished, key=lambda path: finished[path][1]).endswith(
+        ("_COMPLETE", "_COMPLETE.crc")
+    )
 
     erasure.resume_purge(spark, messy, output=output)
     assert file_stamps(output) == finished

@@ -38,7 +38,11 @@ def large_sample(sample):
 
 def roc_area(rows, label, score):
     negatives = sorted(score(row) for row in rows if not row[label])
-    ranks = [bisect_left(negatives, score(r)) + bisect_right(negatives, score(r)) for r in rows if r[label]]
+    ranks = [
+        bisect_left(negatives, score(r)) + bisect_right(negatives, score(r))
+        for r in rows
+        if r[label]
+    ]
     return fmean(ranks) / 2 / len(negatives)
 
 
@@ -58,12 +62,16 @@ def check_quantiles(spark, source):
             idle[account["home_ou"]].append((date(2024, 2, 29) - latest[account["id"]].date()).days)
 
     rows = records(approx_dormancy_quantiles(spark, source))
-    assert {row["library_id"]: row["accounts"] for row in rows} == {k: len(v) for k, v in idle.items()}
+    assert {row["library_id"]: row["accounts"] for row in rows} == {
+        k: len(v) for k, v in idle.items()
+    }
     for row in rows:
         days = sorted(idle[row["library_id"]])
         for percent in (50, 90, 99):
             places = [n + 1 for n, value in enumerate(days) if value == row[f"p{percent}_days"]]
-            assert any(abs(place - percent / 100 * len(days)) <= len(days) / 1000 + 1 for place in places)
+            assert any(
+                abs(place - percent / 100 * len(days)) <= len(days) / 1000 + 1 for place in places
+            )
 
 
 def test_dormancy_quantiles(spark, source):
@@ -77,9 +85,13 @@ def test_dormancy_quantiles_of_large_libraries(spark, large_sample):
 def check_most_referenced(spark, source):
     state = read_snapshot(source)
     rows = [row for table in (COPIES, LOANS, HOLDS, BILLS, LINKED) for row in state[table]]
-    counts = Counter(v for row in rows for c, v in row.items() if v is not None and c in schemas.ACCOUNT_COLUMNS)
+    counts = Counter(
+        v for row in rows for c, v in row.items() if v is not None and c in schemas.ACCOUNT_COLUMNS
+    )
     total = counts.total()
-    listed = {row["user_id"]: row for row in records(approx_most_referenced_accounts(spark, source))}
+    listed = {
+        row["user_id"]: row for row in records(approx_most_referenced_accounts(spark, source))
+    }
     assert {user for user, count in counts.items() if count >= 0.005 * total} <= listed.keys()
     for user, row in listed.items():
         assert counts[user] >= 0.004 * total and row["total_references"] == total
@@ -95,7 +107,9 @@ def test_most_referenced_among_more_accounts_than_the_sketch_holds(spark, large_
 
 
 @pytest.mark.parametrize(
-    ("model", "labels"), [(return_risk_model, RETURN_LABELS), (review_keep_model, KEEP_LABELS)], ids=["return", "keep"]
+    ("model", "labels"),
+    [(return_risk_model, RETURN_LABELS), (review_keep_model, KEEP_LABELS)],
+    ids=["return", "keep"],
 )
 def test_models_label_and_score_every_row(spark, source, output, model, labels):
     scored = model(spark, source, output=output)
@@ -106,7 +120,9 @@ def test_models_label_and_score_every_row(spark, source, output, model, labels):
 
 def test_return_risk_beats_its_baselines_on_held_out_accounts(spark, large_sample):
     training, held_out = split(return_risk_model(spark, large_sample))
-    query = with_terms(f"SELECT usr, max(active_at) FROM activity WHERE active_at <= {THEN} GROUP BY usr")
+    query = with_terms(
+        f"SELECT usr, max(active_at) FROM activity WHERE active_at <= {THEN} GROUP BY usr"
+    )
     latest = dict(tuple(row.values()) for row in run_sql(query, large_sample).to_pylist())
     by_recency = roc_area(held_out, "returned", lambda row: latest[row["user_id"]])
     assert roc_area(held_out, "returned", lambda row: row["score"]) >= by_recency - 0.005
@@ -132,11 +148,15 @@ def test_held_out_labels_change_no_score(spark, sample):
     tables = open_snapshot(spark, sample)
     later = F.col("xact_finish") > utc("2019-02-28 12:00")
     relabelled = {
-        return_risk_model: {LOANS: tables[LOANS].where(~(later & (F.col("usr") % 5 == 0)).eqNullSafe(True))},
+        return_risk_model: {
+            LOANS: tables[LOANS].where(~(later & (F.col("usr") % 5 == 0)).eqNullSafe(True))
+        },
         review_keep_model: {EVENTS: tables[EVENTS].where("target_user % 5 <> 0")},
     }
     for model, changed in relabelled.items():
-        before, after = (model(spark, state).toPandas() for state in (tables, tables.with_tables(changed)))
+        before, after = (
+            model(spark, state).toPandas() for state in (tables, tables.with_tables(changed))
+        )
         *key, label, _, _ = before.columns
         both = before.merge(after, on=key)
         assert len(both) == len(before) and (both[f"{label}_x"] != both[f"{label}_y"]).any()

@@ -20,18 +20,26 @@ def largest_share(frame):
 @pytest.mark.usefixtures("either_strategy")
 def test_join_kinds_treat_nulls_as_sql_does(spark):
     rows = literal_frame(spark, ROWS, "id int, usr int")
-    lookup = Lookup(literal_frame(spark, [(10, "a"), (20, None), (40, "d")], "id bigint, tag string"), "id")
+    lookup = Lookup(
+        literal_frame(spark, [(10, "a"), (20, None), (40, "d")], "id bigint, tag string"), "id"
+    )
     matched = {(1, 10, "a"), (2, 10, "a"), (6, 10, "a"), (4, 20, None)}
 
     assert tuples(lookup.join(rows, "usr")) == matched
-    assert tuples(lookup.join(rows, "usr", how="left")) == matched | {(3, None, None), (5, 30, None)}
+    assert tuples(lookup.join(rows, "usr", how="left")) == matched | {
+        (3, None, None), (5, 30, None)
+    }
     assert tuples(lookup.join(rows, "usr", how="left_semi")) == {row[:2] for row in matched}
     assert tuples(lookup.join(rows, "usr", how="left_anti")) == {(3, None), (5, 30)}
 
 
 @pytest.mark.parametrize(
     ("limits", "shuffles"),
-    [({}, False), ({BROADCAST_SETTING: "20000", AUTOMATIC: "1"}, False), ({BROADCAST_SETTING: "100"}, True)],
+    [
+        ({}, False),
+        ({BROADCAST_SETTING: "20000", AUTOMATIC: "1"}, False),
+        ({BROADCAST_SETTING: "100"}, True),
+    ],
     ids=["ids", "bitmap", "shuffle"],
 )
 def test_every_form_of_an_id_set_gives_the_same_answers(spark, limits, shuffles):
@@ -58,9 +66,13 @@ def test_size_check_counts_the_bytes_of_texts(spark):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, hot_key):
-    rows = spark.range(0, 64_000, numPartitions=32).selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS usr")
+    rows = spark.range(0, 64_000, numPartitions=32).selectExpr(
+        f"IF(id % 2 = 0, {hot_key}, id) AS usr"
+    )
     with settings(spark, {**WITHOUT_ADAPTIVE_PLANS, "spark.sql.shuffle.partitions": "16"}):
-        joined = Lookup(spark.range(64_000).withColumn("tag", F.lit(1)), "id").join(rows, "usr", how="left")
+        joined = Lookup(spark.range(64_000).withColumn("tag", F.lit(1)), "id").join(
+            rows, "usr", how="left"
+        )
         assert joined.count() == 64_000
         assert largest_share(joined) < 0.2
 
@@ -90,6 +102,8 @@ def test_first_per_group_also_counts_the_rows_it_leaves_out(spark):
 def test_sorting_spreads_a_run_of_equal_values(spark):
     rows = spark.range(0, 32_000, numPartitions=32).selectExpr("IF(id % 2 = 0, 5, id) AS value")
     with settings(spark, WITHOUT_ADAPTIVE_PLANS):
-        ordered = sort_evenly(rows, F.asc("value")).withColumn("task", F.spark_partition_id()).toPandas()
+        ordered = sort_evenly(rows, F.asc("value")).withColumn(
+            "task", F.spark_partition_id()
+        ).toPandas()
     assert ordered["value"].is_monotonic_increasing
     assert ordered["task"].value_counts(normalize=True).max() < 0.25

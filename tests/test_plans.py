@@ -30,7 +30,12 @@ def cleaned_linked_records(spark, source):
 def test_selection_pushes_its_filters_down_and_shuffles_the_history_once(spark, sample):
     eligible = selection.eligible_patrons(spark, sample)
     plan = physical_plan(eligible)
-    for pushed in ("EqualTo(deleted,true)", "GreaterThan(xact_finish,", "GreaterThan(request_time,", "IsNull(xact_finish)"):
+    for pushed in (
+        "EqualTo(deleted,true)",
+        "GreaterThan(xact_finish,",
+        "GreaterThan(request_time,",
+        "IsNull(xact_finish)",
+    ):
         assert pushed in plan
     assert not re.search(r"ReadSchema: .*(email|circ_staff|xact_start)", plan)
     assert len(shuffles(eligible)) == 1
@@ -46,7 +51,9 @@ def test_cleaning_a_table_takes_no_shuffle_when_the_targets_are_broadcast(spark,
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_otherwise_wide_rows_are_shuffled_once_for_all_their_columns(spark, sample):
-    assert sum("message" in columns for columns in shuffles(cleaned_linked_records(spark, sample))) == 1
+    assert sum(
+        "message" in columns for columns in shuffles(cleaned_linked_records(spark, sample))
+    ) == 1
 
 
 def test_one_source_table_of_a_loaded_snapshot_is_read_from_its_own_folder(spark, sample, output):

@@ -22,17 +22,31 @@ def test_loan_statistics_count_every_erased_loan_and_single_nobody_out(spark, so
     counted = Counter()
     for row in records(age_loans(spark, source)):
         counted[row["loan_year"]] += row["loans"]
-        assert row["borrowers"] >= 5 or row["library_id"] is row["birth_decade"] is row["city"] is None
+        assert row["borrowers"] >= 5 or row["library_id"] is row["birth_decade"] is row[
+            "city"
+        ] is None
     assert counted == Counter(loan["xact_start"] and loan["xact_start"].year for loan in loans)
 
 
 def test_small_groups_of_borrowers_lose_one_trait_after_another(spark, tmp_path):
-    people = {10: (1951, "Ayr"), 11: (1959, "Ayr"), 12: (1950, "Bray"), 13: (1955, "Cork"), 14: (1980, "Ayr")}
+    people = {
+        10: (1951, "Ayr"),
+        11: (1959, "Ayr"),
+        12: (1950, "Bray"),
+        13: (1955, "Cork"),
+        14: (1980, "Ayr"),
+    }
     loan = {"xact_start": utc("2010-12-31 23:00"), "xact_finish": utc("2011-01-03")}
     tables = {
         **listing(*people),
         ACCOUNTS: [
-            {"id": user, "profile": 10, "home_ou": 1, "dob": date(year, 5, 5), "billing_address": user}
+            {
+                "id": user,
+                "profile": 10,
+                "home_ou": 1,
+                "dob": date(year, 5, 5),
+                "billing_address": user,
+            }
             for user, (year, _) in people.items()
         ],
         ADDRESSES: [{"id": user, "usr": user, "city": city} for user, (_, city) in people.items()],
@@ -63,7 +77,8 @@ def test_notice_texts_follow_the_policy(spark, tmp_path, either_strategy):
     ]
     source = write_snapshot(tmp_path, {**listing(7), LINKED: notices})
     assert tuples(expire_event_output(spark, source, keep_latest=2)) == {
-        (number, user, text, disposition) for number, (user, _, text, disposition) in enumerate(cases)
+        (number, user, text, disposition)
+        for number, (user, _, text, disposition) in enumerate(cases)
     }
 
 

@@ -19,7 +19,9 @@ from tests.support.tables import read_snapshot, records, tuples, utc
 
 
 def test_literals(spark):
-    cases = {"O'NEIL": "'O''NEIL'", "a\\b": "E'a\\\\b'", "": "''", "''\\\n": "E'''''\\\\\n'", None: None}
+    cases = {
+        "O'NEIL": "'O''NEIL'", "a\\b": "E'a\\\\b'", "": "''", "''\\\n": "E'''''\\\\\n'", None: None
+    }
     texts = literal_frame(spark, [(text,) for text in cases], "text string")
     quoted = quote_literal(F.col("text"))
     assert tuples(texts.select("text", quoted, unquote_literal(quoted))) == {
@@ -36,8 +38,12 @@ def test_instants_are_printed_without_trailing_zeros(text):
 def test_the_files_hold_exactly_the_statements(spark, messy, output, export):
     rows = records(export(spark, messy, output=output))
     for phase in (1, 2):
-        written = b"".join(file.read_bytes() for file in Path(output, f"phase-{phase}").glob("part-*"))
-        expected = "".join(f"{r['statement']}\n" for r in rows if r["phase"] == phase and r["statement"])
+        written = b"".join(
+            file.read_bytes() for file in Path(output, f"phase-{phase}").glob("part-*")
+        )
+        expected = "".join(
+            f"{r['statement']}\n" for r in rows if r["phase"] == phase and r["statement"]
+        )
         assert expected and Counter(written.decode().split("\n")) == Counter(expected.split("\n"))
 
 
@@ -47,7 +53,9 @@ def test_a_large_library_continues_on_further_pages(spark, sample):
     for library, creation, additions in tuples(bucket_script(spark, sample).dropna()):
         lines = additions.split("\n")
         for start in range(0, len(lines), 10):
-            expected.add((library, None if start else creation, "\n".join(lines[start : start + 10])))
+            expected.add(
+                (library, None if start else creation, "\n".join(lines[start : start + 10]))
+            )
     paged = bucket_script(spark, sample, page_size=10).where("insert_user_statements IS NOT NULL")
     assert tuples(paged) == expected
 
@@ -70,11 +78,15 @@ def test_statements_of_other_forms_are_set_aside(spark, tmp_path, output):
 
     creation = "INSERT INTO container.user_bucket (owning_lib, owner, name) VALUES (5, 9, 'A''s') RETURNING id;"
     # Deliberately corrupted statements, made up for this test.
-    corrupt = ["DROP TABLE it's;", addition(5, 2)[:-30], addition(5, 3) + " --", addition(5, 10**20)]
+    corrupt = [
+        "DROP TABLE it's;", addition(5, 2)[:-30], addition(5, 3) + " --", addition(5, 10**20)
+    ]
     with open(tmp_path / "script.csv", "w", newline="") as file:
         writer = csv.writer(file, quoting=csv.QUOTE_ALL)
         writer.writerow(["create_bucket_statement", "insert_user_statements"])
-        writer.writerow([creation, "\n".join([addition(5, 1), *corrupt, addition(5, -4), addition(6, 7)])])
+        writer.writerow(
+            [creation, "\n".join([addition(5, 1), *corrupt, addition(5, -4), addition(6, 7)])]
+        )
 
     replayed = replay_script(spark, str(tmp_path / "script.csv"), output)
     assert tuples(replayed) == {(1, 5, "A's", 9), (-4, 5, "A's", 9), (7, 6, "A's", None)}

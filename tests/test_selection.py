@@ -47,7 +47,9 @@ CASES = {
     "open loan": (True, {}, {LOANS: {"target_copy": 1, "xact_start": JUST_AFTER}}),
     "hold at the cutoff": (True, {}, {HOLDS: {"request_time": CUTOFF}}),
     "hold just after the cutoff": (False, {}, {HOLDS: {"request_time": JUST_AFTER}}),
-    "library with a longer period": (False, {"home_ou": 2}, {LOANS: {"xact_finish": SIX_YEARS_AGO}}),
+    "library with a longer period": (
+        False, {"home_ou": 2}, {LOANS: {"xact_finish": SIX_YEARS_AGO}}
+    ),
     "unit below that library": (True, {"home_ou": 3}, {LOANS: {"xact_finish": SIX_YEARS_AGO}}),
     "old open bill": (False, {}, {BILLS: {"xact_start": LONG_AGO}}),
     "bill settled yesterday": (True, {}, {BILLS: {"xact_finish": utc("2024-02-28")}}),
@@ -132,8 +134,12 @@ def test_guards(spark, tmp_path):
         BUCKETS: [{"id": 1, "name": PREFIX + "TOWN"}],
         ITEMS: [{"bucket": 1, "target_user": user} for user in (None, 1, 18, 19, *accounts, 10)],
     }
-    expected = {user: status for user, (_, _, status) in accounts.items()} | {18: "missing", 19: "missing"}
-    assert tuples(purge_from_buckets(spark, write_snapshot(tmp_path, tables))) == set(expected.items())
+    expected = {user: status for user, (_, _, status) in accounts.items()} | {
+        18: "missing", 19: "missing"
+    }
+    assert tuples(purge_from_buckets(spark, write_snapshot(tmp_path, tables))) == set(
+        expected.items()
+    )
 
 
 def test_retry_attempts(spark, source):
@@ -150,5 +156,7 @@ def test_address_sharing_groups(spark, source):
         while fringe := set().union(*(neighbours[user] for user in fringe)) - group:
             group = group | fringe
         ungrouped -= group
-        expected |= {(user, min(group), len(group), len(group & targets), group <= targets) for user in group}
+        expected |= {
+            (user, min(group), len(group), len(group & targets), group <= targets) for user in group
+        }
     assert tuples(screening.address_sharing_groups(spark, source)) == expected

@@ -43,7 +43,9 @@ def test_every_schema_problem_is_named_before_anything_is_written(spark, messy,
     frames[BILLS] = frames[BILLS].withColumn("usr", F.col("usr").cast("string"))
     with pytest.raises(SchemaError) as raised:
         load_snapshot(spark, Snapshot.from_frames(spark, frames), output)
-    for problem in (f"{EVENTS} is missing", f"{COPIES}.status is missing", f"{BILLS}.usr is string"):
+    for problem in (
+        f"{EVENTS} is missing", f"{COPIES}.status is missing", f"{BILLS}.usr is string"
+    ):
         assert problem in str(raised.value)
     assert not Path(output).exists()
 
@@ -51,7 +53,9 @@ def test_every_schema_problem_is_named_before_anything_is_written(spark, messy,
 def test_narrow_integers_widen_and_times_without_a_zone_are_utc(spark):
     # That hour doesn't exist in the session's time zone.
     row = (1, 2, datetime(2023, 9, 24, 2, 30, 0, 1), None)
-    bills = literal_frame(spark, [row], "id int, usr smallint, xact_start timestamp_ntz, xact_finish timestamp")
+    bills = literal_frame(
+        spark, [row], "id int, usr smallint, xact_start timestamp_ntz, xact_finish timestamp"
+    )
     conformed = Snapshot.from_frames(spark, {BILLS: bills})[BILLS]
     assert dict(conformed.dtypes) == schemas.COLUMNS[BILLS]
     assert tuples(conformed) == {(1, 2, utc("2023-09-24 02:30:00.000001"), None)}
@@ -59,14 +63,18 @@ def test_narrow_integers_widen_and_times_without_a_zone_are_utc(spark):
 
 def test_source_tables_may_be_kept_apart_and_reporter_tables_may_be_absent(spark, tmp_path):
     required = schemas.LINKED_SOURCES.keys() - schemas.OPTIONAL_SOURCES
-    folder = write_snapshot(tmp_path, {"actor_card": [{"id": 1, "usr": 7}]}, required - {"biblio_record_entry"})
+    folder = write_snapshot(
+        tmp_path, {"actor_card": [{"id": 1, "usr": 7}]}, required - {"biblio_record_entry"}
+    )
     with pytest.raises(SchemaError, match="tables biblio_record_entry are missing"):
         open_snapshot(spark, folder, LINKED)
 
     entries = literal_frame(spark, [(2, 7, 7, 101)], "id int, creator int, editor int, owner int")
     entries.write.parquet(f"{folder}/biblio_record_entry.parquet")
     linked = open_snapshot(spark, folder)[LINKED]
-    assert tuples(linked.select("source_table", "usr", "creator", "owner", "biblio_record_entry__owner")) == {
+    assert tuples(
+        linked.select("source_table", "usr", "creator", "owner", "biblio_record_entry__owner")
+    ) == {
         ("actor_card", 7, None, None, None),
         ("biblio_record_entry", None, 7, None, 101),
     }
@@ -91,7 +99,9 @@ def test_an_output_folder_serves_only_the_run_that_it_was_made_for(spark, messy,
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session = Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)

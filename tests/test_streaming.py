@@ -87,17 +87,23 @@ def test_last_activity(replay, messy):
         FROM (SELECT *, true AS loan FROM action_circulation UNION ALL BY NAME FROM action_hold_request)
         WHERE usr IS NOT NULL GROUP BY usr
     """
-    assert_matches_sql(replay(activity.track_last_activity, shuffled(messy, LOANS, HOLDS)), expected, messy)
+    assert_matches_sql(
+        replay(activity.track_last_activity, shuffled(messy, LOANS, HOLDS)), expected, messy
+    )
 
 
 def test_eligibility(replay, messy, either_strategy):
     listed = replay(activity.track_eligibility, shuffled(messy, LOANS, HOLDS, BILLS), source=messy)
-    assert sorted(row["patron_id"] for row in records(listed)) == sorted(one_by_one.eligible(read_snapshot(messy)))
+    assert sorted(row["patron_id"] for row in records(listed)) == sorted(
+        one_by_one.eligible(read_snapshot(messy))
+    )
 
 
 def test_scrubbing_equals_erasing_again(replay, messy, either_strategy):
     state = read_snapshot(messy)
-    erased = [account["id"] for account in state[ACCOUNTS] if "-PURGED-" in (account["usrname"] or "")]
+    erased = [
+        account["id"] for account in state[ACCOUNTS] if "-PURGED-" in (account["usrname"] or "")
+    ]
     stored = replay(activity.scrub_late_loans, shuffled(messy, LOANS), source=messy)
     assert_same_rows(records(stored), one_by_one.erase(state, erased)[LOANS])
 
@@ -114,7 +120,9 @@ def test_alerts(replay, tmp_path, either_strategy):
             ITEMS: [{"bucket": 1, "target_user": user} for user in (1, 7, 7, 8)],
         },
     )
-    loans = [(1, 7, 5, older), (2, 8, 5, None), (3, 8, 6, older), (4, 1, 5, recent), (5, 9, 5, recent)]
+    loans = [
+        (1, 7, 5, older), (2, 8, 5, None), (3, 8, 6, older), (4, 1, 5, recent), (5, 9, 5, recent)
+    ]
     holds = [(1, 8, recent), (2, 8, older), (3, 7, None)]
     arrivals = {
         LOANS: [dict(zip(("id", "usr", "target_copy", "xact_finish"), loan)) for loan in loans],
@@ -134,8 +142,12 @@ def test_review_decisions(spark, replay, messy, output, either_strategy):
     arrivals = shuffled(messy, EVENTS)
     decided = replay(review.track_review_decisions, arrivals, source=messy)
     assert_matches_sql(decided, with_terms("SELECT * FROM decisions"), messy)
-    set_aside = spark.read.parquet(f"{output}/quarantine").where("defect = 'no_bucket'").drop("defect")
-    assert_same_rows(records(set_aside), [event for event in arrivals[EVENTS] if event["bucket"] is None])
+    set_aside = spark.read.parquet(f"{output}/quarantine").where("defect = 'no_bucket'").drop(
+        "defect"
+    )
+    assert_same_rows(
+        records(set_aside), [event for event in arrivals[EVENTS] if event["bucket"] is None]
+    )
 
 
 def test_daily_counts_take_each_event_once(replay, messy, either_strategy):
@@ -150,11 +162,23 @@ def test_daily_counts_take_each_event_once(replay, messy, either_strategy):
 
 
 def test_late_removals_withdraw_purge_requests(replay, tmp_path, either_strategy):
-    accounts = [{"id": user, "profile": 10, "mailing_address": min(user, 9)} for user in range(5, 11)]
+    accounts = [
+        {"id": user, "profile": 10, "mailing_address": min(user, 9)} for user in range(5, 11)
+    ]
     buckets = [{"id": 1, "name": PREFIX}, {"id": 2, "name": PREFIX}, {"id": 3, "name": "Gifts"}]
     source = write_snapshot(tmp_path / "in", {ACCOUNTS: accounts, BUCKETS: buckets})
     # User, bucket and day of February. The removals arrive after all the additions.
-    additions = [(5, 1, 2), (6, 1, 2), (6, 1, 4), (6, 1, 6), (7, 1, 2), (8, 3, 2), (9, 1, 5), (1, 1, 2), (99, 1, 1)]
+    additions = [
+        (5, 1, 2),
+        (6, 1, 2),
+        (6, 1, 4),
+        (6, 1, 6),
+        (7, 1, 2),
+        (8, 3, 2),
+        (9, 1, 5),
+        (1, 1, 2),
+        (99, 1, 1),
+    ]
     removals = [(5, 1, 2), (6, 1, 3), (7, 2, 3), (9, 1, 4)]
     events = [
         {
@@ -166,7 +190,9 @@ def test_late_removals_withdraw_purge_requests(replay, tmp_path, either_strategy
         }
         for number, (user, bucket, day) in enumerate(additions + removals)
     ]
-    assert tuples(replay(review.queue_purge_requests, {EVENTS: events + events[:2]}, source=source)) == {
+    assert tuples(
+        replay(review.queue_purge_requests, {EVENTS: events + events[:2]}, source=source)
+    ) == {
         (6, utc("2024-02-04"), "ready"),
         (7, utc("2024-02-02"), "ready"),
         (9, utc("2024-02-05"), "shared_address"),
