@@ -11,12 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from fallow.jobs import all_jobs
 from fallow.operators.rules import OWNER_HISTORY_RULES
+from fallow.plans.scripts import replay_script
+from fallow.plans.write_back import write_back
 from fallow.session import build_session
-from fallow.settings import Campaign
+from fallow.settings import Campaign, CampaignError
+from fallow.sources.database import Database
 from fallow.sources.run_folder import RunFolderError
-from fallow.sources.snapshot import SchemaError
+from fallow.sources.snapshot import SchemaError, Snapshot
 from fallow.streaming import activity, review
 from fallow.streaming.runner import StreamJob
 
@@ -36,13 +41,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = options["job"]
     parameters = inspect.signature(job).parameters
     arguments = {name: options[name] for name in parameters if name in options}
-    if "campaign" in parameters:
-        arguments["campaign"] = _campaign(options)
-
-    spark = build_session(options.get("master"))
     try:
+        if "campaign" in parameters:
+            arguments["campaign"] = _campaign(options)
+        spark = build_session(options.get("master"))
+        if "source" in arguments:
+            arguments["source"] = Snapshot.from_layers([_open(spark, s) for s in options["source"]])
         result = job(spark, **arguments)
-    except (SchemaError, RunFolderError) as error:
+    except (CampaignError, SchemaError, RunFolderError) as error:
         raise SystemExit(f"fallow: {error}") from error
     if isinstance(result, StreamJob):
         if "every" in options:
@@ -59,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fallow", description="Data retention and account erasure.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*all_jobs().values(), *STREAMS):
+    for job in (*all_jobs().values(), write_back, replay_script, *STREAMS):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -84,7 +90,11 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "source":
-            command.add_argument(name, nargs="+", help="snapshot, then any outputs to lay over it")
+            command.add_argument(name, nargs="+", help="folders or JDBC URLs; later ones win")
+        elif name == "path":
+            command.add_argument(name, help="CSV file or folder")
+        elif name == "database":
+            command.add_argument("--database", required=True, type=Database, metavar="JDBC_URL")
         elif name == "inbox":
             command.add_argument("--inbox", required=True, help="folder in which new files arrive")
         elif name == "output":
@@ -126,6 +136,12 @@ def _add_campaign(group) -> None:
     group.add_argument("--heir", type=int, help="account that inherits references; default: 1")
 
 
+def _open(spark: SparkSession, source: str) -> Snapshot:
+    if source.startswith("jdbc:"):
+        return Database(source).snapshot(spark)
+    return Snapshot.from_folder(spark, source)
+
+
 def _campaign(options: dict) -> Campaign:
     given = {field.name: options[field.name] for field in fields(Campaign) if field.name in options}
     if "overrides" in given:

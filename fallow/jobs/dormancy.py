@@ -71,7 +71,7 @@ def approx_dormancy_quantiles(
     """Estimate per library the median, 90th and 99th percentile of its accounts' idle days.
 
     A quantile's rank is off by about ``accounts / accuracy`` at most. The summaries are merged
-    from those of each task, so a large library is never sorted.
+    from those of each task, so no task has to hold a large library's accounts.
     """
     tables = open_snapshot(spark, source, UNITS, ACCOUNTS, LOANS, HOLDS)
     idle_days = days_until(F.max("active_at"), campaign.as_of).alias("idle_days")

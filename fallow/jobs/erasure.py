@@ -23,9 +23,8 @@ from fallow.operators.retries import outcomes_with_retries
 from fallow.operators.rules import STANDARD_RULES, Rule
 from fallow.operators.verification import erasure_findings
 from fallow.plans.campaign import PLACEMENTS, stage, whole_campaign
-from fallow.plans.erasure import TARGETS, Erasure, listed_accounts, purge
+from fallow.plans.erasure import TARGETS, Erasure, distinct_ids, purge, start_erasure
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
-from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import ACCOUNTS, ALL_TABLES, ERASURE_TABLES, ITEMS, STATE_TABLES
 from fallow.sources.snapshot import Snapshot, Source, open_snapshot
 
@@ -42,10 +41,11 @@ def purge_user_data(
 
     The accounts are the ``user_id`` values of ``ids``, or else the bucket members. No guard
     applies, and their own rows are deactivated but not anonymized. ``campaign.heir`` inherits
-    their references. The counts compare the written tables with the input.
+    their references; None there means account 1. The reporter tables may be absent, but no other.
+    The counts compare the written tables with the input.
     """
     tables = open_snapshot(spark, source, *ERASURE_TABLES)
-    run = _start(tables, output, "purge_user_data", campaign, rules)
+    run = start_erasure(tables, output, "purge_user_data", campaign, rules, ids)
     targets = run.store(TARGETS, lambda: _accounts(tables, campaign, ids))
     erasure = Erasure(tables, IdSet(targets), campaign, rules, anonymize=False)
     erased = erasure.write(run, ERASURE_TABLES)
@@ -70,7 +70,7 @@ def delete_users(
     stored account table.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "delete_users", campaign, rules)
+    run = start_erasure(tables, output, "delete_users", campaign, rules, ids)
     found = resolve_targets(_accounts(tables, campaign, ids), tables[ACCOUNTS])
     targets = run.store(TARGETS, lambda: found.selectExpr("id AS user_id"))
     erased = Erasure(tables, IdSet(targets), campaign, rules).write(run, STATE_TABLES)
@@ -90,7 +90,7 @@ def purge_from_buckets(
     The buckets decide; eligibility is not checked again. Returns each member's outcome.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "purge_from_buckets", campaign, rules)
+    run = start_erasure(tables, output, "purge_from_buckets", campaign, rules)
     return purge(run, tables, campaign, rules)
 
 
@@ -107,7 +107,7 @@ def purge_with_retries(
     once. Returns each member's outcome, and the attempt at which it would have succeeded.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "purge_with_retries", campaign, rules)
+    run = start_erasure(tables, output, "purge_with_retries", campaign, rules)
     return purge(run, tables, campaign, rules, settle=outcomes_with_retries)
 
 
@@ -130,7 +130,7 @@ def verify_erasure(
     - 'broken_pointer': it points at an address that the erasure deleted.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "purge_from_buckets", campaign, rules)
+    run = start_erasure(tables, output, "purge_from_buckets", campaign, rules)
     purged = purged_accounts(purge(run, tables, campaign, rules))
     findings = erasure_findings(tables, open_snapshot(spark, run.path, *STATE_TABLES), purged)
     return findings.groupBy("finding", "table_name", "column_name").agg(F.count("*").alias("cells"))
@@ -151,7 +151,7 @@ def resume_purge(
     Returns the stored and changed rows of each source table.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "purge_from_buckets", campaign, rules)
+    run = start_erasure(tables, output, "purge_from_buckets", campaign, rules)
     if not run.finished():
         purge(run, tables, campaign, rules, now=first)
     purge_from_buckets(spark, tables, campaign, run.path, rules)
@@ -172,7 +172,7 @@ def run_campaign(
     ``<output>/erased``. Returns what became of every account that was eligible or listed.
     """
     tables = open_snapshot(spark, source, *ALL_TABLES)
-    run = _start(tables, output, "run_campaign", campaign, rules)
+    run = start_erasure(tables, output, "run_campaign", campaign, rules)
     return whole_campaign(run, tables, campaign, rules)
 
 
@@ -190,7 +190,7 @@ def repeat_campaign(
     is then eligible went, and whether it has become eligible in the meantime.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
-    run = _start(tables, output, "repeat_campaign", campaign, rules, years_later=years_later)
+    run = start_erasure(tables, output, "repeat_campaign", campaign, rules, years_later=years_later)
     erasing, staging = run.stage("erased"), run.stage("restaged")
     purge(erasing, tables, campaign, rules)
     following = replace(campaign, as_of=add_years(campaign.as_of, years_later))
@@ -204,18 +204,5 @@ def repeat_campaign(
     )
 
 
-def _start(
-    tables: Snapshot,
-    output: str | None,
-    job: str,
-    campaign: Campaign,
-    rules: Sequence[Rule],
-    **more,
-) -> RunFolder:
-    return RunFolder.start(
-        tables.spark, output, job, source=tables, campaign=campaign, rules=list(rules), **more
-    )
-
-
 def _accounts(tables: Snapshot, campaign: Campaign, ids: DataFrame | None) -> DataFrame:
-    return target_ids(tables, campaign) if ids is None else listed_accounts(ids, campaign)
+    return target_ids(tables, campaign) if ids is None else distinct_ids(ids)

@@ -3,8 +3,9 @@
 An account can be erased one attempt after the last of its blockers. That is the longest path from
 each node of a graph that may have loops. A *wait* says ``attempt(node) >= attempt(blocker) + gap``,
 where a null blocker stands for attempt 0. Accounts that wait for at most one other form chains,
-which pointer jumping collapses whatever their length. Only accounts with several blockers need a
-further pass, after their blockers have been settled or merged.
+which pointer jumping collapses whatever their length. Accounts with several blockers need further
+passes. While they have only a few, each pass lets them take over their blockers' waits and so look
+twice as far ahead. Those with many advance as their blockers are settled.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from fallow.session import materialize, materialize_measured, union_all
 from fallow.settings import Campaign
 from fallow.sources.snapshot import Snapshot
 
+_FEW_BLOCKERS = 8
+
 
 def erase_attempts(tables: Snapshot, outcomes: DataFrame) -> DataFrame:
     """Each ``user_id`` that passes the sharing guard, with its ``attempt``; null for never."""
@@ -48,8 +51,9 @@ def longest_waits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
 
     It is null for a node that waits, however indirectly, for a loop or for an unknown node.
     """
-    waits = union_all([nodes, blocks]).withColumn("gap", F.lit(1).cast("bigint"))
-    settled = []
+    # Gaps on a loop double with every pass, and floating-point numbers cannot overflow.
+    waits = union_all([nodes, blocks]).withColumn("gap", F.lit(1.0))
+    settled = 0
     while True:
         waits = materialize(waits.groupBy("node", "blocker").agg(F.max("gap").alias("gap")))
         summary, seen = materialize_measured(
@@ -58,11 +62,12 @@ def longest_waits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
         unforked = summary.where("blockers <= 1")
         chains = follow_chains(unforked, {"wait": _in_turn, "blocker": furthest})
         complete = chains.where("state = 'complete'")
-        settled.append(complete.selectExpr("node", "wait.floor AS attempt"))
-        # If no chain is complete, every node that is left waits for a loop or an unknown node.
-        if not seen["forks"] or complete.isEmpty():
-            return nodes.join(union_all(settled), "node", "left")
-        waits = _substitute(waits, summary, chains)
+        # If a pass settles no more nodes, all the others wait for a loop or an unknown node.
+        if not seen["forks"] or (now_settled := complete.count()) == settled:
+            attempts = complete.selectExpr("node", "bigint(wait.floor) AS attempt")
+            return nodes.join(attempts, "node", "left")
+        settled = now_settled
+        waits = _look_ahead(_collapse(waits, summary, chains))
 
 
 def _summarize(waits: DataFrame) -> DataFrame:
@@ -85,24 +90,35 @@ def _in_turn(waits: list[Column]) -> Column:
     return F.struct(floor.alias("floor"), gaps[-1].alias("gap"))
 
 
-def _substitute(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> DataFrame:
-    """The waits that are still open, with each chain replaced by what lies at its end.
+def _collapse(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> DataFrame:
+    """The waits, with each node of a chain waiting directly for whatever lies at the chain's end.
 
     Nodes that lead into a loop lose their waits, which makes them unknown from here on.
     """
-    ends = chains.where("state <> 'loop'").selectExpr(
+    forks = IdSet(summary.where("blockers > 1").select("node")).keep(waits, "node")
+    floors = chains.where("state <> 'loop'").selectExpr("node", "wait.floor AS gap")
+    ends = chains.where("state = 'dangling'").select("node", "blocker", "wait.gap")
+    return materialize(union_all([forks, floors, ends]))
+
+
+def _look_ahead(waits: DataFrame) -> DataFrame:
+    """The waits, with each blocker replaced by its own waits.
+
+    Where that would multiply the waits of a node beyond a fixed number, the wait stays as it is
+    until its blocker is nearly settled.
+    """
+    widths = waits.groupBy("node").agg(F.count("blocker").alias("width"))
+    narrow = Lookup(widths.where(F.col("width") <= _FEW_BLOCKERS), "node")
+    sized = materialize(narrow.join(waits, "node", how="left"))
+    joined = Lookup(sized.where("width IS NOT NULL"), "node").join(
+        sized,
+        "blocker",
+        how="left",
+        suffix="_ahead",
+        where="width IS NOT NULL OR width_ahead <= 1",
+    )
+    return joined.selectExpr(
         "node",
-        "CASE WHEN state = 'dangling' THEN blocker END AS end",
-        "wait.floor AS end_floor",
-        "wait.gap AS end_gap",
+        "IF(gap_ahead IS NULL, blocker, blocker_ahead) AS blocker",
+        "gap + zeroifnull(gap_ahead) AS gap",
     )
-    forks = IdSet(summary.where("blockers > 1").select("node")).keep(waits, "node")
-    unfinished = ends.where("end IS NOT NULL").selectExpr("node", "node AS blocker", "0L AS gap")
-    joined = Lookup(ends, "node").join(forks.unionByName(unfinished), "blocker", how="left")
-    replacements = """inline(array(
-        IF(end_floor IS NULL,
-           struct(blocker, gap),
-           struct(NULL AS blocker, gap + end_floor AS gap)),
-        IF(end IS NULL, NULL, struct(end AS blocker, gap + end_gap AS gap))
-    ))"""
-    return joined.selectExpr("node", replacements).where("gap IS NOT NULL")

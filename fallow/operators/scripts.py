@@ -79,8 +79,10 @@ def script_pages(eligible: DataFrame, campaign: Campaign, page_size: int, split:
     accounts = F.sort_array(F.collect_list("patron_id")).cast("array<string>")
     between = F.concat(closing, F.lit("\n"), opening)
     members = F.concat(opening, F.call_function("array_join", F.col("accounts"), between), closing)
+    # The text is far larger than the ids, so partitions must not be merged by their size in ids.
     return (
-        paged.groupBy("home_ou", "shortname", "page")
+        paged.repartition(shuffle_partitions(eligible.sparkSession), "home_ou", "page")
+        .groupBy("home_ou", "shortname", "page")
         .agg(accounts.alias("accounts"))
         .select(
             F.col("home_ou").alias("library_id"),

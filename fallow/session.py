@@ -36,6 +36,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # A campaign compiles several hundred stages, and many of them more than once.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),

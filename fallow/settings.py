@@ -11,6 +11,10 @@ from fallow.functions.dates import add_years
 ADMINISTRATOR = 1
 
 
+class CampaignError(ValueError):
+    """A campaign would be unsafe to run as it is set up."""
+
+
 @dataclass(frozen=True)
 class Campaign:
     """What a campaign selects, where it stages the accounts and who inherits from them.
@@ -48,12 +52,12 @@ class Campaign:
         for name in ("as_of", "review_deadline"):
             instant = getattr(self, name)
             if instant.tzinfo is None:
-                raise ValueError(f"{name} needs a time zone")
+                raise CampaignError(f"{name} needs a time zone")
             object.__setattr__(self, name, instant.astimezone(timezone.utc))
         if min(self.periods) < 0:
-            raise ValueError("a retention period cannot be negative")
+            raise CampaignError("a retention period cannot be negative")
         if not self.marker or not self.bucket_prefix:
-            raise ValueError("an empty marker or bucket prefix would match every name")
+            raise CampaignError("an empty marker or bucket prefix would match every name")
         if self.heir is None:
             object.__setattr__(self, "heir", ADMINISTRATOR)
 

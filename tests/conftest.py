@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from fallow.operators.ordering import WINDOW_SETTING
 from fallow.session import build_session
 from tests.support.messy import messy_tables
-from tests.support.tables import settings, write_snapshot
+from tests.support.tables import NO_BROADCAST, SOURCES, settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -25,8 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Treat every table as too large to broadcast, and every group as too large for one window."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", WINDOW_SETTING: "2"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 
@@ -53,7 +53,7 @@ def empty(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "messy", "messy-no_broadcast", "empty"])
+@pytest.fixture(params=SOURCES)
 def source(request):
     """Each of the snapshots in turn, and the messy one under both join strategies."""
     snapshot, *modes = request.param.split("-")

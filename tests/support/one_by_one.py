@@ -1,11 +1,12 @@
 """Brute-force versions of the jobs, on lists of dictionaries, one account at a time."""
 
 from decimal import Decimal
+from functools import cache
 
 from fallow.sources import schemas
 from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, GROUPS, ITEMS, LINKED, UNITS
 from tests.support.messy import PREFIX
-from tests.support.tables import assert_same_rows, records, utc
+from tests.support.tables import assert_same_rows, read_snapshot, records, utc
 
 NOW = utc("2024-02-29 12:00")
 RANDOM_PASSWORD = "<random>"
@@ -67,6 +68,13 @@ def purged(state):
     return {user for user, attempt in erase_attempts(state).items() if attempt == 1}
 
 
+@cache
+def after_purge(folder):
+    """The state that purging the buckets of a snapshot leaves."""
+    state = read_snapshot(folder)
+    return erase(state, purged(state))
+
+
 def erase(state, users, heir=1, anonymize=True):
     """The state after erasing the users in turn. Names are settled before any row is deleted."""
     state = {table: [dict(row) for row in rows] for table, rows in state.items()}

@@ -1,17 +1,23 @@
 """Writing small snapshots, and reading results as plain Python values."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from fallow.operators.ordering import WINDOW_SETTING
 from fallow.sources.schemas import ALL_TABLES, declared_columns
 
+SOURCES = ["sample", "messy", "messy-no_broadcast", "empty"]
+
+# Treat every table as too large to broadcast, and every group as too large for one window.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", WINDOW_SETTING: "2"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -42,7 +48,13 @@ def write_snapshot(folder, tables, names=ALL_TABLES):
 
 
 def read_snapshot(folder):
-    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ALL_TABLES}
+    """A snapshot's tables as fresh lists. The rows in them are shared, so don't change those."""
+    return {name: list(_read_table(f"{folder}/{name}.parquet")) for name in ALL_TABLES}
+
+
+@cache
+def _read_table(path):
+    return pq.read_table(path).to_pylist()
 
 
 def records(frame):
@@ -92,9 +104,9 @@ def assert_matches_sql(frame, statement, folder):
 
 
 def physical_plan(frame):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def file_stamps(folder):

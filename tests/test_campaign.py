@@ -157,7 +157,7 @@ def test_a_campaign_continues_from_its_last_finished_stage(spark, messy, output)
 def test_repeat_campaign(spark, source):
     state = read_snapshot(source)
     earlier = one_by_one.eligible(state)
-    erased = one_by_one.erase(state, one_by_one.purged(state))
+    erased = one_by_one.after_purge(source)
     later = one_by_one.eligible(erased, utc("2020-02-28 12:00"), utc("2017-02-28 12:00"))
     assert tuples(erasure.repeat_campaign(spark, source)) == {
         (row["patron_id"], row["library_id"], row["outcome"], row["patron_id"] not in earlier)

@@ -100,15 +100,23 @@ def test_distinct_owners_are_exact_however_few_are_carried(spark, owners_carried
     assert tuples(replacement_chains(addresses, owners_carried)) == expected
 
 
+def check_waits(spark, waiting_for):
+    nodes = literal_frame(spark, [(node,) for node in waiting_for], "node bigint")
+    pairs = [(node, blocker) for node, blockers in waiting_for.items() for blocker in blockers]
+    blocks = literal_frame(spark, pairs + pairs[:20], "node bigint, blocker bigint")
+    assert dict(tuples(longest_waits(nodes, blocks))) == attempts(waiting_for)
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_longest_waits_with_lines_forks_loops_and_unknown_blockers(spark, seed):
     chance = random.Random(seed)
     waiting_for = {node: {node - 1} - {-1} for node in range(150)}
     for node in range(150, 400):
-        waiting_for[node] = set(
-            chance.sample(range(100, node + 25), chance.choice([0, 1, 1, 2, 3]))
-        )
-    nodes = literal_frame(spark, [(node,) for node in waiting_for], "node bigint")
-    pairs = [(node, blocker) for node, blockers in waiting_for.items() for blocker in blockers]
-    blocks = literal_frame(spark, pairs + pairs[:20], "node bigint, blocker bigint")
-    assert dict(tuples(longest_waits(nodes, blocks))) == attempts(waiting_for)
+        blockers = chance.choice([0, 1, 1, 2, 3])
+        waiting_for[node] = set(chance.sample(range(100, node + 25), blockers))
+    check_waits(spark, waiting_for)
+
+
+def test_longest_waits_on_a_ladder_with_a_hub(spark):
+    rung_below = {node: {node // 2 * 2 - 1, node // 2 * 2 - 2} - {-1, -2} for node in range(120)}
+    check_waits(spark, rung_below | {500: set(range(0, 90, 7)), 501: {500, 3}, 502: {501, 502}})

@@ -14,6 +14,7 @@ from fallow.operators.id_set import IdSet
 from fallow.operators.rules import OWNER_HISTORY_RULES, STANDARD_RULES
 from fallow.operators.verification import erasure_findings
 from fallow.session import literal_frame
+from fallow.settings import CampaignError
 from fallow.sources import schemas
 from fallow.sources.run_folder import RunFolder, RunFolderError
 from fallow.sources.schemas import ACCOUNTS, ITEMS, LINKED, LOANS
@@ -115,10 +116,19 @@ def test_purge_user_data_for_a_given_list_and_heir(spark, messy, output):
     assert_same_state(open_snapshot(spark, output), expected, schemas.ERASURE_TABLES)
 
 
-def test_the_heir_cannot_be_erased(spark, messy, output):
-    with pytest.raises(PySparkException, match="account 2 is protected"):
+def test_the_heir_must_exist_and_cannot_be_erased(spark, messy, output):
+    with pytest.raises(CampaignError, match="protected"):
         erasure.delete_users(spark, messy, Campaign(heir=2), output, ids(spark, 2, 5))
-    assert not RunFolder(spark, output).finished()
+    with pytest.raises(CampaignError, match="does not exist"):
+        erasure.purge_from_buckets(spark, messy, Campaign(heir=9001), output)
+    assert not Path(output).exists()
+
+
+def test_another_list_cannot_pass_for_erased_in_an_old_folder(spark, empty, output):
+    erasure.delete_users(spark, empty, output=output, ids=ids(spark, 5, 6))
+    erasure.delete_users(spark, empty, output=output, ids=ids(spark, 6, 5, 5))
+    with pytest.raises(RunFolderError, match="other settings"):
+        erasure.delete_users(spark, empty, output=output, ids=ids(spark, 5, 7))
 
 
 def test_address_history_can_be_deleted_by_owner(spark, tmp_path):
@@ -164,7 +174,7 @@ def expected_counts(before, after):
 
 def test_resume_purge(spark, source, output):
     state = read_snapshot(source)
-    expected = one_by_one.erase(state, one_by_one.purged(state))
+    expected = one_by_one.after_purge(source)
     assert tuples(erasure.resume_purge(spark, source, output=output)) == expected_counts(
         state, expected
     )

@@ -21,7 +21,8 @@ from tests.support.tables import assert_matches_sql, read_snapshot, records, run
 THEN = "TIMESTAMPTZ '2019-02-28 12:00:00+00'"
 RETURN_LABELS = f"""
     SELECT usr AS user_id, max(active_at) > {THEN} AS returned, usr % 5 = 0 AS held_out
-    FROM activity WHERE usr IN (SELECT id FROM actor_usr) GROUP BY usr HAVING min(active_at) <= {THEN}
+    FROM activity WHERE usr IN (SELECT id FROM actor_usr)
+    GROUP BY usr HAVING min(active_at) <= {THEN}
 """
 KEEP_LABELS = """
     SELECT DISTINCT i.*, m.user_id IS NULL AS kept, i.user_id % 5 = 0 AS held_out
@@ -115,6 +116,8 @@ def test_models_label_and_score_every_row(spark, source, output, model, labels):
     scored = model(spark, source, output=output)
     assert_matches_sql(scored.drop("score"), with_terms(labels), source)
     assert all(0 <= row["score"] <= 1 for row in records(scored))
+    errors = [row["score"] - row[scored.columns[-3]] for row in split(scored)[0]]
+    assert abs(sum(errors)) <= 0.005 * len(errors)
     assert Path(output, "model").is_dir()
 
 

@@ -83,7 +83,8 @@ def test_notice_texts_follow_the_policy(spark, tmp_path, either_strategy):
 
 
 def test_mentions_are_found_at_the_end_of_a_very_long_text(spark, tmp_path):
-    text = "x" * 500_000 + " ann@example.org.x a+ann@example.org (ANN@example.org...) ann@example.org"
+    ending = " ann@example.org.x a+ann@example.org (ANN@example.org...) ann@example.org"
+    text = "x" * 500_000 + ending
     tables = {
         **listing(7),
         ACCOUNTS: [{"id": 7, "email": " Ann@Example.org "}],

@@ -76,7 +76,10 @@ def test_statements_of_other_forms_are_set_aside(spark, tmp_path, output):
             f"container.user_bucket WHERE owning_lib = {library} AND name = 'A''s'), {account});"
         )
 
-    creation = "INSERT INTO container.user_bucket (owning_lib, owner, name) VALUES (5, 9, 'A''s') RETURNING id;"
+    creation = (
+        "INSERT INTO container.user_bucket (owning_lib, owner, name) "
+        "VALUES (5, 9, 'A''s') RETURNING id;"
+    )
     # Deliberately corrupted statements, made up for this test.
     corrupt = [
         "DROP TABLE it's;", addition(5, 2)[:-30], addition(5, 3) + " --", addition(5, 10**20)

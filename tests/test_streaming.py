@@ -84,7 +84,8 @@ def test_last_activity(replay, messy):
         SELECT usr AS user_id, count(loan) AS loans, count(*) - count(loan) AS holds,
                max(xact_finish) AS last_loan_finish, max(request_time) AS last_hold_request,
                max(coalesce(xact_finish, request_time)) AS last_activity
-        FROM (SELECT *, true AS loan FROM action_circulation UNION ALL BY NAME FROM action_hold_request)
+        FROM (SELECT *, true AS loan FROM action_circulation
+              UNION ALL BY NAME FROM action_hold_request)
         WHERE usr IS NOT NULL GROUP BY usr
     """
     assert_matches_sql(
