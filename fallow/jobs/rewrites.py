@@ -20,7 +20,7 @@ from fallow.session import union_all
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources import schemas
 from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, ITEMS, LINKED
-from fallow.sources.snapshot import Source, open_snapshot
+from fallow.sources.snapshot import SchemaError, Source, open_snapshot
 
 
 def erase_circulation(
@@ -84,6 +84,24 @@ def clear_curbside_notes(
     return linked.select(*schemas.declared_columns(schemas.PICKUPS))
 
 
+def clear_columns(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    table: str = ADDRESSES,
+    subject: str = "usr",
+    columns: Sequence[str] = ("replaces",),
+) -> DataFrame:
+    """Set some columns to null in the targets' rows of a table, and keep the rows.
+
+    By default it cuts the links from the targets' addresses to the older ones that they replace.
+    """
+    clearing = rules.Overwrite(subject, dict.fromkeys(columns))
+    if not {subject, *columns} <= schemas.declared_columns(table).keys():
+        raise SchemaError(f"{table} does not declare all of {[subject, *columns]}")
+    return _rewritten(spark, source, campaign, table, [clearing])
+
+
 def redact_messages(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:

@@ -9,9 +9,11 @@ from fallow.jobs.selection import eligible_patrons
 from fallow.operators import buckets, eligibility, guards, scripts
 from fallow.operators.anonymize import anonymous_rows
 from fallow.operators.id_set import IdSet
+from fallow.plans.campaign import stage
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
+from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import ACCOUNTS, BUCKETS, GROUPS, ITEMS, LINKED, SELECTION_TABLES, UNITS
-from fallow.sources.snapshot import Source, open_snapshot
+from fallow.sources.snapshot import Snapshot, Source, open_snapshot
 
 _ACCOUNT = ("id", "home_ou", "profile")
 _CANDIDATE = ("patron_id", "home_ou", "shortname", "retention_years")
@@ -97,6 +99,25 @@ def insert_item_statements(
     return scripts.add_member_statements(eligible_patrons(spark, source, campaign), campaign)
 
 
+def create_buckets(
+    spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+) -> DataFrame:
+    """Show the bucket table as staging would leave it."""
+    return _staged(spark, source, campaign)[BUCKETS]
+
+
+def fill_buckets(
+    spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+) -> DataFrame:
+    """Show the item table as staging would leave it."""
+    return _staged(spark, source, campaign)[ITEMS]
+
+
+def _staged(spark: SparkSession, source: Source, campaign: Campaign) -> Snapshot:
+    tables = open_snapshot(spark, source, *SELECTION_TABLES, BUCKETS, ITEMS)
+    return stage(RunFolder.start(spark, None, "staging_preview"), tables, campaign)
+
+
 def bucket_worklist(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:

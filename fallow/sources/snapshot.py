@@ -166,12 +166,12 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give the declared columns their declared types, where that loses nothing.
 
     Narrower integers are widened, and timestamps without a zone are taken as UTC. Any other
-    difference is an error. Further columns pass through.
+    difference is an error. Further columns pass through, after the declared ones.
     """
-    found = dict(frame.dtypes)
+    found, declared = dict(frame.dtypes), declared_columns(table)
     conversions: dict[str, Column] = {}
     problems = []
-    for column, wanted in declared_columns(table).items():
+    for column, wanted in declared.items():
         actual = found.get(column)
         if actual == wanted:
             continue
@@ -185,4 +185,7 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
             problems.append(f"column {table}.{column} is {actual}, not {wanted}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return frame.withColumns(conversions) if conversions else frame
+    if conversions:
+        frame = frame.withColumns(conversions)
+    order = [*declared, *(column for column in found if column not in declared)]
+    return frame if frame.columns == order else frame.select(order)

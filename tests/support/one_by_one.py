@@ -80,10 +80,12 @@ def erase(state, users, heir=1, anonymize=True):
     state = {table: [dict(row) for row in rows] for table, rows in state.items()}
     for table in (BUCKETS, LINKED):
         _hand_over(state[table], table, set(users), heir)
+    turn = {user: place for place, user in enumerate(users)}
+    for table in schemas.DEPENDENT_TABLES:
+        state[table] = [row for row in state[table] if _survives(row, table, turn, heir)]
+    accounts = by_id(state[ACCOUNTS])
     for user in users:
-        for table in schemas.DEPENDENT_TABLES:
-            _clean(state[table], table, user, heir)
-        account = by_id(state[ACCOUNTS]).get(user, {})
+        account = accounts.get(user, {})
         account.update(active=False, card=None, mailing_address=None, billing_address=None)
         if anonymize:
             _anonymize(account, state)
@@ -101,21 +103,22 @@ def _hand_over(rows, table, users, heir):
                     row["name"] += " "
 
 
-def _clean(rows, table, user, heir):
-    for row in [row for row in rows if user in row.values()]:
-        source = row.get("source_table", table)
-        about = {
-            "action_curbside": (),
-            "vandelay_session_tracker": (),
-            "auditor_actor_usr_address_history": ("address_id",),
-        }.get(source, schemas.SUBJECT_COLUMNS)
+def _survives(row, table, turn, heir):
+    """Clean a row of each user that it mentions, in their turn. False if that deletes it."""
+    source = row.get("source_table", table)
+    about = {
+        "action_curbside": (),
+        "vandelay_session_tracker": (),
+        "auditor_actor_usr_address_history": ("address_id",),
+    }.get(source, schemas.SUBJECT_COLUMNS)
+    inherited = schemas.AGENT_COLUMNS + (("usr",) if source == "vandelay_session_tracker" else ())
+    for user in sorted(turn.keys() & row.values(), key=turn.get):
         if user in [row.get(column) for column in about]:
-            rows.remove(row)
-            continue
+            return False
         if source == "action_curbside" and row["patron"] == user:
             row["notes"] = None
-        extra = ("usr",) if source == "vandelay_session_tracker" else ()
-        row.update({c: heir for c in (*schemas.AGENT_COLUMNS, *extra) if row.get(c) == user})
+        row.update({column: heir for column in inherited if row.get(column) == user})
+    return True
 
 
 def _root(rows, parent, node):

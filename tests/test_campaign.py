@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fallow import open_snapshot
-from fallow.jobs import erasure, review, staging
+from fallow.jobs import erasure, review, staging, steps
 from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import BUCKETS, EVENTS, ITEMS, LINKED
 from tests.support import one_by_one
@@ -66,6 +66,13 @@ def test_staging_twice_adds_nothing(spark, sample, output):
     assert_same_rows(records(second), settled)
 
 
+def test_previews_show_the_tables_that_staging_stores(spark, messy, output):
+    staging.stage_buckets(spark, messy, output=output)
+    for preview, table in [(steps.create_buckets, BUCKETS), (steps.fill_buckets, ITEMS)]:
+        stored = open_snapshot(spark, output)[table]
+        assert_same_rows(records(preview(spark, messy)), records(stored))
+
+
 def test_new_buckets_get_ids_even_if_the_highest_one_is_taken(spark, messy, tmp_path):
     state = read_snapshot(messy)
     state[ITEMS].append({"bucket": 2**63 - 1, "target_user": 5})
