@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators import rules
 from fallow.operators.buckets import bucket_targets, listed_users
-from fallow.operators.guards import judge
+from fallow.operators.guards import guard_facts
 from fallow.operators.id_set import IdSet
 from fallow.operators.rewrite import rewrite
 from fallow.session import union_all
@@ -49,8 +49,8 @@ def erase_addresses(
 ) -> DataFrame:
     """Delete the targets' addresses, except for targets with an address that others refer to."""
     tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, BUCKETS, ITEMS)
-    judged = judge(listed_users(tables, campaign), tables[ACCOUNTS], tables[ADDRESSES])
-    free = judged.where("NOT referenced").select("user_id")
+    facts = guard_facts(listed_users(tables, campaign), tables[ACCOUNTS], tables[ADDRESSES])
+    free = facts.where("NOT referenced").select("user_id")
     return rewrite(tables[ADDRESSES], ADDRESSES, IdSet(free), campaign.heir).result()
 
 

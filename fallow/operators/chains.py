@@ -107,7 +107,7 @@ def _settle_loops(links: DataFrame, stretches: DataFrame, measures: list[str]) -
     """Replace the sums on loops, which have counted their nodes many times over.
 
     By now every walk that goes on has entered its loop, so the values of ``next`` are exactly the
-    nodes on loops. Those have been all the way round, so their ``lowest`` node names the loop.
+    nodes on loops. Those have walked the whole loop, so their ``lowest`` node names the loop.
     """
     arrivals = (
         stretches.where("next IS NOT NULL")

@@ -66,7 +66,7 @@ def foreign_pointers(tables: Snapshot, owners: IdSet) -> DataFrame:
     return pointers.where("referrer IS DISTINCT FROM user_id")
 
 
-def judge(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFrame:
+def guard_facts(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFrame:
     """For each distinct ``user_id``: ``has_profile``, ``shares_address`` and ``referenced``.
 
     An account shares an address if it uses more of them than it has to itself. It is referenced if
@@ -110,7 +110,7 @@ def judge(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> DataFram
 def without_sharers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Drop the rows whose ``user_id`` shares an address. Null and unknown users pass."""
     no_addresses = literal_frame(rows.sparkSession, [], ddl(ADDRESSES))
-    sharers = judge(rows, accounts, no_addresses).where("shares_address").select("user_id")
+    sharers = guard_facts(rows, accounts, no_addresses).where("shares_address").select("user_id")
     return IdSet(sharers).exclude(rows, "user_id")
 
 
@@ -128,7 +128,9 @@ def screen(ids: DataFrame, tables: Snapshot, guard_sharing: bool = True) -> Data
         .when(F.col("referenced"), REFERENCED)
         .otherwise(PURGED)
     )
-    return judge(ids, tables[ACCOUNTS], tables[ADDRESSES]).select("user_id", status.alias("status"))
+    return guard_facts(ids, tables[ACCOUNTS], tables[ADDRESSES]).select(
+        "user_id", status.alias("status")
+    )
 
 
 def bucket_outcomes(tables: Snapshot, campaign: Campaign) -> DataFrame:

@@ -25,10 +25,16 @@ def email_mentions(linked: DataFrame, accounts: DataFrame) -> DataFrame:
         linked.where(F.col("message").contains("@") | F.col("notes").contains("@"))
         .unpivot(["source_table", "id"], ["message", "notes"], "column_name", "text")
         .select(*place, F.explode(email_tokens("text")).alias("email"))
-        .groupBy(*place, "email")
-        .agg(F.count("*").alias("mentions"))
     )
-    found = sought.join(tokens, "email") if sought.is_small else _in_shards(tokens, sought.frame)
+
+    def count(words: DataFrame) -> DataFrame:
+        return words.groupBy(*place, "email").agg(F.count("*").alias("mentions"))
+
+    # Words are counted before they are paired with accounts, of which many may share an address.
+    if sought.is_small:
+        found = sought.join(count(sought.join(tokens, "email", how="left_semi")), "email")
+    else:
+        found = _in_shards(count(tokens), sought.frame)
     return found.select(*place, "user_id", "mentions")
 
 

@@ -111,7 +111,7 @@ def alert_on_member_activity(
     lost = eligibility.lost_copies(tables[COPIES], campaign)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        # The loan columns are null in the rows of holds, and the other way round.
+        # The loan columns are null in the rows of holds, and the reverse.
         rows = lost.flag(members.join(batch, "usr"), {"target_copy": "is_lost"})
         alerts = rows.selectExpr(
             """explode(array(

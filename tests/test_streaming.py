@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -42,9 +43,10 @@ from tests.support.tables import (
 
 @pytest.fixture
 def replay(spark, tmp_path, output):
-    """Deliver tables in three parts, one batch each, with a crash and a restart after the first.
+    """Deliver tables in three parts, one batch each, with a crash in each of the first two.
 
-    The crash comes at the worst moment: the batch is stored, but Spark has not noted that yet.
+    The first batch is stored, but Spark doesn't get to note that. The second fails just before
+    its last write, after any others.
     """
     inbox = str(tmp_path / "inbox")
 
@@ -64,6 +66,9 @@ def replay(spark, tmp_path, output):
         with pytest.raises(StreamingQueryException, match="power cut"):
             replace(job, store_batch=store_and_crash).catch_up()
         deliver(1)
+        job.table.folder.produce = Mock(side_effect=OSError("disk full"))
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            job.catch_up()
         deliver(2)
         with settings(spark, {FILES_SETTING: "1"}):
             job = build(spark, inbox, output, **arguments)
