@@ -80,6 +80,7 @@ def guard_facts(ids: DataFrame, accounts: DataFrame, addresses: DataFrame) -> Da
         addresses.selectExpr("id AS address_id", "usr AS owner"),
     ]
     foreign = "bool_or(ownerless) OR min(referrer) <> max(owner) OR max(referrer) <> max(owner)"
+    # Each address takes one off its sole user's count, and may block its owner.
     by_address = (
         union_all(mentions)
         .groupBy("address_id")
@@ -128,9 +129,8 @@ def screen(ids: DataFrame, tables: Snapshot, guard_sharing: bool = True) -> Data
         .when(F.col("referenced"), REFERENCED)
         .otherwise(PURGED)
     )
-    return guard_facts(ids, tables[ACCOUNTS], tables[ADDRESSES]).select(
-        "user_id", status.alias("status")
-    )
+    facts = guard_facts(ids, tables[ACCOUNTS], tables[ADDRESSES])
+    return facts.select("user_id", status.alias("status"))
 
 
 def bucket_outcomes(tables: Snapshot, campaign: Campaign) -> DataFrame:
