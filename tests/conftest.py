@@ -2,9 +2,16 @@ import os
 
 import pytest
 
+from fallow.operators.ordering import WINDOW_SETTING
 from fallow.session import build_session
 from tests.support.messy import messy_tables
-from tests.support.tables import NO_BROADCAST, SOURCES, settings, write_snapshot
+from tests.support.side_by_side import run_marked
+from tests.support.tables import settings, write_snapshot
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    return run_marked(pyfuncitem)
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(spark):
-    with settings(spark, NO_BROADCAST):
+    """Treat every table as too large to broadcast, and every group as too large for one window."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", WINDOW_SETTING: "2"}):
         yield
 
 
@@ -53,7 +61,7 @@ def empty(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=SOURCES)
+@pytest.fixture(params=["sample", "messy", "messy-no_broadcast", "empty"])
 def source(request):
     """Each of the snapshots in turn, and the messy one under both join strategies."""
     snapshot, *modes = request.param.split("-")

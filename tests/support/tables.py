@@ -10,14 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fallow.operators.ordering import WINDOW_SETTING
 from fallow.sources.schemas import ALL_TABLES, declared_columns
 
-SOURCES = ["sample", "messy", "messy-no_broadcast", "empty"]
-
-# Treat every table as too large to broadcast, and every group as too large for one window.
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", WINDOW_SETTING: "2"}
-
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

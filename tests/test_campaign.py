@@ -22,6 +22,8 @@ from tests.support.tables import (
     write_snapshot,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_stage_buckets(spark, source, output):
     state = read_snapshot(source)

@@ -12,6 +12,8 @@ from fallow.session import literal_frame
 from tests.support.one_by_one import attempts
 from tests.support.tables import tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def tangle(seed, size=300):
     """A long line, a star, a long loop with a tail, and random pointers, in shuffled id order."""

@@ -24,6 +24,8 @@ from tests.support.messy import PREFIX
 from tests.support.one_by_one import assert_same_state
 from tests.support.tables import bag, file_stamps, read_snapshot, tuples, write_snapshot
 
+pytestmark = pytest.mark.side_by_side
+
 
 def ids(spark, *users):
     return literal_frame(spark, [(user,) for user in users], "user_id bigint")

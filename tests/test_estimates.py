@@ -18,6 +18,8 @@ from fallow.sources import schemas
 from fallow.sources.schemas import ACCOUNTS, BILLS, COPIES, EVENTS, HOLDS, LINKED, LOANS
 from tests.support.tables import assert_matches_sql, read_snapshot, records, run_sql, utc
 
+pytestmark = pytest.mark.side_by_side
+
 THEN = "TIMESTAMPTZ '2019-02-28 12:00:00+00'"
 RETURN_LABELS = f"""
     SELECT usr AS user_id, max(active_at) > {THEN} AS returned, usr % 5 = 0 AS held_out

@@ -1,35 +1,21 @@
 """Every job whose result SQL can state returns exactly that, on every kind of input."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fallow.jobs import all_jobs
 from fallow.jobs.sql import SQL_FOLDER, load_statements
-from tests.support.tables import NO_BROADCAST, SOURCES, assert_matches_sql, physical_plan, settings
+from tests.support.tables import assert_matches_sql, physical_plan
+
+pytestmark = pytest.mark.side_by_side
 
 JOBS = all_jobs()
 STATEMENTS = load_statements(SQL_FOLDER)
 
 
-def check(spark, source, job):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_sql(spark, source, job):
     result = JOBS[job](spark, source)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     assert_matches_sql(result, STATEMENTS[job], source)
-
-
-@pytest.fixture(scope="module", params=SOURCES)
-def verdicts(request, spark):
-    """The checks of all selected jobs on one snapshot. Jobs this small are quicker side by side."""
-    snapshot, *modes = request.param.split("-")
-    source = request.getfixturevalue(snapshot)
-    tests = (test for test in request.session.items if test.module is request.module)
-    selected = sorted({test.callspec.params["job"] for test in tests})
-    with settings(spark, NO_BROADCAST if modes else {}), ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(check, spark, source, job) for job in selected}
-
-
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(verdicts, job):
-    verdicts[job].result()

@@ -3,12 +3,16 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from fallow.jobs.privacy import age_loans, expire_event_output, personal_data_mentions
 from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, ITEMS, LINKED, LOANS, NOTICES
 from tests.support import one_by_one
 from tests.support.messy import PREFIX
 from tests.support.tables import read_snapshot, records, tuples, utc, write_snapshot
 
+pytestmark = pytest.mark.side_by_side
+
 
 def listing(*users):
     items = [{"bucket": 1, "target_user": user} for user in users]

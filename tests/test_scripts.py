@@ -17,6 +17,8 @@ from tests.support import one_by_one
 from tests.support.messy import PREFIX
 from tests.support.tables import read_snapshot, records, tuples, utc
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_literals(spark):
     cases = {

@@ -13,6 +13,8 @@ from tests.support import one_by_one
 from tests.support.messy import PREFIX
 from tests.support.tables import read_snapshot, tuples, utc, write_snapshot
 
+pytestmark = pytest.mark.side_by_side
+
 CUTOFF, JUST_AFTER = utc("2019-02-28 12:00"), utc("2019-02-28 12:00:00.000001")
 SIX_YEARS_AGO, LONG_AGO = utc("2018-03-01"), utc("2004-01-01")
 
