@@ -22,7 +22,7 @@ def run_marked(test):
         with ThreadPoolExecutor(THREADS) as pool:
             for other in test.session.items:
                 if other.get_closest_marker("side_by_side") and _group(other) == _group(test):
-                    arguments = _arguments(other, test.funcargs["request"])
+                    arguments = _arguments(other, test._request)
                     _outcomes[other] = pool.submit(other.obj, **arguments)
     _outcomes.pop(test).result()
     return True
