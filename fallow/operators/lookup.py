@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fallow.session import literal_frame, materialize, materialize_measured, shuffle_partitions
 
@@ -20,6 +21,8 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
+# Sorted ids and constant columns take far more room in memory than in their files.
+_EXPANSION_IN_MEMORY = 64
 _PIECES_PER_PARTITION = 4
 _BYTES_WORTH_COUNTING = 64 * 1024 * 1024
 
@@ -27,7 +30,9 @@ _BYTES_WORTH_COUNTING = 64 * 1024 * 1024
 class Lookup:
     """A table with one row, or a few, per key, ready to be joined onto other tables.
 
-    ``max_bytes`` lowers the session's broadcast limit for this table.
+    A table with texts or arrays is always measured, because its files say nothing about its size
+    in memory. One of fixed-width columns is spared that if its files are a small fraction of the
+    limit. ``max_bytes`` lowers the session's broadcast limit for this table.
 
     Attributes:
         frame: The table. It is materialized unless it is plainly small.
@@ -37,21 +42,30 @@ class Lookup:
     def __init__(self, frame: DataFrame, *keys: str, max_bytes: float = math.inf):
         self.keys = keys
         limit, automatic = broadcast_limits(frame.sparkSession)
-        self.is_small = _estimated_bytes(frame) <= automatic
+        limit = min(limit, max_bytes)
+        plainly_small = min(automatic, limit / _EXPANSION_IN_MEMORY)
+        self.is_small = _is_fixed_width(frame.schema) and _estimated_bytes(frame) <= plainly_small
         if limit < 0:
             frame = materialize(frame)
         elif not self.is_small:
             frame, seen = materialize_measured(frame, size=_uncompressed_bytes(frame))
-            self.is_small = seen["size"] <= min(limit, max_bytes)
+            self.is_small = seen["size"] <= limit
         self.frame = frame
 
     def join(
-        self, rows: DataFrame, *on: str, how: str = "inner", suffix: str = "", where: str = "true"
+        self,
+        rows: DataFrame,
+        *on: str,
+        how: str = "inner",
+        suffix: str = "",
+        where: str = "true",
+        unique: bool = False,
     ) -> DataFrame:
         """Join this table onto ``rows``, whose ``on`` columns hold the keys.
 
         The table's other columns are added, with ``suffix`` after their names. ``where`` is a
-        further SQL condition that a match must meet.
+        further SQL condition that a match must meet. ``unique`` says that ``on`` is the key of
+        ``rows``, which saves the search for heavy keys.
         """
         keys = [f"_key_{key}" for key in self.keys]
         names = [f"_key_{c}" if c in self.keys else c + suffix for c in self.frame.columns]
@@ -59,7 +73,7 @@ class Lookup:
         conditions = [f"({where})", *(f"`{a}` = `{b}`" for a, b in zip(on, keys, strict=True))]
         if self.is_small:
             table = F.broadcast(table)
-        else:
+        elif not unique:
             # Both sides hash their keys as the same types, so they agree on which ones are heavy.
             types = dict(table.dtypes)
             row_hash = F.xxhash64(*(F.col(name).cast(types[key]) for name, key in zip(on, keys)))
@@ -91,15 +105,31 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _is_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_fixed_width(field.dataType) for field in kind)
+    return not isinstance(kind, (StringType, BinaryType, ArrayType, MapType))
+
+
 def _uncompressed_bytes(frame: DataFrame) -> Column:
-    """An aggregate for the size of all the rows, including their texts and arrays."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            width += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            width += F.zeroifnull(F.array_size(name)) * _FIELD_BYTES
-    return F.zeroifnull(F.sum(width))
+    """An aggregate for the size of all the rows, including their texts and nested values."""
+    widths = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    return F.zeroifnull(F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES))))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda sum_, one: sum_ + _value_bytes(one, kind.elementType))
+        return F.coalesce(size, slot)
+    return slot
 
 
 def _heavy_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
