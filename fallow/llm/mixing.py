@@ -76,24 +76,24 @@ class Mix:
         docs: DataFrame,
         id_col: str = "doc_id",
         source_col: str = "source",
-        shard_col: str = "shard",
+        shard_col: str | None = None,
     ) -> DataFrame:
         """The mix itself: a row of ``docs`` per copy, partitioned by shard and shuffled within.
 
-        ``shard_col`` is added, or replaced if there is one. All other columns pass through.
+        All columns pass through. If ``shard_col`` is given, it is set to the number of the shard.
         """
         places = self.placements.groupBy(key_of("doc_id", "source").alias("key")).agg(
             F.collect_list(F.struct("shard", "order")).alias("value")
         )
-        place = unused_name(docs, f"{shard_col}_place")
-        return (
+        place = unused_name(docs, f"place_of_{shard_col}")
+        shard, order = F.col(place)["shard"], F.col(place)["order"]
+        mixed = (
             attach(docs, key_of(id_col, _source_key(source_col)), places, place, unique=True)
             .withColumn(place, F.explode(place))
-            .withColumn(shard_col, F.col(place)["shard"])
-            .repartition(shard_col)
-            .sortWithinPartitions(shard_col, F.col(place)["order"])
-            .drop(place)
+            .repartition(shard)
+            .sortWithinPartitions(shard, order)
         )
+        return (mixed.withColumn(shard_col, shard) if shard_col else mixed).drop(place)
 
 
 def plan_mix(

@@ -10,10 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fallow.llm.bpe import BpeCodec
+from fallow.llm.chat import as_events, digest_chats, format_chats
+from fallow.llm.classifier import QualityModel, train_classifier
+from fallow.llm.identifiers import BASE_KINDS
+from fallow.llm.jaccard_join import JaccardJoin
 from fallow.llm.license_templates import PHRASES
 from fallow.llm.licenses import scan_licenses
 from fallow.llm.mixing import Mix, plan_mix
+from fallow.llm.neighbors import VectorIndex
+from fallow.llm.pii import find_personal_data
 from fallow.llm.quality_rules import judge_quality
+from fallow.llm.token_counts import count_tokens
+from fallow.llm.vocabularies import tokenizer_path
+
+BPE_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+LEAST_QUALITY = 0.3
+NEIGHBORS = 20
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +79,86 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.array_join("broken_rules", ",").alias("broken_rules"),
     )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 over five-word shingles."""
+    return JaccardJoin(read_table(spark, folder, "documents")).classes()
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format a table of turns, and sum up what can be read back from each formatted text."""
+    return digest_chats(format_chats(as_events(turns)))
+
+
+def encoding_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of the decoded text."""
+    codec = BpeCodec(spark, tokenizer_path(BPE_FILE, tokenizers))
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).selectExpr(
+        "doc_id",
+        "length(coded.packed) DIV 4 AS n_tokens",
+        "sha2(coded.packed, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+    )
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data. The base figures count the four standard forms."""
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            place = F.array_position(F.lit(list(BASE_KINDS)), span["kind"])
+            turn = F.when(place > 0, place).otherwise(len(BASE_KINDS) + 1)
+            text = F.concat_ws(":", span["kind"], span["start"], span["end"])
+            return F.struct(turn.alias("turn"), span["kind"], span["start"], text.alias("text"))
+
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["by_form"] & span["kind"].isin(*BASE_KINDS))
+    return (
+        find_personal_data(docs)
+        .annotate(docs)
+        .select(
+            "doc_id",
+            *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+            F.sha2(listed(base), 256).alias("base_sha256"),
+            listed(F.col("spans")).alias("spans"),
+        )
+    )
+
+
+def is_held_out() -> Column:
+    """A fifth of the documents, whose labels are kept from training so that they can judge it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def standard_classifier(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    return train_classifier(docs, labels.where(~is_held_out()))
+
+
+def classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, from a model that saw no held-out label."""
+    docs = read_table(spark, folder, "documents")
+    scored = standard_classifier(docs, read_table(spark, folder, "labels")).score(docs)
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def neighbor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBORS)
+
+
+def token_count_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's bytes and SentencePiece tokens, and whether it overflows the context."""
+    docs = read_table(spark, folder, "documents")
+    counts = count_tokens(docs, tokenizer_path(PIECE_FILE, tokenizers))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
