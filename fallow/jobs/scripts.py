@@ -9,30 +9,53 @@ from fallow.operators import scripts
 from fallow.operators.eligibility import eligible_accounts
 from fallow.plans.scripts import write_phases
 from fallow.session import materialize, materialize_measured
-from fallow.settings import DEFAULT_CAMPAIGN, Campaign
+from fallow.settings import DEFAULT_CAMPAIGN, Campaign, CampaignError
 from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import ACCOUNTS, BUCKETS, ITEMS, SELECTION_TABLES
 from fallow.sources.snapshot import Source, open_snapshot
 
-# At about 200 bytes a statement, this many stay well under the 2 GB that one text value can hold.
-MOST_STATEMENTS_IN_ONE_TEXT = 2_000_000
+# The most that one text value can hold, less some room for the rest of its row.
+MOST_TEXT_BYTES = 2_000_000_000
 
 
 def bucket_script(
     spark: SparkSession,
     source: Source,
     campaign: Campaign = DEFAULT_CAMPAIGN,
-    page_size: int = MOST_STATEMENTS_IN_ONE_TEXT,
+    most_bytes: int = MOST_TEXT_BYTES,
 ) -> DataFrame:
     """Give each library one row of SQL text that creates its review bucket and fills it.
 
-    A library with more than ``page_size`` eligible accounts continues in further rows, which have
-    no bucket statement. For a large campaign, :func:`export_staging_script` is the better form.
+    If a library's text would exceed ``most_bytes``, which takes some ten million accounts, the job
+    fails before any text is built. :func:`bucket_script_pages` has no such limit.
     """
     tables = open_snapshot(spark, source, *SELECTION_TABLES)
-    eligible, seen = materialize_measured(eligible_accounts(tables, campaign), rows=F.count("*"))
-    pages = scripts.script_pages(eligible, campaign, page_size, split=seen["rows"] > page_size)
-    return pages.drop("page")
+    size = F.sum(scripts.member_statement_bytes(campaign))
+    eligible, seen = materialize_measured(eligible_accounts(tables, campaign), size=size)
+    if (seen["size"] or 0) > most_bytes:
+        sizes = eligible.groupBy("home_ou").agg(size.alias("size"))
+        if oversized := sizes.where(F.col("size") > most_bytes).first():
+            raise CampaignError(
+                f"the script of library {oversized['home_ou']} would take {oversized['size']}"
+                " bytes, which is too much for one text; use bucket_script_pages"
+            )
+    return scripts.script_pages(eligible.withColumn("page", F.lit(1)), campaign).drop("page")
+
+
+def bucket_script_pages(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    page_size: int = 100,
+) -> DataFrame:
+    """Give each library's staging script in pages of ``page_size`` accounts, by ascending id.
+
+    There is one row per ``library_id`` and ``page``, and page 1 has the bucket statement. No task
+    holds a whole library, however large it is.
+    """
+    tables = open_snapshot(spark, source, *SELECTION_TABLES)
+    eligible = materialize(eligible_accounts(tables, campaign))
+    return scripts.script_pages(scripts.with_pages(eligible, page_size), campaign)
 
 
 def export_staging_script(

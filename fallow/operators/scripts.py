@@ -62,18 +62,24 @@ def delete_bucket_statements(tables: Snapshot, campaign: Campaign) -> DataFrame:
     return campaign_buckets(tables, campaign).select(F.col("id").alias("bucket_id"), statement)
 
 
-def script_pages(eligible: DataFrame, campaign: Campaign, page_size: int, split: bool) -> DataFrame:
-    """Each library's staging script in pages of at most ``page_size`` accounts, by ascending id.
+def member_statement_bytes(campaign: Campaign) -> Column:
+    """The room that an eligible account's statement takes in a script."""
+    statement = render(ADD_MEMBER, account=F.col("patron_id"), **_bucket_fields(campaign))
+    return F.octet_length(statement) + 1
+
+
+def with_pages(eligible: DataFrame, page_size: int) -> DataFrame:
+    """Add each account's ``page`` within its library, from 1, by ascending id."""
+    numbered = running_total(eligible, ["home_ou"], ["patron_id"], F.lit(1), "place")
+    return numbered.withColumn("page", F.expr(f"int((place - 1) div {page_size:d} + 1)"))
+
+
+def script_pages(paged: DataFrame, campaign: Campaign) -> DataFrame:
+    """One row of the staging script for each library and ``page`` of the eligible accounts.
 
     Only account ids are shuffled and gathered. The text around them is the same throughout a
-    library, so it is added last, as their separator. Pass ``split=False`` only if no library has
-    more than one page.
+    library, so it is added last, as their separator.
     """
-    if split:
-        numbered = running_total(eligible, ["home_ou"], ["patron_id"], F.lit(1), "place")
-        paged = numbered.withColumn("page", F.expr(f"int((place - 1) div {page_size:d} + 1)"))
-    else:
-        paged = eligible.withColumn("page", F.lit(1))
     fields = _bucket_fields(campaign)
     opening, closing = (render(part, **fields) for part in ADD_MEMBER.split("{account}"))
     accounts = F.sort_array(F.collect_list("patron_id")).cast("array<string>")
@@ -81,7 +87,7 @@ def script_pages(eligible: DataFrame, campaign: Campaign, page_size: int, split:
     members = F.concat(opening, F.call_function("array_join", F.col("accounts"), between), closing)
     # The text is far larger than the ids, so partitions must not be merged by their size in ids.
     return (
-        paged.repartition(shuffle_partitions(eligible.sparkSession), "home_ou", "page")
+        paged.repartition(shuffle_partitions(paged.sparkSession), "home_ou", "page")
         .groupBy("home_ou", "shortname", "page")
         .agg(accounts.alias("accounts"))
         .select(

@@ -39,8 +39,16 @@ def write_phases(run: RunFolder, phases: Sequence[DataFrame]) -> DataFrame:
 
 
 def write_script_csv(run: RunFolder, script: DataFrame) -> str:
-    """Save the two text columns of a staging script as CSV files, and return their folder."""
-    writer = script.select(*SCRIPT_COLUMNS).write.options(quoteAll=True, **_CSV_FORMAT)
+    """Save the two text columns of a staging script as CSV files, and return their folder.
+
+    A NUL character is an error, since neither these files nor a PostgreSQL text can hold one.
+    """
+    refusal = F.raise_error("a bucket name holds a NUL character")
+    texts = (
+        F.when(F.col(name).contains("\0"), refusal).otherwise(F.col(name)).alias(name)
+        for name in SCRIPT_COLUMNS
+    )
+    writer = script.select(*texts).write.options(quoteAll=True, **_CSV_FORMAT)
     return run.produce("script", writer.csv)
 
 
@@ -54,6 +62,7 @@ def replay_script(spark: SparkSession, path: str, output: str | None = None) ->
     """Turn a staging script saved as CSV into the memberships that running it would create.
 
     Stores them as ``memberships``, and the statements that fit neither form as ``unrecognized``.
+    A file is read by one task, so save a large script in pages, which spread over many files.
     """
     run = RunFolder.start(spark, output, "replay_script", script=path)
     decoded = materialize(decode_script(read_script_csv(spark, path)))

@@ -5,13 +5,21 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fallow.functions.dates import instant_text
 from fallow.functions.statements import quote_literal, unquote_literal
-from fallow.jobs.scripts import bucket_script, export_purge_script, export_staging_script
-from fallow.plans.scripts import replay_script, write_script_csv
+from fallow.jobs.scripts import (
+    bucket_script,
+    bucket_script_pages,
+    export_purge_script,
+    export_staging_script,
+)
+from fallow.operators.scripts import script_pages, with_pages
+from fallow.plans.scripts import read_script_csv, replay_script, write_script_csv
 from fallow.session import literal_frame
+from fallow.settings import DEFAULT_CAMPAIGN, CampaignError
 from fallow.sources.run_folder import RunFolder
 from tests.support import one_by_one
 from tests.support.messy import PREFIX
@@ -50,16 +58,44 @@ def test_the_files_hold_exactly_the_statements(spark, messy, output, export):
 
 
 @pytest.mark.usefixtures("either_strategy")
-def test_a_large_library_continues_on_further_pages(spark, sample):
+def test_pages_add_up_to_the_whole_script(spark, sample):
     expected = set()
     for library, creation, additions in tuples(bucket_script(spark, sample).dropna()):
         lines = additions.split("\n")
-        for start in range(0, len(lines), 10):
-            expected.add(
-                (library, None if start else creation, "\n".join(lines[start : start + 10]))
-            )
-    paged = bucket_script(spark, sample, page_size=10).where("insert_user_statements IS NOT NULL")
-    assert tuples(paged) == expected
+        for page, start in enumerate(range(0, len(lines), 10), start=1):
+            text = "\n".join(lines[start : start + 10])
+            expected.add((library, page, None if start else creation, text))
+    paged = bucket_script_pages(spark, sample, page_size=10)
+    assert tuples(paged.where("insert_user_statements IS NOT NULL")) == expected
+
+
+def test_a_library_is_one_row_or_an_error(spark, sample):
+    whole = records(bucket_script(spark, sample))
+    largest = max(len((row["insert_user_statements"] or "").encode()) for row in whole)
+    assert bucket_script(spark, sample, most_bytes=largest + 1).count() == len(whole)
+    with pytest.raises(CampaignError, match="use bucket_script_pages"):
+        bucket_script(spark, sample, most_bytes=largest - 1)
+
+
+def one_library(spark, accounts, shortname):
+    eligible = spark.range(accounts).select(
+        F.col("id").alias("patron_id"), F.lit(5).alias("home_ou"), F.lit(shortname).alias("shortname")
+    )
+    return script_pages(with_pages(eligible, 50), DEFAULT_CAMPAIGN)
+
+
+def test_the_pages_of_one_library_replay_over_several_tasks(spark, output):
+    saved = write_script_csv(RunFolder.start(spark, output, "save"), one_library(spark, 4000, "A"))
+    tasks = read_script_csv(spark, saved).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in records(tasks)) <= 40
+    assert tuples(replay_script(spark, saved)) == {
+        (account, 5, PREFIX + "A", 1916108) for account in range(4000)
+    }
+
+
+def test_a_name_that_the_files_cannot_hold_is_refused(spark, output):
+    with pytest.raises(PySparkException, match="NUL"):
+        write_script_csv(RunFolder.start(spark, output, "save"), one_library(spark, 1, "A\0B"))
 
 
 def test_a_saved_script_gives_back_the_eligible_accounts(spark, source, output):
