@@ -4,7 +4,7 @@ Parent units, parent groups and replaced addresses all form such chains, and any
 dangle or loop. The work is done by pointer jumping. Each row describes a *stretch* of its chain,
 from its own ``node`` up to but not including ``next``. A pass joins every stretch to the ones
 that follow it, so the number of passes grows with the logarithm of the longest chain, and the
-table never has more than one row per node.
+table never has more than one row per node. A chain that has ended is not written again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.lookup import Lookup
-from fallow.session import materialize, materialize_measured
+from fallow.session import already_stored, materialize, materialize_measured, union_all
 
 # Combines the values of consecutive stretches. Those past the end of the chain are null.
 Merge = Callable[[list[Column]], Column]
@@ -54,9 +54,10 @@ def follow_chains(links: DataFrame, carry: Mapping[str, Merge] | None = None) ->
         "node", "next", "node AS last", "next IS NULL AS is_root", "1L AS length", *carry
     )
     ended = F.col("next").isNull()
-    reach = 1
+    reach, finished = 1, []
     while True:
-        longer, factor = _lengthen(stretches, merges)
+        everything = already_stored(union_all([*finished, stretches])) if finished else None
+        longer, factor = _lengthen(stretches, merges, among=everything)
         reach *= factor
         stretches, seen = materialize_measured(
             longer, walking=F.count("next"), longest=F.max(F.when(ended, F.col("length")))
@@ -65,8 +66,10 @@ def follow_chains(links: DataFrame, carry: Mapping[str, Merge] | None = None) ->
         # such tail, whatever is still walking leads into a loop.
         if not seen["walking"] or (seen["longest"] or 0) < reach - 1:
             break
+        finished.append(stretches.where(ended))
+        stretches = stretches.where(~ended)
     state = F.when(~ended, "loop").when(F.col("is_root"), "complete").otherwise("dangling")
-    return stretches.select(
+    return union_all([*finished, stretches]).select(
         "node",
         state.alias("state"),
         F.when(ended, F.col("length") - 1).alias("hops"),
@@ -154,13 +157,19 @@ def _move(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
 
 
 def _lengthen(
-    stretches: DataFrame, merges: Mapping[str, Merge], keep: list[str] | None = None
+    stretches: DataFrame,
+    merges: Mapping[str, Merge],
+    keep: list[str] | None = None,
+    among: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
-    """Join each stretch to those after it. Also says how many were joined into one."""
-    ahead = Lookup(stretches, "node")
+    """Join each stretch to those after it. Also says how many were joined into one.
+
+    Those after it are looked for ``among`` all stretches, if these are not all.
+    """
+    ahead = Lookup(stretches if among is None else among, "node")
     factor = _STRETCHES_PER_BROADCAST_PASS if ahead.is_small else 2
     suffixes = ["", *(f"_{step}" for step in range(1, factor))]
-    walk = ahead.frame
+    walk = ahead.frame if among is None else stretches
     for behind, suffix in zip(suffixes, suffixes[1:]):
         walk = ahead.join(walk, f"next{behind}", how="left", suffix=suffix)
     merged = [

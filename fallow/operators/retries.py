@@ -4,8 +4,9 @@ An account can be erased one attempt after the last of its blockers. That is the
 each node of a graph that may have loops. A *wait* says ``attempt(node) >= attempt(blocker) + gap``,
 where a null blocker stands for attempt 0. Accounts that wait for at most one other form chains,
 which pointer jumping collapses whatever their length. Accounts with several blockers need further
-passes. While they have only a few, each pass lets them take over their blockers' waits and so look
-twice as far ahead. Those with many advance as their blockers are settled.
+passes. Each pass lets them take over their blockers' waits and so look twice as far ahead, as long
+as the result, measured without its repeats, stays within a budget. Beyond that they advance as
+their blockers are settled. Settled accounts take no part in later passes.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from fallow.operators.chains import follow_chains, furthest
 from fallow.operators.guards import PURGED, REFERENCED, bucket_outcomes, foreign_pointers
 from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
-from fallow.session import materialize, materialize_measured, union_all
+from fallow.session import already_stored, materialize, materialize_measured, union_all
 from fallow.settings import Campaign
 from fallow.sources.snapshot import Snapshot
 
-_FEW_BLOCKERS = 8
+# Looking ahead multiplies the waits by at most this factor, or to at most this many rows.
+_LEAST_WIDTH_LIMIT = 32
+_LOOK_AHEAD_ROWS = 20_000_000
 
 
 def erase_attempts(tables: Snapshot, outcomes: DataFrame) -> DataFrame:
@@ -53,21 +56,25 @@ def longest_waits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     # Gaps on a loop double with every pass, and floating-point numbers cannot overflow.
     waits = union_all([nodes, blocks]).withColumn("gap", F.lit(1.0))
-    settled = 0
+    settled = []
     while True:
-        waits = materialize(waits.groupBy("node", "blocker").agg(F.max("gap").alias("gap")))
+        waits = materialize(_without_repeats(waits))
         summary, seen = materialize_measured(
-            _summarize(waits), forks=F.expr("count_if(blockers > 1)")
+            _summarize(waits), forks=F.expr("count_if(blockers > 1)"), waits=F.sum("blockers")
         )
         unforked = summary.where("blockers <= 1")
         chains = follow_chains(unforked, {"wait": _in_turn, "blocker": furthest})
         complete = chains.where("state = 'complete'")
-        # If a pass settles no more nodes, all the others wait for a loop or an unknown node.
-        if not seen["forks"] or (now_settled := complete.count()) == settled:
-            attempts = complete.selectExpr("node", "bigint(wait.floor) AS attempt")
-            return nodes.join(attempts, "node", "left")
-        settled = now_settled
-        waits = _look_ahead(_collapse(waits, summary, chains))
+        settled.append(complete.selectExpr("node", "bigint(wait.floor) AS attempt"))
+        # If a pass settles no node, all the others wait for a loop or an unknown node.
+        if not seen["forks"] or complete.isEmpty():
+            return nodes.join(union_all(settled), "node", "left")
+        widest = max(_LEAST_WIDTH_LIMIT, _LOOK_AHEAD_ROWS // seen["waits"])
+        waits = _look_ahead(_collapse(waits, summary, chains), widest)
+
+
+def _without_repeats(waits: DataFrame) -> DataFrame:
+    return waits.groupBy("node", "blocker").agg(F.max("gap").alias("gap"))
 
 
 def _summarize(waits: DataFrame) -> DataFrame:
@@ -101,24 +108,27 @@ def _collapse(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> DataFr
     return materialize(union_all([forks, floors, ends]))
 
 
-def _look_ahead(waits: DataFrame) -> DataFrame:
-    """The waits, with each blocker replaced by its own waits.
+def _look_ahead(waits: DataFrame, widest: int) -> DataFrame:
+    """The waits of the unsettled nodes, with each blocker replaced by its own waits.
 
-    Where that would multiply the waits of a node beyond a fixed number, the wait stays as it is
-    until its blocker is nearly settled.
+    Blockers that have more than ``widest`` blockers stay as they are. A node that would end up with
+    more than that replaces only those which add nothing to its number, among them all settled ones.
     """
-    widths = waits.groupBy("node").agg(F.count("blocker").alias("width"))
-    narrow = Lookup(widths.where(F.col("width") <= _FEW_BLOCKERS), "node")
-    sized = materialize(narrow.join(waits, "node", how="left"))
-    joined = Lookup(sized.where("width IS NOT NULL"), "node").join(
-        sized,
-        "blocker",
-        how="left",
-        suffix="_ahead",
-        where="width IS NOT NULL OR width_ahead <= 1",
-    )
-    return joined.selectExpr(
-        "node",
-        "IF(gap_ahead IS NULL, blocker, blocker_ahead) AS blocker",
-        "gap + zeroifnull(gap_ahead) AS gap",
-    )
+
+    def widths(of: DataFrame) -> DataFrame:
+        return of.groupBy("node").agg(F.count("blocker").alias("width"))
+
+    def through(own: DataFrame, limit: int) -> DataFrame:
+        ahead = Lookup(already_stored(sized.where(F.col("width") <= limit)), "node")
+        return ahead.join(own, "blocker", how="left", suffix="_ahead").selectExpr(
+            "node",
+            "IF(gap_ahead IS NULL, blocker, blocker_ahead) AS blocker",
+            "gap + zeroifnull(gap_ahead) AS gap",
+        )
+
+    sized = materialize(Lookup(widths(waits), "node").join(waits, "node"))
+    unsettled = sized.where("width > 0")
+    further = materialize(_without_repeats(through(unsettled, widest)))
+    too_wide = IdSet(widths(further).where(F.col("width") > widest).select("node"))
+    cautious = through(too_wide.keep(unsettled, "node"), 1)
+    return too_wide.exclude(further, "node").unionByName(cautious)

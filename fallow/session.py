@@ -88,9 +88,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/fallow")
     _short_lived.get([]).append(folder)
     frame.write.options(**parquet_options(frame)).mode("append").parquet(folder.path)
-    stored = spark.read.schema(frame.schema).parquet(folder.path)
-    _materialized.add(stored)
-    return stored
+    return already_stored(spark.read.schema(frame.schema).parquet(folder.path))
+
+
+def already_stored(frame: DataFrame) -> DataFrame:
+    """Declare that a frame only reads stored tables, so that it is not materialized again."""
+    _materialized.add(frame)
+    return frame
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
