@@ -17,7 +17,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _QUOTED_KEY = re.compile(r"[\"']([A-Za-z0-9_-]{32,})[\"']")
-_TOKEN_REST = re.compile(r"[0-9@](?:[\w@./+-]*\w)?")
+_TOKEN_REST = re.compile(r"[0-9@][\w@./+-]*")
 _TOKEN_START = re.compile(r"\w[\w./+-]*\Z")
 
 _SHORTEST_TOKEN, _LONGEST_TOKEN = 6, 256
@@ -49,8 +49,9 @@ def possible_identifiers(text: str) -> Iterator[tuple[int, int]]:
         earliest = max(earliest, text.rfind(" ", earliest, match.start()))
         lead = _TOKEN_START.search(text, earliest, match.start())
         start, done = (lead or match).start(), match.end()
-        if _SHORTEST_TOKEN <= done - start <= _LONGEST_TOKEN:
-            yield start, done
+        length = len(text[start:done].rstrip("@./+-"))
+        if _SHORTEST_TOKEN <= length <= _LONGEST_TOKEN and start + length > match.start():
+            yield start, start + length
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
