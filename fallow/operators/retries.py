@@ -98,21 +98,28 @@ def _in_turn(waits: list[Column]) -> Column:
 
 
 def _collapse(waits: DataFrame, summary: DataFrame, chains: DataFrame) -> DataFrame:
-    """The waits, with each node of a chain waiting directly for whatever lies at the chain's end.
+    """The waits of the unsettled nodes, none of which is for a settled one any more.
 
-    Nodes that lead into a loop lose their waits, which makes them unknown from here on.
+    Each node of a chain waits directly for whatever lies at the chain's end. Nodes that lead into a
+    loop lose their waits, which makes them unknown from here on.
     """
+    settled = chains.where("state = 'complete'").selectExpr("node", "wait.floor AS attempt")
     forks = IdSet(summary.where("blockers > 1").select("node")).keep(waits, "node")
-    floors = chains.where("state <> 'loop'").selectExpr("node", "wait.floor AS gap")
-    ends = chains.where("state = 'dangling'").select("node", "blocker", "wait.gap")
-    return materialize(union_all([forks, floors, ends]))
+    forks = Lookup(settled, "node").join(forks, "blocker", how="left")
+    forks = forks.selectExpr(
+        "node", "IF(attempt IS NULL, blocker, NULL) AS blocker", "gap + zeroifnull(attempt) AS gap"
+    )
+    dangling = chains.where("state = 'dangling'")
+    floors = dangling.selectExpr("node", "wait.floor AS gap")
+    ends = dangling.select("node", "blocker", "wait.gap")
+    return materialize(union_all([_without_repeats(forks), floors, ends]))
 
 
 def _look_ahead(waits: DataFrame, widest: int) -> DataFrame:
-    """The waits of the unsettled nodes, with each blocker replaced by its own waits.
+    """The waits, with each blocker replaced by its own waits.
 
     Blockers that have more than ``widest`` blockers stay as they are. A node that would end up with
-    more than that replaces only those which add nothing to its number, among them all settled ones.
+    more than that replaces only those which add nothing to its number.
     """
 
     def widths(of: DataFrame) -> DataFrame:
@@ -127,8 +134,7 @@ def _look_ahead(waits: DataFrame, widest: int) -> DataFrame:
         )
 
     sized = materialize(Lookup(widths(waits), "node").join(waits, "node"))
-    unsettled = sized.where("width > 0")
-    further = materialize(_without_repeats(through(unsettled, widest)))
+    further = materialize(_without_repeats(through(sized, widest)))
     too_wide = IdSet(widths(further).where(F.col("width") > widest).select("node"))
-    cautious = through(too_wide.keep(unsettled, "node"), 1)
+    cautious = through(too_wide.keep(sized, "node"), 1)
     return too_wide.exclude(further, "node").unionByName(cautious)
