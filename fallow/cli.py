@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fallow.jobs import all_jobs
 from fallow.operators.rules import OWNER_HISTORY_RULES
@@ -20,6 +21,7 @@ from fallow.plans.write_back import write_back
 from fallow.session import build_session
 from fallow.settings import Campaign, CampaignError
 from fallow.sources.database import Database
+from fallow.sources.layout import DECLARED_LAYOUT, NATIVE_LAYOUT
 from fallow.sources.run_folder import RunFolderError
 from fallow.sources.snapshot import SchemaError, Snapshot
 from fallow.streaming import activity, review
@@ -46,7 +48,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             arguments["campaign"] = _campaign(options)
         spark = build_session(options.get("master"))
         if "source" in arguments:
-            arguments["source"] = Snapshot.from_layers([_open(spark, s) for s in options["source"]])
+            layers = [_open(spark, source, options) for source in options["source"]]
+            arguments["source"] = Snapshot.from_layers(layers)
+        for name in arguments.keys() & {"ids", "requests"}:
+            arguments[name] = _read_list(spark, arguments[name])
         result = job(spark, **arguments)
     except (CampaignError, SchemaError, RunFolderError) as error:
         raise SystemExit(f"fallow: {error}") from error
@@ -91,6 +96,23 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "source":
             command.add_argument(name, nargs="+", help="folders or JDBC URLs; later ones win")
+            command.add_argument(
+                "--native-layout",
+                dest="layout",
+                action="store_const",
+                const=NATIVE_LAYOUT,
+                help="the tables have the library system's own form",
+            )
+            command.add_argument(
+                "--source-version", help="names the state of a database, so that a run can continue"
+            )
+        elif name in ("ids", "requests"):
+            command.add_argument(
+                f"--{name}",
+                metavar="FILE",
+                required=parameter.default is parameter.empty,
+                help="Parquet, or CSV with a header, that has a user_id column",
+            )
         elif name == "path":
             command.add_argument(name, help="CSV file or folder")
         elif name == "database":
@@ -111,6 +133,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
                 const=OWNER_HISTORY_RULES,
                 help="delete address history by its owner instead of by the address's id",
             )
+        elif parameter.default is False:
+            command.add_argument(f"--{name}", action="store_true")
         elif type(parameter.default) in (int, float):
             flag = "--" + name.replace("_", "-")
             command.add_argument(
@@ -134,12 +158,23 @@ def _add_campaign(group) -> None:
             flag = "--" + field.name.replace("_", "-")
             group.add_argument(flag, type=type(field.default), help=f"default: {field.default!r}")
     group.add_argument("--heir", type=int, help="account that inherits references; default: 1")
+    group.add_argument(
+        "--column-defaults",
+        type=json.loads,
+        metavar="JSON",
+        help="""the site's own defaults of account columns, e.g. '{"standing": 2}'""",
+    )
 
 
-def _open(spark: SparkSession, source: str) -> Snapshot:
+def _open(spark: SparkSession, source: str, options: dict) -> Snapshot:
+    layout = options.get("layout", DECLARED_LAYOUT)
     if source.startswith("jdbc:"):
-        return Database(source).snapshot(spark)
-    return Snapshot.from_folder(spark, source)
+        return Database(source).snapshot(spark, options.get("source_version"), layout)
+    return Snapshot.from_folder(spark, source).with_layout(layout)
+
+
+def _read_list(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def _campaign(options: dict) -> Campaign:

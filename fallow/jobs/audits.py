@@ -94,7 +94,8 @@ def anonymization_audit(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Find the columns in which accounts erased earlier still hold personal data or privileges."""
-    return anonymity_breaches(open_snapshot(spark, source)[ACCOUNTS].where(is_erased(campaign)))
+    erased = open_snapshot(spark, source)[ACCOUNTS].where(is_erased(campaign))
+    return anonymity_breaches(erased, campaign)
 
 
 def address_history_gap(

@@ -16,16 +16,31 @@ from pyspark.sql import functions as F
 from fallow.functions.dates import add_years
 from fallow.operators.buckets import target_ids
 from fallow.operators.eligibility import eligible_accounts
-from fallow.operators.guards import purged_accounts, resolve_targets
+from fallow.operators.guards import PURGED, purged_accounts, resolve_targets
+from fallow.operators.heirs import Heirs, screen_requests
 from fallow.operators.id_set import IdSet
-from fallow.operators.inventory import compare_states
+from fallow.operators.inventory import agent_references
+from fallow.operators.lookup import Lookup
 from fallow.operators.retries import outcomes_with_retries
 from fallow.operators.rules import STANDARD_RULES, Rule
 from fallow.operators.verification import erasure_findings
 from fallow.plans.campaign import PLACEMENTS, stage, whole_campaign
-from fallow.plans.erasure import TARGETS, Erasure, distinct_ids, purge, start_erasure
+from fallow.plans.erasure import OUTCOMES, TARGETS, Erasure, purge, settle_requests, start_erasure
+from fallow.session import materialize, new_folder, union_all
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
-from fallow.sources.schemas import ACCOUNTS, ALL_TABLES, ERASURE_TABLES, ITEMS, STATE_TABLES
+from fallow.sources.layout import NATIVE_LAYOUT, Layout
+from fallow.sources.schemas import (
+    ACCOUNT_HISTORY,
+    ACCOUNTS,
+    ADDRESS_HISTORY,
+    ALL_TABLES,
+    DEPENDENT_TABLES,
+    ERASURE_TABLES,
+    EVENTS,
+    ITEMS,
+    LOANS,
+    STATE_TABLES,
+)
 from fallow.sources.snapshot import Snapshot, Source, open_snapshot
 
 
@@ -46,11 +61,11 @@ def purge_user_data(
     """
     tables = open_snapshot(spark, source, *ERASURE_TABLES)
     run = start_erasure(tables, output, "purge_user_data", campaign, rules, ids)
-    targets = run.store(TARGETS, lambda: _accounts(tables, campaign, ids))
+    targets = run.store(TARGETS, lambda: target_ids(tables, campaign, ids))
     erasure = Erasure(tables, IdSet(targets), campaign, rules, anonymize=False)
     erased = erasure.write(run, ERASURE_TABLES)
     run.mark_complete()
-    return compare_states(tables, erased, ERASURE_TABLES).selectExpr(
+    return erasure.measure(erased, ERASURE_TABLES).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_changed"
     )
 
@@ -66,18 +81,58 @@ def delete_users(
     """Erase a list of accounts: clean their dependent rows and anonymize their own.
 
     The accounts are the ``user_id`` values of ``ids``, or else the bucket members. No address
-    guard applies. Unknown accounts and those without a profile are skipped entirely. Returns the
-    stored account table.
+    guard applies; :func:`erase_named_accounts` is the guarded form. Unknown accounts and those
+    without a profile are skipped entirely. Returns the stored account table.
     """
     tables = open_snapshot(spark, source, *STATE_TABLES)
     run = start_erasure(tables, output, "delete_users", campaign, rules, ids)
-    found = resolve_targets(_accounts(tables, campaign, ids), tables[ACCOUNTS])
+    found = resolve_targets(target_ids(tables, campaign, ids), tables[ACCOUNTS])
     targets = run.store(TARGETS, lambda: found.selectExpr("id AS user_id"))
     erased = Erasure(tables, IdSet(targets), campaign, rules).write(run, STATE_TABLES)
     run.mark_complete()
     return erased[ACCOUNTS]
 
 
+def erase_named_accounts(
+    spark: SparkSession,
+    source: Source,
+    requests: DataFrame,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    trial: bool = False,
+) -> DataFrame:
+    """Erase any list of accounts under the guards, each handing its work to its own heir.
+
+    ``requests`` has a ``user_id``, and may have an ``heir_id``; null means the campaign's heir. An
+    account is left alone if it is 'missing', if one of its addresses is 'referenced', or if its
+    heir has no account or is listed too ('bad_heir'). The others are 'purged'.
+
+    Returns each account's status, and in ``heir_references`` the cells that credit its heir
+    afterwards. A ``trial`` returns the same and stores no table.
+    """
+    tables = open_snapshot(spark, source, *STATE_TABLES)
+    requests, digest = settle_requests(requests, campaign)
+    if trial:
+        outcomes = materialize(screen_requests(requests, tables))
+    else:
+        job = "erase_named_accounts"
+        run = start_erasure(tables, output, job, campaign, rules, requests=digest)
+        outcomes = run.store(OUTCOMES, lambda: screen_requests(requests, tables))
+    heirs = Heirs(outcomes.where(F.col("status") == PURGED))
+    erasure = Erasure(tables, purged_accounts(outcomes), campaign, rules, heirs=heirs)
+    if trial:
+        erased = erasure.preview(DEPENDENT_TABLES)
+    else:
+        erased = erasure.write(run, ALL_TABLES if EVENTS in tables else STATE_TABLES)
+        run.mark_complete()
+    named = outcomes.selectExpr("heir_id AS user_id").distinct()
+    credited = Lookup(agent_references(erased).join(named, "user_id"), "user_id")
+    return credited.join(outcomes, "heir_id", how="left").selectExpr(
+        "user_id", "heir_id", "status", "zeroifnull(cells) AS heir_references"
+    )
+
+
 def purge_from_buckets(
     spark: SparkSession,
     source: Source,
@@ -132,7 +187,8 @@ def verify_erasure(
     tables = open_snapshot(spark, source, *STATE_TABLES)
     run = start_erasure(tables, output, "purge_from_buckets", campaign, rules)
     purged = purged_accounts(purge(run, tables, campaign, rules))
-    findings = erasure_findings(tables, open_snapshot(spark, run.path, *STATE_TABLES), purged)
+    erased = Snapshot.from_folder(spark, run.path).with_layout(tables.layout)
+    findings = erasure_findings(tables, erased, purged, campaign)
     return findings.groupBy("finding", "table_name", "column_name").agg(F.count("*").alias("cells"))
 
 
@@ -154,9 +210,10 @@ def resume_purge(
     run = start_erasure(tables, output, "purge_from_buckets", campaign, rules)
     if not run.finished():
         purge(run, tables, campaign, rules, now=first)
-    purge_from_buckets(spark, tables, campaign, run.path, rules)
-    erased = open_snapshot(spark, run.path, *STATE_TABLES)
-    return compare_states(tables, erased, STATE_TABLES).drop("rows_before")
+    purged = purged_accounts(purge_from_buckets(spark, tables, campaign, run.path, rules))
+    erased = Snapshot.from_folder(spark, run.path).with_layout(tables.layout)
+    counts = Erasure(tables, purged, campaign, rules).measure(erased, STATE_TABLES)
+    return counts.drop("rows_before")
 
 
 def run_campaign(
@@ -169,13 +226,49 @@ def run_campaign(
     """Run a whole campaign: select, stage, apply the review, guard, erase and report.
 
     ``campaign`` gives the current time and the review deadline. The erased state is stored in
-    ``<output>/erased``. Returns what became of every account that was eligible or listed.
+    ``<output>/erased``, in the layout of the source. Returns what became of every account that was
+    eligible or listed.
     """
     tables = open_snapshot(spark, source, *ALL_TABLES)
+    tables.require(tables.layout.loan_history)
     run = start_erasure(tables, output, "run_campaign", campaign, rules)
     return whole_campaign(run, tables, campaign, rules)
 
 
+def campaign_from_source_export(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    layout: Layout = NATIVE_LAYOUT,
+) -> DataFrame:
+    """Run a whole campaign on an export in the library system's own form, and keep that form.
+
+    ``layout`` names the loan history and the audit tables' columns, and ``campaign`` holds the
+    site's column defaults. Returns what became of each account, and from the stored result its
+    remaining ``live_loans`` and ``audit_rows`` and three of the columns that erasure resets.
+    """
+    tables = open_snapshot(spark, source).with_layout(layout)
+    output = output or new_folder(spark, "run_campaign")
+    fates = run_campaign(spark, tables, campaign, output, rules)
+    erased = Snapshot.from_folder(spark, f"{output}/erased").with_layout(layout)
+    remaining = union_all(
+        [
+            erased[LOANS].selectExpr("usr AS user_id", "true AS loan"),
+            erased[ACCOUNT_HISTORY].selectExpr("usr AS user_id", "true AS audit"),
+            erased[ADDRESS_HISTORY].selectExpr("address_id AS user_id", "true AS audit"),
+        ]
+    )
+    counts = remaining.groupBy("user_id").agg(
+        F.count("loan").alias("live_loans"), F.count("audit").alias("audit_rows")
+    )
+    reset = ("standing", "net_access_level", "last_xact_id")
+    accounts = erased[ACCOUNTS].selectExpr("id AS user_id", *reset)
+    counted = fates.join(counts, "user_id", "left").fillna(0, ["live_loans", "audit_rows"])
+    return counted.join(accounts, "user_id", "left")
+
+
 def repeat_campaign(
     spark: SparkSession,
     source: Source,
@@ -194,7 +287,7 @@ def repeat_campaign(
     erasing, staging = run.stage("erased"), run.stage("restaged")
     purge(erasing, tables, campaign, rules)
     following = replace(campaign, as_of=add_years(campaign.as_of, years_later))
-    stage(staging, open_snapshot(spark, erasing.path, *STATE_TABLES), following)
+    stage(staging, Snapshot.from_layers([tables, Snapshot.from_run(erasing)]), following)
     run.mark_complete()
     earlier = eligible_accounts(tables, campaign).selectExpr("patron_id", "true AS was_eligible")
     return (
@@ -202,7 +295,3 @@ def repeat_campaign(
         .join(earlier, "patron_id", "left")
         .selectExpr("patron_id", "library_id", "outcome", "was_eligible IS NULL AS newly_eligible")
     )
-
-
-def _accounts(tables: Snapshot, campaign: Campaign, ids: DataFrame | None) -> DataFrame:
-    return target_ids(tables, campaign) if ids is None else distinct_ids(ids)

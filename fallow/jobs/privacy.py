@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallow.operators import guards
-from fallow.operators.aging import expire_notices, loan_statistics
+from fallow.operators import aging, guards
 from fallow.operators.anonymize import QUASI_IDENTIFIERS, coarsen
 from fallow.operators.buckets import bucket_targets, target_ids
 from fallow.operators.mentions import email_mentions
@@ -20,11 +21,13 @@ from fallow.sources.schemas import (
     GROUPS,
     ITEMS,
     LINKED,
+    LOAN_SITES,
     LOANS,
+    NOTICE_TIMES,
     NOTICES,
     UNITS,
 )
-from fallow.sources.snapshot import Source, open_snapshot
+from fallow.sources.snapshot import Snapshot, Source, open_snapshot
 
 
 def personal_data_mentions(
@@ -76,12 +79,33 @@ def age_loans(
     ``days_on_loan`` sums the loans that have a start and a later finish.
     """
     tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, LOANS, BUCKETS, ITEMS)
-    settings = {"source": tables, "campaign": campaign, "min_borrowers": min_borrowers}
-    run = RunFolder.start(spark, output, "age_loans", **settings)
+    return _store_statistics(tables, campaign, output, min_borrowers, by_site=False)
+
+
+def age_loans_by_site(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+    min_borrowers: int = 5,
+) -> DataFrame:
+    """Store the statistics of :func:`age_loans` under the library that made each loan.
+
+    That keeps each library's circulation figures whole. A loan without a site has a null library.
+    """
+    tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, LOANS, LOAN_SITES, BUCKETS, ITEMS)
+    return _store_statistics(tables, campaign, output, min_borrowers, by_site=True)
+
+
+def _store_statistics(
+    tables: Snapshot, campaign: Campaign, output: str | None, min_borrowers: int, by_site: bool
+) -> DataFrame:
+    settings = {"campaign": campaign, "min_borrowers": min_borrowers, "by_site": by_site}
+    run = RunFolder.start(tables.spark, output, "age_loans", source=tables, **settings)
 
     def statistics() -> DataFrame:
         purged = guards.purged_accounts(materialize(guards.bucket_outcomes(tables, campaign)))
-        return loan_statistics(tables, purged, min_borrowers)
+        return aging.loan_statistics(tables, purged, min_borrowers, by_site)
 
     stored = run.store("loan_statistics", statistics)
     run.mark_complete()
@@ -93,25 +117,55 @@ def expire_event_output(
     source: Source,
     campaign: Campaign = DEFAULT_CAMPAIGN,
     output: str | None = None,
-    keep_latest: int = 10,
 ) -> DataFrame:
-    """Store the notices with a retention policy applied to their texts.
+    """Remove the texts of notices that are about nobody who stays, and store the new state.
 
-    Erasure reassigns a notice but leaves what it said, so run this first. Every notice keeps its
-    row, and its ``disposition`` is the first that applies:
+    Erasure reassigns a notice but leaves what it said. So run this first, and give the erasure the
+    source with this job's output laid over it. Every notice keeps its row. Returns the notices with
+    their ``disposition``, which is the first that applies:
 
     - 'no_text': there was nothing to remove.
-    - 'subject_erased': it was sent to a bucket member. The text is removed.
+    - 'subject_listed': it was sent to a bucket member, whether or not the guards will let that
+      account be erased. The text is removed.
     - 'no_subject': it has no account, or the heir has inherited it. The text is removed.
-    - 'expired': the account has ``keep_latest`` newer texts. The text is removed. Notices carry
-      no time, so a higher id counts as newer.
     - 'masked': the text stays, without the email addresses in it, which may be other people's.
     - 'kept': the text stays as it is.
     """
     tables = open_snapshot(spark, source, BUCKETS, ITEMS, LINKED)
-    settings = {"source": tables, "campaign": campaign, "keep_latest": keep_latest}
-    run = RunFolder.start(spark, output, "expire_event_output", **settings)
-    notices, targets = tables.source_rows(NOTICES), bucket_targets(tables, campaign)
-    stored = run.store(NOTICES, lambda: expire_notices(notices, targets, campaign, keep_latest))
+    run = RunFolder.start(spark, output, "expire_event_output", source=tables, campaign=campaign)
+    return _store_notices(
+        run, tables, lambda rows: aging.by_subject(rows, bucket_targets(tables, campaign), campaign)
+    )
+
+
+def expire_old_notices(
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    output: str | None = None,
+) -> DataFrame:
+    """Remove the texts of notices that are older than the retention period, and store the state.
+
+    The period is that of the library of the account that a notice was sent to, or the default one
+    if that is unknown. Works like :func:`expire_event_output`, but a text is removed if it is
+    'undated', or 'expired' because it was sent at or before the cutoff.
+    """
+    tables = open_snapshot(spark, source, UNITS, ACCOUNTS, LINKED, NOTICE_TIMES)
+    run = RunFolder.start(spark, output, "expire_old_notices", source=tables, campaign=campaign)
+    return _store_notices(run, tables, lambda rows: aging.by_age(rows, tables, campaign))
+
+
+def _store_notices(
+    run: RunFolder, tables: Snapshot, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the judged notices, and then the table that other jobs read them from."""
+    is_stacked = not tables.layout.separate_sources
+    notices = tables.source_rows(NOTICES) if is_stacked else tables[NOTICES]
+    judged = run.store("dispositions", lambda: aging.without_expired_texts(judge(notices)))
+    if is_stacked:
+        others = tables[LINKED].where(F.col("source_table") != NOTICES)
+        run.store(LINKED, lambda: others.unionByName(judged.drop("disposition")))
+    else:
+        run.store(NOTICES, lambda: judged.drop("disposition"))
     run.mark_complete()
-    return stored
+    return judged.select("id", "context_user", "message", "disposition")

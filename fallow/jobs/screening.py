@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fallow.operators import buckets, guards
 from fallow.operators.address_chains import replacement_chains
 from fallow.operators.households import sharing_groups
+from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.retries import erase_attempts
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
@@ -18,15 +19,20 @@ _GUARD_TABLES = (ACCOUNTS, ADDRESSES, BUCKETS, ITEMS)
 
 
 def dry_run(
-    spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Say for each bucket member whether erasing it alone would succeed.
+    """Say for each account whether erasing it alone would succeed.
 
-    It fails if the account is 'missing', or if one of its addresses is still 'referenced'. Merely
-    sharing an address breaks nothing, so that guard is not applied.
+    The accounts are the ``user_id`` values of ``ids``, or else the bucket members. An erasure fails
+    if the account is 'missing', or if one of its addresses is still 'referenced'. Merely sharing an
+    address breaks nothing, so that guard is not applied.
     """
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    return guards.screen(buckets.listed_users(tables, campaign), tables, guard_sharing=False)
+    listed = buckets.listed_users(tables, campaign) if ids is None else buckets.distinct_ids(ids)
+    return guards.screen(listed, tables, guard_sharing=False)
 
 
 def purge_summary(
@@ -89,11 +95,17 @@ def shared_address_blocks(
 
 
 def reference_conflicts(
-    spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession,
+    source: Source,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
-    """List every pointer that would break if the bucket members' addresses were deleted."""
+    """List every pointer that would break if some accounts' addresses were deleted.
+
+    The accounts are the ``user_id`` values of ``ids``, or else the bucket members.
+    """
     tables = open_snapshot(spark, source, *_GUARD_TABLES)
-    pointers = guards.foreign_pointers(tables, buckets.bucket_targets(tables, campaign))
+    pointers = guards.foreign_pointers(tables, IdSet(buckets.target_ids(tables, campaign, ids)))
     return pointers.select("user_id", "address_id", "ref_table", "ref_column", "ref_id")
 
 

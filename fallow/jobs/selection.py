@@ -90,7 +90,7 @@ def eligibility_funnel(
     }
     so_far = zip(criteria, accumulate(criteria.values(), and_))
     return (
-        eligibility.assess(accounts, eligibility.snapshot_history(tables, campaign))
+        eligibility.assess(accounts, eligibility.flagged_history(tables, campaign))
         .groupBy(F.col("home_ou").alias("library_id"))
         .agg(*(F.count_if(passed).alias(name) for name, passed in so_far))
     )
@@ -146,7 +146,7 @@ def lost_item_attribution(
     A lost copy holds back everyone who ever borrowed it, though only one of them lost it.
     """
     tables = open_snapshot(spark, source, UNITS, GROUPS, ACCOUNTS, COPIES, LOANS)
-    loans = tables[LOANS].selectExpr(
+    loans = tables.loan_history.selectExpr(
         "id", "usr AS patron_id", "target_copy AS copy_id", "xact_start"
     )
     loans = materialize(eligibility.lost_copies(tables[COPIES], campaign).keep(loans, "copy_id"))

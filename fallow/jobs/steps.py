@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fallow.jobs.selection import eligible_patrons
 from fallow.operators import buckets, eligibility, guards, scripts
 from fallow.operators.anonymize import anonymous_rows
 from fallow.operators.id_set import IdSet
-from fallow.plans.campaign import stage
+from fallow.session import materialize
 from fallow.settings import DEFAULT_CAMPAIGN, Campaign
-from fallow.sources.run_folder import RunFolder
-from fallow.sources.schemas import ACCOUNTS, BUCKETS, GROUPS, ITEMS, LINKED, SELECTION_TABLES, UNITS
+from fallow.sources.schemas import (
+    ACCOUNTS,
+    BILLS,
+    BUCKETS,
+    COPIES,
+    GROUPS,
+    HOLDS,
+    ITEMS,
+    LINKED,
+    SELECTION_TABLES,
+    UNITS,
+)
 from fallow.sources.snapshot import Snapshot, Source, open_snapshot
 
 _ACCOUNT = ("id", "home_ou", "profile")
@@ -53,36 +62,44 @@ def exclude_lost_items(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """List the candidates who never borrowed a copy that is now lost."""
-    return _candidates_without(spark, source, campaign, "lost_item")
+    tables, candidates = _candidates(spark, source, campaign, COPIES)
+    lost = eligibility.lost_copies(tables[COPIES], campaign)
+    loans = lost.keep(tables.loan_history.select("usr", "target_copy"), "target_copy")
+    return eligibility.without_any(candidates, loans).select(*_CANDIDATE)
 
 
 def exclude_recent_loans(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """List the candidates who finished no loan after their cutoff."""
-    return _candidates_without(spark, source, campaign, "recent_loan")
+    tables, candidates = _candidates(spark, source, campaign)
+    idle = eligibility.without_recent(candidates, tables.loan_history, "xact_finish", campaign)
+    return idle.select(*_CANDIDATE)
 
 
 def exclude_recent_holds(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """List the candidates who requested no hold after their cutoff."""
-    return _candidates_without(spark, source, campaign, "recent_hold")
+    tables, candidates = _candidates(spark, source, campaign, HOLDS)
+    idle = eligibility.without_recent(candidates, tables[HOLDS], "request_time", campaign)
+    return idle.select(*_CANDIDATE)
 
 
 def exclude_open_bills(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """List the candidates who have no open bill."""
-    return _candidates_without(spark, source, campaign, "open_bill")
+    tables, candidates = _candidates(spark, source, campaign, BILLS)
+    open_bills = tables[BILLS].where("xact_finish IS NULL")
+    return eligibility.without_any(candidates, open_bills).select(*_CANDIDATE)
 
 
-def _candidates_without(
-    spark: SparkSession, source: Source, campaign: Campaign, exclusion: str
-) -> DataFrame:
-    tables = open_snapshot(spark, source, *SELECTION_TABLES)
-    assessed = eligibility.assessed_candidates(tables, campaign)
-    return assessed.where(~F.col(exclusion)).select(*_CANDIDATE)
+def _candidates(
+    spark: SparkSession, source: Source, campaign: Campaign, *further: str
+) -> tuple[Snapshot, DataFrame]:
+    tables = open_snapshot(spark, source, ACCOUNTS, GROUPS, UNITS, *further)
+    return tables, eligibility.candidates(tables, campaign)
 
 
 def create_bucket_statements(
@@ -103,19 +120,20 @@ def create_buckets(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Show the bucket table as staging would leave it."""
-    return _staged(spark, source, campaign)[BUCKETS]
+    tables = open_snapshot(spark, source, *SELECTION_TABLES, BUCKETS, ITEMS)
+    libraries = buckets.choose_buckets(eligible_patrons(spark, tables, campaign), tables, campaign)
+    return buckets.create_buckets(tables[BUCKETS], libraries, campaign)
 
 
 def fill_buckets(
     spark: SparkSession, source: Source, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
     """Show the item table as staging would leave it."""
-    return _staged(spark, source, campaign)[ITEMS]
-
-
-def _staged(spark: SparkSession, source: Source, campaign: Campaign) -> Snapshot:
     tables = open_snapshot(spark, source, *SELECTION_TABLES, BUCKETS, ITEMS)
-    return stage(RunFolder.start(spark, None, "staging_preview"), tables, campaign)
+    eligible = materialize(eligible_patrons(spark, tables, campaign))
+    libraries = buckets.choose_buckets(eligible, tables, campaign)
+    placements = buckets.place_accounts(eligible, libraries, tables[ITEMS])
+    return buckets.fill_buckets(tables[ITEMS], placements)
 
 
 def bucket_worklist(

@@ -2,72 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.functions.dates import utc_date, utc_year
 from fallow.functions.personal import mask_emails
+from fallow.operators.eligibility import library_policy
 from fallow.operators.id_set import IdSet
-from fallow.operators.ordering import first_per_group
+from fallow.operators.lookup import Lookup
+from fallow.session import materialize
 from fallow.settings import Campaign
-from fallow.sources.schemas import ACCOUNTS, ADDRESSES, LOANS
+from fallow.sources.schemas import ACCOUNTS, ADDRESSES, LOAN_SITES, LOANS, NOTICE_TIMES, UNITS
 from fallow.sources.snapshot import Snapshot
 
 
-def loan_statistics(tables: Snapshot, borrowers: IdSet, min_borrowers: int) -> DataFrame:
-    """Count the loans of ``borrowers`` by year, and by as many traits as enough of them share."""
+def loan_statistics(
+    tables: Snapshot, borrowers: IdSet, min_borrowers: int, by_site: bool = False
+) -> DataFrame:
+    """Count the loans of ``borrowers`` by year, and by as many traits as enough of them share.
+
+    A loan's library is the borrower's, or with ``by_site`` the one that made it.
+    """
     # Accounts that pass the guards share no address, so the join on it cannot be skewed.
     accounts = borrowers.keep(tables[ACCOUNTS], "id").selectExpr(
         "id AS usr",
-        "home_ou AS library_id",
+        "home_ou",
         "int(floor(year(dob), -1)) AS birth_decade",
         "coalesce(mailing_address, billing_address) AS id",
     )
     cities = accounts.join(tables[ADDRESSES].select("id", "city"), "id").select("usr", "city")
     days = F.datediff(utc_date("xact_finish"), utc_date("xact_start"))
-    rows = (
-        borrowers.keep(tables[LOANS], "usr")
-        .groupBy("usr", utc_year("xact_start").alias("loan_year"))
+    loans, site = borrowers.keep(tables[LOANS], "usr"), []
+    if by_site:
+        sites, site = tables[LOAN_SITES].selectExpr("circ AS id", "circ_lib"), ["circ_lib"]
+        loans = loans.select("id", "usr", "xact_start", "xact_finish").join(sites, "id", "left")
+    rows = materialize(
+        loans.groupBy("usr", utc_year("xact_start").alias("loan_year"), *site)
         .agg(
-            F.lit(1).alias("borrowers"),
             F.count("*").alias("loans"),
             F.count_if(F.col("xact_finish").isNull()).alias("open_loans"),
             F.sum(F.greatest(days, F.lit(0))).alias("days_on_loan"),
         )
         .join(accounts, "usr")
         .join(cities, "usr", "left")
+        .withColumnRenamed("circ_lib" if by_site else "home_ou", "library_id")
     )
-    # Within a year each borrower is in one row, so borrowers add up when rows are merged.
-    traits = ["library_id", "birth_decade", "city"]
-    measures = ["borrowers", "loans", "open_loans", "days_on_loan"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    rows = rows.groupBy("loan_year", *traits).agg(*sums)
-    for trait in reversed(traits):
+    group = ["loan_year", "library_id", "birth_decade", "city"]
+    people = F.count_distinct("usr").alias("borrowers")
+    for trait in reversed(group[1:]):
+        rows = rows.withColumn("group", F.struct(*group))
+        sizes = Lookup(rows.groupBy("group").agg(people), "group")
         shown = F.when(F.col("borrowers") >= min_borrowers, F.col(trait))
-        rows = rows.withColumn(trait, shown).groupBy("loan_year", *traits).agg(*sums)
-    return rows
+        rows = sizes.join(rows, "group").withColumn(trait, shown).drop("borrowers")
+    sums = (F.sum(name).alias(name) for name in ("loans", "open_loans", "days_on_loan"))
+    return rows.groupBy(group).agg(people, *sums)
 
 
-def expire_notices(
-    notices: DataFrame, targets: IdSet, campaign: Campaign, keep_latest: int
-) -> DataFrame:
-    """Each notice with its ``disposition``, and with its ``message`` removed, masked or kept."""
-    with_text = notices.dropna(subset=["context_user", "message"]).select("id", "context_user")
-    latest = first_per_group(with_text, ["context_user"], [F.desc("id")], keep_latest, row_id="id")
-    text, subject = F.col("message"), F.col("context_user")
-    disposition = (
-        F.when(text.isNull(), "no_text")
-        .when(F.col("is_target"), "subject_erased")
-        .when(subject.isNull() | subject.isin(campaign.protected_accounts), "no_subject")
-        .when(F.col("position").isNull(), "expired")
-        .when(text.contains("@"), "masked")
-        .otherwise("kept")
+def by_subject(notices: DataFrame, listed: IdSet, campaign: Campaign) -> DataFrame:
+    """Add each notice's ``disposition``, by whom it was sent to."""
+    subject = F.col("context_user")
+    reason = F.when(F.col("_is_listed"), "subject_listed").when(
+        subject.isNull() | subject.isin(campaign.protected_accounts), "no_subject"
     )
+    flagged = listed.flag(notices, {"context_user": "_is_listed"})
+    return flagged.select(*notices.columns, _disposition(reason))
+
+
+def by_age(notices: DataFrame, tables: Snapshot, campaign: Campaign) -> DataFrame:
+    """Add each notice's ``disposition``, by the retention period of its account's library."""
+    libraries = Lookup(library_policy(tables[UNITS], campaign), "library_id")
+    homes = libraries.join(tables[ACCOUNTS].select("id", "home_ou"), "home_ou")
+    cutoffs = Lookup(homes.selectExpr("id", "cutoff AS _cutoff"), "id")
+    times = tables[NOTICE_TIMES].selectExpr("notice AS id", "sent_time AS _sent")
+    dated = cutoffs.join(notices, "context_user", how="left").join(times, "id", "left")
+    cutoff = F.coalesce("_cutoff", F.lit(campaign.cutoff(campaign.default_years)))
+    reason = F.when(F.col("_sent").isNull(), "undated").when(F.col("_sent") <= cutoff, "expired")
+    return dated.select(*notices.columns, _disposition(reason))
+
+
+def without_expired_texts(judged: DataFrame) -> DataFrame:
+    """The notices with their ``message`` removed, masked or kept, as their ``disposition`` says."""
     stays = F.col("disposition").isin("masked", "kept")
-    return (
-        targets.flag(notices, {"context_user": "is_target"})
-        .join(latest.select("id", "position"), "id", "left")
-        .withColumn("disposition", disposition)
-        .withColumn("message", F.when(stays, mask_emails(text)))
-        .select("id", "context_user", "message", "disposition")
-    )
+    return judged.withColumn("message", F.when(stays, mask_emails("message")))
+
+
+def _disposition(reason_to_remove: Column) -> Column:
+    text = F.col("message")
+    otherwise = F.when(text.contains("@"), "masked").otherwise("kept")
+    no_text = F.when(text.isNull(), "no_text")
+    return F.coalesce(no_text, reason_to_remove, otherwise).alias("disposition")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
-from fallow.operators.ordering import running_total
-from fallow.session import union_all
+from fallow.operators.ordering import has_large_group, running_total
+from fallow.session import materialize_measured, union_all
 from fallow.settings import Campaign
-from fallow.sources.schemas import BUCKETS, ITEMS, UNITS
+from fallow.sources.schemas import BUCKETS, EVENTS, ITEMS, UNITS
 from fallow.sources.snapshot import Snapshot
 
 _HIGHEST_ID = 2**63 - 1
@@ -51,9 +51,14 @@ def listed_users(tables: Snapshot, campaign: Campaign) -> DataFrame:
     return listed.where(~F.col("user_id").isin(campaign.protected_accounts))
 
 
-def target_ids(tables: Snapshot, campaign: Campaign) -> DataFrame:
-    """The *targets* of the campaign: the listed users, once each."""
-    return listed_users(tables, campaign).distinct()
+def distinct_ids(ids: DataFrame) -> DataFrame:
+    """The non-null ``user_id`` values of a caller's list, once each."""
+    return ids.select(F.col("user_id").cast("bigint")).dropna().distinct()
+
+
+def target_ids(tables: Snapshot, campaign: Campaign, ids: DataFrame | None = None) -> DataFrame:
+    """The *targets*, once each: a caller's ``ids``, or else the listed users of the campaign."""
+    return listed_users(tables, campaign).distinct() if ids is None else distinct_ids(ids)
 
 
 def bucket_targets(tables: Snapshot, campaign: Campaign) -> IdSet:
@@ -68,30 +73,30 @@ def directory(tables: Snapshot, campaign: Campaign) -> DataFrame:
     return listed.orderBy(F.asc_nulls_last("library_name"), "bucket_id")
 
 
-def choose_buckets(
-    eligible: DataFrame, buckets: DataFrame, used_ids: DataFrame, campaign: Campaign
-) -> DataFrame:
+def choose_buckets(eligible: DataFrame, tables: Snapshot, campaign: Campaign) -> DataFrame:
     """Pick the bucket for each library that has an eligible account.
 
-    A library reuses the bucket that has its exact name, or else gets a new id that is not among
-    ``used_ids``. If its ``problem`` is 'unnamed' or 'ambiguous', it gets no ``bucket_id``.
+    A library reuses the bucket that has its exact name, or else gets a new id. If its ``problem``
+    is 'unnamed' or 'ambiguous', it gets no ``bucket_id``.
     """
     wanted = eligible.groupBy(
         F.col("home_ou").alias("library_id"), bucket_name(campaign).alias("bucket_name")
     ).agg(F.count("*").alias("accounts"))
     existing = (
-        buckets.where(is_campaign_bucket(campaign))
+        campaign_buckets(tables, campaign)
         .groupBy(F.col("owning_lib").alias("library_id"), F.col("name").alias("bucket_name"))
         .agg(F.count("*").alias("matches"), F.min("id").alias("existing_id"))
     )
     libraries = wanted.join(existing, ["library_id", "bucket_name"], "left").withColumn(
         "new_bucket", F.col("bucket_name").isNotNull() & F.col("matches").isNull()
     )
-    numbered = running_total(libraries, [], ["library_id"], F.col("new_bucket").cast("int"), "nth")
+    libraries, seen = materialize_measured(libraries, rows=F.count("*"))
+    is_new, split = F.col("new_bucket").cast("int"), has_large_group(libraries, [], seen["rows"])
+    numbered = running_total(libraries, [], ["library_id"], is_new, "nth", split)
     return numbered.select(
         "library_id",
         "bucket_name",
-        F.when(F.col("new_bucket"), _unused_id(used_ids, F.col("nth")))
+        F.when(F.col("new_bucket"), _unused_id(tables, F.col("nth")))
         .when(F.col("matches") == 1, F.col("existing_id"))
         .alias("bucket_id"),
         "new_bucket",
@@ -102,9 +107,15 @@ def choose_buckets(
     )
 
 
-def _unused_id(used_ids: DataFrame, nth: Column) -> Column:
-    """The nth id above all that are used, or below them if there is no room above."""
-    lowest, highest = used_ids.agg(F.min("id"), F.max("id")).first()
+def _unused_id(tables: Snapshot, nth: Column) -> Column:
+    """The nth id above all that are used, or below them if there is no room above.
+
+    An item or a logged edit may name a bucket that doesn't exist. Its id counts as used, or the
+    account in it would end up in a new campaign bucket and be erased.
+    """
+    named = (tables[t].selectExpr("bucket AS id") for t in (ITEMS, EVENTS) if t in tables)
+    used = union_all([tables[BUCKETS].select("id"), *named])
+    lowest, highest = used.agg(F.min("id"), F.max("id")).first()
     lowest, highest = lowest or 0, max(highest or 0, 0)
     return F.when(nth <= _HIGHEST_ID - highest, highest + nth).otherwise(lowest - nth)
 
@@ -114,6 +125,9 @@ def place_accounts(eligible: DataFrame, libraries: DataFrame, items: DataFrame)
     chosen = Lookup(libraries.drop("problem", "accounts"), "library_id")
     accounts = chosen.join(eligible.selectExpr("patron_id", "home_ou AS library_id"), "library_id")
     members = items.selectExpr("bucket AS bucket_id", "target_user AS patron_id", "true AS present")
+    reused = IdSet(chosen.frame.where("NOT new_bucket").select("bucket_id").dropna())
+    if reused.is_small:
+        members = reused.keep(members, "bucket_id")
     outcome = (
         F.when(F.col("bucket_id").isNull(), "unplaced")
         .when(F.col("present"), "present")

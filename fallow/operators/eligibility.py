@@ -4,7 +4,8 @@ A *candidate* is a borrower's account that is flagged deleted and not erased yet
 unless a lost copy, a recent loan, a recent hold or an open bill holds it back.
 
 Loans, holds and bills are reduced together to one row per account before they meet the accounts.
-That takes one shuffle, and a busy account is combined inside each task that reads its rows.
+That takes one shuffle, and a busy account is combined inside each task that reads its rows. If the
+flagged accounts fit a broadcast, the rows of all others are dropped before it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.session import union_all
 from fallow.settings import Campaign
-from fallow.sources.schemas import ACCOUNTS, BILLS, COPIES, GROUPS, HOLDS, LOANS, UNITS
+from fallow.sources.schemas import ACCOUNTS, BILLS, COPIES, GROUPS, HOLDS, UNITS
 from fallow.sources.snapshot import Snapshot
 
 NAME_COLUMNS = ("usrname", "first_given_name", "family_name")
@@ -64,16 +65,16 @@ def lost_copies(copies: DataFrame, campaign: Campaign) -> IdSet:
     return IdSet(copies.where(F.col("status") == campaign.lost_status).select("id"))
 
 
+def flagged_accounts(tables: Snapshot, campaign: Campaign) -> DataFrame:
+    return tables[ACCOUNTS].where(F.col("deleted") & is_unmarked(campaign))
+
+
 def candidates(tables: Snapshot, campaign: Campaign, groups: IdSet | None = None) -> DataFrame:
     """The flagged, unmarked accounts of known libraries, with their library's policy.
 
     ``groups`` replaces the usual choice of profiles.
     """
-    flagged = (
-        tables[ACCOUNTS]
-        .where(F.col("deleted") & is_unmarked(campaign))
-        .selectExpr("id AS patron_id", "home_ou", "profile")
-    )
+    flagged = flagged_accounts(tables, campaign).selectExpr("id AS patron_id", "home_ou", "profile")
     groups = groups or patron_groups(tables[GROUPS], campaign)
     libraries = Lookup(library_policy(tables[UNITS], campaign), "library_id")
     return libraries.join(groups.keep(flagged, "profile"), "home_ou")
@@ -81,7 +82,7 @@ def candidates(tables: Snapshot, campaign: Campaign, groups: IdSet | None = None
 
 def activity(tables: Snapshot) -> DataFrame:
     """Every finished loan and requested hold, as ``user_id`` and ``active_at``."""
-    loans = tables[LOANS].selectExpr("usr AS user_id", "xact_finish AS active_at")
+    loans = tables.loan_history.selectExpr("usr AS user_id", "xact_finish AS active_at")
     holds = tables[HOLDS].selectExpr("usr AS user_id", "request_time AS active_at")
     return loans.unionByName(holds).where("user_id IS NOT NULL AND active_at IS NOT NULL")
 
@@ -121,9 +122,12 @@ def account_history(rows: DataFrame, lost: IdSet, since: datetime | None = None)
     )
 
 
-def snapshot_history(tables: Snapshot, campaign: Campaign, whole: bool = False) -> DataFrame:
-    """The history of every account. Activity too old to matter is included only if ``whole``."""
-    rows = history_rows(tables[LOANS], tables[HOLDS], tables[BILLS])
+def flagged_history(tables: Snapshot, campaign: Campaign, whole: bool = False) -> DataFrame:
+    """The history of at least the flagged accounts. Activity too old to matter needs ``whole``."""
+    rows = history_rows(tables.loan_history, tables[HOLDS], tables[BILLS])
+    flagged = IdSet(flagged_accounts(tables, campaign).select("id"))
+    if flagged.is_small:
+        rows = flagged.keep(rows, "usr")
     since = None if whole else campaign.earliest_cutoff
     return account_history(rows, lost_copies(tables[COPIES], campaign), since)
 
@@ -149,7 +153,7 @@ def assessed_candidates(
     tables: Snapshot, campaign: Campaign, whole_history: bool = False, groups: IdSet | None = None
 ) -> DataFrame:
     """The candidates with their history and exclusions. Columns that go unused cost nothing."""
-    history = snapshot_history(tables, campaign, whole_history)
+    history = flagged_history(tables, campaign, whole_history)
     return assess(candidates(tables, campaign, groups), history)
 
 
@@ -157,3 +161,21 @@ def eligible_accounts(tables: Snapshot, campaign: Campaign) -> DataFrame:
     """Each eligible account, with its library and that library's retention period."""
     eligible = assessed_candidates(tables, campaign).where("eligible")
     return eligible.select("patron_id", "home_ou", "shortname", "retention_years")
+
+
+def without_any(accounts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The candidates that are the ``usr`` of none of the rows."""
+    users = rows.selectExpr("usr AS patron_id").distinct()
+    return accounts.join(users, "patron_id", "left_anti")
+
+
+def without_recent(
+    accounts: DataFrame, rows: DataFrame, time: str, campaign: Campaign
+) -> DataFrame:
+    """The candidates that are the ``usr`` of no row whose ``time`` lies after their cutoff."""
+    latest = (
+        rows.where(F.col(time) > campaign.earliest_cutoff)
+        .groupBy("usr")
+        .agg(F.max(time).alias("latest"))
+    )
+    return accounts.join(latest, F.expr("usr = patron_id AND latest > cutoff"), "left_anti")

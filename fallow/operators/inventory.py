@@ -18,7 +18,6 @@ from fallow.sources.schemas import (
     LINKED,
     PICKUPS,
     columns_among,
-    row_key,
     source_name,
 )
 from fallow.sources.snapshot import Snapshot
@@ -41,6 +40,13 @@ def account_cells(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def agent_references(tables: Snapshot) -> DataFrame:
+    """For each ``user_id``, the number of ``cells`` that name it as handler or owner."""
+    cells = union_all(account_cells(tables[table], table) for table in DEPENDENT_TABLES)
+    credits = cells.where(F.col("column_name").isin(*AGENT_COLUMNS))
+    return credits.groupBy("user_id").agg(F.count("*").alias("cells"))
+
+
 def leftover_cells(tables: Snapshot, erased: IdSet) -> DataFrame:
     """The cells that should no longer hold an erased account, each with its ``remedy``."""
     cells = union_all(account_cells(tables[table], table) for table in DEPENDENT_TABLES)
@@ -51,31 +57,36 @@ def leftover_cells(tables: Snapshot, erased: IdSet) -> DataFrame:
     return erased.keep(cells.where(~is_kept), "user_id").withColumn("remedy", remedy)
 
 
-def compare_states(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
-    """Per source table: ``rows_before``, ``rows_after``, and ``rows_changed`` among those kept.
+def count_rows(
+    before: Snapshot, after: Snapshot, tables: Sequence[str], changed: DataFrame
+) -> DataFrame:
+    """Per source table: ``rows_before``, ``rows_after`` and ``rows_changed``.
 
-    Only a key and a 64-bit digest of each row are shuffled. A table without a key has no row
-    that could be called changed.
+    ``changed`` has a row with the ``table_name`` for every row that changed.
     """
-    tallies = [_tally(before[table], after[table], table) for table in tables]
+    marks = [
+        state[table].select(source_name(table).alias("table_name"), F.lit(True).alias(mark))
+        for mark, state in (("before", before), ("after", after))
+        for table in tables
+    ]
     even_if_empty = [(table,) for table in tables if table != LINKED]
+    marks.append(literal_frame(before.spark, even_if_empty, "table_name string"))
     return (
-        union_all([*tallies, literal_frame(before.spark, even_if_empty, "table_name string")])
+        union_all([*marks, changed.selectExpr("table_name", "true AS changed")])
         .groupBy("table_name")
-        .agg(
-            F.count("before").alias("rows_before"),
-            F.count("after").alias("rows_after"),
-            F.count_if(F.col("before") != F.col("after")).alias("rows_changed"),
-        )
+        .agg(*(F.count(mark).alias(f"rows_{mark}") for mark in ("before", "after", "changed")))
     )
 
 
-def _tally(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    """The digest of each row ``before`` and ``after``, side by side where a key pairs them."""
-    key = list(row_key(table))
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Those of two sets of :func:`row_digests` that have the same key and another digest."""
+    pairs = before.withColumnRenamed("digest", "old").join(after, ["table_name", "id"])
+    return pairs.where("digest <> old")
+
+
+def row_digests(rows: DataFrame, table: str) -> DataFrame:
+    """Each row's ``table_name``, ``id`` and a 64-bit ``digest`` of all its values."""
     # The hash skips nulls, so it is also told which columns are null.
-    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in before.columns)
-    old = before.selectExpr(*key, f"xxhash64({parts}) AS before")
-    new = after.selectExpr(*key, f"xxhash64({parts}) AS after")
-    pairs = old.join(new, key, "full") if key else union_all([old, new])
-    return pairs.select(source_name(table).alias("table_name"), "before", "after")
+    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    digest = F.expr(f"xxhash64({parts}) AS digest")
+    return rows.select(source_name(table).alias("table_name"), "id", digest)

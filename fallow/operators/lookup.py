@@ -127,7 +127,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
         return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
     if isinstance(kind, ArrayType):
-        size = F.aggregate(value, slot, lambda sum_, one: sum_ + _value_bytes(one, kind.elementType))
+        inner = kind.elementType
+        size = F.aggregate(value, slot, lambda total, element: total + _value_bytes(element, inner))
         return F.coalesce(size, slot)
     return slot
 

@@ -98,17 +98,15 @@ def memberships(tables: Snapshot, campaign: Campaign) -> DataFrame:
     )
 
 
-def standing_requests(edits: DataFrame) -> DataFrame:
-    """Each ``user_id`` with an addition that no later removal withdrew, and the earliest such time.
+def standing_edits(edits: DataFrame) -> DataFrame:
+    """Of distinct valid events, each pair's last removal and the additions that came after it.
 
-    ``edits`` are valid events. A removal withdraws only additions to its own bucket.
+    No edit that arrives later can make any of the others matter again.
     """
     moment = F.struct("event_time", "event_id")
     removals = edits.where("change_type = 'remove'").groupBy(PAIR)
     last_removals = removals.agg(F.max(moment).alias("last")).select(*PAIR, "last.*")
-    additions = Lookup(last_removals, *PAIR).join(
-        edits.where("change_type = 'add'"), *PAIR, how="left", suffix="_removed"
-    )
+    judged = Lookup(last_removals, *PAIR).join(edits, *PAIR, how="left", suffix="_removed")
     # Without a removal the fields on the right are null, and null fields sort first.
-    standing = additions.where(moment > F.struct("event_time_removed", "event_id_removed"))
-    return standing.groupBy("user_id").agg(F.min("event_time").alias("requested_at"))
+    standing = judged.where(moment >= F.struct("event_time_removed", "event_id_removed"))
+    return standing.select(edits.columns)

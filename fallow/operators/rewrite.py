@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.heirs import Heirs
 from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import Lookup
 from fallow.operators.rules import STANDARD_RULES, Delete, Overwrite, Rule, Transfer, rules_for
@@ -36,6 +37,13 @@ class Rewrite:
         values = (self.updates[c].alias(c) if c in self.updates else c for c in self.columns)
         return self.rows.where(~self.deleted).select(*values)
 
+    def updated_rows(self) -> DataFrame:
+        """The rows that stay and get a new value, as they were before."""
+        changed = F.lit(False)
+        for column, value in self.updates.items():
+            changed |= ~value.eqNullSafe(F.col(column))
+        return self.rows.where(~self.deleted & changed).select(self.columns)
+
     def changes(self) -> DataFrame:
         """One row per deleted row and per changed cell. It holds no values, old or new."""
         effects = {"*": F.when(self.deleted, "deleted")}
@@ -55,13 +63,25 @@ class Rewrite:
 
 
 def rewrite(
-    rows: DataFrame, table: str, targets: IdSet, heir: int, rules: Sequence[Rule] = STANDARD_RULES
+    rows: DataFrame,
+    table: str,
+    targets: IdSet,
+    heir: int | Heirs,
+    rules: Sequence[Rule] = STANDARD_RULES,
 ) -> Rewrite:
-    """Work out what ``rules`` do to the rows of ``table``. The heir must not be a target."""
+    """Work out what ``rules`` do to the rows of ``table``.
+
+    ``heir`` is one account for all targets, or names one for each. No heir may be a target.
+    """
     applicable = rules_for(table, rules)
     key = row_key(table)
     flags = {rule.column: f"_hit_{rule.column}" for rule, _ in applicable}
-    flagged = targets.flag(rows, flags, key)
+    if isinstance(heir, Heirs) and flags:
+        heirs = {column: F.col(f"_heir_{column}") for column in flags}
+        flagged = heir.attach(rows, {column: f"_heir_{column}" for column in flags}, key)
+        flagged = flagged.withColumns({flags[c]: heirs[c].isNotNull() for c in flags})
+    else:
+        heirs, flagged = dict.fromkeys(flags, heir), targets.flag(rows, flags, key)
 
     deleted = F.lit(False)
     updates: dict[str, Column] = {}
@@ -70,11 +90,24 @@ def rewrite(
         if isinstance(rule, Delete):
             deleted |= hit
             continue
-        values = dict(rule.values) if isinstance(rule, Overwrite) else {rule.column: heir}
+        inherited = {rule.column: heirs[rule.column]}
+        values = dict(rule.values) if isinstance(rule, Overwrite) else inherited
         if isinstance(rule, Transfer):
             paddings = name_paddings(rows.where(scope), rule.column, targets, heir, key[:-1])
-            flagged = Lookup(paddings, *key).join(flagged, *key, how="left", suffix="_added")
+            padded = Lookup(paddings, *key)
+            flagged = padded.join(flagged, *key, how="left", suffix="_added", unique=True)
             values["name"] = moved_name(rule.column, F.zeroifnull("spaces_added"))
         for column, value in values.items():
             updates[column] = F.when(hit, value).otherwise(updates.get(column, F.col(column)))
     return Rewrite(table, rows.columns, flagged, deleted, updates)
+
+
+def may_be_updated(table: str, heir: int, rules: Sequence[Rule] = STANDARD_RULES) -> Column:
+    """True for every row of a rewritten table that a rule has updated, and for few others."""
+    marks = F.lit(False)
+    for rule, _ in rules_for(table, rules):
+        if not isinstance(rule, Delete):
+            values = rule.values if isinstance(rule, Overwrite) else {rule.column: heir}
+            for column, value in values.items():
+                marks |= F.col(column).eqNullSafe(value)
+    return marks

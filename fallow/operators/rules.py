@@ -114,6 +114,17 @@ OWNER_HISTORY_RULES = tuple(
     HISTORY_BY_OWNER if rule is HISTORY_BY_ADDRESS_ID else rule for rule in STANDARD_RULES
 )
 
+# Rules that remove every mention of an account which was erased before, and do nothing else.
+REPAIR_RULES = (
+    Delete("usr", unless=(IMPORT_SESSIONS,)),
+    Delete("patron", unless=(PICKUPS,)),
+    Delete("target_usr"),
+    Delete("target_user"),
+    *REASSIGNMENTS,
+    TRANSFER,
+    CLEAR_PICKUP_NOTES,
+)
+
 
 def message_redaction(read_at: datetime) -> tuple[Rule, ...]:
     """Rules that blank the targets' messages, for those who must keep the rows."""

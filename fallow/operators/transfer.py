@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.operators.heirs import Heirs
 from fallow.operators.id_set import IdSet
 from fallow.operators.ordering import has_large_group, running_total
 from fallow.session import materialize_measured
@@ -27,22 +28,27 @@ def moved_name(owner: str, spaces: Column | None = None) -> Column:
 
 
 def name_paddings(
-    objects: DataFrame, owner: str, targets: IdSet, heir: int, scope: Sequence[str] = ()
+    objects: DataFrame, owner: str, targets: IdSet, heir: int | Heirs, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The number of ``spaces`` for each moved object that needs any, by ``scope`` and ``id``.
 
     Names must be unique among the objects that agree in the ``scope`` columns.
     """
-    family = [*scope, "base"]
+    family = [*scope, "holder", "base"]
     named = objects.where("name IS NOT NULL").select(*scope, "id", owner, "name")
     moves, name = F.col("moves"), F.col("name")
-    may_clash = (F.col(owner) == heir) & F.rtrim(name).endswith(")")
+    may_clash = F.rtrim(name).endswith(")")
+    if isinstance(heir, Heirs):
+        named = heir.attach(named, {owner: "heir"}).withColumn("moves", F.col("heir").isNotNull())
+    else:
+        named = targets.flag(named, {owner: "moves"}).withColumn("heir", F.lit(heir))
+        may_clash &= F.col(owner) == heir
     # The heir may hold a name twice, so its rows lose their ids and count once.
     members = (
-        targets.flag(named, {owner: "moves"})
-        .where(moves | may_clash)
+        named.where(moves | may_clash)
         .select(
             *scope,
+            F.when(moves, F.col("heir")).otherwise(F.col(owner)).alias("holder"),
             F.when(moves, moved_name(owner)).otherwise(F.rtrim(name)).alias("base"),
             F.when(moves, F.col("id")).alias("id"),
             F.when(~moves, F.length(name) - F.length(F.rtrim(name))).alias("taken"),

@@ -11,13 +11,16 @@ from fallow.operators.id_set import IdSet
 from fallow.operators.inventory import leftover_cells
 from fallow.operators.mentions import email_mentions
 from fallow.session import union_all
+from fallow.settings import DEFAULT_CAMPAIGN, Campaign
 from fallow.sources.schemas import ACCOUNTS, ADDRESSES, LINKED
 from fallow.sources.snapshot import Snapshot
 
 
-def erasure_findings(before: Snapshot, after: Snapshot, erased: IdSet) -> DataFrame:
+def erasure_findings(
+    before: Snapshot, after: Snapshot, erased: IdSet, campaign: Campaign = DEFAULT_CAMPAIGN
+) -> DataFrame:
     """The ``table_name``, ``column_name`` and ``finding`` of each cell that is amiss."""
-    breaches = anonymity_breaches(erased.keep(after[ACCOUNTS], "id"))
+    breaches = anonymity_breaches(erased.keep(after[ACCOUNTS], "id"), campaign)
     mentions = email_mentions(after[LINKED], erased.keep(before[ACCOUNTS], "id"))
     texts = mentions.select("source_table", "column_name", "id").distinct()
     deleted = IdSet(before[ADDRESSES].select("id").join(after[ADDRESSES], "id", "left_anti"))

@@ -27,20 +27,10 @@ QUARANTINE = "quarantine"
 TOTALS = "totals"
 
 
-def stage(
-    run: RunFolder, tables: Snapshot, campaign: Campaign, id_users: Sequence[str] = (ITEMS,)
-) -> Snapshot:
-    """Put the eligible accounts in their libraries' buckets.
-
-    New buckets avoid the ids of all buckets, and the ``bucket`` values of the ``id_users`` tables.
-    """
-    used_ids = union_all(
-        [tables[BUCKETS].select("id"), *(tables[t].selectExpr("bucket AS id") for t in id_users)]
-    )
+def stage(run: RunFolder, tables: Snapshot, campaign: Campaign) -> Snapshot:
+    """Put the eligible accounts in their libraries' buckets."""
     eligible = run.store(ELIGIBLE, lambda: eligible_accounts(tables, campaign))
-    libraries = run.store(
-        LIBRARIES, lambda: buckets.choose_buckets(eligible, tables[BUCKETS], used_ids, campaign)
-    )
+    libraries = run.store(LIBRARIES, lambda: buckets.choose_buckets(eligible, tables, campaign))
     placements = run.store(
         PLACEMENTS, lambda: buckets.place_accounts(eligible, libraries, tables[ITEMS])
     )
@@ -75,7 +65,7 @@ def whole_campaign(
 ) -> DataFrame:
     """Stage, review, erase and report, in the folders ``staged``, ``reviewed`` and ``erased``."""
     staging = run.stage("staged")
-    staged = stage(staging, tables, campaign, id_users=(ITEMS, EVENTS))
+    staged = stage(staging, tables, campaign)
     run.store(DIRECTORY, lambda: buckets.directory(staged, campaign))
     reviewed = apply_review(run.stage("reviewed"), staged, campaign)
     screened = purge(run.stage("erased"), reviewed, campaign, rules, now=ALL_TABLES)

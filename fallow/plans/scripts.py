@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fallow.operators.scripts import SCRIPT_COLUMNS, decode_script, script_memberships
 from fallow.session import materialize, run_concurrently, union_all
+from fallow.sources.files import fingerprint
 from fallow.sources.run_folder import RunFolder
 
 # CSV as database clients save it: a header, every field in double quotes, inner quotes doubled.
@@ -64,7 +65,8 @@ def replay_script(spark: SparkSession, path: str, output: str | None = None) ->
     Stores them as ``memberships``, and the statements that fit neither form as ``unrecognized``.
     A file is read by one task, so save a large script in pages, which spread over many files.
     """
-    run = RunFolder.start(spark, output, "replay_script", script=path)
+    version = fingerprint(spark, [path])
+    run = RunFolder.start(spark, output, "replay_script", script=path, version=version)
     decoded = materialize(decode_script(read_script_csv(spark, path)))
     leftovers = decoded.where("form IS NULL").selectExpr("unrecognized AS statement")
     stored = run.store_all(

@@ -10,6 +10,18 @@ from fallow.functions.dates import add_years
 
 ADMINISTRATOR = 1
 
+# The account columns that erasure resets to the database's defaults, with the usual ones.
+COLUMN_DEFAULTS = {
+    "standing": 1,
+    "net_access_level": 1,
+    "master_account": False,
+    "super_user": False,
+    "juvenile": False,
+    "claims_returned_count": 0,
+    "credit_forward_balance": 0,
+    "last_xact_id": "none",
+}
+
 
 class CampaignError(ValueError):
     """A campaign would be unsafe to run as it is set up."""
@@ -35,6 +47,7 @@ class Campaign:
         bucket_owner: The account that owns newly created buckets.
         heir: The account that takes over what erased accounts created or handled. None means
             the administrator.
+        column_defaults: The site's own values for any of ``COLUMN_DEFAULTS``.
     """
 
     as_of: datetime = datetime(2024, 2, 29, 12, tzinfo=timezone.utc)
@@ -47,6 +60,7 @@ class Campaign:
     bucket_prefix: str = "Purge Eligible - "
     bucket_owner: int = 1916108
     heir: int | None = None
+    column_defaults: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name in ("as_of", "review_deadline"):
@@ -60,6 +74,9 @@ class Campaign:
             raise CampaignError("an empty marker or bucket prefix would match every name")
         if self.heir is None:
             object.__setattr__(self, "heir", ADMINISTRATOR)
+        if unknown := sorted(self.column_defaults.keys() - COLUMN_DEFAULTS.keys()):
+            raise CampaignError(f"erasure resets no column called {', '.join(unknown)}")
+        object.__setattr__(self, "column_defaults", {**COLUMN_DEFAULTS, **self.column_defaults})
 
     @property
     def periods(self) -> set[int]:

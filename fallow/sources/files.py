@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -47,12 +49,13 @@ class Location:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Remove the path. That is only ever done to one which this process has made."""
+        self._files.delete(self._path, True)
 
-class TemporaryFolder(Location):
-    """A folder that is created here and lasts until it is discarded or the application ends.
 
-    It is the only kind of path that the library ever removes.
-    """
+class TemporaryFolder(Location):
+    """A folder that is created here and lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/intermediate-{uuid.uuid4().hex}")
@@ -61,4 +64,13 @@ class TemporaryFolder(Location):
 
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
-        self._files.delete(self._path, True)
+        super().discard()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files at or under the paths. None is opened."""
+    if not paths:
+        return "no files"
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]

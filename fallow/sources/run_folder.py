@@ -7,9 +7,10 @@ Layout::
     <folder>/_run/finished/<dataset>       written after the dataset; holds its schema
     <folder>/_COMPLETE                     written after everything else
 
-Nothing is overwritten, renamed or deleted, so the layout is also safe on object stores. A dataset
-that a stop left half-written is written again beside it, as ``<dataset>.retry-1``, and the record
-in ``finished`` says which of the two counts.
+Nothing is overwritten or renamed, so the layout is also safe on object stores. A dataset that a
+stop left half-written is written again beside it, as ``<dataset>.retry-1``, and the record in
+``finished`` says which of the two counts. Only streams remove anything: superseded datasets that
+they wrote since they were last started.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fallow.session import new_folder, parquet_options, run_concurrently
+from fallow.session import already_stored, new_folder, parquet_options, run_concurrently
 from fallow.sources.files import Location
 
 _RETRY = ".retry-"
@@ -40,10 +41,11 @@ class RunFolder:
         self.spark = spark
         self._root = Location(spark, path)
         self.path = self._root.path
+        self._written: dict[str, str] = {}
 
     @classmethod
     def start(cls, spark: SparkSession, path: str | None, job: str, **settings) -> RunFolder:
-        """Begin a run, or take up one that was begun with the same settings.
+        """Begin a run, or take up one that was begun with the same settings and input.
 
         Without a path, the run gets a new folder inside the cluster's shared folder.
         """
@@ -52,7 +54,7 @@ class RunFolder:
         record = run._root / f"_run/settings-{hashlib.sha256(text.encode()).hexdigest()[:16]}.json"
         if not record.exists():
             if (run._root / "_run").names():
-                raise RunFolderError(f"{run.path} holds a run with other settings")
+                raise RunFolderError(f"{run.path} holds a run with other settings or other input")
             if set(run._root.names()) - {"_run"}:
                 raise RunFolderError(f"{run.path} is not empty")
             record.create(text)
@@ -89,7 +91,7 @@ class RunFolder:
             return frame.schema.json()
 
         self.produce(name, write)
-        return self.read(name)
+        return already_stored(self.read(name))
 
     def store_all(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Store several datasets side by side."""
@@ -105,8 +107,16 @@ class RunFolder:
         path = f"{self.path}/{folder}"
         if not finished:
             self._record(folder).create(write(path) or "")
+            self._written[name] = folder
         return path
 
+    def retire(self, is_superseded: Callable[[str], bool]) -> None:
+        """Remove the superseded ones among the datasets that this very object has written."""
+        for name in [name for name in self._written if is_superseded(name)]:
+            folder = self._written.pop(name)
+            self._record(folder).discard()
+            (self._root / folder).discard()
+
     def has(self, name: str) -> bool:
         return self._attempt(name)[1]
 
@@ -136,4 +146,6 @@ class RunFolder:
 
 
 def _plain(value: object) -> object:
+    if hasattr(value, "identity"):
+        return value.identity()
     return {type(value).__name__: asdict(value)} if is_dataclass(value) else str(value)

@@ -69,9 +69,19 @@ COLUMNS = {
     """),
 }
 
+LOAN_SITES = "action_circulation_site"
+NOTICE_TIMES = "action_trigger_event_sent"
+
+# Tables that hold no account column. Only the jobs that name them need them.
+SIDE_TABLES = {
+    LOAN_SITES: _columns("circ bigint, circ_lib bigint"),
+    NOTICE_TIMES: _columns("notice bigint, sent_time timestamp"),
+}
+
 PICKUPS = "action_curbside"
 NOTICES = "action_trigger_event"
 MESSAGES = "actor_usr_message"
+ACCOUNT_HISTORY = "auditor_actor_usr_history"
 ADDRESS_HISTORY = "auditor_actor_usr_address_history"
 IDENT_TYPES = "config_identification_type"
 IMPORT_SESSIONS = "vandelay_session_tracker"
@@ -107,7 +117,7 @@ LINKED_SOURCES = {
     "asset_call_number_note": ("creator",),
     "asset_copy_note": ("creator",),
     ADDRESS_HISTORY: ("usr", "address_id"),
-    "auditor_actor_usr_history": ("usr",),
+    ACCOUNT_HISTORY: ("usr",),
     "auditor_asset_call_number_history": ("creator", "editor"),
     "auditor_asset_copy_history": ("creator", "editor"),
     "auditor_biblio_record_entry_history": ("creator", "editor"),
@@ -179,8 +189,8 @@ ALL_TABLES = (*STATE_TABLES, EVENTS)
 
 def declared_columns(table: str) -> dict[str, str]:
     """The required columns and types of a table, or of a source table of linked_record."""
-    if table in COLUMNS:
-        return COLUMNS[table]
+    if table not in LINKED_SOURCES:
+        return (COLUMNS | SIDE_TABLES)[table]
     return {column: COLUMNS[LINKED][column] for column in ("id", *LINKED_SOURCES[table])}
 
 

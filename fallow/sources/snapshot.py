@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallow.session import literal_frame, run_concurrently, union_all
-from fallow.sources.files import Location
+from fallow.sources.files import Location, fingerprint
+from fallow.sources.layout import DECLARED_LAYOUT, Layout
 from fallow.sources.run_folder import RunFolder, RunFolderError
-from fallow.sources.schemas import LINKED, LINKED_SOURCES, OPTIONAL_SOURCES, ddl, declared_columns
+from fallow.sources.schemas import (
+    LINKED,
+    LINKED_SOURCES,
+    LOANS,
+    OPTIONAL_SOURCES,
+    ddl,
+    declared_columns,
+)
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
@@ -24,19 +34,34 @@ class Snapshot:
     """The tables of one database state, by name. A table is opened when it is first needed.
 
     Args:
-        origin: Where the tables come from, for messages and for recognizing a restarted run.
+        origin: Where the tables come from.
         find: Returns the named table, or None if there is no such table.
+        version: Names this state of the tables, or works that name out. A stopped run continues
+            only with the same origin and version. Without one, only this very object qualifies.
+        layout: How the tables differ from the declared ones.
     """
 
-    def __init__(self, spark: SparkSession, origin: str, find: Callable[[str], DataFrame | None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        origin: str,
+        find: Callable[[str], DataFrame | None],
+        version: str | Callable[[], str] | None = None,
+        layout: Layout = DECLARED_LAYOUT,
+    ):
         self.spark = spark
         self.origin = origin
+        self.layout = layout
         self._find = find
+        self._version = version or f"unnamed {uuid.uuid4().hex}"
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Snapshot:
-        """A folder of ``<table>.parquet`` datasets, or the complete output of an earlier job."""
+        """A folder of ``<table>.parquet`` datasets, or the complete output of an earlier job.
+
+        Its version is a fingerprint of the files.
+        """
         root, run = Location(spark, folder), RunFolder(spark, folder)
         if run.is_started():
             if not run.is_complete():
@@ -47,27 +72,39 @@ class Snapshot:
             location = root / f"{table}.parquet"
             return spark.read.parquet(location.path) if location.exists() else None
 
-        return cls(spark, root.qualified(), find)
+        def version() -> str:
+            datasets = (name for name in root.names() if name.endswith(".parquet"))
+            return fingerprint(spark, [f"{root.path}/{name}" for name in datasets])
+
+        return cls(spark, root.qualified(), find, version)
 
     @classmethod
     def from_run(cls, run: RunFolder) -> Snapshot:
         """The tables that a run has finished so far."""
-        origin = Location(run.spark, run.path).qualified()
-        return cls(run.spark, origin, lambda table: run.read(table) if run.has(table) else None)
+        return cls(
+            run.spark,
+            Location(run.spark, run.path).qualified(),
+            lambda table: run.read(table) if run.has(table) else None,
+            lambda: fingerprint(run.spark, list(run.finished().values())),
+        )
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> Snapshot:
+    def from_catalog(
+        cls, spark: SparkSession, namespace: str, version: str | None = None
+    ) -> Snapshot:
         """The tables of a catalog namespace. Joins make use of their bucketing and partitioning."""
 
         def find(table: str) -> DataFrame | None:
             name = f"{namespace}.{table}"
             return spark.table(name) if spark.catalog.tableExists(name) else None
 
-        return cls(spark, namespace, find)
+        return cls(spark, namespace, find, version)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Snapshot:
-        return cls(spark, "the given frames", frames.get)
+    def from_frames(
+        cls, spark: SparkSession, frames: Mapping[str, DataFrame], version: str | None = None
+    ) -> Snapshot:
+        return cls(spark, "the given frames", dict(frames).get, version)
 
     @classmethod
     def from_layers(cls, layers: Sequence[Snapshot]) -> Snapshot:
@@ -77,16 +114,42 @@ class Snapshot:
             found = (layer._find(table) for layer in reversed(layers))
             return next((frame for frame in found if frame is not None), None)
 
-        return cls(layers[0].spark, " + ".join(map(str, layers)), find)
+        return cls(
+            layers[0].spark,
+            " + ".join(layer.origin for layer in layers),
+            find,
+            lambda: " + ".join(layer.version for layer in layers),
+            layers[0].layout,
+        )
+
+    @cached_property
+    def version(self) -> str:
+        return self._version() if callable(self._version) else self._version
+
+    def identity(self) -> dict[str, object]:
+        """What a run records of its input, so that other data cannot pass for it later."""
+        return {"origin": self.origin, "version": self.version, "layout": self.layout}
 
-    def __str__(self) -> str:
-        return self.origin
+    def __contains__(self, table: str) -> bool:
+        return table in self._opened or self._find(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    @property
+    def loan_history(self) -> DataFrame:
+        """Every loan, current and past."""
+        return self[self.layout.loan_history]
+
+    def datasets(self, tables: Sequence[str]) -> list[str]:
+        """The names under which the layout stores some tables."""
+        if not (self.layout.separate_sources and LINKED in tables):
+            return list(tables)
+        sources = (name for name in LINKED_SOURCES if name not in OPTIONAL_SOURCES or name in self)
+        return [*(table for table in tables if table != LINKED), *sources]
+
     def source_rows(self, *sources: str) -> DataFrame:
         """The rows that linked_record holds for the given source tables."""
         return self[LINKED].where(F.col("source_table").isin(*sources))
@@ -107,19 +170,24 @@ class Snapshot:
             raise SchemaError("; ".join(problems))
         return self
 
-    def with_tables(self, changed: Mapping[str, DataFrame]) -> Snapshot:
+    def with_tables(self, changed: Mapping[str, DataFrame], version: str | None = None) -> Snapshot:
         """The next state: this one with some tables replaced."""
-        following = Snapshot(self.spark, self.origin, self._find)
+        following = Snapshot(self.spark, self.origin, self._find, version, self.layout)
         following._opened = {**self._opened, **changed}
         return following
 
+    def with_layout(self, layout: Layout) -> Snapshot:
+        """The same stored tables, read in another layout."""
+        return Snapshot(self.spark, self.origin, self._find, lambda: self.version, layout)
+
     def _open(self, table: str) -> DataFrame:
         frame = self._find(table)
         if frame is None and table == LINKED:
             frame = self._stack_sources()
         if frame is None:
             raise SchemaError(f"table {table} is missing from {self.origin}")
-        return conform(frame, table)
+        like = LOANS if table == self.layout.loan_history else table
+        return conform(self.layout.from_site(frame, table), table, like)
 
     def _stack_sources(self) -> DataFrame | None:
         """Build linked_record from a snapshot that keeps its source tables apart."""
@@ -131,8 +199,9 @@ class Snapshot:
         if missing:
             raise SchemaError(f"tables {', '.join(missing)} are missing from {self.origin}")
         all_columns = literal_frame(self.spark, [], ddl(LINKED))
-        parts = (_stackable(frame, name) for name, frame in sources.items())
-        return union_all([all_columns, *parts])
+        for name, frame in sources.items():
+            self._opened[name] = conform(self.layout.from_site(frame, name), name)
+        return union_all([all_columns, *(_stackable(self[name], name) for name in sources)])
 
 
 Source = str | os.PathLike | Snapshot | Sequence[str]
@@ -159,16 +228,17 @@ def _stackable(frame: DataFrame, source: str) -> DataFrame:
     """
     declared = declared_columns(source)
     names = [name if name in declared else f"{source}__{name}" for name in frame.columns]
-    return conform(frame, source).toDF(*names).withColumn("source_table", F.lit(source))
+    return frame.toDF(*names).withColumn("source_table", F.lit(source))
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
+def conform(frame: DataFrame, table: str, like: str | None = None) -> DataFrame:
     """Give the declared columns their declared types, where that loses nothing.
 
     Narrower integers are widened, and timestamps without a zone are taken as UTC. Any other
-    difference is an error. Further columns pass through, after the declared ones.
+    difference is an error. Further columns pass through, after the declared ones. A table that is
+    not declared itself names the one that it is ``like``.
     """
-    found, declared = dict(frame.dtypes), declared_columns(table)
+    found, declared = dict(frame.dtypes), declared_columns(like or table)
     conversions: dict[str, Column] = {}
     problems = []
     for column, wanted in declared.items():

@@ -45,9 +45,16 @@ def either_strategy(request):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_folder):
     """A realistic snapshot with 3,000 accounts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

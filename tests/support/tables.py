@@ -57,7 +57,10 @@ def records(frame):
 
 
 def tuples(frame):
-    return {tuple(row.values()) for row in records(frame)}
+    """A frame's rows as a set. A set would hide a doubled row, so that fails the test here."""
+    counts = Counter(tuple(row.values()) for row in records(frame))
+    assert max(counts.values(), default=1) == 1, f"repeated rows: {counts.most_common(3)}"
+    return set(counts)
 
 
 def bag(rows):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fallow import open_snapshot
 from fallow.jobs import erasure, review, staging, steps
 from fallow.sources.run_folder import RunFolder
-from fallow.sources.schemas import BUCKETS, EVENTS, ITEMS, LINKED
+from fallow.sources.schemas import ACCOUNTS, BUCKETS, EVENTS, ITEMS, LINKED
 from tests.support import one_by_one
 from tests.support.messy import PREFIX
 from tests.support.tables import (
@@ -79,10 +79,26 @@ def test_new_buckets_get_ids_even_if_the_highest_one_is_taken(spark, messy, tmp_
     state = read_snapshot(messy)
     state[ITEMS].append({"bucket": 2**63 - 1, "target_user": 5})
     placed = staging.stage_buckets(spark, write_snapshot(tmp_path, state)).where("new_bucket")
-    new = dict(tuples(placed.select("library_id", "bucket_id")))
+    new = dict(tuples(placed.select("library_id", "bucket_id").distinct()))
     assert new and len(set(new.values()) - {item["bucket"] for item in state[ITEMS]}) == len(new)
 
 
+def test_stage_by_stage_equals_a_whole_campaign_despite_a_stray_edit(spark, messy, tmp_path):
+    state = read_snapshot(messy)
+    next_id = 1 + max(item["bucket"] or 0 for item in state[ITEMS])
+    state[ACCOUNTS].append({"id": 777, "profile": 10, "deleted": False})
+    stray = {"bucket": next_id, "target_user": 777, "change_type": "add"}
+    state[EVENTS].append({"event_id": 10**6, "event_time": utc("2024-01-05"), **stray})
+    source = write_snapshot(tmp_path / "in", state)
+    staged, reviewed = str(tmp_path / "staged"), str(tmp_path / "reviewed")
+
+    staging.stage_buckets(spark, source, output=staged)
+    review.apply_review(spark, [source, staged], output=reviewed)
+    outcomes = tuples(erasure.purge_from_buckets(spark, [source, staged, reviewed]))
+    fates = erasure.run_campaign(spark, source).where("status NOT IN ('kept', 'unplaced')")
+    assert outcomes == tuples(fates.drop("eligible")) and 777 not in dict(outcomes)
+
+
 def test_applying_the_review_twice_changes_nothing(spark, messy, output):
     once = records(review.apply_review(spark, messy, output=output))
     assert_same_rows(records(review.apply_review(spark, [messy, output])), once)
@@ -144,7 +160,8 @@ def test_a_campaign_continues_from_its_last_finished_stage(spark, messy, output)
     tables = open_snapshot(spark, messy)
     unreadable = tables[LINKED].withColumn("title", F.raise_error("lost file").cast("string"))
     with pytest.raises(PySparkException, match="lost file"):
-        erasure.run_campaign(spark, tables.with_tables({LINKED: unreadable}), output=output)
+        failing = tables.with_tables({LINKED: unreadable}, tables.version)
+        erasure.run_campaign(spark, failing, output=output)
     stopped = file_stamps(output)
     run = RunFolder(spark, output)
     assert not run.is_complete() and run.has("bucket_directory")

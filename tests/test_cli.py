@@ -1,11 +1,11 @@
 import pytest
 
-from fallow import Campaign
+from fallow import Campaign, open_snapshot
 from fallow.cli import main
 from fallow.jobs import all_jobs
 from fallow.jobs.selection import eligible_patrons
-from fallow.sources.schemas import HOLDS, LOANS
-from tests.support.tables import settings, tuples, utc, write_table
+from fallow.sources.schemas import ACCOUNTS, HOLDS, LOANS
+from tests.support.tables import settings, tuples, utc, write_snapshot, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +24,24 @@ def test_options_reach_the_job(spark, sample, output):
     assert tuples(spark.read.parquet(output)) == tuples(eligible_patrons(spark, sample, campaign))
 
 
+def test_a_list_of_accounts_comes_from_a_file(spark, tmp_path, output):
+    accounts = [{"id": user, "profile": 10} for user in (1, 5, 6)]
+    source = write_snapshot(tmp_path / "in", {ACCOUNTS: accounts})
+    listed, result = tmp_path / "requests.csv", f"{tmp_path}/result"
+    listed.write_text("user_id,heir_id\n5,6\n9,\n")
+    common = [source, "--as-of", "2024-01-01", "--save"]
+
+    main(["dry_run", *common, f"{result}/dry", "--ids", str(listed)])
+    assert tuples(spark.read.parquet(f"{result}/dry")) == {(5, "purged"), (9, "missing")}
+    options = ["--requests", str(listed), "--output", output]
+    options += ["--column-defaults", '{"standing": 4}']
+    main(["erase_named_accounts", *common, f"{result}/real", *options])
+    outcomes = tuples(spark.read.parquet(f"{result}/real"))
+    assert outcomes == {(5, 6, "purged", 0), (9, 1, "missing", 0)}
+    standings = open_snapshot(spark, output)[ACCOUNTS].select("id", "standing").dropna()
+    assert tuples(standings) == {(5, 4)}
+
+
 def test_a_stream_catches_up_and_prints_its_table(tmp_path, output, capsys):
     for table in (LOANS, HOLDS):
         write_table(f"{tmp_path}/inbox/{table}/first.parquet", table, [{"id": 1, "usr": 4711}])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fallow import Campaign, open_snapshot
+from fallow import Campaign, Snapshot, open_snapshot
 from fallow.jobs import audits, erasure, selection
 from fallow.operators.id_set import IdSet
 from fallow.operators.rules import OWNER_HISTORY_RULES, STANDARD_RULES
@@ -77,9 +77,8 @@ def test_verification_reports_what_the_rules_cannot_reach(spark, tmp_path):
 def test_verification_notices_an_erasure_without_guards_or_anonymization(spark, messy, output):
     erasure.purge_user_data(spark, messy, output=output)
     targets = IdSet(RunFolder(spark, output).read("targets"))
-    assert tuples(
-        erasure_findings(open_snapshot(spark, messy), open_snapshot(spark, output), targets)
-    ) >= {
+    findings = erasure_findings(open_snapshot(spark, messy), open_snapshot(spark, output), targets)
+    assert tuples(findings.distinct()) >= {
         (ACCOUNTS, "billing_address", "broken_pointer"),
         (schemas.ADDRESSES, "replaces", "broken_pointer"),
         (ACCOUNTS, "email", "not_anonymous"),
@@ -104,7 +103,7 @@ def test_audits_find_only_the_known_gap_after_an_erasure(spark, sample, output,
     erasure.delete_users(spark, sample, output=output, rules=rules)
     erased = RunFolder(spark, output).read("targets")
     leftovers = audits.erasure_leftovers(spark, output).join(erased, "user_id")
-    assert tuples(leftovers.select("table_name")) == gaps
+    assert tuples(leftovers.select("table_name").distinct()) == gaps
     assert audits.anonymization_audit(spark, output).join(erased, "user_id").isEmpty()
     assert selection.eligible_patrons(spark, output).join(
         erased.toDF("patron_id"), "patron_id"
@@ -133,6 +132,29 @@ def test_another_list_cannot_pass_for_erased_in_an_old_folder(spark, empty, outp
         erasure.delete_users(spark, empty, output=output, ids=ids(spark, 5, 7))
 
 
+def test_other_input_cannot_pass_for_erased_in_an_old_folder(spark, tmp_path, output):
+    source = write_snapshot(tmp_path / "in", {})
+    erasure.purge_from_buckets(spark, source, output=output)
+    erasure.purge_from_buckets(spark, source, output=output)
+    write_snapshot(source, {ITEMS: [{"bucket": 1, "target_user": 7}]}, [ITEMS])
+    with pytest.raises(RunFolderError, match="other input"):
+        erasure.purge_from_buckets(spark, source, output=output)
+
+
+def test_frames_continue_a_run_only_under_the_same_version(spark, empty, tmp_path):
+    frames = {name: open_snapshot(spark, empty)[name] for name in (schemas.BUCKETS, ITEMS)}
+
+    def start(folder, version=None):
+        tables = Snapshot.from_frames(spark, frames, version)
+        RunFolder.start(spark, str(tmp_path / folder), "job", source=tables)
+
+    for folder, version in [("unnamed", None), ("named", "Monday"), ("named", "Monday")]:
+        start(folder, version)
+    for folder, version in [("unnamed", None), ("named", "Tuesday")]:
+        with pytest.raises(RunFolderError, match="other input"):
+            start(folder, version)
+
+
 def test_address_history_can_be_deleted_by_owner(spark, tmp_path):
     history = [
         {"id": 1, "source_table": schemas.ADDRESS_HISTORY, "address_id": 7, "usr": 8},
@@ -152,8 +174,8 @@ def test_undeclared_columns_pass_through_except_on_erased_accounts(spark, messy,
     wider = {name: tables[name].withColumn("remark", F.lit("x")) for name in (ACCOUNTS, LOANS)}
     accounts = erasure.delete_users(spark, tables.with_tables(wider), output=output)
     erased_now = F.col("usrname").contains("-PURGED-2024").eqNullSafe(True)
-    assert tuples(accounts.select(erased_now, "remark")) == {(True, None), (False, "x")}
-    assert tuples(open_snapshot(spark, output)[LOANS].select("remark")) == {("x",)}
+    assert tuples(accounts.select(erased_now, "remark").distinct()) == {(True, None), (False, "x")}
+    assert tuples(open_snapshot(spark, output)[LOANS].select("remark").distinct()) == {("x",)}
 
 
 def test_nothing_is_written_if_a_table_is_missing(spark, tmp_path, output):
@@ -187,8 +209,8 @@ def test_restart_after_a_table_fails_halfway(spark, messy, output):
     tables = open_snapshot(spark, messy)
     failing = F.when(F.col("id") % 100 == 99, F.raise_error("disk full")).otherwise(F.col("id"))
     with pytest.raises(PySparkException, match="disk full"):
-        broken = tables.with_tables({LOANS: tables[LOANS].withColumn("id", failing)})
-        erasure.purge_from_buckets(spark, broken, output=output)
+        broken = {LOANS: tables[LOANS].withColumn("id", failing)}
+        erasure.purge_from_buckets(spark, tables.with_tables(broken, tables.version), output=output)
     # Made-up debris, such as a machine that dies in mid-write leaves behind.
     Path(output, LOANS).mkdir(exist_ok=True)
     Path(output, LOANS, "part-00000.parquet").write_text("half a file")

@@ -5,7 +5,7 @@ from fallow.operators.id_set import IdSet
 from fallow.operators.lookup import BROADCAST_SETTING, Lookup
 from fallow.operators.ordering import first_per_group, running_total, sort_evenly
 from fallow.session import literal_frame
-from tests.support.tables import physical_plan, settings, tuples
+from tests.support.tables import file_stamps, physical_plan, settings, tuples
 
 ROWS = [(1, 10), (2, 10), (3, None), (4, 20), (5, 30), (6, 10)]
 AUTOMATIC = "spark.sql.autoBroadcastJoinThreshold"
@@ -63,6 +63,18 @@ def test_size_check_counts_the_bytes_of_texts(spark):
         assert not Lookup(keys.withColumn("text", F.repeat(F.lit("x"), 500)), "id").is_small
 
 
+@pytest.mark.parametrize("nesting", ["{}", "array(struct({}))", "map(1, {})"])
+def test_a_large_table_in_tiny_files_is_not_broadcast_by_default(spark, output, nesting):
+    value = nesting.format("repeat('x', 10000)")
+    spark.range(30_000).selectExpr("id", f"{value} AS value").write.parquet(output)
+    assert sum(size for size, _ in file_stamps(output).values()) < 1_000_000
+    assert not Lookup(spark.read.parquet(output), "id").is_small
+
+
+def test_a_lower_limit_also_holds_for_a_table_that_looks_small(spark):
+    assert not Lookup(spark.range(1000), "id", max_bytes=20_000).is_small
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, hot_key):

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from fallow import open_snapshot
-from fallow.jobs import rewrites, screening, selection
+from fallow.jobs import rewrites, screening, selection, steps
 from fallow.jobs.intake import load_snapshot
+from fallow.operators import eligibility
 from fallow.operators.id_set import IdSet
-from fallow.operators.rewrite import rewrite
+from fallow.operators.rewrite import may_be_updated, rewrite
 from fallow.operators.rules import DELETIONS, REASSIGNMENTS
 from fallow.session import materialize
-from fallow.sources.schemas import LINKED
+from fallow.settings import DEFAULT_CAMPAIGN
+from fallow.sources.schemas import BILLS, COPIES, HOLDS, LINKED, LOANS
 from tests.support.tables import physical_plan
 
 
@@ -41,6 +43,34 @@ def test_selection_pushes_its_filters_down_and_shuffles_the_history_once(spark,
     assert len(shuffles(eligible)) == 1
 
 
+@pytest.mark.parametrize(
+    ("step", "needed"),
+    [
+        (steps.exclude_lost_items, {LOANS, COPIES}),
+        (steps.exclude_recent_loans, {LOANS}),
+        (steps.exclude_recent_holds, {HOLDS}),
+        (steps.exclude_open_bills, {BILLS}),
+    ],
+)
+def test_one_criterion_reads_only_its_own_tables_once(spark, sample, step, needed):
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", physical_plan(step(spark, sample)))
+    assert sorted(t for t in scanned if t in (LOANS, COPIES, HOLDS, BILLS)) == sorted(needed)
+
+
+def test_only_the_history_of_flagged_accounts_is_shuffled(spark, sample):
+    tables = open_snapshot(spark, sample)
+    flagged = eligibility.flagged_accounts(tables, DEFAULT_CAMPAIGN).selectExpr("id AS patron_id")
+    history = eligibility.flagged_history(tables, DEFAULT_CAMPAIGN)
+    assert not history.isEmpty() and history.join(flagged, "patron_id", "left_anti").isEmpty()
+
+
+def test_counting_changes_compares_no_loan_but_those_of_the_targets_and_the_heir(spark, sample):
+    loans, heir = open_snapshot(spark, sample)[LOANS], 10**9
+    changes = rewrite(loans, LOANS, IdSet(spark.range(2, 500)), heir)
+    compared = changes.result().where(may_be_updated(LOANS, heir)).count()
+    assert 0 < compared == changes.updated_rows().count() < loans.count() / 2
+
+
 def test_the_guards_take_two_shuffles(spark, sample):
     assert len(shuffles(screening.dry_run(spark, sample))) == 2
 

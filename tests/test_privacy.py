@@ -5,11 +5,39 @@ from datetime import date
 
 import pytest
 
-from fallow.jobs.privacy import age_loans, expire_event_output, personal_data_mentions
-from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, ITEMS, LINKED, LOANS, NOTICES
+from fallow import open_snapshot
+from fallow.jobs.erasure import purge_from_buckets
+from fallow.jobs.privacy import (
+    age_loans,
+    age_loans_by_site,
+    expire_event_output,
+    expire_old_notices,
+    personal_data_mentions,
+)
+from fallow.sources.schemas import (
+    ACCOUNTS,
+    ADDRESSES,
+    ALL_TABLES,
+    BUCKETS,
+    ITEMS,
+    LINKED,
+    LOAN_SITES,
+    LOANS,
+    MESSAGES,
+    NOTICE_TIMES,
+    NOTICES,
+    UNITS,
+)
 from tests.support import one_by_one
 from tests.support.messy import PREFIX
-from tests.support.tables import read_snapshot, records, tuples, utc, write_snapshot
+from tests.support.tables import (
+    assert_same_rows,
+    read_snapshot,
+    records,
+    tuples,
+    utc,
+    write_snapshot,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -64,28 +92,86 @@ def test_small_groups_of_borrowers_lose_one_trait_after_another(spark, tmp_path)
     }
 
 
+def test_a_borrower_counts_once_when_loans_of_several_sites_are_merged(spark, tmp_path):
+    # Borrower and lending library of each loan.
+    loans = dict(enumerate([(10, 1), (11, 1), (10, 2), (10, 3), (10, None)]))
+    tables = {
+        **listing(10, 11),
+        ACCOUNTS: [{"id": user, "profile": 10, "home_ou": 9} for user in (10, 11)],
+        LOANS: [{"id": number, "usr": user} for number, (user, _) in loans.items()],
+        LOAN_SITES: [{"circ": n, "circ_lib": site} for n, (_, site) in loans.items() if site],
+    }
+    source = write_snapshot(tmp_path, tables, [*ALL_TABLES, LOAN_SITES])
+    counted = age_loans_by_site(spark, source, min_borrowers=2)
+    assert tuples(counted.select("library_id", "borrowers", "loans")) == {(1, 2, 2), (None, 1, 3)}
+
+
 def test_notice_texts_follow_the_policy(spark, tmp_path, either_strategy):
     cases = [
         (7, None, None, "no_text"),
-        (7, "due", None, "subject_erased"),
+        (7, "due", None, "subject_listed"),
         (1, "due", None, "no_subject"),
         (None, "due", None, "no_subject"),
-        (8, "oldest", None, "expired"),
         (8, "Ask <a.b@example.org>, or C@example.org.", "Ask <[email]>, or [email].", "masked"),
-        (8, "Zoë\n", "Zoë\n", "kept"),
         (8, None, None, "no_text"),
+        *[(8, "Zoë\n", "Zoë\n", "kept")] * 50,
     ]
     notices = [
         {"id": number, "source_table": NOTICES, "context_user": user, "message": text}
         for number, (user, text, _, _) in enumerate(cases)
     ]
     source = write_snapshot(tmp_path, {**listing(7), LINKED: notices})
-    assert tuples(expire_event_output(spark, source, keep_latest=2)) == {
+    assert tuples(expire_event_output(spark, source)) == {
         (number, user, text, disposition)
         for number, (user, _, text, disposition) in enumerate(cases)
     }
 
 
+def test_removed_texts_are_absent_after_the_erasure(spark, sample, tmp_path):
+    expired, erased = str(tmp_path / "expired"), str(tmp_path / "erased")
+    judged = expire_event_output(spark, sample, output=expired)
+    texts = dict(tuples(judged.select("id", "message")))
+    purge_from_buckets(spark, [sample, expired], output=erased)
+
+    otherwise = one_by_one.after_purge(sample)[LINKED]
+    expected = [
+        {**row, "message": texts[row["id"]]} if row["source_table"] == NOTICES else row
+        for row in otherwise
+    ]
+    assert any(old["message"] and not new["message"] for old, new in zip(otherwise, expected))
+    assert_same_rows(records(open_snapshot(spark, erased)[LINKED]), expected)
+
+
+def test_notice_texts_expire_with_the_period_of_their_library(spark, tmp_path, either_strategy):
+    cases = [
+        (7, "2016-02-29 12:00:00", "expired"),
+        (7, "2016-02-29 12:00:00.000001", "kept"),
+        (8, "2019-02-28 12:00:00", "expired"),
+        (None, "2019-02-28 12:00:00.000001", "kept"),
+        (8, "2030-01-01", "kept"),
+        (8, None, "undated"),
+    ]
+    tables = {
+        UNITS: [{"id": 1, "shortname": "ROCKVL"}],
+        ACCOUNTS: [{"id": 7, "home_ou": 1}],
+        LINKED: [
+            {"id": number, "source_table": source, "context_user": user, "message": "due"}
+            for number, (user, _, _) in enumerate(cases)
+            for source in (NOTICES, MESSAGES)
+        ],
+        NOTICE_TIMES: [
+            {"notice": n, "sent_time": utc(sent)} for n, (_, sent, _) in enumerate(cases) if sent
+        ],
+    }
+    source, output = write_snapshot(tmp_path / "in", tables, list(tables)), str(tmp_path / "out")
+    assert tuples(expire_old_notices(spark, source, output=output)) == {
+        (number, user, "due" if disposition == "kept" else None, disposition)
+        for number, (user, _, disposition) in enumerate(cases)
+    }
+    texts = open_snapshot(spark, output)[LINKED].dropna(subset="message").groupBy("source_table")
+    assert tuples(texts.count()) == {(NOTICES, 3), (MESSAGES, 6)}
+
+
 def test_mentions_are_found_at_the_end_of_a_very_long_text(spark, tmp_path):
     ending = " ann@example.org.x a+ann@example.org (ANN@example.org...) ann@example.org"
     text = "x" * 500_000 + ending

@@ -78,9 +78,8 @@ def test_a_library_is_one_row_or_an_error(spark, sample):
 
 
 def one_library(spark, accounts, shortname):
-    eligible = spark.range(accounts).select(
-        F.col("id").alias("patron_id"), F.lit(5).alias("home_ou"), F.lit(shortname).alias("shortname")
-    )
+    eligible = spark.range(accounts).select("id", F.lit(5), F.lit(shortname))
+    eligible = eligible.toDF("patron_id", "home_ou", "shortname")
     return script_pages(with_pages(eligible, 50), DEFAULT_CAMPAIGN)
 
 
