@@ -15,7 +15,7 @@ from fallow.sources.run_folder import RunFolder
 from fallow.sources.schemas import ACCOUNTS, ADDRESSES, BUCKETS, EVENTS
 from fallow.sources.snapshot import Source, open_snapshot
 from fallow.streaming.runner import StreamJob, read_inbox
-from fallow.streaming.tables import AppendTable, KeyedTable
+from fallow.streaming.tables import BEFORE_FIRST_BATCH, KeyedTable, PartitionedState
 
 _EDIT = (
     "bucket_id bigint, user_id bigint, change_type string, event_id bigint, event_time timestamp"
@@ -59,13 +59,14 @@ def count_review_edits(
     """Count the removals and additions per campaign bucket and day, each event once.
 
     A repeat may come any time later, so the ids seen so far are kept in files, not in executor
-    state. A repeat has the date of its original, so only the batch's dates are searched.
+    state. A repeat has the date of its original, so a batch opens only the files of its own dates.
     """
     tables = open_snapshot(spark, source, BUCKETS)
     settings = {"inbox": inbox, "source": tables, "campaign": campaign}
     run = RunFolder.start(spark, output, "count_review_edits", **settings)
     day, day_schema = ["bucket_id", "review_date"], "bucket_id bigint, review_date date"
-    seen = AppendTable(run.stage("seen"), f"{day_schema}, event_id bigint, adds boolean")
+    seen_schema = f"{day_schema}, event_id bigint, adds boolean"
+    seen = PartitionedState(run.stage("seen"), seen_schema, F.unix_date("review_date"))
     table = KeyedTable(
         run.stage("daily"),
         f"{day_schema}, removals bigint, additions bigint, after_deadline boolean",
@@ -80,20 +81,14 @@ def count_review_edits(
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        arrived, dates = materialize_measured(
-            buckets.keep(batch, "bucket_id").distinct(),
-            first=F.min("review_date"),
-            last=F.max("review_date"),
+        arrived, found = materialize_measured(
+            buckets.keep(batch, "bucket_id"), dates=F.collect_set(seen.part)
         )
-        same_days = F.col("review_date").between(dates["first"], dates["last"])
-        earlier = seen.read(before=batch_id).where(same_days)
-        new = seen.append(batch_id, arrived.join(earlier, "event_id", "left_anti"))
-        so_far = table.read().join(new.select(day).distinct(), day, "left_semi")
+        events = seen.update(batch_id, found["dates"], lambda old: old.union(arrived).distinct())
         totals = (
-            new.selectExpr(*day, "bigint(NOT adds) AS removals", "bigint(adds) AS additions")
-            .unionByName(so_far.drop("after_deadline"))
-            .groupBy(day)
-            .agg(F.sum("removals").alias("removals"), F.sum("additions").alias("additions"))
+            events.groupBy(day)
+            .agg(F.expr("count_if(NOT adds) AS removals"), F.expr("count_if(adds) AS additions"))
+            .join(arrived.select(day).distinct(), day, "left_semi")
             .withColumn("after_deadline", F.col("review_date") >= campaign.review_deadline.date())
         )
         table.upsert(batch_id, totals)
@@ -107,35 +102,47 @@ def queue_purge_requests(
     output: str,
     source: Source,
     campaign: Campaign = DEFAULT_CAMPAIGN,
+    accounts_per_part: int = 1_000_000,
 ) -> StreamJob:
     """Use the buckets as a standing deletion queue once the review is over.
 
     Adding an account to a campaign bucket requests its erasure, and removing it withdraws the
     request. The queue says whether each account is 'ready', or which guard blocks it. A late
-    removal can fall between two additions, so the edits are logged, and each batch works out its
-    own accounts again from the log.
+    removal can fall between two additions, so each pair's last removal and the additions after it
+    are kept. They and the accounts' statuses lie in parts of about ``accounts_per_part`` accounts,
+    and a batch opens only the parts of its own accounts.
     """
     tables = open_snapshot(spark, source, ACCOUNTS, ADDRESSES, BUCKETS)
-    settings = {"inbox": inbox, "source": tables, "campaign": campaign}
+    n_parts = 1 + tables[ACCOUNTS].count() // accounts_per_part
+    settings = {"inbox": inbox, "source": tables, "campaign": campaign, "parts": n_parts}
     run = RunFolder.start(spark, output, "queue_purge_requests", **settings)
-    log = AppendTable(run.stage("edits"), _EDIT)
+    part = F.pmod(F.hash("user_id"), F.lit(n_parts))
+    standing = PartitionedState(run.stage("standing"), _EDIT, part)
+    statuses = PartitionedState(run.stage("statuses"), "user_id bigint, status string", part)
+    everyone = tables[ACCOUNTS].selectExpr("id AS user_id")
+    statuses.update(BEFORE_FIRST_BATCH, [], lambda _: guards.screen(everyone, tables))
     table = KeyedTable(
         run.stage("queue"), "user_id bigint, requested_at timestamp, status string", ["user_id"]
     )
-    everyone = tables[ACCOUNTS].selectExpr("id AS user_id")
-    statuses = run.store("statuses", lambda: guards.screen(everyone, tables))
     buckets = campaign_bucket_ids(tables, campaign)
     edits = review.valid_events(read_inbox(spark, inbox, EVENTS)).where(
         ~review.in_time(campaign) & ~F.col("user_id").isin(campaign.protected_accounts)
     )
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.append(batch_id, buckets.keep(batch, "bucket_id").distinct())
+        arrived, found = materialize_measured(
+            buckets.keep(batch, "bucket_id"), parts=F.collect_set(part)
+        )
+
+        def merge(old: DataFrame) -> DataFrame:
+            return review.standing_edits(old.union(arrived.select(old.columns)).distinct())
+
         touched = IdSet(arrived.select("user_id").distinct())
-        requests = review.standing_requests(touched.keep(log.read(), "user_id"))
+        additions = standing.update(batch_id, found["parts"], merge).where("change_type = 'add'")
+        requests = additions.groupBy("user_id").agg(F.min("event_time").alias("requested_at"))
         entries = (
             touched.frame.join(requests, "user_id", "left")
-            .join(touched.keep(statuses, "user_id"), "user_id", "left")
+            .join(touched.keep(statuses.read(found["parts"]), "user_id"), "user_id", "left")
             .fillna(guards.MISSING, ["status"])
             .replace(guards.PURGED, "ready", ["status"])
         )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,15 @@ from fallow.streaming.tables import AppendTable, KeyedTable
 FILES_SETTING = "spark.fallow.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+# State has a row per account, which is too much for the executors' heaps.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The files that arrive for a table, as a stream under the table's declared schema."""
@@ -51,10 +61,11 @@ class StreamJob:
             path = f"{self.run.path}/{name}"
             writers[name] = stream.writeStream.format("parquet").option("path", path)
         checkpoints = f"{self.run.path}/checkpoints"
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-            for name, writer in writers.items()
-        ]
+        with _unless_set(self.run.spark, OFF_HEAP_STATE):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
@@ -74,3 +85,16 @@ class StreamJob:
             return
         with short_lived_tables():
             self.store_batch(batch, batch_id)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query keeps those that it starts with."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,13 +7,14 @@ after a failure, a finished dataset is left as it is, and readers never see a ha
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fallow.session import literal_frame
+from fallow.sources.files import Location
 from fallow.sources.run_folder import RunFolder
 
 BEFORE_FIRST_BATCH = -1
@@ -34,13 +35,10 @@ class AppendTable:
         """Add the rows of a batch, and return the stored copy of them."""
         return self.folder.store(f"batch_{batch_id}", lambda: rows.select(self.columns))
 
-    def read(self, after: float = -math.inf, before: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those whose numbers lie strictly between the bounds."""
-        batches = _numbered(self.folder, "batch")
-        paths = [path for number, path in batches.items() if after < number < before]
-        if not paths:
-            return literal_frame(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, after: float = -math.inf) -> DataFrame:
+        """The rows of all batches, or of those after a given one."""
+        batches = _numbered(self.folder, "batch").items()
+        return _read(self.folder, self.schema, [path for number, path in batches if number > after])
 
 
 class KeyedTable:
@@ -48,6 +46,7 @@ class KeyedTable:
 
     A batch writes only its own changes, so its cost doesn't depend on the size of the table.
     Readers lay the changes over the last full copy, which is renewed every ``copy_every`` batches.
+    What lies before the previous copy is then removed, so a reader has that long to finish.
     """
 
     def __init__(self, folder: RunFolder, schema: str, key: Sequence[str], copy_every: int = 20):
@@ -70,6 +69,7 @@ class KeyedTable:
         self._changes.append(batch_id, rows.withColumns(stamps))
         if (batch_id + 1) % self.copy_every == 0:
             self.folder.store(f"copy_{batch_id}", self.read)
+            self.folder.retire(lambda name: _number(name) < batch_id - self.copy_every)
 
     def read(self) -> DataFrame:
         copied = max(_numbered(self.folder, "copy"), default=-math.inf)
@@ -86,10 +86,64 @@ class KeyedTable:
         return current.unionByName(unchanged)
 
 
+class PartitionedState:
+    """What a stream has to remember, in files that are split by an integer ``part`` of each row.
+
+    A batch reads the current version of the parts that it touches and writes their next one. Its
+    work thus depends on the size of those parts, not on how many batches came before. A part that
+    has rows must keep at least one.
+    """
+
+    def __init__(self, folder: RunFolder, schema: str, part: Column):
+        self.folder = folder
+        self.schema = schema
+        self.part = part
+        self._parts_in: dict[str, list[int]] = {}
+
+    def read(self, parts: Iterable[int], before: float = math.inf) -> DataFrame:
+        """Some parts as they are, or as they were before a given batch."""
+        versions = self._versions(before)
+        paths = [f"{versions[part][1]}/_part={part}" for part in parts if part in versions]
+        return _read(self.folder, self.schema, paths)
+
+    def update(
+        self, batch_id: int, parts: Sequence[int], merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace some parts by what ``merge`` makes of them, and return the stored result."""
+
+        def merged() -> DataFrame:
+            current = self.read(parts, before=batch_id)
+            rows = merge(current).select(*current.columns, self.part.alias("_part"))
+            return rows.hint("rebalance", "_part")
+
+        stored = self.folder.store(f"batch_{batch_id}", merged, ("_part",))
+        needed = {number for number, _ in self._versions(batch_id).values()}
+        self.folder.retire(lambda name: _number(name) not in {batch_id, *needed})
+        return stored.drop("_part")
+
+    def _versions(self, before: float) -> dict[int, tuple[int, str]]:
+        """For each part, the number and path of the last batch that wrote it."""
+        batches = sorted(_numbered(self.folder, "batch").items())
+        self._parts_in = {path: self._parts_in.get(path) or self._list(path) for _, path in batches}
+        earlier = (batch for batch in batches if batch[0] < before)
+        return {part: batch for batch in earlier for part in self._parts_in[batch[1]]}
+
+    def _list(self, path: str) -> list[int]:
+        names = Location(self.folder.spark, path).names()
+        return [int(name.removeprefix("_part=")) for name in names if name.startswith("_part=")]
+
+
+def _read(folder: RunFolder, schema: str, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return literal_frame(folder.spark, [], schema)
+    return folder.spark.read.schema(schema).parquet(*paths)
+
+
+def _number(dataset: str) -> int:
+    return int(dataset.partition("_")[2])
+
+
 def _numbered(folder: RunFolder, kind: str) -> dict[int, str]:
     """The paths of the finished datasets called ``<kind>_<number>``, by number."""
-    return {
-        int(name.removeprefix(f"{kind}_")): path
-        for name, path in folder.finished().items()
-        if name.startswith(f"{kind}_")
-    }
+    finished = folder.finished().items()
+    return {_number(name): path for name, path in finished if name.startswith(f"{kind}_")}

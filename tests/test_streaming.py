@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from fallow.jobs.sql import with_terms
@@ -217,3 +219,52 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_full_copies(spark, outpu
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
     assert not any("batch_0" in file for file in table.read().inputFiles())
+    kept = {"copy_2", "copy_5", *(f"batch_{number}" for number in range(2, 8))}
+    assert {path.name for path in Path(output).iterdir()} == {"_run", *kept}
+
+
+def test_a_restarted_table_removes_nothing_that_it_did_not_write(spark, output):
+    for batch_id in range(3):
+        table = KeyedTable(RunFolder.start(spark, output, "table"), "id long", ["id"], copy_every=1)
+        table.upsert(batch_id, spark.range(batch_id + 1))
+    assert len(table.folder.finished()) == 6
+
+
+def test_the_state_of_a_stream_is_off_the_heap(spark, tmp_path, output):
+    for table in (LOANS, HOLDS):
+        write_table(f"{tmp_path}/inbox/{table}/0.parquet", table, [{"id": 1, "usr": 7}])
+    activity.track_last_activity(spark, f"{tmp_path}/inbox", output).catch_up()
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoints/main/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("build", [review.count_review_edits, review.queue_purge_requests])
+def test_a_late_batch_reads_no_more_files_than_an_early_one(spark, tmp_path, monkeypatch, build):
+    source = write_snapshot(tmp_path / "in", {BUCKETS: [{"id": 1, "name": PREFIX}]})
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    for number in range(5):
+        edit = {"bucket": 1, "target_user": 7, "change_type": "add"}
+        # One edit is of the batch's own day, and the other is late.
+        edits = [
+            {"event_id": 10 * number + day, "event_time": utc(f"2024-02-0{day}"), **edit}
+            for day in (1, number + 2)
+        ]
+        write_table(f"{inbox}/{EVENTS}/{number}.parquet", EVENTS, edits)
+    with settings(spark, {FILES_SETTING: "1"}):
+        job = build(spark, inbox, output, source)
+
+    opened, read = [], DataFrameReader.parquet
+
+    def note_files(reader, *paths):
+        frame = read(reader, *paths)
+        opened[-1].update(file for file in frame.inputFiles() if output in file)
+        return frame
+
+    def store(batch, batch_id):
+        opened.append(set())
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", note_files)
+            job.store_batch(batch, batch_id)
+
+    replace(job, store_batch=store).catch_up()
+    assert len(opened) == 5 and 0 < len(opened[4]) <= len(opened[1])
