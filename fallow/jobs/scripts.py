@@ -50,8 +50,8 @@ def bucket_script_pages(
 ) -> DataFrame:
     """Give each library's staging script in pages of ``page_size`` accounts, by ascending id.
 
-    There is one row per ``library_id`` and ``page``, and page 1 has the bucket statement. No task
-    holds a whole library, however large it is.
+    There is one row per ``library_id`` and ``page``, and page 1 has the bucket statement. The pages
+    of one library are built by many tasks.
     """
     tables = open_snapshot(spark, source, *SELECTION_TABLES)
     eligible = materialize(eligible_accounts(tables, campaign))

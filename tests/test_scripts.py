@@ -18,7 +18,7 @@ from fallow.jobs.scripts import (
 )
 from fallow.operators.scripts import script_pages, with_pages
 from fallow.plans.scripts import read_script_csv, replay_script, write_script_csv
-from fallow.session import literal_frame
+from fallow.session import literal_frame, materialize
 from fallow.settings import DEFAULT_CAMPAIGN, CampaignError
 from fallow.sources.run_folder import RunFolder
 from tests.support import one_by_one
@@ -79,7 +79,7 @@ def test_a_library_is_one_row_or_an_error(spark, sample):
 
 def one_library(spark, accounts, shortname):
     eligible = spark.range(accounts).select("id", F.lit(5), F.lit(shortname))
-    eligible = eligible.toDF("patron_id", "home_ou", "shortname")
+    eligible = materialize(eligible.toDF("patron_id", "home_ou", "shortname"))
     return script_pages(with_pages(eligible, 50), DEFAULT_CAMPAIGN)
 
 
