@@ -13,7 +13,9 @@ the table lists the missing ones. A missing arc for ``right`` is inherited by ev
 later built on ``right`` as its left part. Tokens are put in columns such that those are adjacent,
 which makes each gadget one range of columns.
 
-A word has exactly one accepted spelling. Encoding finds it without applying any merge.
+A word has exactly one accepted spelling, which encoding finds without applying any merge. It takes
+the longest token that has an arc, and backs out of dead ends. Every prefix has one accepted
+spelling too, so no place is reached twice and the time is linear in the length of the word.
 """
 
 from __future__ import annotations
@@ -23,54 +25,105 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 
-@dataclass(frozen=True)
+# Stands for no token, and so also for the state at the start, which lacks no arc.
+_NONE = -1
+
+
+@dataclass
 class Automaton:
     """The tables. Tokens are named by their ids, and a word is a sequence of single symbols.
 
     Attributes:
+        width: More than any id or column. A pair is stored as ``first * width + second``.
         columns: Each token's column.
-        gaps: For the state after each token, the sorted starts and ends of the ranges of columns
-            that have no arc.
-        trie: Nested dictionaries over symbols, in which the key None holds the token spelled.
+        gaps: The sorted pairs of state and column at which ranges without arcs start and end.
         lengths: Each token's number of symbols.
+        shorter: For each token, the longest other one that it starts with.
+        edges: The pairs of node and symbol in the trie of the tokens. Edge ``n`` leads to node
+            ``n``, and node 0 is the root.
+        spelled: The token at each node.
     """
 
-    columns: dict[int, int]
-    gaps: dict[int, tuple[int, ...]]
-    trie: dict
-    lengths: dict[int, int]
-
-    def has_arc(self, state: int, token: int) -> bool:
-        return not bisect_right(self.gaps[state], self.columns[token]) & 1
+    width: int
+    columns: np.ndarray
+    gaps: np.ndarray
+    lengths: np.ndarray
+    shorter: np.ndarray
+    edges: np.ndarray
+    spelled: np.ndarray
+
+    def __post_init__(self):
+        self._edge_index = pd.Index(self.edges)
+        # Single items are much quicker to read from these than from arrays.
+        self._nodes = {edge: node for node, edge in enumerate(self.edges.tolist())}
+        self._spelled = memoryview(self.spelled)
+        self._views = tuple(map(memoryview, (self.gaps, self.columns, self.lengths, self.shorter)))
 
     def encode(self, word: Sequence[int]) -> list[int]:
-        """Follow arcs that spell the word, longest first, and back out of dead ends.
-
-        Every prefix has one accepted spelling, so no place is reached twice and the time is linear
-        in the length of the word.
-        """
-        path, untried, place = [], [], 0
+        """The tokens of one word."""
+        gaps, columns, lengths, shorter = self._views
+        path, place, token = [_NONE], 0, self._longest(word, 0)
         while place < len(word):
-            untried.append(self._arcs(path[-1] if path else None, word, place))
-            while not untried[-1]:
-                untried.pop()
-                place -= self.lengths[path.pop()]
-            path.append(untried[-1].pop())
-            place += self.lengths[path[-1]]
-        return path
-
-    def _arcs(self, state: int | None, word: Sequence[int], place: int) -> list[int]:
-        """The arcs out of a state whose tokens stand at ``place``, shortest first."""
-        found, node = [], self.trie
-        for at in range(place, len(word)):
-            node = node.get(word[at])
-            if node is None:
-                break
-            token = node.get(None)
-            if token is not None and (state is None or self.has_arc(state, token)):
-                found.append(token)
-        return found
+            if token == _NONE:
+                place -= lengths[path[-1]]
+                token = shorter[path.pop()]
+            elif bisect_right(gaps, path[-1] * self.width + columns[token]) % 2:
+                token = shorter[token]
+            else:
+                path.append(token)
+                place += lengths[token]
+                token = self._longest(word, place)
+        return path[1:]
+
+    def encode_many(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for many short words that lie end to end, with one step of all at a time.
+
+        Returns their tokens end to end, and the bounds between them.
+        """
+        ending_at = np.full(len(symbols) + 1, _NONE)
+        start, end = bounds[:-1], bounds[1:]
+        place, token = start.copy(), self._longest_of_many(symbols, start, end)
+        while (walking := place < end).any():
+            start, end, place, token = start[walking], end[walking], place[walking], token[walking]
+            state = np.where(place > start, ending_at[place], _NONE)
+            arcs = state * self.width + self.columns[token]
+            has_arc = np.searchsorted(self.gaps, arcs, side="right") % 2 == 0
+            back, forth = np.flatnonzero(token == _NONE), np.flatnonzero(has_arc & (token != _NONE))
+
+            ending_at[place[back]], token[back] = _NONE, state[back]
+            place[back] -= self.lengths[token[back]]
+            place[forth] += self.lengths[token[forth]]
+            ending_at[place[forth]] = token[forth]
+            token = self.shorter[token]
+            token[forth] = self._longest_of_many(symbols, place[forth], end[forth])
+        is_end = ending_at != _NONE
+        return ending_at[is_end], np.cumsum(is_end)[bounds]
+
+    def _longest(self, word: Sequence[int], place: int) -> int:
+        spelled, nodes = self._spelled, self._nodes
+        longest, node = _NONE, 0
+        while place < len(word) and (node := nodes.get(node * self.width + word[place])):
+            if spelled[node] != _NONE:
+                longest = spelled[node]
+            place += 1
+        return longest
+
+    def _longest_of_many(
+        self, symbols: np.ndarray, place: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        longest = np.full(len(place), _NONE)
+        words = np.flatnonzero(place < end)
+        place, node = place[words], np.zeros(len(words), np.int64)
+        while len(words):
+            node = self._edge_index.get_indexer(node * self.width + symbols[place])
+            found = np.flatnonzero((node > 0) & (self.spelled[node] != _NONE))
+            longest[words[found]] = self.spelled[node[found]]
+            onward = np.flatnonzero((node > 0) & (place + 1 < end[words]))
+            words, place, node = words[onward], place[onward] + 1, node[onward]
+        return longest
 
 
 def compile_merges(symbols: Iterable[int], merges: Iterable[tuple[int, int, int]]) -> Automaton:
@@ -83,22 +136,37 @@ def compile_merges(symbols: Iterable[int], merges: Iterable[tuple[int, int, int]
         spellings[merged] = spellings[left] + spellings[right]
 
     columns, ends = _lay_out(symbols, merges)
-    lengths = {token: len(spelling) for token, spelling in spellings.items()}
-    automaton = Automaton(columns, dict.fromkeys(symbols, ()), {}, lengths)
-    gaps = automaton.gaps
+    gaps = dict.fromkeys(symbols, ())
     for left, right, merged in merges:
         # A merge whose parts never meet, because earlier merges take them, adds nothing.
-        if left in gaps and right in gaps and automaton.has_arc(left, right):
+        if left in gaps and right in gaps and not bisect_right(gaps[left], columns[right]) % 2:
             gaps[merged] = gaps[right]
             gaps[left] = _with_range(gaps[left], columns[right], ends[right])
         ends[left] = columns[merged]
-
-    for token in gaps:
-        node = automaton.trie
-        for symbol in spellings[token]:
-            node = node.setdefault(symbol, {})
-        node[None] = token
-    return automaton
+    return _tabulate({token: spellings[token] for token in gaps}, columns, gaps)
+
+
+def _tabulate(spellings: dict, columns: dict, gaps: dict) -> Automaton:
+    width = max(columns) + 2
+    column_of, lengths, shorter = np.full((3, width), _NONE)
+    nodes, spelled = {_NONE: 0}, {}
+    for token, spelling in sorted(spellings.items(), key=lambda item: len(item[1])):
+        column_of[token], lengths[token], node = columns[token], len(spelling), 0
+        for symbol in spelling:
+            if node in spelled:
+                shorter[token] = spelled[node]
+            node = nodes.setdefault(node * width + symbol, len(nodes))
+        spelled[node] = token
+    pairs = [np.add(edges, state * width) for state, edges in sorted(gaps.items()) if edges]
+    return Automaton(
+        width,
+        column_of,
+        np.concatenate([np.zeros(0, np.int64), *pairs]),
+        lengths,
+        shorter,
+        np.array(list(nodes)),
+        np.array([spelled.get(node, _NONE) for node in nodes.values()]),
+    )
 
 
 def _lay_out(symbols: list[int], merges: list[tuple[int, int, int]]) -> tuple[dict, dict]:

@@ -1,12 +1,9 @@
 """Encoding texts as BPE token ids and decoding them, with a tokenization automaton.
 
 The merges of a ``tokenizers`` JSON file are compiled once (:mod:`fallow.llm.automaton`) and the
-tables, whose size depends on the vocabulary alone, are broadcast. A task cuts its texts into
-chunks at spaces, walks the automaton once per distinct word, and gathers the ids with Arrow.
-Decoding emits the label of each arc. Nothing is shuffled.
-
-The file's own normalizer and pre-tokenizer split the words, because they fix the Unicode tables
-that the vocabulary was made with. Its BPE model is not used.
+tables, whose size depends on the vocabulary alone, are broadcast. A task cuts a slice of its texts
+into chunks (:mod:`fallow.llm.word_splitting`), walks the automaton once per distinct chunk, and
+gathers the ids with Arrow. Decoding emits the label of each arc. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ import json
 import re
 import struct
 from collections.abc import Iterator
+from dataclasses import asdict
 from functools import lru_cache
 
 import numpy as np
@@ -22,19 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fallow.llm import batches
 from fallow.llm.automaton import Automaton, compile_merges
 from fallow.llm.vocabularies import read_tokenizer
+from fallow.llm.word_splitting import BYTE_OF_SYMBOL, WordSplitter
 
-_REMEMBERED = 2**18
+_SLICE_BYTES = 4 * batches.SLICE_BYTES
+_REMEMBERED = 2**17
 _LONGEST_REMEMBERED = 64
 _ID_BYTES = 4
 
-# The first UTF-8 bytes of the white space beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-
 
 class BpeCodec:
     """Column functions for one tokenizer file.
@@ -47,14 +43,15 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._tables = spark.sparkContext.broadcast(_compile(json.loads(read_tokenizer(spark, path))))
+        definition = json.loads(read_tokenizer(spark, path))
+        self._tables = spark.sparkContext.broadcast(_compile(definition))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text, as an array."""
         tables = self._tables
 
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Encoder(tables.value), batches.slices(texts))
+            yield from map(_Encoder(tables.value), batches.slices(texts, _SLICE_BYTES))
 
         return F.arrow_udf(encode, "array<int>")(text)
 
@@ -76,7 +73,7 @@ class BpeCodec:
 
         def round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode, decode = _Encoder(tables.value), _Decoder(tables.value)
-            for ids in map(encode, batches.slices(texts)):
+            for ids in map(encode, batches.slices(texts, _SLICE_BYTES)):
                 offsets = ids.offsets.to_numpy().astype(np.int64) * _ID_BYTES
                 packed = batches.from_raw_bytes(ids.values.to_numpy().astype("<u4"), offsets)
                 parts = [packed.cast(pa.binary()), decode(ids)]
@@ -93,32 +90,38 @@ class _Encoder:
         self._special = tables["special"]
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        splitter = Tokenizer.from_str(tables["splitter"])
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._chunk = _remembering(self._encode_chunk)
-        self._word = _remembering(self._encode_word)
+        self._splitter = WordSplitter(tables["splitting"])
+        self._remembered = lru_cache(_REMEMBERED)(self._encode_chunk)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks = batches.cut(texts, _before_a_space)
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False)
-        encoded = pa.array(map(self._chunk, distinct), pa.large_binary(), size=len(distinct))
-        data, offsets = batches.raw_bytes(encoded.take(chunks.codes))
+        chunks = self._splitter.chunks(texts)
+        is_plain, words = self._splitter.plain_words(chunks.distinct)
+        others = [
+            (self._encode_chunk if len(chunk) > _LONGEST_REMEMBERED else self._remembered)(chunk)
+            for chunk in chunks.distinct.filter(~is_plain).to_pylist()
+        ]
+        encoded = pa.concat_arrays([pa.array(others, pa.large_binary()), self._encode_words(words)])
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        data, offsets = batches.raw_bytes(encoded.take(places[chunks.codes]))
         bounds = (offsets[chunks.bounds] // _ID_BYTES).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = batches.raw_bytes(words)
+        symbols, lasts = np.take(self._inner, data), offsets[1:] - 1
+        symbols[lasts] = np.take(self._final, data[lasts])
+        ids, bounds = self._automaton.encode_many(symbols, offsets)
+        return batches.from_raw_bytes(ids.astype(np.int32), bounds * _ID_BYTES)
+
     def _encode_chunk(self, chunk: str) -> bytes:
-        encoded = []
+        ids = []
         for place, part in enumerate(self._special_pattern.split(chunk)):
             if place % 2:
-                encoded.append(struct.pack("i", self._special[part]))
-            else:
-                encoded += [self._word(word) for word, _ in self._split(self._normalize(part))]
-        return b"".join(encoded)
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [*map(self._inner.get, word[:-1]), self._final.get(word[-1:])]
-        ids = self._automaton.encode([symbol for symbol in symbols if symbol is not None])
+                ids.append(self._special[part])
+                continue
+            for word in self._splitter.words(part):
+                symbols = [*(self._inner[byte] for byte in word[:-1]), self._final[word[-1]]]
+                ids += self._automaton.encode(symbols)
         return struct.pack(f"{len(ids)}i", *ids)
 
 
@@ -134,30 +137,18 @@ class _Decoder:
         counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
         known_before = np.append(0, np.cumsum(labels.is_valid().to_numpy(zero_copy_only=False)))
         bounds = known_before[np.append(0, np.cumsum(counts))].astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, labels.drop_null()), self._separator)
+        paths = pa.ListArray.from_arrays(bounds, labels.drop_null())
+        joined = pc.binary_join(paths, self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def _before_a_space(byte: np.ndarray, next_byte: np.ndarray) -> np.ndarray:
-    """No word reaches across the start of a space that is followed by a visible character."""
-    visible = (next_byte > 0x20) & ~np.isin(next_byte, _WIDE_SPACE_LEADS)
-    return (next_byte == 0x20) & np.append(visible[1:], False)[: len(byte)]
-
-
-def _remembering(encode):
-    """Keep the results for a bounded number of short texts."""
-    cached = lru_cache(_REMEMBERED)(encode)
-    return lambda text: cached(text) if len(text) <= _LONGEST_REMEMBERED else encode(text)
-
-
 def _compile(definition: dict) -> dict:
     """Everything that a task needs, as plain values."""
     _check_supported(definition)
     model = definition["model"]
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-    bytes_of = _byte_alphabet()
-    inner = {symbol: ids[symbol] for symbol in bytes_of if symbol in ids}
-    final = {symbol: ids[symbol + suffix] for symbol in bytes_of if symbol + suffix in ids}
+    alphabet = sorted(BYTE_OF_SYMBOL, key=BYTE_OF_SYMBOL.get)
+    inner, final = ([ids[symbol + ending] for symbol in alphabet] for ending in ("", suffix))
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
 
@@ -166,15 +157,14 @@ def _compile(definition: dict) -> dict:
     special = {token["content"]: token["id"] for token in definition["added_tokens"]}
     labels = [None] * (1 + max([*ids.values(), *special.values()]))
     for token, token_id in {**ids, **special}.items():
-        is_spelled = as_bytes and all(symbol in bytes_of for symbol in token)
-        labels[token_id] = bytes(map(bytes_of.get, token)) if is_spelled else token.encode()
-    no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        is_spelled = as_bytes and all(symbol in BYTE_OF_SYMBOL for symbol in token)
+        labels[token_id] = bytes(map(BYTE_OF_SYMBOL.get, token)) if is_spelled else token.encode()
     return {
-        "automaton": vars(compile_merges(sorted({*inner.values(), *final.values()}), merges)),
+        "automaton": asdict(compile_merges(sorted({*inner, *final}), merges)),
         "inner_symbols": inner,
         "final_symbols": final,
         "special": special,
-        "splitter": json.dumps({**definition, "model": no_model, "added_tokens": []}),
+        "splitting": {step: definition[step] for step in ("normalizer", "pre_tokenizer")},
         "labels": labels,
         "separator": b"" if as_bytes else b" ",
     }
@@ -183,14 +173,15 @@ def _compile(definition: dict) -> dict:
 def _check_supported(definition: dict) -> None:
     model, splitting = definition["model"], definition["pre_tokenizer"] or {}
     steps = splitting.get("pretokenizers", [splitting])
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     faults = {
         "a model other than BPE": model.get("type") != "BPE",
         "words that are not byte-level": steps[-1].get("type") != "ByteLevel",
-        "add_prefix_space": any(step.get("add_prefix_space") for step in steps),
+        "missing bytes": not BYTE_OF_SYMBOL.keys() <= dict(model["vocab"]).keys(),
+        "words that reach across spaces or stops": not WordSplitter(definition).can_cut(),
         "its decoder": (definition["decoder"] or {}).get("type") not in (None, "ByteLevel"),
-        "added tokens that depend on their surroundings": any(
-            " " in token["content"]
+        "added tokens other than plain ones in brackets": any(
+            not re.fullmatch(r"[<\[][^\s.,!?;:]*", token["content"])
             or (token["normalized"] and definition["normalizer"])
             or any(token[option] for option in ("single_word", "lstrip", "rstrip"))
             for token in definition["added_tokens"]
@@ -199,12 +190,3 @@ def _check_supported(definition: dict) -> None:
     }
     if found := [fault for fault, is_present in faults.items() if is_present]:
         raise ValueError(f"this tokenizer is not supported because of {', '.join(found)}")
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies write a visible byte as itself, and the others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {
-        chr(0x100 + place): byte for place, byte in enumerate(others)
-    }
