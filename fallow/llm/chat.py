@@ -50,8 +50,8 @@ class ChatTemplate:
 
     def __post_init__(self):
         is_plain = len(set(self.opener) - {"\\"}) == len(self.opener) >= 2
-        if not (is_plain and self.start.startswith(self.opener) and self.end.startswith(self.opener)):
-            raise ValueError("both markers must begin with an opener of several different characters")
+        if not (is_plain and all(mark.startswith(self.opener) for mark in (self.start, self.end))):
+            raise ValueError("the markers must begin with an opener of several distinct characters")
 
     def escape(self, text: str) -> str:
         broken = f"{self.opener[0]}\\{self.opener[1:]}"
@@ -161,9 +161,8 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
                     loss_chars += len(trained)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
     return _map_rows(
-        ordered,
+        formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part")),
         digest,
         "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
         " formatted_chars bigint",

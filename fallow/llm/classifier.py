@@ -41,7 +41,7 @@ class Training:
         shard_examples: About how many of them one task learns from.
         bits: There are two to this power weights; at most 24.
         epochs: Passes over each shard.
-        alpha, beta: A weight's learning rate is ``alpha / (beta + sqrt(summed squared gradients))``.
+        alpha, beta: A weight learns at ``alpha / (beta + sqrt(summed squared gradients))``.
         l1, l2: Penalties. The first sets the weights of useless features to exactly zero.
         seed: Chooses the sample, the shards and the order of the examples.
     """
@@ -211,7 +211,8 @@ def _follow_the_leader(examples: list, training: Training) -> np.ndarray:
             weights, before = weights_of(features), squares[features]
             gradient = (_probability(weights @ values) - label) * values
             after = before + gradient**2
-            pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+            stiffening = (np.sqrt(after) - np.sqrt(before)) / training.alpha
+            pull[features] += gradient - stiffening * weights
             squares[features] = after
     return weights_of(slice(None))
 

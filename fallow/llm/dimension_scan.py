@@ -117,7 +117,8 @@ class Scan:
         step = max(1, _PAIRS_AT_ONCE // len(probing))
         exact_step = max(1, _VALUES_AT_ONCE // vectors.shape[1])
         for start in range(0, len(ids), step):
-            askers, rows = self._survivors(probing, [block[start : start + step] for block in blocks])
+            candidates = [block[start : start + step] for block in blocks]
+            askers, rows = self._survivors(probing, candidates)
             for at in range(0, len(rows), exact_step):
                 some, found = askers[at : at + exact_step], start + rows[at : at + exact_step]
                 self.leaders.offer(some, ids[found], (self._queries[some] * vectors[found]).sum(1))

@@ -130,7 +130,8 @@ class JaccardJoin:
             roots = tile["id"].take(lowest_connected(len(tile), ends, other_ends))
             return pa.table({"a": tile["id"], "b": roots, "links": links}).filter(links > 0)
 
-        found = materialize(self._tiles.applyInArrow(summarize, f"a {id_type}, b {id_type}, links long"))
+        schema = f"a {id_type}, b {id_type}, links bigint"
+        found = materialize(self._tiles.applyInArrow(summarize, schema))
         linked = (
             found.groupBy(F.col("a").alias("node"))
             .agg(F.sum("links").alias("links"))
@@ -148,7 +149,7 @@ class JaccardJoin:
         )
 
     def links(self) -> DataFrame:
-        """Each link between two representatives once: ``doc_id``, a higher ``other_id``, ``jaccard``.
+        """The links between representatives: ``doc_id``, a higher ``other_id``, and ``jaccard``.
 
         Copies are not expanded; :meth:`classes` says whom they are represented by.
         """
@@ -265,13 +266,12 @@ def _deal_into_tiles(texts: DataFrame, candidates: DataFrame, similarity: Simila
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray, ...]:
-    """The tile in the order of its ids, and the two rows and the similarity of each of its links."""
+    """The tile in the order of its ids, and the two rows and the similarity of each link."""
     tile = tile.sort_by("id").combine_chunks()
-    left, right = (
-        np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")
-    )
+    blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     wanted = _counted_here(tile, left, right)
-    if tile["low"][0] == tile["high"][0]:
+    if low == high:
         wanted = np.triu(wanted, 1)
     rows, others = np.nonzero(wanted)
     ends, other_ends = left[rows], right[others]

@@ -14,13 +14,13 @@ functions only and shuffles nothing but one count per licence word and task.
 from __future__ import annotations
 
 import math
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallow.functions.personal import fold_ascii
 from fallow.llm.frames import let, text_or_empty
 from fallow.llm.license_templates import LICENSE_WORD, TEMPLATES, Template
 
@@ -90,8 +90,7 @@ def word_rarity(
 
 
 def _words(text_col: str) -> Column:
-    lowered = F.translate(text_or_empty(text_col), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0)
+    return F.regexp_extract_all(fold_ascii(text_or_empty(text_col)), F.lit(LICENSE_WORD), 0)
 
 
 def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> tuple[dict, dict]:

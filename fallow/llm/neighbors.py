@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ _ROWS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_LIST = 16
 _K_MEANS_PASSES = 8
 
+_FOUND = "query_id bigint, vec_id bigint, score double"
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -78,28 +81,19 @@ class VectorIndex:
     ):
         self._settings, self._columns = settings, (id_col, vector_col)
         usable = materialize(_usable(vectors, id_col, vector_col))
-        dimensions, n_rows, largest_norm = usable.groupBy(F.size("vector").alias("length")).agg(
-            F.count("*").alias("rows"), F.max("norm")
-        ).orderBy(F.desc("rows"), "length").first() or (1, 0, 1.0)
+        lengths = usable.groupBy(F.size("vector").alias("length"))
+        lengths = lengths.agg(F.count("*").alias("rows"), F.max("norm"))
+        dimensions, n_rows, norm = lengths.orderBy(F.desc("rows"), "length").first() or (1, 0, 1.0)
         usable = usable.where(F.size("vector") == dimensions).select("id", "vector")
-        self.space = space = Space.random(dimensions, largest_norm, settings.block_width, settings.seed)
+        self.space = Space.random(dimensions, norm, settings.block_width, settings.seed)
 
-        sample = _sample(usable, n_rows, max(1, settings.sample_values // dimensions), settings.seed)
-        n_lists = max(1, min(round(2 * math.sqrt(n_rows)), len(sample) // _SAMPLE_ROWS_PER_LIST))
-        centroids = _k_means(space.place_vectors(_matrix(sample["vector"], dimensions)), n_lists)
-        self._centroids = shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-        self._block_names = names = [f"block_{number}" for number in range(len(space.block_ends))]
+        sample = _sample(usable, n_rows, -(-settings.sample_values // dimensions), settings.seed)
+        points = self.space.place_vectors(_matrix(sample["vector"], dimensions))
+        n_lists = max(1, min(round(2 * math.sqrt(n_rows)), len(points) // _SAMPLE_ROWS_PER_LIST))
+        centroids = _k_means(points, n_lists)
+        self._centroids = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-        def place(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _small_batches(source):
-                placed = space.place_vectors(_matrix(batch["vector"], space.dimensions))
-                lists = _distances(placed, shared.value).argmin(axis=1)
-                columns = [*batch.columns, lists, *map(_lists, space.blocks(placed))]
-                yield pa.record_batch(columns, ["id", "vector", "list", *names])
-
-        blocks = ", ".join(f"{name} array<float>" for name in names)
-        schema = f"id bigint, vector array<double>, list bigint, {blocks}"
-        self.rows = materialize(usable.mapInArrow(place, schema))
+        self.rows = materialize(_placed(usable, self.space, self._centroids))
         counts = self.rows.groupBy("list").count().toArrow()
         self._sizes = np.zeros(len(centroids), np.int64)
         self._sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
@@ -117,7 +111,7 @@ class VectorIndex:
         queries, n_queries = self._prepare(queries)
         if n_probes is None:
             n_probes = self._probes_needed(self._sample_of(queries, n_queries), k)
-        settings, space, names = self._settings, self.space, self._block_names
+        settings, space = self._settings, self.space
         first_shards, n_shards = self._shards()
         routed = materialize(self._route(queries, k, n_probes, first_shards, n_shards))
 
@@ -133,21 +127,11 @@ class VectorIndex:
 
         def scan_shard(asked: pa.Table, held: pa.Table) -> pa.Table:
             # One more than wanted is kept, since it may be the query's own row.
-            scan = Scan(space, _matrix(asked["vector"], space.dimensions), k + 1, settings.deviations)
-            held, probes = held.sort_by([("list", "ascending"), ("id", "ascending")]), asked["lists"]
-            askers, probed = pc.list_parent_indices(probes).to_numpy(), pc.list_flatten(probes).to_numpy()
-            lists, starts, sizes = np.unique(held["list"].to_numpy(), True, return_counts=True)
-            for number, start, size in zip(lists, starts, sizes):
-                rows, probing = held.slice(start, size), askers[probed == number]
-                if len(probing):
-                    matrices = [_matrix(rows[name]) for name in ("vector", *names)]
-                    scan.visit(probing, rows["id"].to_numpy(), matrices[0], matrices[1:])
-            owners, ids, scores = scan.leaders.found()
-            return pa.table({"query_id": asked["id"].take(owners), "vec_id": ids, "score": scores})
+            return _scan(asked, held, space, k + 1, settings.deviations)
 
         tasks, cell = shuffle_partitions(queries.sparkSession), ("shard", "block")
         asked = asked.select(*cell, "id", "vector", "lists").repartition(tasks, *cell)
-        held = held.select(*cell, "id", "vector", "list", *names).repartition(tasks, *cell)
+        held = held.select(*cell, *self.rows.columns).repartition(tasks, *cell)
         both = asked.groupBy(*cell).cogroup(held.groupBy(*cell))
         return _ranked(both.applyInArrow(scan_shard, _FOUND), k)
 
@@ -167,7 +151,8 @@ class VectorIndex:
         return stored, seen["rows"]
 
     def _sample_of(self, queries: DataFrame, n_queries: int, salt: int = 0) -> pa.Table:
-        return _sample(queries, n_queries, self._settings.sample_queries, self._settings.seed + 1 + salt)
+        settings = self._settings
+        return _sample(queries, n_queries, settings.sample_queries, settings.seed + 1 + salt)
 
     def _brute_force(self, sample: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a bounded number of queries, among all rows."""
@@ -191,7 +176,7 @@ class VectorIndex:
         if not len(homes):
             return 1
         placed = self.space.place_queries(_matrix(sample["vector"]))
-        turns = _distances(placed, self._centroids.value).argsort(axis=1, stable=True).argsort(axis=1)
+        turns = _distances(placed, self._centroids.value).argsort(stable=True).argsort()
         askers = pc.index_in(homes["query_id"], sample["id"].combine_chunks()).to_numpy()
         needed = turns[askers, homes["list"].to_numpy()]
         return 1 + int(np.quantile(needed, self._settings.target_recall, method="higher"))
@@ -232,7 +217,39 @@ class VectorIndex:
         return queries.mapInArrow(route, schema)
 
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
+def _block_names(space: Space) -> list[str]:
+    return [f"block_{number}" for number in range(len(space.block_ends))]
+
+
+def _placed(rows: DataFrame, space: Space, centroids: Broadcast) -> DataFrame:
+    """Add each vector's ``list`` and its rotated column blocks."""
+    names = _block_names(space)
+
+    def place(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(source):
+            placed = space.place_vectors(_matrix(batch["vector"]))
+            lists = _distances(placed, centroids.value).argmin(axis=1)
+            columns = [*batch.columns, lists, *map(_lists, space.blocks(placed))]
+            yield pa.record_batch(columns, ["id", "vector", "list", *names])
+
+    blocks = ", ".join(f"{name} array<float>" for name in names)
+    return rows.mapInArrow(place, f"id bigint, vector array<double>, list bigint, {blocks}")
+
+
+def _scan(asked: pa.Table, held: pa.Table, space: Space, k: int, deviations: float) -> pa.Table:
+    """The ``k`` best of a shard's rows for each of a block of queries."""
+    scan = Scan(space, _matrix(asked["vector"], space.dimensions), k, deviations)
+    askers = pc.list_parent_indices(asked["lists"]).to_numpy()
+    probed = pc.list_flatten(asked["lists"]).to_numpy()
+    held = held.sort_by([("list", "ascending"), ("id", "ascending")])
+    lists = np.unique(held["list"].to_numpy(), return_index=True, return_counts=True)
+    for number, start, size in zip(*lists):
+        rows, probing = held.slice(start, size), askers[probed == number]
+        if len(probing):
+            blocks = [_matrix(rows[name]) for name in _block_names(space)]
+            scan.visit(probing, rows["id"].to_numpy(), _matrix(rows["vector"]), blocks)
+    owners, ids, scores = scan.leaders.found()
+    return pa.table({"query_id": asked["id"].take(owners), "vec_id": ids, "score": scores})
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -258,8 +275,8 @@ def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    others = found.where("query_id <> vec_id")
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    others = found.where("query_id <> vec_id").withColumn("rank", rank)
+    return others.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _k_means(points: np.ndarray, n_lists: int) -> np.ndarray:

@@ -271,7 +271,7 @@ def _score_patterns(edges: DataFrame, instances: DataFrame, bootstrap: Bootstrap
         .groupBy("pattern", "specificity", "kind")
         .agg(F.sum("confidence").alias("votes"), F.count("*").alias("support"))
         .groupBy("pattern", "specificity")
-        .agg(F.max(F.struct("votes", "kind", "support")).alias("best"), F.sum("votes").alias("votes"))
+        .agg(F.expr("max(struct(votes, kind, support)) AS best"), F.sum("votes").alias("votes"))
         .selectExpr(
             "pattern",
             "best.kind",

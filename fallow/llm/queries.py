@@ -157,7 +157,9 @@ def neighbor_report(spark: SparkSession, folder: str) -> DataFrame:
     return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBORS)
 
 
-def token_count_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def token_count_report(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether it overflows the context."""
     docs = read_table(spark, folder, "documents")
     counts = count_tokens(docs, tokenizer_path(PIECE_FILE, tokenizers))

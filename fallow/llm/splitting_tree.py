@@ -52,7 +52,8 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, seed: Column) -
 
     def noisy(log_weight: Column, outcome: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(seed, outcome), 12) + 0.5) / 2**52
-        return F.struct((log_weight - F.log(-F.log(uniform))).alias("key"), outcome.alias("outcome"))
+        key = log_weight - F.log(-F.log(uniform))
+        return F.struct(key.alias("key"), outcome.alias("outcome"))
 
     def consider(state: Column, outcome: Column) -> Column:
         gained = (marked - outcome + 1) / outcome
@@ -95,7 +96,8 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
         shares = F.filter(F.transform("shares", cut), lambda share: share["blocks"] > 0)
         return F.struct(first_shard.alias("shard"), size.alias("n_shards"), shares.alias("shares"))
 
-    full = urn(total, F.expr("total * (n_shards DIV 2) DIV n_shards"), F.array().cast("array<long>"))
+    wanted = F.expr("total * (n_shards DIV 2) DIV n_shards")
+    full = urn(total, wanted, F.array().cast("array<bigint>"))
     left = child(shard, half, lambda first, _, taken: (first, taken))
     right = child(
         shard + half, n_shards - half, lambda first, blocks, taken: (first + taken, blocks - taken)

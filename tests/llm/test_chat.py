@@ -55,7 +55,9 @@ def test_a_shuffled_and_repeated_log_folds_into_the_final_messages(spark):
             "conv_id": "chat",
             "part": 0,
             "n_turns": 2,
-            "formatted": "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nhaha<|im_end|>\n",
+            "formatted": (
+                "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nhaha<|im_end|>\n"
+            ),
             "loss_spans": [{"start": 55, "end": 59}],
         }
     ]

@@ -24,7 +24,8 @@ def test_held_out_labels_are_predicted(spark, sample):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     labels = records(read_table(spark, sample, "labels").where(is_held_out()))
     for quality in (0, 1):
-        predicted = [report[row["doc_id"]]["predicted"] for row in labels if row["quality"] == quality]
+        numbers = (row["doc_id"] for row in labels if row["quality"] == quality)
+        predicted = [report[number]["predicted"] for number in numbers]
         assert predicted.count(quality) >= 0.9 * len(predicted) > 0
 
 

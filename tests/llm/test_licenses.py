@@ -23,7 +23,8 @@ def base_figures(text):
         if tuple(words[start : start + len(phrase.words)]) == phrase.words
     ]
     starts = [start for start, _ in found] or [None]
-    return len(words), len(found), starts[0], starts[-1], ",".join(sorted(set(dict(found).values())))
+    labels = ",".join(sorted({label for _, label in found}))
+    return len(words), len(found), starts[0], starts[-1], labels
 
 
 def test_every_place_of_every_phrase_is_found(spark, tmp_path):

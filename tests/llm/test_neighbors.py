@@ -71,7 +71,8 @@ def test_most_candidates_are_abandoned_and_hardly_any_wrongly():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     space = Space.random(64, 1.0, block_width=16, seed=0)
     scan = Scan(space, vectors[:300], k=10, deviations=3)
-    scan.visit(np.arange(300), np.arange(20_000), vectors, space.blocks(space.place_vectors(vectors)))
+    blocks = space.blocks(space.place_vectors(vectors))
+    scan.visit(np.arange(300), np.arange(20_000), vectors, blocks)
     best = np.argsort(-vectors[:300] @ vectors.T)[:, :10]
     assert scan.n_completed < 0.03 * scan.n_compared
     assert np.mean([np.isin(*pair) for pair in zip(best, scan.leaders.ids)]) > 0.99

@@ -16,9 +16,9 @@ from tests.support.tables import records, tuples
 pytestmark = pytest.mark.side_by_side
 
 
-def passes_luhn(digits):
+def is_card_number(digits):
     doubled = "".join(str(int(digit) * 2) for digit in digits[-2::-2])
-    return sum(map(int, doubled + digits[::-2])) % 10 == 0
+    return 16 <= len(digits) <= 19 and sum(map(int, doubled + digits[::-2])) % 10 == 0
 
 
 def plain_search(text):
@@ -28,7 +28,7 @@ def plain_search(text):
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda x: max(map(int, x.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda x: 16 <= len(digits(x)) <= 19 and passes_luhn(digits(x))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda x: is_card_number(digits(x))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda x: 8 <= len(digits(x)) <= 15),
     }
     return [
@@ -41,7 +41,7 @@ def plain_search(text):
 
 def test_seeds_equal_those_of_the_plain_patterns():
     chance, kinds = random.Random(0), set()
-    parts = [*"@@..+ -(é1a", "a.b", "0.0", "255.", "256", "0001", "4111", "1111 1111", "+1 555", "٣"]
+    parts = [*"@@..+ -(é1a٣", "a.b", "0.0", "255.", "256", "0001", "4111", "1111 1111", "+1 555"]
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=chance.randrange(14)))
         found = [seed for seed in identifiers.seeds(text) if seed[0] in identifiers.BASE_KINDS]
@@ -53,7 +53,8 @@ def test_seeds_equal_those_of_the_plain_patterns():
 def test_the_report_lists_spans_by_kind_and_start_in_code_points(spark, tmp_path):
     text = "😀 +1 (555) 010-0000, 10.0.0.1 a@example.org, 4111 1111 1111 1111; b@192.0.2.1 1.2.3.256"
     padded = "x " * 100_000 + text
-    documents(spark, [text, padded, text, *ODD_TEXTS]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [text, padded, text, *ODD_TEXTS])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     report = by_id(personal_data_report(spark, str(tmp_path)))
     assert len(report) == 3 + len(ODD_TEXTS)
     for number, row in report.items():
@@ -74,7 +75,8 @@ def test_a_few_seeds_lead_through_two_patterns_to_unseen_identifiers(spark):
     }
     clean = ["the B-52000 flew", "the cat " * 40, "order 12345678 of 2024-02-29"]
     docs = documents(spark, [*cases, *clean])
-    known = literal_frame(spark, [("record", f"MR-100{n}") for n in range(3)], "kind string, value string")
+    seeds = [("record", f"MR-100{n}") for n in range(3)]
+    known = literal_frame(spark, seeds, "kind string, value string")
     findings = find_personal_data(docs, known=known)
     redacted = by_id(findings.redact(docs))
     assert [redacted[number]["text"] for number in sorted(redacted)] == [*cases.values(), *clean]

@@ -19,7 +19,8 @@ def write_tables(spark, folder, texts, labels):
     rows = [(n, text, None, "abc"[n % 3], len(text or "")) for n, text in enumerate(texts)]
     docs = with_clashing_columns(literal_frame(spark, rows, f"{DOCUMENT}, n_chars bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = literal_frame(spark, labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

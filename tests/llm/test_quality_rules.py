@@ -57,7 +57,12 @@ def test_the_same_text_passes_in_one_group_and_fails_in_another(spark):
     def long_words(seed):
         return prose(seed, word_lengths=(9, 14))
 
-    groups = {("en", "web"): prose, ("en", None): prose, ("en", "git"): code, ("de", "web"): long_words}
+    groups = {
+        ("en", "web"): prose,
+        ("en", None): prose,
+        ("en", "git"): code,
+        ("de", "web"): long_words,
+    }
     rows = [(None, write(seed), *group) for group, write in groups.items() for seed in range(60)]
     cases = [
         (code, "en", "web", ["symbols"]),

@@ -26,7 +26,7 @@ def library():
 def test_counts_are_exact_however_many_pre_tokens_are_broadcast(spark, n_common):
     chance, encode = random.Random(0), library().encode
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(3000)]
-    rows = [*enumerate(ODD_TEXTS + texts), (3, "one"), (3, "another"), (None, "no id"), (None, None)]
+    rows = [*enumerate(ODD_TEXTS + texts), (3, "one"), (3, "another"), (None, "a"), (None, None)]
     docs = with_clashing_columns(literal_frame(spark, rows, "doc_id bigint, text string"))
     counted = count_tokens(docs, tokenizer_path(PIECE_FILE), n_common=n_common)
     assert Counter(tuple(row.values()) for row in records(counted)) == Counter(
@@ -37,7 +37,7 @@ def test_counts_are_exact_however_many_pre_tokens_are_broadcast(spark, n_common)
 def test_the_report_marks_documents_that_overflow_the_context(spark, sample):
     texts = stored_texts(sample)
     lengths = map(len, library().encode(list(texts.values())))
-    expected = {(n, len(texts[n].encode()), count, count > 4096) for n, count in zip(texts, lengths)}
+    expected = {(n, len(texts[n].encode()), size, size > 4096) for n, size in zip(texts, lengths)}
     assert tuples(token_count_report(spark, sample)) == expected
     assert any(over for *_, over in expected)
 
