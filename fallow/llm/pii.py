@@ -40,6 +40,7 @@ _TO_PATTERN = bytes.maketrans(_PUNCTUATION.encode(), b" " * len(_PUNCTUATION)).l
 _CONTEXT_CHARS = 80
 _PATTERN_WORDS = (1, 2)
 _FILTER_BITS = 2**26
+_REDACTION_PASSES = 3
 
 _MENTION = "start bigint, end bigint, kind string, value string, patterns array<string>"
 
@@ -89,6 +90,9 @@ class Findings:
     ) -> DataFrame:
         """Replace each span by its kind, such as ``<EMAIL>``. Spans that overlap become one.
 
+        A number that ran into its neighbour can only be recognized once that is gone, so a changed
+        text is searched by form again.
+
         Where a text changes, ``length_col`` is set to its new number of code points. Rows without
         a span, null texts among them, and all other columns stay as they are.
         """
@@ -172,7 +176,7 @@ def _mentions():
     arrow_type = to_arrow_type(kind)
 
     def mentions_in(text: str) -> list[tuple]:
-        found = sorted(identifiers.seeds(text), key=lambda seed: seed[1])
+        found = _seeds_in_order(text)
         starts = [start for _, start, _ in found]
         reach = [0, *accumulate((end for _, _, end in found), max)]
         for start, end in identifiers.possible_identifiers(text):
@@ -297,10 +301,19 @@ def _score_instances(edges: DataFrame, patterns: DataFrame, bootstrap: Bootstrap
     )
 
 
-def _redacted(text: str, spans: list[dict]) -> str:
-    pieces, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            pieces += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-        done = max(done, span["end"])
-    return "".join([*pieces, text[done:]])
+def _redacted(text: str, found: list[dict]) -> str:
+    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    for _ in range(_REDACTION_PASSES):
+        pieces, done = [], 0
+        for kind, start, end in spans:
+            if start >= done:
+                pieces += [text[done:start], f"<{kind.upper()}>"]
+            done = max(done, end)
+        text = "".join([*pieces, text[done:]])
+        if not (spans := _seeds_in_order(text)):
+            break
+    return text
+
+
+def _seeds_in_order(text: str) -> list[tuple[str | None, int, int]]:
+    return sorted(identifiers.seeds(text), key=lambda seed: seed[1])

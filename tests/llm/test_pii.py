@@ -85,11 +85,11 @@ def test_a_few_seeds_lead_through_two_patterns_to_unseen_identifiers(spark):
 
 
 def test_redaction_keeps_repeated_rows_null_texts_and_other_columns(spark):
-    docs = documents(spark, ["é b@192.0.2.1!", None]).selectExpr("*", "-1L AS n_chars")
+    docs = documents(spark, ["é b@192.0.2.1! +1 555 010 0000 192.0.2.200", None]).selectExpr("*", "-1L AS n_chars")
     docs = with_clashing_columns(docs)
     first, second = records(docs)
     redacted = find_personal_data(docs.union(docs)).redact(docs.union(docs), length_col="n_chars")
-    expected = 2 * [{**first, "text": "é <EMAIL>!", "n_chars": 10}] + 2 * [second]
+    expected = 2 * [{**first, "text": "é <EMAIL>! <PHONE> <IP>", "n_chars": 23}] + 2 * [second]
     assert sorted(records(redacted), key=lambda row: row["doc_id"]) == expected
 
 
