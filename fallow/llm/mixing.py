@@ -16,13 +16,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fallow.llm.frames import WORD, attach, key_of, lookup, text_or_empty, unused_name
 from fallow.llm.splitting_tree import deal_blocks
 from fallow.operators.ordering import running_total
-from fallow.session import materialize, materialize_measured
+from fallow.session import materialize, materialize_measured, shuffle_partitions, union_all
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -148,7 +148,9 @@ def plan_mix(
     own_block = F.least(F.expr(f"start DIV {block_words}"), F.col("blocks") - 1)
     copies = _copies(sizes, quotas, seed)
     copies = copies.withColumn("block", F.col("last") - F.col("blocks") + own_block)
-    placements = copies.join(_shards_of_blocks(quotas, n_shards, seed), ["stratum", "block"])
+    # The blocks all grow out of one row, so the optimizer would take them for few.
+    blocks = _shards_of_blocks(quotas, n_shards, seed).hint("merge")
+    placements = copies.join(blocks, ["stratum", "block"])
     order = F.xxhash64(F.lit(seed), "doc_id", "source", "start").alias("order")
     return Mix(
         sizes,
@@ -199,17 +201,39 @@ def _targets(sizes: DataFrame, weights: Weights, budget: float, most_epochs: int
     return sources.select("source", "rank", "source_size", target)
 
 
+def _end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
+    """Add the word at which each document ``end``s, when its source is laid out by a hash.
+
+    The leading bits of the hash cut every source into even stretches, so no window holds a large
+    source. The start of each stretch joins its documents as a row that sorts ahead of them.
+    """
+    bits = shuffle_partitions(sizes.sparkSession).bit_length() + 1
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    drawn = sizes.withColumns({"lot": lot, "stretch": F.shiftright(lot, 64 - bits)})
+    earlier = Window.partitionBy("source").orderBy("stretch")
+    starts = (
+        drawn.groupBy("source", "stretch")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("size", F.sum("size").over(earlier) - F.col("size"))
+    )
+    so_far = Window.partitionBy("source", "stretch").orderBy("lot", "doc_id")
+    return (
+        union_all([drawn, starts])
+        .withColumn("end", F.sum("size").over(so_far))
+        .where("lot IS NOT NULL")
+        .drop("lot", "stretch")
+    )
+
+
 def _copies(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """One row per copy that is taken, with its ``start`` in the source's stream of words.
 
     The last epoch is cut short. The gap before the target is then filled by whichever of the
     remaining documents comes closest to it, if that is better than leaving it.
     """
-    shuffled = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    laid_out = running_total(shuffled, ["source"], ["lot", "doc_id"], F.col("size"), "end")
     laid_out = (
         lookup(quotas, "source")
-        .join(materialize(laid_out.drop("lot")), "source")
+        .join(materialize(_end_to_end(sizes.where("size > 0"), seed)), "source")
         .withColumn("epochs", F.floor(F.try_divide("target", "source_size")))
         .withColumn("rest", F.expr("target - epochs * source_size"))
     )
