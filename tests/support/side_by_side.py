@@ -4,6 +4,9 @@ A Spark job on a few hundred rows mostly waits, so several of them take little l
 When pytest reaches the first marked test of a module, all those with the same join strategy are
 run, and each then reports its own outcome in turn. Marked tests must not change the session's
 settings, and apart from their folders may use only fixtures that are shared.
+
+Modules whose marks name the same ``group`` run as one. So do all tests without broadcasts, which
+are few in each module and slow.
 """
 
 import inspect
@@ -34,7 +37,10 @@ def _parameters(test):
 
 def _group(test):
     chosen = [_parameters(test).get(name, "") for name in ("source", "either_strategy")]
-    return test.module, any(name.endswith("no_broadcast") for name in (*test.fixturenames, *chosen))
+    shuffles = any(name.endswith("no_broadcast") for name in (*test.fixturenames, *chosen))
+    if shuffles and not any(hasattr(test.module, name) for name in test.fixturenames):
+        return "no_broadcast"
+    return test.get_closest_marker("side_by_side").kwargs.get("group", test.module), shuffles
 
 
 def _arguments(test, request):
