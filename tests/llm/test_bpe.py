@@ -18,7 +18,7 @@ from fallow.session import literal_frame
 from tests.llm.corpus import ODD_TEXTS, documents, stored_texts, with_clashing_columns
 from tests.support.tables import records, tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 FRAGMENTS = [
     *" \n\t\r.,!?:'aaé́  　\x85\x00\x1cİẞǅΣЯ漢😀",

@@ -12,7 +12,7 @@ from fallow.session import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.tables import records, tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 LABEL = "doc_id bigint, quality int"
 

@@ -10,7 +10,7 @@ from fallow.session import literal_frame
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support.tables import records, tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 
 def families():

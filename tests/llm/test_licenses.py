@@ -10,7 +10,7 @@ from fallow.llm.queries import license_report
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support.tables import physical_plan, records
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 
 def base_figures(text):

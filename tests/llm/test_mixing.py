@@ -15,7 +15,7 @@ from fallow.session import literal_frame
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, with_clashing_columns, words_of
 from tests.support.tables import physical_plan, records, tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 
 def uneven_rows():

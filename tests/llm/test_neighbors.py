@@ -13,7 +13,7 @@ from fallow.session import literal_frame, materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.support.tables import tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 VECTOR = "vec_id bigint, embedding array<float>"
 

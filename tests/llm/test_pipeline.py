@@ -12,7 +12,7 @@ from fallow.session import literal_frame, materialize
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, prose, with_clashing_columns
 from tests.support.tables import records
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 
 def write_tables(spark, folder, texts, labels):

@@ -20,7 +20,7 @@ from tests.llm.corpus import (
 )
 from tests.support.tables import physical_plan, records, tuples
 
-pytestmark = pytest.mark.side_by_side
+pytestmark = pytest.mark.side_by_side(group="corpus")
 
 
 def counts_of(text):
@@ -87,6 +87,12 @@ def test_the_sketches_of_two_halves_merge_into_that_of_the_whole(spark):
     assert tuples(merge_sketches(*halves)) == tuples(sketch(measured))
 
 
+def test_an_earlier_sketch_sets_the_cutoffs_for_a_small_batch(spark):
+    earlier = sketch(judge_quality(documents(spark, map(prose, range(60)))))
+    batch = documents(spark, [prose(0).replace(" ", "# ")])
+    assert tuples(judge_quality(batch, earlier=earlier).select("kept")) == {(False,)}
+
+
 def test_labelled_junk_goes_and_long_clean_texts_stay(spark, sample):
     report = quality_report(spark, sample)
     assert not re.search("Python|Arrow", physical_plan(report))
