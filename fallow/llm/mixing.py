@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallow.llm.frames import WORD, attach, key_of, lookup, text_or_empty, unused_name
+from fallow.llm.frames import WORD, key_of, lookup, text_or_empty, unused_name
 from fallow.llm.splitting_tree import deal_blocks
 from fallow.operators.ordering import running_total
 from fallow.session import materialize, materialize_measured, shuffle_partitions, union_all
@@ -82,14 +82,16 @@ class Mix:
 
         All columns pass through. If ``shard_col`` is given, it is set to the number of the shard.
         """
-        places = self.placements.groupBy(key_of("doc_id", "source").alias("key")).agg(
-            F.collect_list(F.struct("shard", "order")).alias("value")
+        key, place = (unused_name(docs, f"{name}_of_{shard_col}") for name in ("key", "place"))
+        places = self.placements.select(
+            key_of("doc_id", "source").alias(key), F.struct("shard", "order").alias(place)
         )
-        place = unused_name(docs, f"place_of_{shard_col}")
         shard, order = F.col(place)["shard"], F.col(place)["order"]
+        # There are as many places as documents, so they are never broadcast.
         mixed = (
-            attach(docs, key_of(id_col, _source_key(source_col)), places, place, unique=True)
-            .withColumn(place, F.explode(place))
+            docs.withColumn(key, key_of(id_col, _source_key(source_col)))
+            .join(places.hint("shuffle_hash"), key)
+            .drop(key)
             .repartition(shard)
             .sortWithinPartitions(shard, order)
         )
