@@ -8,14 +8,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 # The arrays that are derived from a slice take some tens of times its size.
 SLICE_BYTES = 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def keep_small(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session says how many.
+
+    Its own limit of 10,000 rows is tens of megabytes, of which both processes keep several copies.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in their order, null as empty, in slices of about ``size`` bytes.
 
@@ -24,8 +35,12 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
     for batch in batches:
         texts = pc.fill_null(batch, "").cast(pa.large_string())
         ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]
+        total = ends.max(initial=0)
+        marks = np.linspace(0, total, max(1, round(total / size)) + 1)
+        cuts = np.searchsorted(ends, marks, side="right")
         yield from (texts[start:end] for start, end in zip(cuts, cuts[1:]) if end > start)
+        if total > SLICE_BYTES:
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

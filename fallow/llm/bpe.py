@@ -43,6 +43,7 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        batches.keep_small(spark)
         definition = json.loads(read_tokenizer(spark, path))
         self._tables = spark.sparkContext.broadcast(_compile(definition))
 

@@ -76,6 +76,7 @@ class QualityModel:
         A null text scores as the empty one. Every row is kept, repeats included. A column named
         ``output`` is replaced and all others pass through.
         """
+        batches.keep_small(docs.sparkSession)
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

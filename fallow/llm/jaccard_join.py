@@ -89,6 +89,7 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
     ):
+        batches.keep_small(docs.sparkSession)
         texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
         texts = texts.where("id IS NOT NULL").withColumn("version", F.xxhash64("text"))
         self._similarity = similarity

@@ -126,6 +126,7 @@ def find_personal_data(
     an instance are one instance, whatever their case. Null and empty texts have no spans. If two
     kinds are equally likely for a token, the later name wins. Other columns are ignored.
     """
+    batches.keep_small(docs.sparkSession)
     texts = docs.select(text_or_empty(text_col).alias("text"))
     mentions = materialize(
         texts.where(F.col("text").rlike(identifiers.MAY_HOLD_IDENTIFIER))

@@ -53,6 +53,7 @@ def count_tokens(
         n_common: The most pre-tokens to broadcast, each of 32 bytes at most. It changes no count.
     """
     spark = docs.sparkSession
+    batches.keep_small(spark)
     model = spark.sparkContext.broadcast(_load(read_tokenizer(spark, model_path)))
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     n_pieces = _count_pieces(model)("pre_token").alias("n_pieces")
