@@ -53,8 +53,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may leave it unset. It then gets a temporary folder,
-    which is emptied when the application ends so that no copy of personal data stays behind.
+    Only a session that runs on a single machine may leave it unset. It then gets a temporary
+    folder, which is emptied when the application ends so that no personal data stays behind.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
