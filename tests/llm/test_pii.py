@@ -85,8 +85,8 @@ def test_a_few_seeds_lead_through_two_patterns_to_unseen_identifiers(spark):
 
 
 def test_redaction_keeps_repeated_rows_null_texts_and_other_columns(spark):
-    docs = documents(spark, ["é b@192.0.2.1! +1 555 010 0000 192.0.2.200", None]).selectExpr("*", "-1L AS n_chars")
-    docs = with_clashing_columns(docs)
+    docs = documents(spark, ["é b@192.0.2.1! +1 555 010 0000 192.0.2.200", None])
+    docs = with_clashing_columns(docs.selectExpr("*", "-1L AS n_chars"))
     first, second = records(docs)
     redacted = find_personal_data(docs.union(docs)).redact(docs.union(docs), length_col="n_chars")
     expected = 2 * [{**first, "text": "é <EMAIL>! <PHONE> <IP>", "n_chars": 23}] + 2 * [second]
