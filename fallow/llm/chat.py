@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fallow.llm.frames import key_of, lookup
+
 EVENT_COLUMNS = {
     "turn": "bigint",
     "seq": "bigint",
@@ -31,6 +33,10 @@ EVENT_COLUMNS = {
     "attempt": "bigint",
 }
 
+_FORMATTED = (
+    "part bigint, n_turns bigint, formatted string,"
+    " loss_spans array<struct<start: bigint, end: bigint>>"
+)
 _ROWS_AT_ONCE = 256
 
 
@@ -112,7 +118,8 @@ def format_chats(
     Returns:
         ``conv_id``, ``part``, ``n_turns``, ``formatted``, and the ``loss_spans`` in it, as code
         points with exclusive ends. A part holds ``part_turns`` turn numbers, and the whole
-        conversation is its parts in order, null last.
+        conversation is its parts in order, null last. ``is_whole`` marks a part 0 that has no
+        other part, which a reader can use as it is.
     """
     given = {name.lower() for name in events.columns}
     typed = (
@@ -124,9 +131,9 @@ def format_chats(
         events.select("conv_id", *typed)
         .fillna("", ["role", "text"])
         .withColumn("part", F.expr(f"turn DIV {part_turns}"))
-        .repartition("conv_id", "part")
-        .sortWithinPartitions(*map(F.asc_nulls_last, (*order, "attempt")))
+        .withColumn("key", key_of("conv_id"))
     )
+    in_parts = lookup(log.where("NOT part <=> 0").select("key").distinct(), "key")
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for key, of_part in groupby(rows, itemgetter("conv_id", "part")):
@@ -134,16 +141,25 @@ def format_chats(
             messages = [message for _, of_turn in turns for message in _fold(of_turn)]
             yield *key, len(messages), *template.render(messages)
 
-    spans = "loss_spans array<struct<start: bigint, end: bigint>>"
-    return _map_rows(log, render, f"part bigint, n_turns bigint, formatted string, {spans}")
+    def formatted(is_whole: bool) -> DataFrame:
+        ordered = (
+            in_parts.join(log, "key", how="left_anti" if is_whole else "left_semi")
+            .drop("key")
+            .repartition("conv_id", "part")
+            .sortWithinPartitions(*map(F.asc_nulls_last, (*order, "attempt")))
+        )
+        return _map_rows(ordered, render, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
+
+    # The mark is a constant in each half, so a filter on it spares the other half all its work.
+    return formatted(is_whole=True).union(formatted(is_whole=False))
 
 
 def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Read the output of :func:`format_chats` back, and sum up what each conversation holds.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is sequential, so
-    the parts of one conversation stream through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss spans. Whole conversations are read
+    where they are. A digest is sequential, so the parts of any other stream through one task.
     """
 
     def digest(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -161,8 +177,13 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
                     loss_chars += len(trained)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
+    gathered = (
+        formatted.where("NOT is_whole")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    )
     return _map_rows(
-        formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part")),
+        formatted.where("is_whole").union(gathered),
         digest,
         "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
         " formatted_chars bigint",

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from fallow.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, as_events, format_ch
 from fallow.llm.queries import chat_report
 from fallow.session import literal_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clashing_columns
-from tests.support.tables import records
+from tests.support.tables import physical_plan, records, tuples
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
 EVENT = "conv_id string, seq long, turn long, kind string, role string, text string, attempt long"
@@ -59,10 +60,12 @@ def test_a_shuffled_and_repeated_log_folds_into_the_final_messages(spark):
                 "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nhaha<|im_end|>\n"
             ),
             "loss_spans": [{"start": 55, "end": 59}],
+            "is_whole": True,
         }
     ]
 
 
+@pytest.mark.usefixtures("either_strategy")
 def test_digests_cover_odd_rows_and_a_conversation_of_many_parts(spark):
     def digest(parts):
         return hashlib.sha256("".join(parts).encode()).hexdigest()
@@ -88,6 +91,22 @@ def test_digests_cover_odd_rows_and_a_conversation_of_many_parts(spark):
         )
 
 
+def test_only_conversations_in_parts_are_shuffled_again_to_be_read_back(spark):
+    places = [(1, 0), (1, 1), (2, 0), (2, 5000), (3, 0), (3, None), (None, 0)]
+    turns = literal_frame(spark, [(*place, "user", "hello") for place in places], TURN)
+    assert tuples(format_chats(as_events(turns)).select("conv_id", "part", "is_whole")) == {
+        (1, 0, True),
+        (2, 0, False),
+        (2, 4, False),
+        (3, 0, False),
+        (3, None, False),
+        (None, 0, True),
+    }
+    plan = physical_plan(chat_report(turns))
+    assert len(re.findall(r"\) Exchange\nInput .*formatted", plan)) == 1
+    assert sorted(re.findall(r"Join type: (\w+)", plan)) == ["LeftAnti", "LeftSemi"]
+
+
 def test_an_empty_table(spark):
     assert chat_report(literal_frame(spark, [], TURN)).isEmpty()
 
