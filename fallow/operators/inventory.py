@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.id_set import IdSet
@@ -79,14 +79,18 @@ def count_rows(
 
 
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Those of two sets of :func:`row_digests` that have the same key and another digest."""
-    pairs = before.withColumnRenamed("digest", "old").join(after, ["table_name", "id"])
-    return pairs.where("digest <> old")
+    """The keys that two sets of :func:`row_digests` both have, with another digest, once each."""
+    return (
+        union_all([before.withColumnRenamed("digest", "old"), after])
+        .groupBy("table_name", "id")
+        .agg((F.max("old") != F.max("digest")).alias("differs"))
+        .where("differs")
+    )
 
 
-def row_digests(rows: DataFrame, table: str) -> DataFrame:
-    """Each row's ``table_name``, ``id`` and a 64-bit ``digest`` of all its values."""
+def row_digests(rows: DataFrame, table: str, *beside: Column) -> DataFrame:
+    """Each row's ``table_name``, ``id``, a 64-bit ``digest`` of all its values, and ``beside``."""
     # The hash skips nulls, so it is also told which columns are null.
     parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
     digest = F.expr(f"xxhash64({parts}) AS digest")
-    return rows.select(source_name(table).alias("table_name"), "id", digest)
+    return rows.select(source_name(table).alias("table_name"), "id", digest, *beside)

@@ -37,13 +37,6 @@ class Rewrite:
         values = (self.updates[c].alias(c) if c in self.updates else c for c in self.columns)
         return self.rows.where(~self.deleted).select(*values)
 
-    def updated_rows(self) -> DataFrame:
-        """The rows that stay and get a new value, as they were before."""
-        changed = F.lit(False)
-        for column, value in self.updates.items():
-            changed |= ~value.eqNullSafe(F.col(column))
-        return self.rows.where(~self.deleted & changed).select(self.columns)
-
     def changes(self) -> DataFrame:
         """One row per deleted row and per changed cell. It holds no values, old or new."""
         effects = {"*": F.when(self.deleted, "deleted")}
@@ -102,6 +95,16 @@ def rewrite(
     return Rewrite(table, rows.columns, flagged, deleted, updates)
 
 
+def update_triggers(table: str, rules: Sequence[Rule] = STANDARD_RULES) -> Column:
+    """An array of the accounts whose erasure makes a rule update a row of the input."""
+    cells = (
+        F.when(F.expr(scope), F.col(rule.column))
+        for rule, scope in rules_for(table, rules)
+        if not isinstance(rule, Delete)
+    )
+    return F.array(*cells).cast("array<bigint>")
+
+
 def may_be_updated(table: str, heir: int, rules: Sequence[Rule] = STANDARD_RULES) -> Column:
     """True for every row of a rewritten table that a rule has updated, and for few others."""
     marks = F.lit(False)

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fallow import open_snapshot
 from fallow.jobs import rewrites, screening, selection, steps
 from fallow.jobs.intake import load_snapshot
 from fallow.operators import eligibility
 from fallow.operators.id_set import IdSet
-from fallow.operators.rewrite import may_be_updated, rewrite
+from fallow.operators.rewrite import may_be_updated, rewrite, update_triggers
 from fallow.operators.rules import DELETIONS, REASSIGNMENTS
+from fallow.plans.erasure import Erasure
 from fallow.session import materialize
 from fallow.settings import DEFAULT_CAMPAIGN
 from fallow.sources.schemas import BILLS, COPIES, HOLDS, LINKED, LOANS
@@ -66,9 +68,19 @@ def test_only_the_history_of_flagged_accounts_is_shuffled(spark, sample):
 
 def test_counting_changes_compares_no_loan_but_those_of_the_targets_and_the_heir(spark, sample):
     loans, heir = open_snapshot(spark, sample)[LOANS], 10**9
-    changes = rewrite(loans, LOANS, IdSet(spark.range(2, 500)), heir)
-    compared = changes.result().where(may_be_updated(LOANS, heir)).count()
-    assert 0 < compared == changes.updated_rows().count() < loans.count() / 2
+    erased = rewrite(loans, LOANS, IdSet(spark.range(2, 500)), heir).result()
+    compared = erased.where(may_be_updated(LOANS, heir)).count()
+    assert 0 < compared == erased.exceptAll(loans).count() < loans.count() / 2
+    mentioning = loans.where(F.exists(update_triggers(LOANS), lambda user: user.between(2, 499)))
+    assert mentioning.join(erased, "id", "left_semi").count() == compared
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_counting_changes_shuffles_digests_and_no_texts(spark, sample):
+    tables = open_snapshot(spark, sample)
+    erasure = Erasure(tables, IdSet(materialize(spark.range(2, 500))), DEFAULT_CAMPAIGN)
+    shuffled = set().union(*shuffles(erasure.measure(tables, [LINKED])))
+    assert "table_name" in shuffled and not shuffled & {"name", "title", "message", "notes"}
 
 
 def test_the_guards_take_two_shuffles(spark, sample):
