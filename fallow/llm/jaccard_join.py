@@ -10,8 +10,9 @@
    the first band that it shares, so no step has to list pairs in order to remove repeats.
 5. Tiles return one count and one edge per text, from which the classes are connected.
 
-No bucket is capped. Memory and rows stay bounded for any group, though the arithmetic grows with
-the square of the number of different texts in one bucket.
+No bucket is capped, and a task stays bounded for any group. Counting or listing links takes work
+that grows with the square of the number of different texts in one bucket. Classes alone, which are
+all that removing near copies needs, take linear work for a family of any size.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from xxhash import xxh3_128_digest
 from fallow.llm import batches
 from fallow.llm.frames import attach, lookup, text_or_empty, unused_name
 from fallow.llm.tiles import intersection_sizes, lowest_connected
+from fallow.llm.tiling import TILE, Tiling
 from fallow.operators.chains import connected_components
 from fallow.session import materialize
 
@@ -111,8 +113,8 @@ class JaccardJoin:
         self._members = self._members.withColumns(
             {"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))}
         )
-        originals = self._members.where("id = original AND size > 0")
-        self._tiles = _deal_into_tiles(texts, _candidates(originals), similarity)
+        candidates = _candidates(self._members.where("id = original AND size > 0"))
+        self._tiling = Tiling(texts, candidates, similarity.block_texts, similarity.block_grams)
 
     def classes(self) -> DataFrame:
         """One row per ``doc_id``, with its ``class_id``, ``n_links`` and ``copy_of``.
@@ -120,19 +122,7 @@ class JaccardJoin:
         The class is the lowest id that a chain of links reaches. ``n_links`` counts the other
         documents that are similar, copies included. ``copy_of`` is the document's representative.
         """
-        similarity, id_type = self._similarity, self._id_type
-
-        def summarize(tile: pa.Table) -> pa.Table:
-            tile, ends, other_ends, _ = _verify(tile, similarity)
-            copies = tile["copies"].to_numpy()
-            links = np.zeros(len(tile), np.int64)
-            np.add.at(links, ends, copies[other_ends])
-            np.add.at(links, other_ends, copies[ends])
-            roots = tile["id"].take(lowest_connected(len(tile), ends, other_ends))
-            return pa.table({"a": tile["id"], "b": roots, "links": links}).filter(links > 0)
-
-        schema = f"a {id_type}, b {id_type}, links bigint"
-        found = materialize(self._tiles.applyInArrow(summarize, schema))
+        found = self._summarize(self._tiling.complete())
         linked = (
             found.groupBy(F.col("a").alias("node"))
             .agg(F.sum("links").alias("links"))
@@ -149,6 +139,22 @@ class JaccardJoin:
             )
         )
 
+    def class_ids(self) -> DataFrame:
+        """Each ``doc_id`` with the same ``class_id`` as in :meth:`classes`, for less work.
+
+        Neighbouring blocks are compared first, which connects nearly all of a family of near
+        copies. The other pairs are compared only if they lie outside what that has connected.
+        """
+        components = connected_components(self._summarize(self._tiling.ring()).select("a", "b"))
+        if (remaining := self._tiling.beyond_ring(components)) is not None:
+            edges = self._summarize(remaining).select("a", "b")
+            components = connected_components(edges.union(components.select("node", "component")))
+        return (
+            lookup(components, "node")
+            .join(self._members.select("id", "original"), "original", how="left")
+            .selectExpr("id AS doc_id", "coalesce(component, original) AS class_id")
+        )
+
     def links(self) -> DataFrame:
         """The links between representatives: ``doc_id``, a higher ``other_id``, and ``jaccard``.
 
@@ -163,7 +169,23 @@ class JaccardJoin:
             return pa.table({"doc_id": lower, "other_id": higher, "jaccard": jaccard})
 
         schema = f"doc_id {id_type}, other_id {id_type}, jaccard double"
-        return self._tiles.applyInArrow(list_links, schema)
+        return self._tiling.complete().groupBy(*TILE).applyInArrow(list_links, schema)
+
+    def _summarize(self, tiles: DataFrame) -> DataFrame:
+        """Per tile and linked text ``a``: its ``links`` there, and the lowest id ``b`` reached."""
+        similarity, id_type = self._similarity, self._id_type
+
+        def summarize(tile: pa.Table) -> pa.Table:
+            tile, ends, other_ends, _ = _verify(tile, similarity)
+            copies = tile["copies"].to_numpy()
+            links = np.zeros(len(tile), np.int64)
+            np.add.at(links, ends, copies[other_ends])
+            np.add.at(links, other_ends, copies[ends])
+            roots = tile["id"].take(lowest_connected(len(tile), ends, other_ends))
+            return pa.table({"a": tile["id"], "b": roots, "links": links}).filter(links > 0)
+
+        schema = f"a {id_type}, b {id_type}, links bigint"
+        return materialize(tiles.groupBy(*TILE).applyInArrow(summarize, schema))
 
 
 def drop_near_duplicates(
@@ -174,7 +196,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep, with all their columns, the rows that have the lowest id of their class, or no id."""
-    classes = JaccardJoin(docs, similarity, id_col=id_col, text_col=text_col).classes()
+    classes = JaccardJoin(docs, similarity, id_col=id_col, text_col=text_col).class_ids()
     surplus = classes.where("doc_id <> class_id").selectExpr("doc_id AS key", "true AS value")
     flag = unused_name(docs, "is_surplus")
     marked = attach(docs, F.col(id_col), surplus, flag, unique=True)
@@ -241,31 +263,6 @@ def _candidates(originals: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_tiles(texts: DataFrame, candidates: DataFrame, similarity: Similarity):
-    """Group the candidates' texts by leader and pair of blocks."""
-    each_leader = F.explode(F.array_distinct("shared.leader"))
-    load = F.greatest(F.count("*") / similarity.block_texts, F.sum("size") / similarity.block_grams)
-    large = (
-        candidates.select("size", each_leader.alias("leader"))
-        .groupBy("leader")
-        .agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-        .where("blocks > 1")
-    )
-    wanted = lookup(candidates.select("id", "version"), "id", "version")
-    with_texts = wanted.join(texts, "id", "version", unique=True).dropDuplicates(["id"])
-    grouped = with_texts.join(candidates.drop("version"), "id").withColumn("leader", each_leader)
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        lookup(large, "leader")
-        .join(grouped, "leader", how="left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("leader", "low", "high", "block", "id", "copies", "shared", "text")
-        .groupBy("leader", "low", "high")
-    )
-
-
 def _verify(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray, ...]:
     """The tile in the order of its ids, and the two rows and the similarity of each link."""
     tile = tile.sort_by("id").combine_chunks()

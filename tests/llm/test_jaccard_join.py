@@ -1,11 +1,13 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
 from fallow.llm.jaccard_join import JaccardJoin, Similarity, drop_near_duplicates
+from fallow.llm.tiling import Tiling
 from fallow.session import literal_frame
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support.tables import records, tuples
@@ -61,11 +63,43 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, block_texts):
         (own, min(group), sum(own in pair for pair in links), copy_of.get(own, own))
         for own, group in groups.items()
     }
+    assert tuples(join.class_ids()) == {(own, min(group)) for own, group in groups.items()}
     assert tuples(join.links()) == {
         (*pair, jaccard) for pair, jaccard in links.items() if not copy_of.keys() & pair
     }
 
 
+def test_a_large_family_takes_linear_work_and_its_outsiders_still_meet_everyone(spark):
+    size, outsiders = 600, {0, 77, 599}
+    texts = spark.range(size).selectExpr("id", "0L AS version", "'' AS text")
+    one_bucket = "array(struct(0 AS band, 0L AS leader)) AS shared"
+    candidates = texts.selectExpr("id", "version", "1L AS size", "1L AS copies", one_bucket)
+    family = [(own, 1) for own in range(2, size) if own not in outsiders]
+    tiling = Tiling(texts, candidates, block_texts=6, block_grams=size)
+    assert tiling.ring().count() == 3 * size
+
+    rows = records(tiling.beyond_ring(literal_frame(spark, family, "node long, component long")))
+    assert len(rows) < 2 * size
+    tiles = defaultdict(list)
+    for row in rows:
+        tiles[row["low"], row["high"]].append((row["id"], row["block"]))
+    compared = [
+        (a, b)
+        for blocks, members in tiles.items()
+        for (a, block), (b, other_block) in combinations(sorted(members), 2)
+        if {block, other_block} == set(blocks)
+    ]
+    every_pair = combinations(range(size), 2)
+    assert sorted(compared) == [pair for pair in every_pair if outsiders & set(pair)]
+
+
+def test_links_that_neighbouring_blocks_miss_are_still_found(spark):
+    # A long common passage puts all texts in the same buckets, but only twins are similar.
+    texts = [f"{prose(0, 100)} {prose(1 + n // 2, 14)} {n}" for n in range(80)]
+    join = JaccardJoin(documents(spark, texts), Similarity(block_texts=4))
+    assert tuples(join.class_ids()) == {(n, n - n % 2) for n in range(80)}
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.9), (1.0, 0.99)])
 def test_the_banding_reaches_the_recall(threshold, recall):
     bands, rows = Similarity(threshold=threshold, recall=recall).banding()
