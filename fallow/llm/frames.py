@@ -65,5 +65,13 @@ def attach(
     return joined.select(*kept, F.col("value").alias(output))
 
 
+def one_row_per(rows: DataFrame, key: Column) -> DataFrame:
+    """One of the rows of each key. A hash of the whole row picks it, so a rerun picks the same."""
+    row = F.struct(*(F.col(quoted(name)) for name in rows.columns))
+    keyed = rows.select(key.alias("key"), row.alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return keyed.groupBy("key").agg(chosen).select("row.*")
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fallow.llm import batches
-from fallow.llm.frames import attach, lookup, text_or_empty, unused_name
+from fallow.llm.frames import attach, key_of, lookup, one_row_per, text_or_empty, unused_name
 from fallow.llm.tiles import intersection_sizes, lowest_connected
 from fallow.llm.tiling import TILE, Tiling
 from fallow.operators.chains import connected_components
+from fallow.operators.ordering import running_total
 from fallow.session import materialize
 
 _GRAMS_AT_ONCE = 1024
@@ -195,7 +196,27 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all their columns, the rows that have the lowest id of their class, or no id."""
+    """Keep one row of each group of exact and near copies, with all its columns.
+
+    The row with the lowest id stays, where null comes last and a hash settles ties. Every text is
+    compared, also if its id is null or repeats, which costs one more shuffle of the table. A null
+    or blank text is a copy only of an equal one with the same id.
+    """
+    ids = docs.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("rows"))
+    if ids.where("id IS NULL OR rows > 1").isEmpty():
+        return _lowest_of_each_class(docs, similarity, id_col, text_col)
+
+    key = key_of(F.col(id_col).isNull(), id_col, F.md5(text_or_empty(text_col)))
+    distinct = materialize(one_row_per(docs, key))
+    numbers = running_total(distinct.select(key.alias("key")), [], ["key"], F.lit(1), "value")
+    number = unused_name(docs, "number")
+    numbered = attach(distinct, key, numbers, number, unique=True)
+    return _lowest_of_each_class(numbered, similarity, number, text_col).drop(number)
+
+
+def _lowest_of_each_class(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
+) -> DataFrame:
     classes = JaccardJoin(docs, similarity, id_col=id_col, text_col=text_col).class_ids()
     surplus = classes.where("doc_id <> class_id").selectExpr("doc_id AS key", "true AS value")
     flag = unused_name(docs, "is_surplus")

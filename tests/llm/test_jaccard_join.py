@@ -107,11 +107,23 @@ def test_the_banding_reaches_the_recall(threshold, recall):
 
 
 def test_repeated_ids_null_ids_and_other_columns(spark):
-    texts = [(1, prose(0)), (1, prose(0)), (2, prose(0) + " more"), (None, prose(0)), (3, None)]
-    docs = literal_frame(spark, [(*row, None, None) for row in texts], DOCUMENT)
-    docs = with_clashing_columns(docs)
-    kept = sorted(records(drop_near_duplicates(docs)), key=str)
-    assert kept == sorted((row for row in records(docs) if row["doc_id"] != 2), key=str)
+    def table(texts):
+        rows = [(*row, None, None) for row in texts]
+        return with_clashing_columns(literal_frame(spark, rows, DOCUMENT))
+
+    staying = [(1, prose(0)), (3, None), (4, prose(1)), (4, prose(2)), (5, ""), (None, prose(3))]
+    going = [(1, prose(0)), (2, prose(0) + " more"), (None, prose(0)), (3, None), (None, prose(3))]
+    kept = records(drop_near_duplicates(table(going + staying)))
+    assert sorted(kept, key=str) == sorted(records(table(staying)), key=str)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    own = [(number, prose(number), "en", "web") for number in range(12)]
+    copies = [(number, prose(0), "en", "web") for number in range(12)]
+    docs = literal_frame(spark, own + copies, DOCUMENT).selectExpr("*", "map('a', 1) AS row")
+    kept = [tuple(row.values()) for row in records(drop_near_duplicates(docs).drop("row"))]
+    assert sorted(kept) == own
 
 
 def test_an_empty_table(spark):
