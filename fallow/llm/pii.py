@@ -41,6 +41,7 @@ _CONTEXT_CHARS = 80
 _PATTERN_WORDS = (1, 2)
 _FILTER_BITS = 2**26
 _REDACTION_PASSES = 3
+_CHAIN_OF_NUMBERS = re.compile(r"\+?[0-9][ ().0-9-]*[0-9]")
 
 _MENTION = "start bigint, end bigint, kind string, value string, patterns array<string>"
 
@@ -91,7 +92,7 @@ class Findings:
         """Replace each span by its kind, such as ``<EMAIL>``. Spans that overlap become one.
 
         A number that ran into its neighbour can only be recognized once that is gone, so a changed
-        text is searched by form again.
+        text is searched by form again. The rest of a long chain of them becomes one ``<NUMBER>``.
 
         Where a text changes, ``length_col`` is set to its new number of code points. Rows without
         a span, null texts among them, and all other columns stay as they are.
@@ -312,8 +313,11 @@ def _redacted(text: str, found: list[dict]) -> str:
             done = max(done, end)
         text = "".join([*pieces, text[done:]])
         if not (spans := _seeds_in_order(text)):
-            break
-    return text
+            return text
+    # A chain gives up one number a pass, so following it to its end would take quadratic time.
+    return _CHAIN_OF_NUMBERS.sub(
+        lambda chain: "<NUMBER>" if any(identifiers.seeds(chain[0])) else chain[0], text
+    )
 
 
 def _seeds_in_order(text: str) -> list[tuple[str | None, int, int]]:

@@ -93,6 +93,14 @@ def test_redaction_keeps_repeated_rows_null_texts_and_other_columns(spark):
     assert sorted(records(redacted), key=lambda row: row["doc_id"]) == expected
 
 
+def test_nothing_is_left_of_a_long_chain_of_numbers(spark):
+    # A documentation address and a test card number, each hiding the next from its pattern.
+    chain = ".".join(["192.0.2.200-4111 1111 1111 1111"] * 5000)
+    docs = documents(spark, [f"in 2024-02 {chain} and 17 more"])
+    (row,) = records(find_personal_data(docs).redact(docs))
+    assert row["text"] == "in 2024-02 <IP>-<CARD>.<IP>-<NUMBER> and 17 more"
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs).redact(docs).isEmpty()
