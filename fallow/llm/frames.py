@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallow.operators.lookup import Lookup
+from fallow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Executors that hold whole texts have little memory to spare for a broadcast table.
 MOST_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_SIEVE_CELLS = 2**19
+
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -65,6 +68,27 @@ def attach(
     return joined.select(*kept, F.col("value").alias(output))
 
 
+def sift(rows: DataFrame, row_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those that may have a ``wanted`` hash and the rest.
+
+    The 64-bit values in the column ``hash`` are broadcast as a bit filter of bounded size. The more
+    there are, the more other rows land in the first part; a wanted row never lands in the second.
+    """
+    hashed, cell, bits = (unused_name(rows, name) for name in ("hash", "cell", "bits"))
+
+    def cell_of(column: str) -> Column:
+        return F.shiftright(column, 6).bitwiseAND(_SIEVE_CELLS - 1)
+
+    cells = wanted.groupBy(cell_of("hash").alias(cell)).agg(
+        F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias(bits)
+    )
+    marked = rows.withColumn(hashed, row_hash).join(
+        F.broadcast(materialize(cells)), cell_of(hashed) == F.col(cell), "left"
+    )
+    is_set = F.getbit(F.zeroifnull(bits), F.col(hashed).bitwiseAND(63).cast("int")) == 1
+    return tuple(marked.where(side).drop(hashed, cell, bits) for side in (is_set, ~is_set))
+
+
 def one_row_per(rows: DataFrame, key: Column) -> DataFrame:
     """One of the rows of each key. A hash of the whole row picks it, so a rerun picks the same."""
     row = F.struct(*(F.col(quoted(name)) for name in rows.columns))

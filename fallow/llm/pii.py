@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fallow.llm import batches, identifiers
-from fallow.llm.frames import attach, lookup, text_or_empty, unused_name
+from fallow.llm.frames import attach, lookup, sift, text_or_empty, unused_name
 from fallow.session import materialize, materialize_measured
 
 # Like white space, these separate the words of a pattern and are no part of it.
@@ -40,6 +40,8 @@ _TO_PATTERN = bytes.maketrans(_PUNCTUATION.encode(), b" " * len(_PUNCTUATION)).l
 _CONTEXT_CHARS = 80
 _PATTERN_WORDS = (1, 2)
 _FILTER_BITS = 2**26
+# The arrays that are derived from so much text stay in the processor's cache.
+_COUNTING_BYTES = 256 * 1024
 _REDACTION_PASSES = 3
 _CHAIN_OF_NUMBERS = re.compile(r"\+?[0-9][ ().0-9-]*[0-9]")
 
@@ -71,6 +73,7 @@ class Findings:
     Attributes:
         spans: ``text_key``, ``start``, ``end``, ``kind``, ``confidence`` and ``by_form`` of each
             find. The key is a digest of the text, and places are code points with exclusive ends.
+            ``text_hash`` is a quicker hash of the text, which different texts may share.
         patterns: The trusted ``pattern``, ``kind``, ``support`` and ``confidence``.
     """
 
@@ -95,7 +98,8 @@ class Findings:
         text is searched by form again. The rest of a long chain of them becomes one ``<NUMBER>``.
 
         Where a text changes, ``length_col`` is set to its new number of code points. Rows without
-        a span, null texts among them, and all other columns stay as they are.
+        a span, null texts among them, and all other columns stay as they are. Such rows are sifted
+        out first, so that they need not be shuffled or sent to Python.
         """
 
         def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -106,11 +110,13 @@ class Findings:
 
         spans = unused_name(docs, "spans")
         redacted = F.arrow_udf(redact, "string")(text_col, spans)
+        with_spans = self.spans.selectExpr("text_hash AS hash")
+        docs, clean = sift(docs, F.xxhash64(text_or_empty(text_col)), with_spans)
         docs = self.annotate(docs, text_col, spans).withColumn(text_col, redacted)
         if length_col:
             length = F.when(F.size(spans) > 0, F.length(text_col)).otherwise(F.col(length_col))
             docs = docs.withColumn(length_col, length)
-        return docs.drop(spans)
+        return docs.drop(spans).union(clean)
 
 
 def find_personal_data(
@@ -131,8 +137,12 @@ def find_personal_data(
     texts = docs.select(text_or_empty(text_col).alias("text"))
     mentions = materialize(
         texts.where(F.col("text").rlike(identifiers.MAY_HOLD_IDENTIFIER))
-        .select(_text_key(F.col("text")).alias("text_key"), _mentions()("text").alias("found"))
-        .select("text_key", F.inline_outer("found"))
+        .select(
+            _text_key(F.col("text")).alias("text_key"),
+            F.xxhash64("text").alias("text_hash"),
+            _mentions()("text").alias("found"),
+        )
+        .select("text_key", "text_hash", F.inline_outer("found"))
         .where("start IS NOT NULL")
         .withColumn("instance", _instance("value"))
         .drop("value")
@@ -205,8 +215,7 @@ def _pattern_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes and rows of all the patterns in some texts, for each length in turn."""
     data, offsets = batches.raw_bytes(texts)
     plain = batches.from_raw_bytes(data.tobytes().translate(_TO_PATTERN), offsets)
-    words = batches.words(plain.view(pa.large_string()))
-    hashes, rows = batches.hash_texts(words.distinct)[words.codes], words.rows
+    hashes, rows = batches.hash_words(plain)
     for n in _PATTERN_WORDS:
         grams, owners = batches.ngrams(hashes, rows, n)
         yield grams.view(np.int64), owners
@@ -258,12 +267,16 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     wanted = texts.sparkSession.sparkContext.broadcast(bits)
 
-    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batches.slices((batch["text"] for batch in source), 4 * batches.SLICE_BYTES):
+    def matches(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for some in batches.slices([batch["text"]], _COUNTING_BYTES):
             for hashes, _ in _pattern_hashes(some):
                 is_set = wanted.value[(hashes & _FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1
-                found, counts = np.unique(hashes[is_set == 1], return_counts=True)
-                yield pa.record_batch([found, counts], ["hash", "occurrences"])
+                yield hashes.compress(is_set == 1)
+
+    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, source):
+            found, counts = np.unique(np.concatenate([*matches(batch)]), return_counts=True)
+            yield pa.record_batch([found, counts], ["hash", "occurrences"])
 
     counted = texts.mapInArrow(count, "hash bigint, occurrences bigint")
     return counted.groupBy("hash").agg(F.sum("occurrences").alias("occurrences"))

@@ -4,13 +4,16 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from fallow.llm import identifiers
+from fallow.llm import batches, identifiers
+from fallow.llm.frames import sift
 from fallow.llm.pii import find_personal_data
 from fallow.llm.queries import personal_data_report
 from fallow.session import literal_frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns, words_of
 from tests.support.tables import records, tuples
 
 pytestmark = pytest.mark.side_by_side(group="corpus")
@@ -93,6 +96,34 @@ def test_redaction_keeps_repeated_rows_null_texts_and_other_columns(spark):
     assert sorted(records(redacted), key=lambda row: row["doc_id"]) == expected
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_redaction_does_not_shuffle_texts_without_personal_data(spark):
+    clean = [f"note {number}" for number in range(200)]
+    docs = documents(spark, [*clean[:100], "write to ann@example.org", *clean[100:]])
+    texts = [row["text"] for row in records(find_personal_data(docs).redact(docs))]
+    texts.remove("write to <EMAIL>")
+    assert texts == clean  # A shuffle would have put them in the order of their digests.
+
+
+def test_sifting_loses_no_row_and_misses_no_wanted_hash(spark):
+    hashes = [0, 63, 64, -1, -64, 2**63 - 1, -(2**63)]
+    others = [1, 62, 128, -2]
+    wanted = literal_frame(spark, [(value,) for value in hashes], "hash bigint")
+    rows = literal_frame(spark, [(value,) for value in 2 * (hashes + others)], "hash bigint")
+    for part, expected in zip(sift(rows, F.col("hash"), wanted), (hashes, others), strict=True):
+        assert sorted(value for (value,) in part.collect()) == sorted(2 * expected)
+
+
+def test_words_share_a_hash_exactly_if_they_are_equal():
+    chance = random.Random(0)
+    parts = [*" \t\n\v\f\r\0\x08\x0e\xa0ab😀", "a" * 7, "a" * 8, "a" * 30]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    hashes, rows = batches.hash_words(pa.array(["ahead", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert rows.tolist() == [row for row, text in enumerate(texts) for _ in words_of(text)]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_nothing_is_left_of_a_long_chain_of_numbers(spark):
     # A documentation address and a test card number, each hiding the next from its pattern.
     chain = ".".join(["192.0.2.200-4111 1111 1111 1111"] * 5000)
