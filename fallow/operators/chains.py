@@ -166,7 +166,8 @@ def _lengthen(
 
     Those after it are looked for ``among`` all stretches, if these are not all.
     """
-    ahead = Lookup(stretches if among is None else among, "node")
+    table = stretches if among is None else among
+    ahead = Lookup(table, "node", joins=_STRETCHES_PER_BROADCAST_PASS - 1)
     factor = _STRETCHES_PER_BROADCAST_PASS if ahead.is_small else 2
     suffixes = ["", *(f"_{step}" for step in range(1, factor))]
     walk = ahead.frame if among is None else stretches

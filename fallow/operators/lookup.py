@@ -32,17 +32,18 @@ class Lookup:
 
     A table with texts or arrays is always measured, because its files say nothing about its size
     in memory. One of fixed-width columns is spared that if its files are a small fraction of the
-    limit. ``max_bytes`` lowers the session's broadcast limit for this table.
+    limit. ``max_bytes`` lowers the session's broadcast limit for this table. If one task ``joins``
+    the table several times, each join may hold a hash table of its own, so they share the limit.
 
     Attributes:
         frame: The table. It is materialized unless it is plainly small.
         is_small: Whether its size was checked and allows a broadcast.
     """
 
-    def __init__(self, frame: DataFrame, *keys: str, max_bytes: float = math.inf):
+    def __init__(self, frame: DataFrame, *keys: str, max_bytes: float = math.inf, joins: int = 1):
         self.keys = keys
         limit, automatic = broadcast_limits(frame.sparkSession)
-        limit = min(limit, max_bytes)
+        limit = min(limit, max_bytes) / joins
         plainly_small = min(automatic, limit / _EXPANSION_IN_MEMORY)
         self.is_small = _is_fixed_width(frame.schema) and _estimated_bytes(frame) <= plainly_small
         if limit < 0:

@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 
 from fallow.operators.address_chains import replacement_chains
-from fallow.operators.chains import connected_components, follow_chains, subtree_totals
+from fallow.operators.chains import _lengthen, connected_components, follow_chains, subtree_totals
+from fallow.operators.lookup import BROADCAST_SETTING
 from fallow.operators.retries import longest_waits
 from fallow.session import literal_frame
 from tests.support.one_by_one import attempts
-from tests.support.tables import tuples
+from tests.support.tables import physical_plan, tuples
 
 pytestmark = pytest.mark.side_by_side
 
@@ -65,6 +66,16 @@ def test_a_chain_of_a_hundred_thousand(spark):
     assert follow_chains(line).where("hops = node AND last = 0").count() == 100_000
 
 
+@pytest.mark.parametrize(("room_for_copies", "is_broadcast"), [(2, False), (9, True)])
+def test_the_joins_of_a_pass_share_the_broadcast_limit(spark, room_for_copies, is_broadcast):
+    nodes, row_bytes, session = 1000, 40, spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set(BROADCAST_SETTING, room_for_copies * nodes * row_bytes)
+    longer, steps = _lengthen(session.range(nodes).selectExpr("id AS node", "id + 1 AS next"), {})
+    assert ("BroadcastHashJoin" in physical_plan(longer)) == is_broadcast
+    assert tuples(longer) == {(n, n + steps if n + steps <= nodes else None) for n in range(nodes)}
+
+
 @pytest.mark.usefixtures("either_strategy")
 def test_subtree_totals(spark):
     nexts = tangle(2)
